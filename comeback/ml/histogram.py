@@ -1,0 +1,101 @@
+"""The joint histogram of features and label, from which trees are grown.
+
+A histogram-based tree only asks how many rows of each label fall in each combination of feature bins. Spark
+counts those cells in one aggregation. Their number depends on the bins, not on the rows, so every further
+tree, fold and setting costs no pass over the data, and hundreds of fits run side by side as tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from comeback.functions.columns import constant, expressions
+from comeback.functions.numbers import count_below
+from comeback.ml.stages import feature_names, to_matrix
+from comeback.operators.distributions import cumulative_counts
+from comeback.workspace import checkpoint
+
+MAX_BINS = 256
+
+# The largest histogram that a task is given, in cells times features: 32 MB of bin numbers.
+MAX_TASK_ENTRIES = 4_000_000
+
+
+class View(NamedTuple):
+    """The features that a fit may use, and the fold that it must not see."""
+
+    features: tuple[int, ...]
+    held_out: int | None = None
+
+
+class Cells(NamedTuple):
+    """A view's histogram in a task. Each cell has a row of bins, and rows of counts for labels 0 and 1."""
+
+    bins: np.ndarray
+    training: np.ndarray
+    held_out: np.ndarray
+
+
+class Histogram:
+    """Counts by `fold`, `bins` and `label`. A value's bin is the number of its feature's `edges` below it."""
+
+    def __init__(self, rows: DataFrame):
+        self.edges = _bin_edges(rows)
+        bins = f"zip_with(features, _edges, (value, edges) -> {count_below('edges', 'value', MAX_BINS)}) AS bins"
+        binned = rows.withColumn("_edges", constant(self.edges, "array<array<double>>"))
+        counted = binned.groupBy(*expressions("fold", bins, "label")).agg(F.expr("sum(copies) AS copies"))
+        self._counts = checkpoint(counted)
+        self.fits_in_a_task = self._counts.count() * len(feature_names(rows)) <= MAX_TASK_ENTRIES
+
+    def run(self, views: Sequence[View], work: Callable[[int, Cells], pa.Table], schema: str) -> DataFrame:
+        """Run `work(index, cells)` for each view in a task of its own. Equal views are aggregated once."""
+        if not self.fits_in_a_task:
+            raise ValueError("The histogram is too large to hand to a task")
+        tasks: dict[View, list[int]] = {}
+        for index, view in enumerate(views):
+            tasks.setdefault(view, []).append(index)
+        listed = constant(
+            ({**view._asdict(), "tasks": indexes} for view, indexes in tasks.items()),
+            "array<struct<features: array<int>, held_out: int, tasks: array<int>>>",
+        )
+        counts = ", ".join(
+            f"sum(if((fold <=> held_out) = {is_held_out} AND label = {label}, copies, 0))"
+            for is_held_out in ("false", "true")
+            for label in (0, 1)
+        )
+        cells = (
+            self._counts.select("*", F.inline(listed))
+            .groupBy(*expressions("tasks", "transform(features, position -> bins[position]) AS bins"))
+            .agg(F.expr(f"array({counts}) AS counts"))
+            .selectExpr("explode(tasks) AS task", "bins", "counts")
+        )
+
+        def run_task(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+            bins, counts = (to_matrix(table[name].combine_chunks()) for name in ("bins", "counts"))
+            # A fixed order of cells makes sums and random draws repeat exactly when a task is retried.
+            order = np.lexsort(bins.T)
+            return work(key[0].as_py(), Cells(bins[order], counts[order, :2], counts[order, 2:]))
+
+        return cells.repartitionById(len(views), "task").groupBy("task").applyInArrow(run_task, schema)
+
+
+def _bin_edges(rows: DataFrame) -> list[list[float]]:
+    """For each feature, the largest value of each of at most `MAX_BINS` bins of about equal weight.
+
+    The quantiles are exact, because those of a sketch vary from run to run, and the trees with them.
+    """
+    values = rows.selectExpr("posexplode(features) AS (position, value)", "copies")
+    counts = values.groupBy("position", "value").agg(F.expr("sum(copies) AS n_rows"))
+    bins = cumulative_counts(counts, ["position"]).groupBy(
+        *expressions("position", f"({MAX_BINS} * (2 * n_below + n_rows)) div (2 * n_total)")
+    )
+    edges: list[list[float]] = [[] for _ in feature_names(rows)]
+    for position, edge in sorted(bins.agg(F.expr("max(value) AS edge")).select("position", "edge").collect()):
+        edges[position].append(edge)
+    return edges
