@@ -9,25 +9,33 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.columns import constant, expressions
+from comeback.functions.columns import expressions
 from comeback.ml.information import mutual_information
 from comeback.ml.stages import FittedStage, feature_names, param, with_copies, with_features
 
 FeatureCount = int | Literal["all"]
 
+# Maps encoded rows to one row of `position` and `score` per feature.
+Scorer = Callable[[DataFrame], DataFrame]
+
 CANDIDATE_KS: tuple[FeatureCount, ...] = (2, 3, 4, "all")
 
 
 def information_scores(encoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each feature's `position`, name and mutual information with the label, within the groups `by`."""
+    """Each feature's `position` and, as `score`, its mutual information with the label in the groups `by`."""
     counts = (
         with_copies(encoded)
         .selectExpr(*by, "label", "copies", "posexplode(features) AS (position, value)")
         .groupBy(*by, "position", "value")
         .agg(*expressions("sum(copies * (1 - label)) AS n_negative", "sum(copies * label) AS n_positive"))
     )
-    name = F.get(constant(feature_names(encoded), "array<string>"), "position")
-    return mutual_information(counts, [*by, "position"]).select(*by, "position", name.alias("feature"), "score")
+    return mutual_information(counts, [*by, "position"])
+
+
+def score_features(encoded: DataFrame, scorer: Scorer = information_scores) -> dict[int, float]:
+    """Every feature's score by its position; 0 if there are no rows."""
+    unscored = dict.fromkeys(range(len(feature_names(encoded))), 0.0)
+    return unscored | dict(scorer(encoded).select("position", "score").collect())
 
 
 def best_positions(scores: Mapping[int, float], k: FeatureCount) -> tuple[int, ...]:
@@ -37,19 +45,18 @@ def best_positions(scores: Mapping[int, float], k: FeatureCount) -> tuple[int, .
 
 
 class SelectBest(Estimator):
-    """Learns which `k` features score highest. `score` maps encoded rows to `position` and `score`."""
+    """Learns which `k` features score highest."""
 
-    def __init__(self, k: FeatureCount = "all", score: Callable[[DataFrame], DataFrame] = information_scores):
+    def __init__(self, k: FeatureCount = "all", scorer: Scorer = information_scores):
         super().__init__()
         self.k = k
-        self.score = score
+        self.scorer = scorer
 
     def _fit(self, dataset: DataFrame) -> FeatureSubset:
         n_features = len(feature_names(dataset))
         if self.k == "all" or self.k >= n_features:
             return FeatureSubset(positions=list(range(n_features)))
-        scores = dict(self.score(dataset).select("position", "score").collect())
-        return FeatureSubset(positions=list(best_positions(scores, self.k)))
+        return FeatureSubset(positions=list(best_positions(score_features(dataset, self.scorer), self.k)))
 
 
 class FeatureSubset(FittedStage):

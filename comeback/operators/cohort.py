@@ -27,7 +27,7 @@ DEFAULT_WINDOW = timedelta(days=180)
 FEATURES = ("frac_success", "category", "avg_days_between", "days_to_reach_nth")
 DATASET_COLUMNS = ("entity", "n_observed", *FEATURES, "label")
 
-_IN_ORDER = "OVER (PARTITION BY entity ORDER BY micros, tie_break)"
+_HISTORY = "PARTITION BY entity ORDER BY micros, tie_break"
 
 
 def leading_events(events: DataFrame, n: int) -> DataFrame:
@@ -45,7 +45,9 @@ def leading_events(events: DataFrame, n: int) -> DataFrame:
         .where(f"_instant <= {n + 1}")
     )
     return early.selectExpr(
-        "* EXCEPT (_instant)", f"row_number() {_IN_ORDER} AS rank", f"lag(micros) {_IN_ORDER} AS previous_micros"
+        "* EXCEPT (_instant)",
+        f"row_number() OVER ({_HISTORY}) AS rank",
+        f"lag(micros) OVER ({_HISTORY}) AS previous_micros",
     ).where(f"rank <= {n} OR micros > previous_micros")
 
 
@@ -65,24 +67,24 @@ def summarise(leading: DataFrame, ns: Sequence[int], extra: Mapping[str, str] |
     Besides the features it has `first_micros`, `cutoff_micros` and `next_micros`, the first time after the
     cutoff. `extra` names further SQL aggregate calls over the observed events, such as `max(size)`.
     """
-    observed = {
-        "n_observed": "count(*)",
+    so_far = {
         "frac_success": "avg(int(success))",
-        "category": "max_by(category, if(category IS NULL, NULL, rank))",
+        "category": "last(category, true)",
         "avg_days_between": f"avg({whole_days('previous_micros', 'micros')})",
         "first_micros": "min(micros)",
-        "cutoff_micros": "max(micros)",
         **(extra or {}),
     }
-    return (
-        leading.selectExpr("*", f"explode(array({', '.join(map(str, sorted(set(ns))))})) AS n")
-        .groupBy("entity", "n")
-        .agg(
-            *expressions(*(f"{call} FILTER (WHERE rank <= n) AS {name}" for name, call in observed.items())),
-            *expressions("min(micros) FILTER (WHERE rank > n AND micros > previous_micros) AS next_micros"),
-        )
-        .where("n_observed = n")
-        .selectExpr("*", f"{whole_days('first_micros', 'cutoff_micros')} AS days_to_reach_nth")
+    # The Nth event's running aggregates are the features for that N.
+    running = leading.selectExpr(
+        "entity",
+        "rank AS n",
+        "bigint(rank) AS n_observed",
+        *(f"{call} OVER ({_HISTORY} ROWS UNBOUNDED PRECEDING) AS {name}" for name, call in so_far.items()),
+        "micros AS cutoff_micros",
+        f"lead(if(micros > previous_micros, micros, NULL)) IGNORE NULLS OVER ({_HISTORY}) AS next_micros",
+    )
+    return running.where(f"n IN ({', '.join(map(str, ns))})").selectExpr(
+        "*", f"{whole_days('first_micros', 'cutoff_micros')} AS days_to_reach_nth"
     )
 
 

@@ -61,12 +61,12 @@ def retention_by_cutoff_month(labelled: DataFrame) -> DataFrame:
 
 
 def retention_by_gap_bin(labelled: DataFrame, n_bins: int = 20) -> DataFrame:
-    """The return rate in equal bins of ln(1 + mean gap)."""
+    """The return rate in equal bins of ln(1 + mean gap). An empty cohort has no bins."""
     gaps = labelled.groupBy(*expressions("log1p(avg_days_between) AS log_gap")).agg(
         *expressions("count(*) AS n_entities", "sum(label) AS n_positive")
     )
     bins = histogram(checkpoint(gaps), "log_gap", n_bins, {"n_entities": "n_entities", "n_positive": "n_positive"})
-    return bins.selectExpr("*", "try_divide(n_positive, n_entities) AS positive_share")
+    return bins.where("lower_edge IS NOT NULL").selectExpr("*", "try_divide(n_positive, n_entities) AS positive_share")
 
 
 def _class_counts(condition: str) -> str:

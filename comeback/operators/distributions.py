@@ -61,28 +61,26 @@ def histogram(frame: DataFrame, column: str, n_bins: int = 20, sums: Mapping[str
     """Equal-width bins over a column's range, numbered from 1, empty ones included.
 
     Only the last bin includes its upper edge, and a range of one value is widened by 0.5 each way. `sums`
-    names the whole-number expressions to add up per bin; by default `n_rows` counts the rows. There are no
-    bins if the column has no value.
+    names the whole-number expressions to add up per bin; by default `n_rows` counts the rows. The edges are
+    null if the column has no value.
     """
     sums = sums or {"n_rows": "1"}
     values = frame.selectExpr(
         f"double({quoted(column)}) AS _value", *(f"{term} AS {name}" for name, term in sums.items())
     ).where("NOT isnan(_value) AND _value IS NOT NULL")
     low, high = values.selectExpr("min(_value)", "max(_value)").first()
-    if low is None:
-        low, high, n_bins = 0, 1, 0
-    elif low == high:
-        low, high = low - 0.5, high + 0.5
+    margin = 0.5 if low == high else 0
+    low, high = ("double(NULL)",) * 2 if low is None else (double(low - margin), double(high + margin))
 
-    width = double(high - low)
-    binned = values.selectExpr(f"least(floor({n_bins} * (_value - {double(low)}) / {width}) + 1, {n_bins})", *sums)
+    width = f"({high} - {low})"
+    binned = values.selectExpr(f"least(floor({n_bins} * (_value - {low}) / {width}) + 1, {n_bins})", *sums)
     every_bin = frame.sparkSession.range(1, n_bins + 1, numPartitions=1).selectExpr(
         "id", *(f"0L AS {name}" for name in sums)
     )
     totals = every_bin.union(binned).groupBy("id").agg(*expressions(*(f"sum({name}) AS {name}" for name in sums)))
     return totals.selectExpr(
         "int(id) AS bin",
-        f"{double(low)} + {width} * (id - 1) / {n_bins} AS lower_edge",
-        f"if(id = {n_bins}, {double(high)}, {double(low)} + {width} * id / {n_bins}) AS upper_edge",
+        f"{low} + {width} * (id - 1) / {n_bins} AS lower_edge",
+        f"if(id = {n_bins}, {high}, {low} + {width} * id / {n_bins}) AS upper_edge",
         *sums,
     )

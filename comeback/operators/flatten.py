@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField, StructType
@@ -15,11 +13,11 @@ from comeback.workspace import TooLarge, checkpoint
 
 MAX_COLUMNS = 5_000
 
-_RECORDS_PER_BATCH = 1_000
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): None}
-_FIELDS_DDL = (
-    "path string, json_type string, text_value string, number_value double, bool_value boolean, list_length int"
-)
+_LEVELS_PER_PLAN = 8
+_RECORDS_PER_SHAPE = 2_000
+_JSON_TYPE = """decode(
+    _type, 'VOID', NULL, 'OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'number'
+)"""
 
 
 def union_schema(records: DataFrame) -> StructType:
@@ -53,7 +51,17 @@ def record_fields(records: DataFrame) -> DataFrame:
 
     No schema is involved, so any number of distinct keys is fine. Exactly one value column is set.
     """
-    return _walk(records).where("json_type != 'object'").drop("json_type")
+    return (
+        _walk(records)
+        .where("json_type != 'object'")
+        .selectExpr(
+            "* EXCEPT (value, json_type)",
+            "if(json_type = 'string', string(value), NULL) AS text_value",
+            "if(json_type = 'number', double(value), NULL) AS number_value",
+            "if(json_type = 'boolean', boolean(value), NULL) AS bool_value",
+            "if(json_type = 'array', size(CAST(value AS array<variant>)), NULL) AS list_length",
+        )
+    )
 
 
 def key_paths(records: DataFrame) -> DataFrame:
@@ -93,37 +101,42 @@ def _leaves(struct: StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple
 
 
 def _walk(records: DataFrame) -> DataFrame:
-    """One row for each key of each record, and one with a null path for the record itself.
+    """`path`, `value` and `json_type` for each key of each record, and with a null path for the record."""
+    rows = records.selectExpr("* EXCEPT (record)", "string(NULL) AS path", "record AS value", "false AS is_object")
+    for level in range(1, _nesting_depth(records) + 1):
+        rows = _open_objects(rows)
+        if level % _LEVELS_PER_PLAN == 0:
+            rows = checkpoint(rows)
+    typed = computed_once(rows, "_type", F.expr("if(is_object, 'OBJECT', substring_index(schema_of_variant(value), '<', 1))"))
+    return typed.selectExpr("* EXCEPT (_type, is_object)", f"{_JSON_TYPE} AS json_type")
+
 
-    SQL cannot descend to an unknown depth in one pass, so this step runs in Python on Arrow batches.
+def _nesting_depth(records: DataFrame) -> int:
+    """How deep the brackets go in any record's type, such as `OBJECT<a: OBJECT<b: STRING>>`.
+
+    Types are merged only within short runs of records, since the type of all could be of any size.
     """
-    texts = records.withColumn("record", F.to_json("record"))
-    kept = [field for field in texts.schema if field.name != "record"]
-    return texts.mapInArrow(_walk_batches, StructType([*kept, *StructType.fromDDL(_FIELDS_DDL)]))
-
-
-def _walk_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, _RECORDS_PER_BATCH):
-            yield _walk_batch(batch.slice(start, _RECORDS_PER_BATCH))
-
-
-def _walk_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
-    found = [(row, None, json.loads(text, parse_int=float)) for row, text in enumerate(batch["record"].to_pylist())]
-    # The list grows while it is read, until no object is left to open.
-    for row, path, value in found:
-        if type(value) is dict:
-            prefix = "" if path is None else path + "."
-            found += [(row, prefix + key, inner) for key, inner in value.items()]
-    rows, paths, values = zip(*found)
-    fields = {
-        "path": pa.array(paths, pa.string()),
-        "json_type": pa.array([_JSON_TYPES[type(value)] for value in values], pa.string()),
-        "text_value": pa.array([value if type(value) is str else None for value in values], pa.string()),
-        "number_value": pa.array([value if type(value) is float else None for value in values], pa.float64()),
-        "bool_value": pa.array([value if type(value) is bool else None for value in values], pa.bool_()),
-        "list_length": pa.array([len(value) if type(value) is list else None for value in values], pa.int32()),
-    }
-    owners = pa.array(rows)
-    kept = {name: batch[name].take(owners) for name in batch.column_names if name != "record"}
-    return pa.RecordBatch.from_pydict(kept | fields)
+    runs = records.groupBy(F.expr(f"monotonically_increasing_id() div {_RECORDS_PER_SHAPE}"))
+    shapes = runs.agg(F.expr("regexp_replace(schema_of_variant_agg(record), '`[^`]*`|[^<>`]+', '') AS brackets"))
+    deepest = """aggregate(
+        split(brackets, ''),
+        struct(0 AS now, 0 AS most),
+        (depth, mark) -> struct(depth.now + if(mark = '<', 1, -1), greatest(depth.now, depth.most))
+    ).most"""
+    return shapes.selectExpr(f"max({deepest})").first()[0] or 0
+
+
+def _open_objects(rows: DataFrame) -> DataFrame:
+    """Turn each row that holds an object into a row marked `is_object` and a row for each of its members."""
+    return (
+        rows.selectExpr("*", "try_cast(value AS map<string, variant>) AS _members")
+        .selectExpr("*", "explode(if(_members IS NULL, array(false), array(false, true))) AS _inside")
+        .selectExpr("*", "explode_outer(if(_inside, _members, NULL)) AS (_key, _member)")
+        .where("_key IS NOT NULL OR NOT _inside")
+        .selectExpr(
+            "* EXCEPT (path, value, is_object, _members, _inside, _key, _member)",
+            "if(_inside, concat_ws('.', path, _key), path) AS path",
+            "if(_members IS NULL, value, _member) AS value",
+            "is_object OR (_members IS NOT NULL AND NOT _inside) AS is_object",
+        )
+    )

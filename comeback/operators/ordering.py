@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from comeback.functions.columns import expressions, quoted
-from comeback.functions.numbers import count_below
+from comeback.functions.columns import computed_once, expressions, quoted
 from comeback.workspace import checkpoint
 
 MIN_SLICE_ROWS = 8_000
 MAX_SLICES = 16_384
-SLICES_PER_PARTITION = 4
-SAMPLES_PER_SLICE = 32
+SLICES_PER_PARTITION = 2
+SAMPLES_PER_SLICE = 64
 
 _EXACT_TIMES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -104,7 +103,7 @@ def with_totals(frame: DataFrame, order: Sequence[str], by: Sequence[str] = (),
 
     sliced = _with_slice(frame, _key(group, order), cuts)
     part = [*group, "_slice"]
-    result = sliced.selectExpr(
+    result = sliced.repartitionById(cuts.count + 1, "_slice").selectExpr(
         "*", *(f"{total.over(total.value, part, order)} AS {name}" for name, total in totals.items())
     ).alias("own")
     if cuts.count:
@@ -160,9 +159,14 @@ def _sample_cuts(frame: DataFrame, n_rows: int, group: Sequence[str], order: Seq
 
 
 def _with_slice(frame: DataFrame, key: str, cuts: _Cuts) -> DataFrame:
-    key_type = frame.selectExpr(key).schema[0].dataType
-    with_cuts = frame.withColumn("_cuts", F.from_json(F.lit(cuts.keys_json), ArrayType(key_type), _EXACT_TIMES))
-    return with_cuts.selectExpr("* EXCEPT (_cuts)", f"{count_below('_cuts', key, cuts.count)} AS _slice")
+    """Add `_slice`, the number of cuts below a row's key. The binary search is unrolled, to be compiled."""
+    key_type = frame.selectExpr(key).schema[0].dataType.toNullable()
+    keys = F.from_json(F.lit(cuts.keys_json), ArrayType(key_type), _EXACT_TIMES)
+    searched = frame.withColumns({"_key": F.expr(key).cast(key_type), "_cuts": keys, "_below": F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(cuts.count.bit_length()))):
+        step = f"_below + if(get(_cuts, _below + {stride - 1}) < _key, {stride}, 0)"
+        searched = searched.withColumn("_below", F.expr(step))
+    return computed_once(searched, "_slice", F.expr("_below")).drop("_key", "_below", "_cuts")
 
 
 def _carried_totals(

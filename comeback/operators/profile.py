@@ -6,7 +6,7 @@ count them in two steps, so that frequent values collapse before the shuffle and
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -60,7 +60,7 @@ def table_info(frame: DataFrame) -> DataFrame:
 
 def audit(frame: DataFrame) -> DataFrame:
     """Each column's type, missing values and exact number of distinct values, the most missing first."""
-    counts = _cell_counts(frame, range(len(frame.columns))).groupBy("column_index")
+    counts = _cell_counts(frame).groupBy("column_index")
     per_column = counts.agg(
         *expressions(
             "sum(if(value IS NULL, 0, n_rows)) AS n_present",
@@ -95,7 +95,7 @@ def audit_approx(frame: DataFrame) -> DataFrame:
     partial = partial.agg(*expressions("count(*) AS n_rows", f"array({columns}) AS columns"))
     sketches = partial.selectExpr("posexplode(columns) AS (column_index, column)", "n_rows")
     per_column = (
-        _with_every_column(sketches, range(len(frame.columns)))
+        _with_every_column(sketches, frame)
         .groupBy("column_index")
         .agg(
             *expressions(
@@ -116,9 +116,9 @@ def describe_numeric(frame: DataFrame, exact: bool = True) -> DataFrame:
     Exact quartiles are interpolated. The others are values of the column whose rank is off by at most
     one in `PERCENTILE_ACCURACY`, and need only a single scan.
     """
-    indexes = _numeric_indexes(frame)
-    cells = _cells(frame, indexes, "double")
-    columns = _with_every_column(cells, indexes).groupBy("column_index")
+    numbers = _columns_by_kind(frame, numeric=True)
+    cells = _cells(numbers, "double")
+    columns = _with_every_column(cells, numbers).groupBy("column_index")
     if exact:
         quartiles = quantiles(cells, "value", by=["column_index"])
         described = columns.agg(*expressions(*_MOMENTS)).join(quartiles, "column_index", "left")
@@ -128,14 +128,14 @@ def describe_numeric(frame: DataFrame, exact: bool = True) -> DataFrame:
         described = columns.agg(*expressions(*_MOMENTS, sketch)).selectExpr(
             "*", *(f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
         )
-    return _named(described, frame.columns).select("column_name", "n_values", *_NUMERIC_STATISTICS)
+    return _named(described, numbers.columns).select("column_name", "n_values", *_NUMERIC_STATISTICS)
 
 
 def describe_text(frame: DataFrame) -> DataFrame:
     """Count, distinct count and most frequent value of the other columns; ties go to the smallest text."""
-    indexes = sorted(set(range(len(frame.columns))) - set(_numeric_indexes(frame)))
+    texts = _columns_by_kind(frame, numeric=False)
     described = (
-        _cell_counts(frame, indexes)
+        _cell_counts(texts)
         .groupBy("column_index")
         .agg(
             *expressions(
@@ -145,7 +145,7 @@ def describe_text(frame: DataFrame) -> DataFrame:
             )
         )
     )
-    return _named(described, frame.columns).selectExpr(
+    return _named(described, texts.columns).selectExpr(
         "column_name", "n_values", "n_unique", "top.value AS top_value", "-top.rarity AS top_count"
     )
 
@@ -196,29 +196,28 @@ def _values(frame: DataFrame) -> list[str]:
     return [present(f"c{index}", data_type) for index, (_, data_type) in enumerate(frame.dtypes)]
 
 
-def _numeric_indexes(frame: DataFrame) -> list[int]:
-    return [index for index, column in enumerate(frame.schema) if isinstance(column.dataType, NumericType)]
+def _columns_by_kind(frame: DataFrame, numeric: bool) -> DataFrame:
+    chosen = (column.name for column in frame.schema if isinstance(column.dataType, NumericType) == numeric)
+    return frame.selectExpr(*map(quoted, chosen))
 
 
-def _cells(frame: DataFrame, indexes: Iterable[int], data_type: str) -> DataFrame:
-    """One row of `column_index` and `value` for each cell of the chosen columns."""
-    values = _values(frame)
-    cells = ", ".join(f"struct({index}, CAST({values[index]} AS {data_type}))" for index in indexes)
+def _cells(frame: DataFrame, data_type: str) -> DataFrame:
+    """One row of `column_index` and `value` for each cell."""
+    cells = ", ".join(f"CAST({value} AS {data_type})" for value in _values(frame))
     return by_position(frame).selectExpr(
-        f"inline(CAST(array({cells}) AS array<struct<column_index: int, value: {data_type}>>))"
+        f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (column_index, value)"
     )
 
 
-def _cell_counts(frame: DataFrame, indexes: Sequence[int]) -> DataFrame:
+def _cell_counts(frame: DataFrame) -> DataFrame:
     """`n_rows` for each column and value as text. Every column has a row for null, even if it counts 0."""
-    counts = _cells(frame, indexes, "string").groupBy("column_index", "value").count()
-    return _with_every_column(counts, indexes).selectExpr("column_index", "value", "coalesce(count, 0) AS n_rows")
+    counts = _with_every_column(_cells(frame, "string").groupBy("column_index", "value").count(), frame)
+    return counts.selectExpr("column_index", "value", "coalesce(count, 0) AS n_rows")
 
 
-def _with_every_column(rows: DataFrame, indexes: Iterable[int]) -> DataFrame:
-    """Add a row of nulls per column, so that the columns of an empty table are reported too."""
-    blank = rows.sparkSession.range(1, numPartitions=1)
-    blank = blank.select(F.explode(constant(indexes, "array<int>")).alias("column_index"))
+def _with_every_column(rows: DataFrame, frame: DataFrame) -> DataFrame:
+    """Add a row of nulls per column of `frame`, so that the columns of an empty table are reported too."""
+    blank = rows.sparkSession.range(len(frame.columns), numPartitions=1).selectExpr("int(id) AS column_index")
     return rows.unionByName(blank, allowMissingColumns=True)
 
 

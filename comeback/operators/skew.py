@@ -35,10 +35,16 @@ def join_one_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame
     return ordinary.unionByName(rows.where(is_hot).join(F.broadcast(per_key.where(is_hot)), key))
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Semi join on all columns of `keys`, which are broadcast if few enough so that `rows` need not move."""
-    few = keys.count() <= MAX_BROADCAST_KEYS
-    return rows.join(F.broadcast(keys) if few else keys, keys.columns, "left_semi")
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count a narrow table of keys and broadcast it if it is small, so that the other side need not move."""
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is among distinct `keys`, of which there may be any number."""
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    return join_one_per_key(rows, keys, key)
 
 
 def frequent_keys(frame: DataFrame, key: str, min_share: float = 0.005, error: float = 0.001) -> DataFrame:
@@ -50,16 +56,16 @@ def frequent_keys(frame: DataFrame, key: str, min_share: float = 0.005, error: f
     """
     tracked = round(10 / error)
     threshold = min_share - error / 2
-    sketches = (
-        frame.where(f"{quoted(key)} IS NOT NULL")
-        .groupBy(sketch_group())
-        .agg(*expressions(f"approx_top_k_accumulate({quoted(key)}, {tracked}) AS sketch", "count(*) AS n"))
+    # Merging needs at least one sketch, which a row of null provides if the table is empty.
+    keys = frame.selectExpr(f"{quoted(key)} AS key").where("key IS NOT NULL")
+    padded = keys.union(frame.sparkSession.range(1, numPartitions=1).selectExpr("NULL"))
+    sketches = padded.groupBy(sketch_group()).agg(
+        *expressions(f"approx_top_k_accumulate(key, {tracked}) AS sketch", "count(key) AS n")
     )
-    merged = sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
     return (
-        merged.where("n_total > 0")
+        sketches.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n_total")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "n_total")
-        .where(f"count >= {threshold} * n_total")
+        .where(f"item IS NOT NULL AND count >= {threshold} * n_total")
         .selectExpr(f"item AS {quoted(key)}", "count AS approx_rows", "n_total")
     )
 

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from comeback.functions.columns import expressions, quoted
-from comeback.operators.skew import join_one_per_key
+from comeback.operators.skew import rows_with_keys
+from comeback.workspace import checkpoint
 
 SOURCE = "source_index"
 
@@ -26,16 +27,13 @@ def newest(frame: DataFrame, key: Sequence[str], version: Sequence[str]) -> Data
     return frame.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
-def newest_of_sources(sources: Sequence[DataFrame], key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The newest row for each key in any source. On equal versions the later source wins."""
-    return newest(combine_sources(sources), key, [*version, SOURCE]).drop(SOURCE)
-
-
 def not_outdated(batch: DataFrame, stored: DataFrame, key: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """The rows of a batch that are new, or at least as recent as the stored ones. Keys must be unique."""
-    stamp = _struct(version)
-    stamps = stored.selectExpr(*map(quoted, key), f"{stamp} AS _stored")
-    return batch.join(stamps, list(key), "left").where(f"_stored IS NULL OR {stamp} >= _stored").drop("_stored")
+    """The rows of a batch that are new, or at least as recent as the stored ones. Keys must be unique.
+
+    `stored_version` is a struct of the version that a row replaces, null for a new key.
+    """
+    stamps = stored.selectExpr(*map(quoted, key), f"{_struct(version)} AS stored_version")
+    return batch.join(stamps, list(key), "left").where(f"stored_version IS NULL OR {_struct(version)} >= stored_version")
 
 
 def repeats(frame: DataFrame, key: str, fetched: str, updated: str, facts: Sequence[str]) -> DataFrame:
@@ -44,7 +42,7 @@ def repeats(frame: DataFrame, key: str, fetched: str, updated: str, facts: Seque
     Repeats are rare, so they are found from the key alone before the costly distinct counts are taken.
     """
     repeated = frame.groupBy(quoted(key)).count().where("count > 1").drop("count")
-    rows = join_one_per_key(frame, repeated, key)
+    rows = rows_with_keys(frame, checkpoint(repeated), key)
     return rows.groupBy(quoted(key)).agg(
         *expressions(
             "count(*) AS n_rows",
@@ -57,13 +55,12 @@ def repeats(frame: DataFrame, key: str, fetched: str, updated: str, facts: Seque
     )
 
 
-def changes(old: DataFrame, new: DataFrame, key: Sequence[str], compare: Sequence[str] | None = None) -> DataFrame:
+def changes(old: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """Every key of either table with its new values and a `change_type`. Keys must be unique.
 
-    It is 'inserted', 'deleted' (with null values), 'updated' if a column of `compare` differs, or 'kept'.
-    By default all columns are compared; null equals null.
+    It is 'inserted', 'deleted' (with null values), 'updated' if any column differs, or 'kept'.
     """
-    compared = _struct(compare or new.columns)
+    compared = _struct(new.columns)
     before = old.selectExpr(*map(quoted, key), f"{compared} AS _old")
     return (
         new.selectExpr("*", f"{compared} AS _new")

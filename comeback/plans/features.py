@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from comeback.domains import CONTRIBUTOR
 from comeback.ml.encoding import FeatureEncoder, preprocess
-from comeback.ml.selection import CANDIDATE_KS, FeatureCount, FeatureSubset, best_positions, information_scores
+from comeback.ml.selection import CANDIDATE_KS, FeatureCount, FeatureSubset, best_positions, score_features
 from comeback.ml.stages import feature_names
 from comeback.operators.splitting import SEED, stratified_split
 from comeback.sources.csv_tables import read_dataset
@@ -50,8 +50,7 @@ def select_features(
     """
     encoded = _encode(spark, source)
     names = feature_names(encoded)
-    scores = dict.fromkeys(range(len(names)), 0.0)
-    scores.update(information_scores(encoded).select("position", "score").collect())
+    scores = score_features(encoded)
     _store_matrix(FeatureSubset(positions=list(best_positions(scores, k))).transform(encoded), output)
     rows = []
     for count in compare:

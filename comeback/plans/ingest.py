@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from comeback.domains import ID_FIELDS, REQUIRED_FIELDS
+from comeback.functions.columns import expressions
 from comeback.operators.flatten import flatten, union_schema
 from comeback.sources import csv_exports, pages
-from comeback.sources.csv_tables import read_csv, write_csv
+from comeback.sources.csv_tables import write_csv
 from comeback.sources.documents import write_report
 from comeback.sources.tables import write_table, write_tables
-from comeback.workspace import cached, concurrently
+from comeback.workspace import concurrently
 
 
 def collect_pages(spark: SparkSession, source: str, output: str, as_csv: bool = True) -> DataFrame:
@@ -19,23 +20,24 @@ def collect_pages(spark: SparkSession, source: str, output: str, as_csv: bool =
     Writes `raw.csv` (or `raw`, in Parquet), the failed and malformed pages to `quarantine`, and the counts
     to `report.json`. Nothing is de-duplicated: retried pages and repeated records count again.
     """
-    with cached(pages.parse_pages(pages.read_pages(spark, source))) as parsed:
+    parsed = pages.parse_pages(pages.read_pages(spark, source))
+
+    def write_records() -> DataFrame:
         records = pages.page_records(parsed)
         raw = flatten(records, union_schema(records))
-        totals = parsed.selectExpr(
+        return write_csv(raw, f"{output}/raw.csv") if as_csv else write_table(raw, f"{output}/raw")
+
+    def write_quarantine() -> None:
+        totals = Observation()
+        counts = expressions(
             "count(*) AS n_pages",
             "count(reason) AS n_quarantined_pages",
             "coalesce(sum(array_size(records)), 0) AS n_records",
         )
-        concurrently(
-            spark,
-            [
-                lambda: write_csv(raw, f"{output}/raw.csv") if as_csv else write_table(raw, f"{output}/raw"),
-                lambda: write_table(pages.failed_pages(parsed), f"{output}/quarantine"),
-                lambda: write_report(spark, output, **totals.first().asDict()),
-            ],
-        )
-    return raw
+        write_table(pages.failed_pages(parsed.observe(totals, *counts)), f"{output}/quarantine")
+        write_report(spark, output, **totals.get)
+
+    return concurrently(spark, [write_records, write_quarantine])[0]
 
 
 def load_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -53,6 +55,4 @@ def export_csv(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     Every value survives, except that empty text becomes null: both are written as an empty field.
     """
-    table = spark.read.parquet(source)
-    write_csv(table, f"{output}/export.csv", keep_empty_text=False)
-    return read_csv(spark, f"{output}/export.csv", table.schema)
+    return write_csv(spark.read.parquet(source), f"{output}/export.csv", keep_empty_text=False)

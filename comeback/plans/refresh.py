@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.domains import CONTRIBUTOR, PULL_REQUEST_KEY, PULL_REQUEST_VERSION, PULL_REQUESTS
 from comeback.operators import cohort, versions
 from comeback.operators.activity import ActivityLog
+from comeback.operators.skew import broadcast_if_few
 from comeback.sources.keyed_table import KeyedTable
-from comeback.workspace import cached, checkpoint
+from comeback.workspace import checkpoint
 
 
 def upsert_crawl(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -21,35 +21,54 @@ def upsert_crawl(spark: SparkSession, source: str, output: str) -> DataFrame:
     order or twice. Returns the table with each row's `change_type`.
     """
     table = KeyedTable(spark, f"{output}/pull_requests", PULL_REQUEST_KEY)
-    crawl = spark.read.parquet(source)
-    table.check_schema(crawl)
-    before = table.read() if table.latest() else crawl.limit(0)
-    batch = versions.newest(crawl, PULL_REQUEST_KEY, PULL_REQUEST_VERSION)
-    table.merge(versions.not_outdated(batch, before, PULL_REQUEST_KEY, PULL_REQUEST_VERSION))
-    return versions.changes(before, table.read(), PULL_REQUEST_KEY, compare=["updated_at"])
+    applied = _merge_crawl(spark.read.parquet(source), table)
+    if applied is None:
+        return table.read().selectExpr("*", "'inserted' AS change_type")
+    changed = applied.where("NOT stored_version.updated_at <=> updated_at").selectExpr(
+        *table.key, "stored_version IS NULL AS is_new"
+    )
+    return table.read().join(broadcast_if_few(changed), table.key, "left").selectExpr(
+        "* EXCEPT (is_new)", "decode(is_new, true, 'inserted', false, 'updated', 'kept') AS change_type"
+    )
 
 
 def refresh_dataset(
     spark: SparkSession,
-    sources: Sequence[str],
+    source: str,
     output: str,
     n: int = cohort.DEFAULT_N,
     window: timedelta = cohort.DEFAULT_WINDOW,
 ) -> DataFrame:
-    """Make the table `dataset` equal to a rebuild from all crawls so far, given oldest first.
+    """Merge a crawl into the table `log`, and make the table `dataset` equal to a rebuild from it.
 
-    Authors without new rows can change too, because the horizon moves, so all are recomputed; only the rows
-    that differ are written. Returns every author before or after, with their `change_type`.
+    The first run creates both. Authors without new rows can change too, because the horizon moves, so all
+    are recomputed; only rows that differ are written. Returns every author with their `change_type`.
     """
-    needed = dict.fromkeys([*PULL_REQUESTS.columns, *PULL_REQUEST_VERSION])
-    crawls = [spark.read.parquet(source).select(*needed) for source in sources]
+    log = KeyedTable(spark, f"{output}/log", PULL_REQUEST_KEY)
+    _merge_crawl(spark.read.parquet(source).select(*dict.fromkeys([*PULL_REQUESTS.columns, *PULL_REQUEST_VERSION])), log)
+    rebuilt = cohort.retention_dataset(ActivityLog(log.read(), PULL_REQUESTS), n, window)
+
     table = KeyedTable(spark, f"{output}/dataset", [CONTRIBUTOR])
-    with cached(versions.newest_of_sources(crawls, PULL_REQUEST_KEY, PULL_REQUEST_VERSION)) as current:
-        rebuilt = cohort.retention_dataset(ActivityLog(current, PULL_REQUESTS), n, window)
-        before = table.read() if table.latest() else rebuilt.limit(0)
-        changes = checkpoint(versions.changes(before, rebuilt, table.key))
+    if table.latest() is None:
+        table.replace(rebuilt)
+        return table.read().selectExpr("*", "'inserted' AS change_type")
+    changes = checkpoint(versions.changes(table.read(), rebuilt, table.key))
     table.merge(
         upserts=changes.where("change_type IN ('inserted', 'updated')").drop("change_type"),
         deletes=changes.where("change_type = 'deleted'"),
     )
     return changes
+
+
+def _merge_crawl(crawl: DataFrame, table: KeyedTable) -> DataFrame | None:
+    """Store a crawl's newest versions. Returns the rows applied, or None if the table was only now made."""
+    table.check_schema(crawl)
+    batch = versions.newest(crawl, table.key, PULL_REQUEST_VERSION)
+    if table.latest() is None:
+        table.replace(batch)
+        return None
+    batch = checkpoint(batch)
+    touched = table.read().join(broadcast_if_few(batch.select(*table.key)), table.key, "left_semi")
+    applied = checkpoint(versions.not_outdated(batch, touched, table.key, PULL_REQUEST_VERSION))
+    table.merge(applied.drop("stored_version"))
+    return applied

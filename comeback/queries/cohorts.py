@@ -37,10 +37,9 @@ def retention_datasets_all_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_retention_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the labelled dataset, update it after the re-crawl, and show who entered, changed or left."""
-    crawls = [table_location(data_dir, table) for table in ("pull_requests", "pr_updates")]
     output = new_folder(spark, "refresh_dataset")
-    refresh_dataset(spark, crawls[:1], output)
-    return refresh_dataset(spark, crawls, output)
+    refresh_dataset(spark, table_location(data_dir, "pull_requests"), output)
+    return refresh_dataset(spark, table_location(data_dir, "pr_updates"), output)
 
 
 def early_features(spark: SparkSession, data_dir: str) -> DataFrame:

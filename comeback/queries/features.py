@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from comeback.domains import CONTRIBUTOR
 from comeback.functions.columns import constant
 from comeback.ml.encoding import FeatureEncoder, one_row_per_feature
-from comeback.ml.selection import information_scores
+from comeback.ml.selection import score_features
 from comeback.operators import splitting
 from comeback.plans import datasets, features
 from comeback.queries.support import preprocessed, run_job
-from comeback.sources.tables import read_table, table_location
+from comeback.sources.tables import read_table, small_table, table_location
 
 _COHORT = "contributor_cohort"
 
@@ -71,7 +71,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def mutual_information(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each encoded feature's mutual information with the label, in nats."""
     dataset = preprocessed(spark, data_dir)
-    return information_scores(FeatureEncoder().fit(dataset).transform(dataset))
+    encoder = FeatureEncoder().fit(dataset)
+    scores = score_features(encoder.transform(dataset))
+    return small_table(spark, zip(scores, encoder.names, scores.values()), "position int, feature string, score double")
 
 
 def select_k_best(spark: SparkSession, data_dir: str) -> DataFrame:

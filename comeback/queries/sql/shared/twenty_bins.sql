@@ -2,7 +2,6 @@
 span AS (
     SELECT min(x) - if(min(x) = max(x), 0.5, 0) AS lo, max(x) + if(min(x) = max(x), 0.5, 0) AS hi
     FROM points
-    HAVING count(x) > 0
 ), bins AS (
     SELECT bin, lo + (hi - lo) * (bin - 1) / 20 AS lower_edge, lo + (hi - lo) * bin / 20 AS upper_edge,
         count(x) AS n_authors, count(*) FILTER (label = 1) AS n_positive

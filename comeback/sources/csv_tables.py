@@ -13,6 +13,7 @@ from comeback.functions.columns import quoted, require_columns
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",
@@ -23,14 +24,15 @@ _TIME_FORMATS = {
 }
 
 
-def write_csv(frame: DataFrame, location: str, keep_empty_text: bool = True) -> None:
-    """Create or overwrite a folder of files, each with a header.
+def write_csv(frame: DataFrame, location: str, keep_empty_text: bool = True) -> DataFrame:
+    """Create or overwrite a folder of files, each with a header, and return the table as stored.
 
     Null is an empty field. Empty text is `""`, or an empty field too without `keep_empty_text`.
     """
     frame.write.options(**_DIALECT, **_TIME_FORMATS).csv(
         location, mode="overwrite", lineSep="\n", emptyValue='""' if keep_empty_text else ""
     )
+    return read_csv(frame.sparkSession, location, frame.schema)
 
 
 def read_csv(spark: SparkSession, location: str, schema: StructType | None = None, infer: bool = False) -> DataFrame:

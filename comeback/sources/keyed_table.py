@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from comeback.functions.columns import SchemaError, quoted
+from comeback.operators.skew import broadcast_if_few
 from comeback.operators.versions import newest
 from comeback.sources.documents import list_names, read_document, write_document
 
@@ -66,7 +67,8 @@ class KeyedTable:
         marked = StructType.fromJson(commit.schema).add("_version", "long").add("_deleted", "boolean")
         changes = self._scan(commit.changes, marked)
         changed = newest(changes, self.key, ["_version"]).where("NOT _deleted").drop("_version", "_deleted")
-        return changed.unionByName(rows.join(changes, self.key, "left_anti"))
+        changed_keys = broadcast_if_few(changes.select(*map(quoted, self.key)))
+        return changed.unionByName(rows.join(changed_keys, self.key, "left_anti"))
 
     def check_schema(self, rows: DataFrame) -> None:
         """Refuse rows whose names or types differ from the stored ones. Column order does not matter."""

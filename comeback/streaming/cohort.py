@@ -98,7 +98,7 @@ def _track_leading_events(
         if before:
             if before.notes["n"] != n:
                 raise ValueError(f"The state under {output} was kept for n = {before.notes['n']}")
-            known = rows_with_keys(state.read(before), log.events.select("entity").distinct())
+            known = rows_with_keys(state.read(before), log.events.select("entity").distinct(), "entity")
             events = events.unionByName(known.selectExpr("entity", "inline(events)", "false AS is_new"))
             times.append(before.notes["horizon"])
         horizon = max((time for time in times if time is not None), default=None)
