@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import json
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from comeback.queries.specifications import specifications
@@ -103,3 +109,76 @@ def _comparable(table: DataFrame | pa.Table) -> pa.Table:
     types = {field.name: _TIME if pa.types.is_timestamp(field.type) else field.type for field in table.schema}
     exact_first = sorted(types, key=lambda name: pa.types.is_floating(types[name]))
     return table.cast(pa.schema(types)).sort_by([(name, "ascending") for name in exact_first])
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def made_up_cohort(n_rows: int, seed: int = 0) -> pd.DataFrame:
+    """A labelled dataset in which short gaps, merges and membership make a return likely."""
+    random = np.random.default_rng(seed)
+    gap = random.integers(0, 100, n_rows) / 2
+    merged = random.integers(0, 4, n_rows) / 3
+    association = random.choice(np.array(["NONE", "MEMBER", "", None]), n_rows, p=[0.6, 0.3, 0.05, 0.05])
+    log_odds = 6 - 2.2 * np.log1p(gap) + 1.5 * merged + (association == "MEMBER")
+    return pd.DataFrame(
+        {
+            "user_id": 7 * np.arange(n_rows) - 100,
+            "n_obs_prs": 3,
+            "frac_merged": merged,
+            "author_association": association,
+            "avg_days_between_prs": gap,
+            "days_to_reach_nth_pr": random.integers(0, 20, n_rows),
+            "label": (random.logistic(size=n_rows) < log_odds).astype(np.int32),
+        }
+    )
+
+
+def write_frame(path: Path, frame: pd.DataFrame) -> str:
+    frame.to_parquet(path, index=False)
+    return str(path)
+
+
+def to_spark(spark, frame: pd.DataFrame) -> DataFrame:
+    return spark.createDataFrame(pa.Table.from_pandas(frame, preserve_index=False))
+
+
+def page(page_id: int, payload, status: int | None = 200, repo: int = 1, number: int | None = None) -> dict:
+    """A made-up request. A payload that is not text or None is written as JSON."""
+    return {
+        "page_id": page_id,
+        "repo_id": repo,
+        "page_no": number or page_id,
+        "fetched_at": day(page_id),
+        "http_status": status,
+        "payload": payload if payload is None or isinstance(payload, str) else json.dumps(payload),
+    }
+
+
+def write_pages(path: Path, pages: list[dict]) -> str:
+    numbers = {"page_id": pa.int64(), "repo_id": pa.int64(), "page_no": pa.int32(), "http_status": pa.int32()}
+    return write_rows(path, pages, pa.schema(numbers | {"fetched_at": _TIME, "payload": pa.string()}))
+
+
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+@contextlib.contextmanager
+def stopping(owner, name: str, when=lambda *arguments: True):
+    """Make a function crash instead of running, and check that the block does reach it."""
+    original, stops = getattr(owner, name), []
+
+    def crash_or_run(*arguments, **options):
+        if when(*arguments):
+            stops.append(name)
+            raise Stop
+        return original(*arguments, **options)
+
+    with mock.patch.object(owner, name, crash_or_run), pytest.raises((Stop, StreamingQueryException)):
+        yield
+    assert stops
