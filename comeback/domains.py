@@ -11,7 +11,6 @@ ASSOCIATION = "author_association"
 N_OBSERVED = "n_obs_prs"
 MEAN_GAP = "avg_days_between_prs"
 NUMERIC_FEATURES = ("frac_merged", MEAN_GAP, "days_to_reach_nth_pr")
-FEATURE_COLUMNS = ("frac_merged", ASSOCIATION, MEAN_GAP, "days_to_reach_nth_pr")
 
 # A pull request is identified by `id`. Its newest version has the greatest of these times, in this order.
 PULL_REQUEST_KEY = ("id",)

@@ -54,6 +54,10 @@ class Classifier(Estimator):
     def __post_init__(self):
         Estimator.__init__(self)
 
+    @classmethod
+    def prepare(cls, data: TrainingSet) -> None:
+        """Compute what fits of this kind share, before they run side by side. By default there is nothing."""
+
     def fit_view(self, data: TrainingSet, view: View) -> Model:
         """Fit on a part of a training set."""
         return self.fit(data.training_rows(view))

@@ -38,8 +38,9 @@ def holdout_predictions(
 
 
 def baseline_predictions(split: Split, fit_on: str) -> DataFrame:
-    """The predictions of logistic regression on the dataset as it was built, without preprocessing."""
-    return holdout_predictions(split, BalancedLogistic(), fit_on, FeatureEncoder(numeric=[N_OBSERVED, *NUMERIC_FEATURES]))
+    """The predictions of logistic regression on all features that a dataset has, as they are."""
+    numeric = [name for name in (N_OBSERVED, *NUMERIC_FEATURES) if name in split.rows.columns]
+    return holdout_predictions(split, BalancedLogistic(), fit_on, FeatureEncoder(numeric=numeric))
 
 
 def sweep_freeze_point(
@@ -62,8 +63,8 @@ def sweep_freeze_point(
         split = stratified_split(preprocess(dataset) if preprocessed else dataset, log.roles.entity)
         counts, outcomes = split.counts, (None, None, None)
         if min(counts) >= MIN_ROWS_PER_LABEL:
-            predictions = holdout_predictions(split, BalancedLogistic()) if preprocessed else baseline_predictions(split, "train")
-            outcomes = metrics.outcome_counts(predictions.where("split = 'validation'")).select("tp", "fp", "fn").first()
+            validation = baseline_predictions(split, fit_on="train").where("split = 'validation'")
+            outcomes = metrics.outcome_counts(validation).select("tp", "fp", "fn").first()
         is_trusted = min(counts) >= min_trusted_rows
         return n, counts.total, counts.positive, counts.negative, is_trusted, split.sizes["validation"].total, *outcomes
 

@@ -51,7 +51,7 @@ class Grid:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """One row per `candidate` with a column for each setting."""
-        rows = ([number, *(settings | {"k": str(settings["k"])}).values()] for number, settings in self.settings.items())
+        rows = ([number, *(chosen | {"k": str(chosen["k"])}).values()] for number, chosen in self.settings.items())
         columns = ", ".join(f"{name} {_SETTING_TYPES[name]}" for name in self.values)
         return small_table(spark, rows, f"candidate int, {columns}")
 

@@ -19,26 +19,28 @@ MIN_CHILD_WEIGHT = 1.0
 Grown = tuple[Tree, np.ndarray]
 
 
-def boost(cells: Cells, numbers: range, depth: int, rate: float, positive_weight: float, l2: float) -> Iterator[Grown]:
-    """Rounds of second-order boosting for log-loss (Chen and Guestrin, 2016). The first includes the prior."""
-    grower = _Grower(cells.bins, depth, l2)
+def boost(
+    cells: Cells, numbers: range, depth: int, rate: float, positive_weight: float, l2: float
+) -> Iterator[Grown]:
+    """Rounds of second-order boosting for log-loss (Chen and Guestrin, 2016). The first holds the prior."""
+    grower = _Grower(cells, depth, l2)
     positive = cells.training[:, 1] * positive_weight
     weight = cells.training[:, 0] + positive
-    share = np.clip(positive.sum() / weight.sum(), 1e-9, 1 - 1e-9)
-    prior = math.log(share / (1 - share))
-    log_odds = np.full(len(weight), prior)
+    share = np.clip(np.bincount(cells.view, positive) / np.bincount(cells.view, weight), 1e-9, 1 - 1e-9)
+    prior = np.log(share / (1 - share))
+    log_odds = prior[cells.view]
     for number in numbers:
         probability = 1 / (1 + np.exp(-log_odds))
         curvature = weight * np.maximum(probability * (1 - probability), 1e-16)
         tree, steps = grower.grow(positive - weight * probability, curvature, weight)
         log_odds += rate * steps
-        start = prior if number == 0 else 0
-        yield tree._replace(value=start + rate * tree.value), start + rate * steps
+        start = prior * (number == 0)
+        yield tree._replace(value=start[0] + rate * tree.value), start[cells.view] + rate * steps
 
 
 def bag(cells: Cells, numbers: range, depth: int | None, seed: int) -> Iterator[Grown]:
-    """Gini trees on bootstrap samples. Each depends only on the seed and its own number."""
-    grower = _Grower(cells.bins, depth, l2=0.0)
+    """Gini trees on bootstrap samples of one view. Each depends only on the seed and its own number."""
+    grower = _Grower(cells, depth, l2=0.0)
     filled = cells.training > 0
     n_rows = cells.training.sum()
     for number in numbers:
@@ -62,31 +64,34 @@ class _Open(NamedTuple):
 
 
 class _Grower:
-    """Fits leaves of sum(target) / (sum(weight) + l2), one level at a time.
+    """Fits leaves of sum(target) / (sum(weight) + l2), one level at a time, with a root for each view.
 
     With gradients and curvatures that is a Newton step; with positives and rows it minimises Gini impurity.
     """
 
-    def __init__(self, bins: np.ndarray, max_depth: int | None, l2: float):
+    def __init__(self, cells: Cells, max_depth: int | None, l2: float):
+        self.roots = cells.view.astype(np.int64)
         self.max_depth = max_depth
         self.l2 = l2
         # All features' bins are laid end to end as slots, so that one count covers every possible split.
-        widths = bins.max(axis=0) + 1
+        widths = cells.bins.max(axis=0) + 1
         self.first_slot = np.cumsum(widths) - widths
         self.slot_feature = np.repeat(np.arange(len(widths)), widths)
-        self.slots = bins + self.first_slot
+        self.slots = np.ascontiguousarray((cells.bins + self.first_slot).T)
 
     def grow(
-        self, target: np.ndarray, weight: np.ndarray, cover: np.ndarray, random: np.random.Generator | None = None
+        self,
+        target: np.ndarray,
+        weight: np.ndarray,
+        cover: np.ndarray,
+        random: np.random.Generator | None = None,
     ) -> Grown:
         """Cells without weight are routed but shape nothing. With `random`, each split draws its features."""
         outputs = np.empty(len(target))
-        cells = _Open(np.arange(len(target)), np.zeros(len(target), dtype=np.int64), self.slots, target, weight, cover)
-        levels, n_nodes, n_so_far = [], 1, 0
+        cells = _Open(np.arange(len(target)), self.roots, self.slots, target, weight, cover)
+        levels, n_nodes, n_so_far = [], self.roots.max() + 1, 0
         for depth in count():
-            targets, weights, covers = (
-                np.bincount(cells.node, values, n_nodes) for values in (cells.target, cells.weight, cells.cover)
-            )
+            targets, weights, covers = (np.bincount(cells.node, values, n_nodes) for values in cells[-3:])
             value = targets / (weights + self.l2)
             outputs[cells.cell] = value[cells.node]
             if depth == self.max_depth:
@@ -98,14 +103,16 @@ class _Grower:
             feature = np.where(divides, self.slot_feature[split], LEAF)
             left = 2 * divides.cumsum() - 2
             n_so_far += n_nodes
-            levels.append(Tree(feature, split - self.first_slot[feature], n_so_far + left, n_so_far + left + 1, covers, value))
+            threshold, child = split - self.first_slot[feature], n_so_far + left
+            levels.append(Tree(feature, threshold, child, child + 1, covers, value))
             n_nodes = left[-1] + 2
             if n_nodes == 0:
                 return Tree(*map(np.concatenate, zip(*levels))), outputs
             if n_nodes < 2 * len(split):
                 still_open = divides[cells.node].nonzero()[0]
-                cells = _Open(*(values.take(still_open, axis=0) for values in cells))
-            goes_right = cells.slots[np.arange(len(cells.node)), feature[cells.node]] > split[cells.node]
+                cells = _Open(*(values.take(still_open, axis=-1) for values in cells))
+            n_cells = len(cells.node)
+            goes_right = cells.slots.take((feature * n_cells)[cells.node] + np.arange(n_cells)) > split[cells.node]
             cells = cells._replace(node=left[cells.node] + goes_right)
 
     def _best_slots(
@@ -113,11 +120,12 @@ class _Grower:
     ) -> np.ndarray:
         """For each node, the last slot on the left of its best split, or `LEAF` if none gains enough."""
         n_nodes, n_slots, n_features = len(targets), len(self.slot_feature), len(self.first_slot)
-        places = (cells.slots + (cells.node * n_slots)[:, None]).ravel()
-        slot_weights = np.bincount(places, cells.weight.repeat(n_features))
-        slot_targets = np.bincount(places, cells.target.repeat(n_features))
+        places = (cells.slots + cells.node * n_slots).ravel()
+        slot_weights = np.bincount(places, np.concatenate([cells.weight] * n_features))
+        slot_targets = np.bincount(places, np.concatenate([cells.target] * n_features))
         filled = (slot_weights > 0).nonzero()[0]
-        node, slot = np.divmod(filled, n_slots)
+        node = filled // n_slots
+        slot = filled - node * n_slots
         feature = self.slot_feature[slot]
 
         def both_sides(per_slot: np.ndarray, per_node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,11 +144,14 @@ class _Grower:
             np.minimum.at(first_turn, node[allowed], turn)
             allowed = allowed[turn <= np.maximum(first_turn, math.isqrt(n_features) - 1)[node[allowed]]]
 
-        node, slot = node[allowed], slot[allowed]
+        node = node[allowed]
         score = left_target[allowed] ** 2 / (left_weight[allowed] + self.l2)
         score += right_target[allowed] ** 2 / (right_weight[allowed] + self.l2)
-        best = targets**2 / (weights + self.l2) + MIN_GAIN
-        np.maximum.at(best, node, score)
-        split, wins = np.full(n_nodes, LEAF), score == best[node]
-        np.maximum.at(split, node[wins], slot[wins])
+        # In single precision, equally good splits tie however the sums were rounded, and the last wins.
+        gain = (score - (targets**2 / (weights + self.l2))[node]).astype(np.float32)
+        best = np.full(n_nodes, MIN_GAIN, np.float32)
+        np.maximum.at(best, node, gain)
+        split, wins = np.full(n_nodes, LEAF), gain == best[node]
+        halfway_to_next = (slot[allowed[wins]] + slot[allowed[wins] + 1]) // 2
+        np.maximum.at(split, node[wins], halfway_to_next)
         return split

@@ -21,10 +21,13 @@ from comeback.ml.stages import feature_names, to_matrix
 from comeback.operators.distributions import cumulative_counts
 from comeback.workspace import checkpoint
 
+# A feature starts with up to MAX_BINS bins. They are halved, down to MIN_BINS, while there are too many cells.
 MAX_BINS = 256
+MIN_BINS = 32
+PREFERRED_CELLS = 32_000
 
-# The largest histogram that a task is given, in cells times features: 32 MB of bin numbers.
-MAX_TASK_ENTRIES = 4_000_000
+# The largest histogram that a task is given, in cells times features: 16 MB of bin numbers per view.
+MAX_TASK_ENTRIES = 2_000_000
 
 
 class View(NamedTuple):
@@ -35,8 +38,9 @@ class View(NamedTuple):
 
 
 class Cells(NamedTuple):
-    """A view's histogram in a task. Each cell has a row of bins, and rows of counts for labels 0 and 1."""
+    """What a task gets. Each cell has its view's number, a row of bins, and counts of labels 0 and 1."""
 
+    view: np.ndarray
     bins: np.ndarray
     training: np.ndarray
     held_out: np.ndarray
@@ -47,22 +51,34 @@ class Histogram:
 
     def __init__(self, rows: DataFrame):
         self.edges = _bin_edges(rows)
-        bins = f"zip_with(features, _edges, (value, edges) -> {count_below('edges', 'value', MAX_BINS)}) AS bins"
-        binned = rows.withColumn("_edges", constant(self.edges, "array<array<double>>"))
-        counted = binned.groupBy(*expressions("fold", bins, "label")).agg(F.expr("sum(copies) AS copies"))
-        self._counts = checkpoint(counted)
-        self.fits_in_a_task = self._counts.count() * len(feature_names(rows)) <= MAX_TASK_ENTRIES
-
-    def run(self, views: Sequence[View], work: Callable[[int, Cells], pa.Table], schema: str) -> DataFrame:
-        """Run `work(index, cells)` for each view in a task of its own. Equal views are aggregated once."""
+        with_edges = rows.withColumn("_edges", constant(self.edges, "array<array<double>>"))
+        self._count(with_edges, f"zip_with(features, _edges, (x, edges) -> {count_below('edges', 'x', MAX_BINS)})")
+        while self.n_cells > PREFERRED_CELLS and any(len(edges) > MIN_BINS for edges in self.edges):
+            self._halve_bins()
+        self.fits_in_a_task = self.n_cells * len(self.edges) <= MAX_TASK_ENTRIES
+
+    def _count(self, rows: DataFrame, bins: str) -> None:
+        cells = rows.groupBy(*expressions("fold", f"{bins} AS bins", "label"))
+        self._counts = checkpoint(cells.agg(F.expr("sum(copies) AS copies")))
+        self.n_cells = self._counts.select("bins").distinct().count()
+
+    def _halve_bins(self) -> None:
+        steps = [2 if len(edges) > MIN_BINS else 1 for edges in self.edges]
+        self.edges = [sorted({*edges[step - 1 :: step], edges[-1]}) for edges, step in zip(self.edges, steps)]
+        with_steps = self._counts.withColumn("_steps", constant(steps, "array<int>"))
+        self._count(with_steps, "zip_with(bins, _steps, (bin, step) -> int(bin div step))")
+
+    def run(self, tasks: Sequence[Sequence[View]], work: Callable[[int, Cells], pa.Table], schema: str) -> DataFrame:
+        """Run `work(index, cells)` for each task on the cells of its views, which must be equally wide."""
         if not self.fits_in_a_task:
             raise ValueError("The histogram is too large to hand to a task")
-        tasks: dict[View, list[int]] = {}
-        for index, view in enumerate(views):
-            tasks.setdefault(view, []).append(index)
+        uses: dict[View, list[dict]] = {}
+        for task, views in enumerate(tasks):
+            for number, view in enumerate(views):
+                uses.setdefault(view, []).append({"task": task, "view": number})
         listed = constant(
-            ({**view._asdict(), "tasks": indexes} for view, indexes in tasks.items()),
-            "array<struct<features: array<int>, held_out: int, tasks: array<int>>>",
+            ({**view._asdict(), "uses": places} for view, places in uses.items()),
+            "array<struct<features: array<int>, held_out: int, uses: array<struct<task: int, view: int>>>>",
         )
         counts = ", ".join(
             f"sum(if((fold <=> held_out) = {is_held_out} AND label = {label}, copies, 0))"
@@ -71,18 +87,19 @@ class Histogram:
         )
         cells = (
             self._counts.select("*", F.inline(listed))
-            .groupBy(*expressions("tasks", "transform(features, position -> bins[position]) AS bins"))
+            .groupBy(*expressions("uses", "transform(features, position -> bins[position]) AS bins"))
             .agg(F.expr(f"array({counts}) AS counts"))
-            .selectExpr("explode(tasks) AS task", "bins", "counts")
+            .selectExpr("inline(uses)", "bins", "counts")
         )
 
         def run_task(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
             bins, counts = (to_matrix(table[name].combine_chunks()) for name in ("bins", "counts"))
             # A fixed order of cells makes sums and random draws repeat exactly when a task is retried.
-            order = np.lexsort(bins.T)
-            return work(key[0].as_py(), Cells(bins[order], counts[order, :2], counts[order, 2:]))
+            view = table["view"].to_numpy()
+            order = np.lexsort([*bins.T, view])
+            return work(key[0].as_py(), Cells(view[order], bins[order], counts[order, :2], counts[order, 2:]))
 
-        return cells.repartitionById(len(views), "task").groupBy("task").applyInArrow(run_task, schema)
+        return cells.repartitionById(len(tasks), "task").groupBy("task").applyInArrow(run_task, schema)
 
 
 def _bin_edges(rows: DataFrame) -> list[list[float]]:

@@ -7,8 +7,9 @@ pass over them for every level of every tree, but has no such limit. Either way
 
 from __future__ import annotations
 
+import logging
 from abc import abstractmethod
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -30,6 +31,8 @@ from comeback.ml.trees import TREE_COLUMNS, Ensemble, Tree, collect_trees, trees
 from comeback.operators.splitting import SEED
 from comeback.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 TREES_PER_TASK = 13
 MLLIB_MAX_DEPTH = 30
 
@@ -90,8 +93,15 @@ class TreeLearner(Classifier):
 
     def _fit(self, dataset: DataFrame) -> TreeModel:
         data = TrainingSet(dataset)
+        self.prepare(data)
         return self.fit_view(data, View(tuple(range(len(data.names)))))
 
+    @classmethod
+    def prepare(cls, data: TrainingSet) -> None:
+        """Count the histogram that all fits will share."""
+        if not data.histogram.fits_in_a_task:
+            logger.warning("The histogram is too large for a task; MLlib fits each %s on the rows", cls.__name__)
+
     def fit_view(self, data: TrainingSet, view: View) -> TreeModel:
         """Fit on a part of a training set, whose histogram is shared with other fits."""
         if data.histogram.fits_in_a_task:
@@ -112,27 +122,31 @@ class TreeLearner(Classifier):
             trees = [tree._replace(threshold=edges[tree.feature, tree.threshold.clip(0)]) for tree in grown]
             return trees_to_arrow(trees, shares[index].start)
 
-        return collect_trees(data.histogram.run([view] * len(shares), grow_share, TREE_COLUMNS))
+        return collect_trees(data.histogram.run([[view]] * len(shares), grow_share, TREE_COLUMNS))
 
     @classmethod
     def score_trials(cls, data: TrainingSet, trials: Sequence[Trial]) -> DataFrame:
         """Score trials as tasks of one job. Those that differ only in their number of trees share a fit."""
         if not data.histogram.fits_in_a_task:
             return super().score_trials(data, trials)
-        families: dict[tuple[View, str], list[int]] = {}
-        for index, (learner, view) in enumerate(trials):
-            families.setdefault((view, repr(replace(learner, n_trees=0))), []).append(index)
-        scorers = [
-            partial(
-                _score_while_growing,
-                trials[family[0]].classifier._grower(),
-                {index: trials[index].classifier.n_trees for index in family},
-                cls.in_log_odds,
-            )
-            for family in families.values()
-        ]
-        views = [view for view, _ in families]
-        return data.histogram.run(views, lambda index, cells: scorers[index](cells), TRIAL_OUTCOMES)
+        families: dict[tuple, dict[int, Trial]] = {}
+        for index, trial in enumerate(trials):
+            settings = repr(replace(trial.classifier, n_trees=0))
+            families.setdefault((settings, cls._task_of(trial.view)), {})[index] = trial
+        tasks, scorers = [], []
+        # Grids list their costliest settings last, and a job ends sooner if those start first.
+        for family in reversed(families.values()):
+            views = list(dict.fromkeys(view for _, view in family.values()))
+            stops = [(index, views.index(view), learner.n_trees) for index, (learner, view) in family.items()]
+            grow = next(iter(family.values())).classifier._grower()
+            tasks.append(views)
+            scorers.append(partial(_score_while_growing, grow, stops, cls.in_log_odds))
+        return data.histogram.run(tasks, lambda index, cells: scorers[index](cells), TRIAL_OUTCOMES)
+
+    @staticmethod
+    def _task_of(view: View) -> Hashable:
+        """Views for which this is equal are grown side by side in one task."""
+        return len(view.features)
 
     def _task_shares(self) -> list[range]:
         """The numbers of the trees that each task grows."""
@@ -147,14 +161,16 @@ class TreeLearner(Classifier):
         """The trees that MLlib grows on the rows."""
 
 
-def _score_while_growing(grow: Grow, sizes: Mapping[int, int], in_log_odds: bool, cells: Cells) -> pa.Table:
-    """Grow the largest of some trials' models, and count each trial's outcomes when its size is reached."""
+def _score_while_growing(
+    grow: Grow, stops: Sequence[tuple[int, int, int]], in_log_odds: bool, cells: Cells
+) -> pa.Table:
+    """Grow trees, and at each (trial, view, number of trees) count the view's held-out outcomes."""
     total, outcomes = np.zeros(len(cells.bins)), []
-    for n_trees, (_, outputs) in enumerate(grow(cells, range(max(sizes.values()))), start=1):
+    for n_trees, (_, outputs) in enumerate(grow(cells, range(max(stop[2] for stop in stops))), start=1):
         total += outputs
-        for trial in (trial for trial, size in sizes.items() if size == n_trees):
-            positive = total > (0 if in_log_odds else n_trees / 2)
-            (tn, fn), (fp, tp) = cells.held_out[~positive].sum(axis=0), cells.held_out[positive].sum(axis=0)
+        for trial, view, _ in (stop for stop in stops if stop[2] == n_trees):
+            own, positive = cells.view == view, total > (0 if in_log_odds else n_trees / 2)
+            (tn, fn), (fp, tp) = (cells.held_out[own & side].sum(axis=0) for side in (~positive, positive))
             outcomes.append({"trial": trial, "tn": tn, "fp": fp, "fn": fn, "tp": tp})
     return pa.Table.from_pylist(outcomes)
 
@@ -197,6 +213,10 @@ class RandomForest(TreeLearner):
 
     in_log_odds = False
 
+    @staticmethod
+    def _task_of(view: View) -> Hashable:
+        return view
+
     def _task_shares(self) -> list[range]:
         starts = range(0, self.n_trees, TREES_PER_TASK)
         return [range(start, min(start + TREES_PER_TASK, self.n_trees)) for start in starts]

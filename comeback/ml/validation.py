@@ -7,7 +7,7 @@ once, one job scores the features of all folds, and each kind of classifier fits
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property, partial, reduce
 from itertools import product
 from typing import NamedTuple
@@ -32,6 +32,8 @@ CANDIDATES_PER_BATCH = 36
 
 FOLD_SCORES = "candidate int, fold int, tn bigint, fp bigint, fn bigint, tp bigint, f1 double"
 
+_FINISHED = "_finished.json"
+
 
 class Candidate(NamedTuple):
     """A classifier on the `k` best features."""
@@ -65,9 +67,16 @@ class CrossValidation:
         confined = spans.agg(*expressions("min(fold) AS first", "max(fold) AS last")).where("first = last")
         self._unseen = {(fold, self.encoder.categories.index(value)) for value, fold, _ in confined.collect()}
 
-    def prepare(self) -> None:
-        """Compute the feature scores and the histogram now, side by side, rather than at first use."""
-        concurrently(self.spark, [lambda: self._scores, lambda: self.data.histogram])
+    def prepare(self, candidates: Collection[Candidate]) -> None:
+        """Compute what some candidates share, so that they can then be scored and fitted side by side."""
+        kinds = {type(candidate.classifier) for candidate in candidates}
+        concurrently(
+            self.spark,
+            [
+                lambda: [self.view(candidate.k) for candidate in candidates],
+                lambda: [kind.prepare(self.data) for kind in kinds],
+            ],
+        )
 
     def view(self, k: FeatureCount, held_out: int | None = None) -> View:
         """The `k` best features of the rows outside one fold, or of all rows."""
@@ -119,17 +128,19 @@ class CrossValidation:
 
         A batch is filed under a digest of its settings and the rows, so other data never reuses it.
         """
-        numbers = list(candidates)
-        data_digest = self._digest_rows()
-        locations = []
+        numbers, data_digest, batches = list(candidates), self._digest_rows(), {}
         for start in range(0, len(numbers), CANDIDATES_PER_BATCH):
             batch = {number: candidates[number] for number in numbers[start : start + CANDIDATES_PER_BATCH]}
-            location = f"{folder}/{hashlib.sha256(repr((data_digest, batch)).encode()).hexdigest()[:16]}"
-            if read_document(self.spark, f"{location}/_finished.json") is None:
-                self.fold_scores(batch).repartition(1).write.parquet(location, mode="overwrite")
-                write_document(self.spark, f"{location}/_finished.json", {"candidates": list(batch)})
-            locations.append(location)
-        return self.spark.read.schema(FOLD_SCORES).parquet(*locations)
+            batches[f"{folder}/{hashlib.sha256(repr((data_digest, batch)).encode()).hexdigest()[:16]}"] = batch
+
+        def score(location: str) -> None:
+            self.fold_scores(batches[location]).repartition(1).write.parquet(location, mode="overwrite")
+            write_document(self.spark, f"{location}/{_FINISHED}", {"candidates": list(batches[location])})
+
+        unfinished = [location for location in batches if not read_document(self.spark, f"{location}/{_FINISHED}")]
+        self.prepare([candidate for location in unfinished for candidate in batches[location].values()])
+        concurrently(self.spark, (partial(score, location) for location in unfinished))
+        return self.spark.read.schema(FOLD_SCORES).parquet(*batches)
 
     def _digest_rows(self) -> Sequence:
         return self.data.names, self.data.rows.selectExpr("bit_xor(xxhash64(*))").first()[0]

@@ -103,6 +103,10 @@ class ActivityLog:
             f"{whole_days('previous_micros', 'micros')} AS days_since_previous",
         )
 
+    def eligible_entities(self, n: int) -> DataFrame:
+        """The entities with at least `n` events, with their `n_events`."""
+        return self.events.groupBy("entity").agg(F.expr("count(*) AS n_events")).where(f"n_events >= {n}")
+
     def observed_and_future(self, n: int) -> DataFrame:
         """The events of entities with at least `n`, with `phase` 'observed' for the first `n`."""
         eligible = self.ranked().where(f"n_events >= {n}")

@@ -14,7 +14,6 @@ from comeback.workspace import TooLarge, checkpoint
 MAX_COLUMNS = 5_000
 
 _LEVELS_PER_PLAN = 8
-_RECORDS_PER_SHAPE = 2_000
 _JSON_TYPE = """decode(
     _type, 'VOID', NULL, 'OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'number'
 )"""
@@ -107,17 +106,18 @@ def _walk(records: DataFrame) -> DataFrame:
         rows = _open_objects(rows)
         if level % _LEVELS_PER_PLAN == 0:
             rows = checkpoint(rows)
-    typed = computed_once(rows, "_type", F.expr("if(is_object, 'OBJECT', substring_index(schema_of_variant(value), '<', 1))"))
+    outer_type = F.expr("if(is_object, 'OBJECT', substring_index(schema_of_variant(value), '<', 1))")
+    typed = computed_once(rows, "_type", outer_type)
     return typed.selectExpr("* EXCEPT (_type, is_object)", f"{_JSON_TYPE} AS json_type")
 
 
 def _nesting_depth(records: DataFrame) -> int:
     """How deep the brackets go in any record's type, such as `OBJECT<a: OBJECT<b: STRING>>`.
 
-    Types are merged only within short runs of records, since the type of all could be of any size.
+    Types are merged only within partitions, since the type of all records could be of any size.
     """
-    runs = records.groupBy(F.expr(f"monotonically_increasing_id() div {_RECORDS_PER_SHAPE}"))
-    shapes = runs.agg(F.expr("regexp_replace(schema_of_variant_agg(record), '`[^`]*`|[^<>`]+', '') AS brackets"))
+    brackets = "regexp_replace(schema_of_variant_agg(record), '`[^`]*`|[^<>`]+', '') AS brackets"
+    shapes = records.groupBy(F.spark_partition_id()).agg(F.expr(brackets))
     deepest = """aggregate(
         split(brackets, ''),
         struct(0 AS now, 0 AS most),

@@ -33,7 +33,8 @@ def not_outdated(batch: DataFrame, stored: DataFrame, key: Sequence[str], versio
     `stored_version` is a struct of the version that a row replaces, null for a new key.
     """
     stamps = stored.selectExpr(*map(quoted, key), f"{_struct(version)} AS stored_version")
-    return batch.join(stamps, list(key), "left").where(f"stored_version IS NULL OR {_struct(version)} >= stored_version")
+    paired = batch.join(stamps, list(key), "left")
+    return paired.where(f"stored_version IS NULL OR {_struct(version)} >= stored_version")
 
 
 def repeats(frame: DataFrame, key: str, fetched: str, updated: str, facts: Sequence[str]) -> DataFrame:

@@ -27,7 +27,8 @@ def upsert_crawl(spark: SparkSession, source: str, output: str) -> DataFrame:
     changed = applied.where("NOT stored_version.updated_at <=> updated_at").selectExpr(
         *table.key, "stored_version IS NULL AS is_new"
     )
-    return table.read().join(broadcast_if_few(changed), table.key, "left").selectExpr(
+    marked = table.read().join(broadcast_if_few(changed), table.key, "left")
+    return marked.selectExpr(
         "* EXCEPT (is_new)", "decode(is_new, true, 'inserted', false, 'updated', 'kept') AS change_type"
     )
 
@@ -45,7 +46,8 @@ def refresh_dataset(
     are recomputed; only rows that differ are written. Returns every author with their `change_type`.
     """
     log = KeyedTable(spark, f"{output}/log", PULL_REQUEST_KEY)
-    _merge_crawl(spark.read.parquet(source).select(*dict.fromkeys([*PULL_REQUESTS.columns, *PULL_REQUEST_VERSION])), log)
+    needed = dict.fromkeys([*PULL_REQUESTS.columns, *PULL_REQUEST_VERSION])
+    _merge_crawl(spark.read.parquet(source).select(*needed), log)
     rebuilt = cohort.retention_dataset(ActivityLog(log.read(), PULL_REQUESTS), n, window)
 
     table = KeyedTable(spark, f"{output}/dataset", [CONTRIBUTOR])

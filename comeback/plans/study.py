@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import logging
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -98,7 +98,7 @@ class Study:
         logger.info("Running stage %s", stage)
         write_document(self.spark, self._progress(stage), record)
         try:
-            getattr(self, f"_{stage}")(self._folder(stage))
+            self._actions()[stage](self._folder(stage))
         except TooFewRows as reason:
             logger.warning("Stage %s has no model: %s", stage, reason)
             record["skipped"] = str(reason)
@@ -112,6 +112,17 @@ class Study:
             )
         return self.spark.read.parquet(f"{self._folder('train')}/predictions").drop("log_odds")
 
+    def _actions(self) -> dict[str, Callable[[str], None]]:
+        return {
+            "collect": self._collect,
+            "audit": self._audit,
+            "label": self._label,
+            "explore": self._explore,
+            "preprocess": self._preprocess,
+            "train": self._train,
+            "explain": self._explain,
+        }
+
     def _inputs(self, stage: str, previous_run: str | None) -> dict:
         settings = {
             "collect": {"source": self.source},

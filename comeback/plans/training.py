@@ -52,14 +52,15 @@ def compare_models(
     """
     split = split_for_training(read_features(spark, source, preprocessed))
     validation = CrossValidation(split.subset("train"))
-    validation.prepare()
+    candidates = {name: Candidate(classifier(), k) for name, classifier in CLASSIFIERS.items()}
+    validation.prepare(candidates.values())
 
     def cross_validate(name: str) -> DataFrame:
-        scores = validation.fold_scores({1: Candidate(CLASSIFIERS[name](), k)})
+        scores = validation.fold_scores({1: candidates[name]})
         return checkpoint(scores.select(F.lit(name).alias("model"), "*").drop("candidate"))
 
     def test(name: str) -> DataFrame:
-        model = validation.fit(Candidate(CLASSIFIERS[name](), k))
+        model = validation.fit(candidates[name])
         return _test_outcomes(model, split).select(F.lit(name).alias("model"), "*")
 
     results = concurrently(spark, (partial(step, name) for step in (cross_validate, test) for name in CLASSIFIERS))
@@ -94,8 +95,8 @@ def tune_model(
     test = metrics.with_binary_metrics(_test_outcomes(search.model, split)).first().asDict()
     write_report(spark, output, best=search.best.asDict(), test=test)
     results = {name: F.lit(test[name]).cast("bigint") for name in metrics.OUTCOMES} | {"test_f1": F.lit(test["f1"])}
-    candidates = search.candidates.withColumns({name: F.when(F.col("is_best"), value) for name, value in results.items()})
-    return write_table(candidates, f"{output}/candidates")
+    of_best = {name: F.when(F.col("is_best"), value) for name, value in results.items()}
+    return write_table(search.candidates.withColumns(of_best), f"{output}/candidates")
 
 
 def train_final_model(

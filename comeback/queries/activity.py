@@ -8,13 +8,12 @@ from comeback.domains import ASSOCIATION, CONTRIBUTOR, PULL_REQUESTS, TEXT_DEFAU
 from comeback.operators import distributions, ordering, skew, versions
 from comeback.operators.activity import history
 from comeback.operators.cleaning import fill_defaults
+from comeback.operators.cohort import DEFAULT_N
 from comeback.plans.refresh import upsert_crawl
-from comeback.queries.support import pull_request_log
+from comeback.queries.support import OWN_COLUMNS, pull_request_log
 from comeback.sources.tables import read_table, table_location
 from comeback.workspace import new_folder
 
-_OWN_COLUMNS = ("tie_break.t0 AS id", "timestamp_micros(micros) AS created_at")
-
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull requests per author association, most frequent first."""
@@ -63,11 +62,11 @@ def contributor_history(spark: SparkSession, data_dir: str, login: str | None =
 
 def event_ranks_and_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull request's rank among its author's, and the whole days since their previous one."""
-    ranked = pull_request_log(spark, data_dir).ranked()
-    return PULL_REQUESTS.rename(ranked.selectExpr("entity", "rank", *_OWN_COLUMNS, "days_since_previous"))
+    ranked = pull_request_log(spark, data_dir, *OWN_COLUMNS).ranked()
+    return PULL_REQUESTS.rename(ranked.selectExpr("entity", "rank", *OWN_COLUMNS, "days_since_previous"))
 
 
 def split_observed_future(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pull requests of authors with at least three: 'observed' for the first three, then 'future'."""
-    phases = pull_request_log(spark, data_dir).observed_and_future(3)
-    return PULL_REQUESTS.rename(phases.selectExpr("entity", *_OWN_COLUMNS, "phase", "n_events"))
+    phases = pull_request_log(spark, data_dir, *OWN_COLUMNS).observed_and_future(DEFAULT_N)
+    return PULL_REQUESTS.rename(phases.selectExpr("entity", *OWN_COLUMNS, "phase", "n_events"))

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import astuple
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.domains import ORDERS, PRODUCT_EVENTS, PULL_REQUESTS
+from comeback.functions.times import whole_days
 from comeback.operators import cohort, cohort_reports
 from comeback.operators.activity import ActivityLog
 from comeback.plans import datasets
 from comeback.plans.refresh import refresh_dataset
-from comeback.queries.support import pull_request_log, run_job
-from comeback.sources.tables import read_table, table_location
+from comeback.queries.support import OWN_COLUMNS, pull_request_log, run_job
+from comeback.sources.tables import read_table, small_table, table_location
 from comeback.workspace import new_folder
 
 _WINDOW = ("timestamp_micros(cutoff_micros) AS cutoff_date", "timestamp_micros(end_micros) AS outcome_end")
@@ -42,6 +43,18 @@ def refresh_retention_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh_dataset(spark, table_location(data_dir, "pr_updates"), output)
 
 
+def data_horizon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log's latest time, which decides who is censored, and how many of its rows count for nobody."""
+    extent = astuple(pull_request_log(spark, data_dir).extent)
+    table = small_table(spark, [extent], "horizon bigint, n_rows bigint, n_ignored_rows bigint")
+    return table.withColumn("horizon", F.timestamp_micros("horizon"))
+
+
+def eligible_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authors with enough pull requests to be observed, and how many each has."""
+    return PULL_REQUESTS.rename(pull_request_log(spark, data_dir).eligible_entities(cohort.DEFAULT_N))
+
+
 def early_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every author with three pull requests, including those too recent for a label."""
     features = cohort.early_features(pull_request_log(spark, data_dir)).selectExpr(
@@ -59,12 +72,22 @@ def freeze_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return PULL_REQUESTS.rename(points.selectExpr("entity", *_WINDOW, "horizon", "is_censored"))
 
 
+def track_future_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pull request that an uncensored author opened after their cutoff, and whether it came in time."""
+    later = cohort.tracked_events(pull_request_log(spark, data_dir, *OWN_COLUMNS)).where("micros > cutoff_micros")
+    return PULL_REQUESTS.rename(later.selectExpr("entity", *OWN_COLUMNS, *_WINDOW, "is_return"))
+
+
 def events_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pull requests opened during their author's outcome window: the evidence for each label 1."""
-    returns = cohort.tracked_events(pull_request_log(spark, data_dir)).where("is_return")
-    return PULL_REQUESTS.rename(
-        returns.selectExpr("entity", "tie_break.t0 AS id", "timestamp_micros(micros) AS created_at", *_WINDOW)
-    )
+    return track_future_events(spark, data_dir).where("is_return").drop("is_return")
+
+
+def retained_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authors with label 1, and the whole days that each took to come back."""
+    retained = cohort.outcomes(pull_request_log(spark, data_dir)).where("label = 1")
+    days = f"{whole_days('cutoff_micros', 'next_micros')} AS days_to_return"
+    return PULL_REQUESTS.rename(retained.selectExpr("entity", days))
 
 
 def retention_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +97,7 @@ def retention_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled dataset with only the merges known at the cutoff, and the number that came later."""
-    log = ActivityLog(read_table(spark, data_dir, "pull_requests"), replace(PULL_REQUESTS, keeps=("merged_at",)))
+    log = pull_request_log(spark, data_dir, "merged_at")
     dataset = cohort.labelled(cohort.outcomes_known_at_cutoff(log, "merged_at"))
     columns = ["entity", "frac_success", "n_late_successes", "category", "avg_days_between", "days_to_reach_nth"]
     return PULL_REQUESTS.rename(dataset.select(*columns, "label"))

@@ -42,6 +42,11 @@ def split_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(features.unite_training_rows, spark, data_dir, _COHORT)
 
 
+def union_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a final model is fitted on: training and validation together."""
+    return splitting.stratified_split(read_table(spark, data_dir, _COHORT), CONTRIBUTOR).subset("final_train")
+
+
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight of each row at which both classes count equally."""
     labels = _labels(spark, data_dir)

@@ -110,6 +110,12 @@ def tune_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(training.tune_model, spark, data_dir, "contributor_cohort", kind="logistic_regression")
 
 
+@trains(f"candidate int, depth int, n_trees int, k string, {_SEARCH_RESULTS}")
+def tune_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated F1 of 24 settings of the forest, and the best one's test result."""
+    return run_job(training.tune_model, spark, data_dir, "contributor_cohort", kind="random_forest")
+
+
 @trains(f"candidate int, {_BOOSTING_SETTINGS}, {_SEARCH_RESULTS}")
 def tune_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cross-validated F1 of 108 settings of boosted trees, and the best one's test result."""
@@ -122,6 +128,13 @@ def train_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(training.train_final_model, spark, data_dir, "contributor_cohort")
 
 
+@trains("item string, precision double, recall double, f1 double, support bigint")
+def final_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study's headline: the test rows' classification report for tuned, unweighted boosted trees."""
+    predictions = run_job(training.train_final_model, spark, data_dir, "contributor_cohort", weighted=False)
+    return metrics.classification_report(metrics.outcome_counts(predictions.where("split = 'test'")))
+
+
 @trains("user_id bigint, feature string, feature_value double, shap_value double, base_value double, log_odds double")
 def explain_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train boosted trees, write their explanation tables, and return the test rows' attributions."""

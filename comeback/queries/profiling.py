@@ -4,13 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from comeback.operators import cleaning, profile
+from comeback.domains import ASSOCIATION, MEAN_GAP
+from comeback.operators import cleaning, distributions, profile
 from comeback.plans import datasets
 from comeback.plans.cleaning import PROTECTED_COLUMNS, clean_table, parse_time_columns
 from comeback.queries.support import run_job
 from comeback.sources.tables import read_table, small_table
 
 
+def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the raw table: its size, and each column's place, type and number of values."""
+    return profile.table_info(read_table(spark, data_dir, "pr_raw"))
+
+
 def audit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw column's type, missing values and exact distinct count, the most missing first."""
     return profile.audit(read_table(spark, data_dir, "pr_raw"))
@@ -26,11 +32,26 @@ def describe_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.describe_all(read_table(spark, data_dir, "pr_raw"))
 
 
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments and exact quartiles of the labelled dataset."""
+    return profile.describe_numeric(read_table(spark, data_dir, "contributor_cohort"))
+
+
 def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact moments and approximate quartiles of the labelled dataset, from one scan."""
     return profile.describe_numeric(read_table(spark, data_dir, "contributor_cohort"), exact=False)
 
 
+def grouped_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many contributors of each known association have each label."""
+    return distributions.frequencies(read_table(spark, data_dir, "contributor_cohort"), ASSOCIATION, "label")
+
+
+def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean gap in twenty equal bins, which shows the skew that preprocessing removes."""
+    return distributions.histogram(read_table(spark, data_dir, "contributor_cohort"), MEAN_GAP)
+
+
 def explore_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the labelled dataset's shape, statistics, frequencies and gap histogram."""
     return run_job(datasets.explore_dataset, spark, data_dir, "contributor_cohort")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import wraps
 from typing import TypeVar
 
@@ -15,6 +16,9 @@ from comeback.operators.activity import ActivityLog
 from comeback.sources.tables import read_table, small_table, table_location
 from comeback.workspace import new_folder
 
+# What results with a row per pull request show of it.
+OWN_COLUMNS = ("id", "created_at")
+
 Result = TypeVar("Result")
 
 
@@ -24,9 +28,9 @@ def run_job(job: Callable[..., Result], spark: SparkSession, data_dir: str, *tab
     return job(spark, *sources, new_folder(spark, job.__name__), **settings)
 
 
-def pull_request_log(spark: SparkSession, data_dir: str) -> ActivityLog:
-    """The table `pull_requests` as an activity log."""
-    return ActivityLog(read_table(spark, data_dir, "pull_requests"), PULL_REQUESTS)
+def pull_request_log(spark: SparkSession, data_dir: str, *keeps: str) -> ActivityLog:
+    """The table `pull_requests` as an activity log whose events also have the columns `keeps`."""
+    return ActivityLog(read_table(spark, data_dir, "pull_requests"), replace(PULL_REQUESTS, keeps=keeps))
 
 
 def preprocessed(spark: SparkSession, data_dir: str, table: str = "contributor_cohort") -> DataFrame:

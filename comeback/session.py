@@ -13,6 +13,13 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs more than planning a typical query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A row can be a whole page or file of several hundred kilobytes, so read fewer of them at a time.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Streaming state has a row per pull request, which belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

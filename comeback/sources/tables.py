@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from comeback.functions.columns import quoted
 from comeback.workspace import concurrently
 
 
@@ -39,7 +40,7 @@ def write_table(frame: DataFrame, location: str, partition_by: Sequence[str] = (
     """Create or overwrite a table and return it as stored, so that later steps do not compute it again."""
     frame.write.option("partitionOverwriteMode", "static").parquet(location, "overwrite", list(partition_by))
     stored = frame.sparkSession.read.schema(frame.schema).parquet(location)
-    return stored.select(*frame.columns) if partition_by else stored
+    return stored.select(*map(quoted, frame.columns)) if partition_by else stored
 
 
 def write_tables(output: str, **frames: DataFrame) -> dict[str, DataFrame]:

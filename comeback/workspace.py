@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def _folder_for_local_run(context: SparkContext) -> str:
-    if context.master.partition("[")[0] != "local":
+    if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _temporary_folder().name
 

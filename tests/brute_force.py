@@ -100,7 +100,8 @@ def exact_tree(x, target, weight, depth, l2, points, choose_features=None) -> np
     if split:
         rows, at = x[:, split[0]] <= split[1], points[:, split[0]] <= split[1]
         for side, here in ((rows, at), (~rows, ~at)):
-            outputs[here] = exact_tree(x[side], target[side], weight[side], depth - 1, l2, points[here], choose_features)
+            part = x[side], target[side], weight[side]
+            outputs[here] = exact_tree(*part, depth - 1, l2, points[here], choose_features)
     return outputs
 
 

@@ -75,7 +75,8 @@ def test_quantiles_are_exact_and_interpolated(spark):
     draw = np.random.default_rng(0)
     groups = {"one": [5.0], "four": [1.0, 2, 3, 4], "ties": draw.integers(0, 3, 401), "spread": draw.normal(size=500)}
     rows = [(name, float(value)) for name, values in groups.items() for value in values] + [("four", None)]
-    for name, *found in distributions.quantiles(small_table(spark, rows, "name string, x double"), "x", ["name"]).collect():
+    frame = small_table(spark, rows, "name string, x double")
+    for name, *found in distributions.quantiles(frame, "x", ["name"]).collect():
         assert found == pytest.approx(np.quantile(groups[name], [0.25, 0.5, 0.75]))
 
 

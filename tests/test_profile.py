@@ -35,7 +35,7 @@ def test_audit_counts_nan_as_missing_and_compares_text_exactly(table):
 
 def test_description_has_quartiles_for_numbers_and_a_mode_for_the_rest(table):
     described = {row[0]: row[1:] for row in rows_of(profile.describe_all(table))}
-    assert described["user.id"] == pytest.approx((4, 2.5, np.std([1, 2, 3, 4], ddof=1), 1, 1.75, 2.5, 3.25, 4, *[None] * 3))
+    assert described["user.id"] == pytest.approx((4, 2.5, np.sqrt(5 / 3), 1, 1.75, 2.5, 3.25, 4, *[None] * 3))
     assert described["it's"] == (4, *[None] * 7, 4, "", 1)
     assert described["draft"] == (2, *[None] * 7, 2, "false", 1)
     assert described["void"] == (0, *[None] * 7, 0, None, None)

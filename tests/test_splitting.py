@@ -42,7 +42,8 @@ def test_splits_and_folds_of_any_size(spark, counts):
     wanted = {name: split.sizes[name] for name in splitting.SPLITS if split.sizes[name].total}
     assert sizes_by(split.rows, "split") == wanted
 
-    folds = dict.fromkeys(range(5), (0, 0)) | sizes_by(splitting.stratified_folds(labelled(spark, *counts), "id"), "fold")
+    folded = splitting.stratified_folds(labelled(spark, *counts), "id")
+    folds = dict.fromkeys(range(5), (0, 0)) | sizes_by(folded, "fold")
     assert len(folds) == 5
     for sizes in (*zip(*folds.values()), [sum(size) for size in folds.values()]):
         assert max(sizes) - min(sizes) <= 1
@@ -51,7 +52,8 @@ def test_splits_and_folds_of_any_size(spark, counts):
 def test_membership_depends_on_the_seed_and_not_on_order_or_layout(spark):
     frame = labelled(spark, 2000, 3000)
     split = splitting.stratified_split(frame, "id").rows
-    assert rows_of(splitting.stratified_split(frame.orderBy(frame.id.desc()).repartition(3), "id").rows) == rows_of(split)
+    rearranged = frame.orderBy(frame.id.desc()).repartition(3)
+    assert rows_of(splitting.stratified_split(rearranged, "id").rows) == rows_of(split)
     assert rows_of(splitting.stratified_split(frame, "id", seed=1).rows) != rows_of(split)
     assert abs(split.selectExpr("corr(id, int(split = 'train'))").first()[0]) < 0.05
 

@@ -59,7 +59,13 @@ def test_a_recrawl_replaces_only_older_versions(spark, tmp_path):
     ]
     upsert_crawl(spark, write_log(tmp_path / "stored.parquet", stored), str(tmp_path))
     source = write_log(tmp_path / "recrawl.parquet", recrawl)
-    merged = [(1, None, "updated"), (2, "stored", "kept"), (3, "tie", "kept"), (4, "stored", "kept"), (5, "new", "inserted")]
+    merged = [
+        (1, None, "updated"),
+        (2, "stored", "kept"),
+        (3, "tie", "kept"),
+        (4, "stored", "kept"),
+        (5, "new", "inserted"),
+    ]
     assert rows_of(upsert_crawl(spark, source, str(tmp_path)), "id", "title", "change_type") == merged
     again = rows_of(upsert_crawl(spark, source, str(tmp_path)), "id", "title", "change_type")
     assert again == [(id_, title, "kept") for id_, title, _ in merged]
@@ -68,7 +74,11 @@ def test_a_recrawl_replaces_only_older_versions(spark, tmp_path):
 def test_a_stopped_refresh_ends_equal_to_a_rebuild(spark, tmp_path):
     starts = {1: 0, 2: 0, 3: 0, 4: 300}
     stored = [pull_request(10 * user + i, user, start + i) for user, start in starts.items() for i in range(3)]
-    recrawl = [pull_request(20, 2, 0, merged=1, updated=1), pull_request(30, None, 0, updated=1), pull_request(50, 5, 500)]
+    recrawl = [
+        pull_request(20, 2, 0, merged=1, updated=1),
+        pull_request(30, None, 0, updated=1),
+        pull_request(50, 5, 500),
+    ]
     output, source = str(tmp_path / "stepwise"), write_log(tmp_path / "recrawl.parquet", recrawl)
     refresh_dataset(spark, write_log(tmp_path / "stored.parquet", stored), output)
     with stopping(keyed_table, "write_document", when=lambda _, location, __: "/dataset/" in location):
