@@ -10,6 +10,11 @@ def double(value: float) -> str:
     return f"({float(value)!r}D)"
 
 
+def parse_id(text: str) -> str:
+    """The number in a text of digits, which tools that read ids as floats end in `.0`; otherwise null."""
+    return rf"try_cast(regexp_extract({text}, r'\A(\d+)(\.0)?\z', 1) AS bigint)"
+
+
 def share_or_zero(part: str, whole: str) -> str:
     """A ratio that is 0 where its denominator is."""
     return f"coalesce(try_divide({part}, {whole}), 0D)"

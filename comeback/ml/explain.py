@@ -125,6 +125,7 @@ def dependence(attributions: DataFrame, key: str, feature: str) -> DataFrame:
         .groupBy("model_name")
         .agg(F.expr("min(struct(-strength, feature, place)) AS best"))
     )
+    # There is one partner per model.
     return rows.join(F.broadcast(partners), "model_name", "left").selectExpr(
         "* EXCEPT (others, best)", "best.feature AS partner", "get(others, best.place).feature_value AS partner_value"
     )

@@ -94,8 +94,8 @@ class Histogram:
 
         def run_task(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
             bins, counts = (to_matrix(table[name].combine_chunks()) for name in ("bins", "counts"))
-            # A fixed order of cells makes sums and random draws repeat exactly when a task is retried.
             view = table["view"].to_numpy()
+            # A fixed order of cells makes sums and random draws repeat exactly when a task is retried.
             order = np.lexsort([*bins.T, view])
             return work(key[0].as_py(), Cells(view[order], bins[order], counts[order, :2], counts[order, 2:]))
 
@@ -108,8 +108,7 @@ def _bin_edges(rows: DataFrame) -> list[list[float]]:
     The quantiles are exact, because those of a sketch vary from run to run, and the trees with them.
     """
     values = rows.selectExpr("posexplode(features) AS (position, value)", "copies")
-    counts = values.groupBy("position", "value").agg(F.expr("sum(copies) AS n_rows"))
-    bins = cumulative_counts(counts, ["position"]).groupBy(
+    bins = cumulative_counts(values, ["position"], "copies").groupBy(
         *expressions("position", f"({MAX_BINS} * (2 * n_below + n_rows)) div (2 * n_total)")
     )
     edges: list[list[float]] = [[] for _ in feature_names(rows)]

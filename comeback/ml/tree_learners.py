@@ -12,6 +12,7 @@ from abc import abstractmethod
 from collections.abc import Callable, Hashable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from comeback.ml.classifier import TRIAL_OUTCOMES, Classifier, TrainingSet, Tria
 from comeback.ml.growing import Grown, bag, boost
 from comeback.ml.histogram import MAX_BINS, Cells, View
 from comeback.ml.stages import PREDICTION, FittedStage, param, untally, with_copies, with_scores
-from comeback.ml.trees import TREE_COLUMNS, Ensemble, Tree, collect_trees, trees_to_arrow
+from comeback.ml.trees import TREE_COLUMNS, Ensemble, Tree, check_size, collect_trees, trees_to_arrow
 from comeback.operators.splitting import SEED
 from comeback.workspace import new_folder
 
@@ -57,7 +58,7 @@ class TreeModel(FittedStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         total = self.ensemble.total(F.col("features"))
-        if self.getOrDefault(self.in_log_odds):
+        if is_boosted(self):
             return with_scores(dataset, total)
         return dataset.withColumn("probability", total / len(self.trees)).selectExpr("*", PREDICTION)
 
@@ -71,6 +72,11 @@ class TreeModel(FittedStage):
         return _TreeModelReader(cls)
 
 
+def is_boosted(model: Model) -> bool:
+    """Whether a fitted classifier is a sum of trees in log-odds."""
+    return isinstance(model, TreeModel) and model.getOrDefault(model.in_log_odds)
+
+
 class _TreeModelWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
@@ -120,13 +126,14 @@ class TreeLearner(Classifier):
         def grow_share(index: int, cells: Cells) -> pa.Table:
             grown = (tree for tree, _ in grow(cells, shares[index]))
             trees = [tree._replace(threshold=edges[tree.feature, tree.threshold.clip(0)]) for tree in grown]
+            check_size(sum(len(tree.feature) for tree in trees) * len(shares))
             return trees_to_arrow(trees, shares[index].start)
 
         return collect_trees(data.histogram.run([[view]] * len(shares), grow_share, TREE_COLUMNS))
 
     @classmethod
     def score_trials(cls, data: TrainingSet, trials: Sequence[Trial]) -> DataFrame:
-        """Score trials as tasks of one job. Those that differ only in their number of trees share a fit."""
+        """Score trials as the tasks of one job. Those that differ only in their number of trees share a fit."""
         if not data.histogram.fits_in_a_task:
             return super().score_trials(data, trials)
         families: dict[tuple, dict[int, Trial]] = {}
@@ -137,7 +144,7 @@ class TreeLearner(Classifier):
         # Grids list their costliest settings last, and a job ends sooner if those start first.
         for family in reversed(families.values()):
             views = list(dict.fromkeys(view for _, view in family.values()))
-            stops = [(index, views.index(view), learner.n_trees) for index, (learner, view) in family.items()]
+            stops = [_Stop(index, views.index(view), learner.n_trees) for index, (learner, view) in family.items()]
             grow = next(iter(family.values())).classifier._grower()
             tasks.append(views)
             scorers.append(partial(_score_while_growing, grow, stops, cls.in_log_odds))
@@ -161,14 +168,20 @@ class TreeLearner(Classifier):
         """The trees that MLlib grows on the rows."""
 
 
-def _score_while_growing(
-    grow: Grow, stops: Sequence[tuple[int, int, int]], in_log_odds: bool, cells: Cells
-) -> pa.Table:
-    """Grow trees, and at each (trial, view, number of trees) count the view's held-out outcomes."""
+class _Stop(NamedTuple):
+    """A trial's place in a task: the number of its view, and how many trees it has."""
+
+    trial: int
+    view: int
+    n_trees: int
+
+
+def _score_while_growing(grow: Grow, stops: Sequence[_Stop], in_log_odds: bool, cells: Cells) -> pa.Table:
+    """Grow trees, and count each trial's held-out outcomes when its number of trees is reached."""
     total, outcomes = np.zeros(len(cells.bins)), []
-    for n_trees, (_, outputs) in enumerate(grow(cells, range(max(stop[2] for stop in stops))), start=1):
+    for n_trees, (_, outputs) in enumerate(grow(cells, range(max(stop.n_trees for stop in stops))), start=1):
         total += outputs
-        for trial, view, _ in (stop for stop in stops if stop[2] == n_trees):
+        for trial, view, _ in (stop for stop in stops if stop.n_trees == n_trees):
             own, positive = cells.view == view, total > (0 if in_log_odds else n_trees / 2)
             (tn, fn), (fp, tp) = (cells.held_out[own & side].sum(axis=0) for side in (~positive, positive))
             outcomes.append({"trial": trial, "tn": tn, "fp": fp, "fn": fn, "tp": tp})

@@ -17,8 +17,8 @@ from comeback.workspace import TooLarge
 
 LEAF = -1
 
-# Every executor gets a copy of a model. This many nodes take about 240 MB.
-MAX_NODES = 5_000_000
+# Every executor gets a copy of a model. This many nodes take about 480 MB.
+MAX_NODES = 10_000_000
 
 TREE_COLUMNS = (
     "tree_id bigint, feature array<bigint>, threshold array<double>, left_child array<bigint>,"
@@ -86,6 +86,12 @@ class Ensemble:
         return F.arrow_udf(evaluate, data_type)(features)
 
 
+def check_size(n_nodes: int) -> None:
+    """Refuse trees that are too large to be collected and sent to every executor."""
+    if n_nodes > MAX_NODES:
+        raise TooLarge(f"The trees have more than {MAX_NODES:,} nodes; use fewer or shallower ones")
+
+
 def trees_to_arrow(trees: Sequence[Tree], first_id: int = 0) -> pa.Table:
     """Trees as rows of `TREE_COLUMNS`."""
     arrays = {name: list(column) for name, column in zip(Tree._fields, zip(*trees))}
@@ -118,8 +124,7 @@ def ensemble_table(spark: SparkSession, ensemble: Ensemble, model_name: str) ->
 def read_ensembles(stored: DataFrame) -> dict[str, Ensemble]:
     """The models in a table of stored trees, by name, each over the features that it splits on."""
     require_columns(stored, ["tree_id", "model_name", "nodes"], "The table of models")
-    if stored.selectExpr(f"sum(size(nodes)) > {MAX_NODES}").first()[0]:
-        raise TooLarge(f"The models have more than {MAX_NODES:,} nodes; use them a few at a time")
+    check_size(stored.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0])
     models: dict[str, list[list[dict]]] = {}
     for row in stored.select("tree_id", "model_name", "nodes").toArrow().sort_by("tree_id").to_pylist():
         models.setdefault(row["model_name"], []).append(row["nodes"])

@@ -100,6 +100,7 @@ class CrossValidation:
 
     def out_of_fold_predictions(self, candidate: Candidate) -> DataFrame:
         """Every row scored by the model that did not see it, with that model's `selected_features`."""
+        self.prepare([candidate])
         views = [self.view(candidate.k, fold) for fold in self.folds]
         models = concurrently(self.spark, (partial(self.fit, candidate, fold) for fold in self.folds))
         scored = (

@@ -26,10 +26,19 @@ def value_counts(frame: DataFrame, column: str) -> DataFrame:
     return with_position(checkpoint(frequencies(frame, column)), order=["-n_rows", quoted(column)])
 
 
-def cumulative_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `n_below` and `n_total` to a table with one row per group and `value`, and its `n_rows`."""
+def cumulative_counts(rows: DataFrame, by: Sequence[str], copies: str = "1") -> DataFrame:
+    """One row per group and distinct non-null `value`, with its `n_rows`.
+
+    `n_below` counts the group's smaller values, `n_total` all of them, and `value_sum` adds them up.
+    """
+    values = rows.where("value IS NOT NULL").groupBy(*map(quoted, by), "value")
     return with_totals(
-        checkpoint(counts), order=["value"], by=by, n_below=sum_before("n_rows"), n_total=sum_overall("n_rows")
+        checkpoint(values.agg(*expressions(f"sum({copies}) AS n_rows"))),
+        order=["value"],
+        by=by,
+        n_below=sum_before("n_rows"),
+        n_total=sum_overall("n_rows"),
+        value_sum=sum_overall("n_rows * value"),
     )
 
 
@@ -48,10 +57,8 @@ def quantiles(
 
     Spark's `percentile` holds all of a group's values in one task's memory; this never does.
     """
-    values = frame.selectExpr(*map(quoted, by), f"double({quoted(column)}) AS value").where("value IS NOT NULL")
-    counts = values.groupBy(*map(quoted, by), "value").agg(*expressions("count(*) AS n_rows"))
     return (
-        cumulative_counts(counts, by)
+        cumulative_counts(frame.selectExpr(*map(quoted, by), f"double({quoted(column)}) AS value"), by)
         .groupBy(*map(quoted, by))
         .agg(*expressions(*(f"{quantile(p)} AS {name}" for name, p in probabilities.items())))
     )

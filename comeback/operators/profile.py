@@ -15,22 +15,13 @@ from pyspark.sql.types import NumericType
 
 from comeback.functions.columns import by_position, constant, expressions, quoted
 from comeback.functions.missing import SPARSE_PERCENT, missing_percent, present
-from comeback.operators.distributions import QUARTILES, histogram, quantiles
+from comeback.operators.distributions import QUARTILES, cumulative_counts, histogram, quantile
 from comeback.operators.skew import sketch_group
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 PERCENTILE_ACCURACY = 10_000
 
-_MOMENTS = (
-    "count(value) AS n_values",
-    "avg(value) AS mean",
-    "stddev_samp(value) AS std",
-    "min(value) AS min_value",
-    "max(value) AS max_value",
-)
-_NUMERIC_STATISTICS = ("mean", "std", "min_value", *QUARTILES, "max_value")
-
 
 def missing_counts(frame: DataFrame) -> DataFrame:
     """One row: `n_rows`, and in `n_present` each column's number of values. It works on streams too."""
@@ -117,18 +108,21 @@ def describe_numeric(frame: DataFrame, exact: bool = True) -> DataFrame:
     one in `PERCENTILE_ACCURACY`, and need only a single scan.
     """
     numbers = _columns_by_kind(frame, numeric=True)
-    cells = _cells(numbers, "double")
-    columns = _with_every_column(cells, numbers).groupBy("column_index")
+    rows = _cells(numbers, "double")
     if exact:
-        quartiles = quantiles(cells, "value", by=["column_index"])
-        described = columns.agg(*expressions(*_MOMENTS)).join(quartiles, "column_index", "left")
+        rows = cumulative_counts(rows, ["column_index"])
+        count, mean = "coalesce(sum(n_rows), 0)", "max(value_sum / n_total)"
+        std = "sqrt(try_divide(sum(n_rows * pow(value - value_sum / n_total, 2)), sum(n_rows) - 1))"
+        quartiles = [quantile(probability) for probability in QUARTILES.values()]
     else:
-        wanted = ", ".join(map(str, QUARTILES.values()))
-        sketch = f"percentile_approx(value, array({wanted}), {PERCENTILE_ACCURACY}) AS quartiles"
-        described = columns.agg(*expressions(*_MOMENTS, sketch)).selectExpr(
-            "*", *(f"quartiles[{place}] AS {name}" for place, name in enumerate(QUARTILES))
-        )
-    return _named(described, numbers.columns).select("column_name", "n_values", *_NUMERIC_STATISTICS)
+        count, mean, std = "count(value)", "avg(value)", "stddev_samp(value)"
+        sketch = f"percentile_approx(value, array{tuple(QUARTILES.values())}, {PERCENTILE_ACCURACY})"
+        quartiles = [f"{sketch}[{place}]" for place in range(len(QUARTILES))]
+    statistics = {"n_values": count, "mean": mean, "std": std, "min_value": "min(value)"}
+    statistics |= dict(zip(QUARTILES, quartiles)) | {"max_value": "max(value)"}
+    columns = _with_every_column(rows, numbers).groupBy("column_index")
+    described = columns.agg(*expressions(*(f"{call} AS {name}" for name, call in statistics.items())))
+    return _named(described, numbers.columns).select("column_name", *statistics)
 
 
 def describe_text(frame: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from comeback.domains import REQUIRED_FIELDS, TEXT_DEFAULTS
 from comeback.functions.missing import SPARSE_PERCENT
 from comeback.operators import cleaning, profile
 from comeback.sources.documents import write_report
+from comeback.sources.inputs import read_csv_or_parquet
 from comeback.sources.tables import write_table, write_tables
 
 # Raw tables spell nested fields with dots or with underscores.
@@ -18,7 +19,7 @@ PROTECTED_COLUMNS = frozenset(REQUIRED_FIELDS) | {name.replace(".", "_") for nam
 
 def audit_table(spark: SparkSession, source: str, output: str, approximate: bool = False) -> DataFrame:
     """Write each column's missing and distinct values as `audit`. The approximate form shuffles no rows."""
-    table = spark.read.parquet(source)
+    table = read_csv_or_parquet(spark, source)
     return write_table(profile.audit_approx(table) if approximate else profile.audit(table), f"{output}/audit")
 
 
@@ -35,7 +36,7 @@ def clean_table(
     surviving column with '_at' in its name. Writes `cleaned`, rows with an unparsable time to `quarantine`,
     and each dropped column with its reason to `report.json`.
     """
-    raw = spark.read.parquet(source)
+    raw = read_csv_or_parquet(spark, source)
     verdicts = cleaning.judge_columns(raw, PROTECTED_COLUMNS | set(time_columns), sparse_percent)
     pruned = cleaning.drop_columns(raw, verdicts)
     parsed = cleaning.parse_times(pruned, time_columns or cleaning.columns_containing(pruned, cleaning.TIME_MARK))
@@ -52,7 +53,7 @@ def parse_time_columns(spark: SparkSession, source: str, output: str) -> DataFra
 
     Writes the table with timestamps as `parsed`, and rows with a bad value to `quarantine`.
     """
-    raw = spark.read.parquet(source)
+    raw = read_csv_or_parquet(spark, source)
     columns = cleaning.columns_containing(raw, cleaning.TIME_MARK)
     parsed = cleaning.parse_times(raw, columns)
     stored = write_tables(

@@ -14,8 +14,9 @@ from comeback.operators import cohort, profile
 from comeback.operators.activity import ActivityLog
 from comeback.plans.cleaning import audit_table, clean_table
 from comeback.plans.ingest import load_exports
-from comeback.sources.csv_tables import read_dataset, write_csv
+from comeback.sources.csv_tables import write_csv
 from comeback.sources.documents import write_report
+from comeback.sources.inputs import read_dataset, read_log
 from comeback.sources.tables import write_table, write_tables
 from comeback.workspace import checkpoint, concurrently
 
@@ -31,7 +32,7 @@ def build_dataset(
 
     Writes `dataset.csv`, and to `report.json` how many rows were ignored and authors censored.
     """
-    return save_dataset(ActivityLog(spark.read.parquet(source), domains.PULL_REQUESTS), output, n, window)
+    return save_dataset(read_log(spark, source), output, n, window)
 
 
 def save_dataset(log: ActivityLog, output: str, n: int, window: timedelta) -> DataFrame:
@@ -91,7 +92,7 @@ def build_datasets(
 
     Each goes to its own folder, `datasets/n=<n>`. A run replaces only those of its `ns`.
     """
-    log = ActivityLog(spark.read.parquet(source), domains.PULL_REQUESTS)
+    log = read_log(spark, source)
     rows = cohort.labelled(cohort.outcomes(log, ns, window)).select("n", "entity", *cohort.FEATURES, "label")
     datasets = checkpoint(log.roles.rename(rows))
     # One write per folder, because a dynamic overwrite would keep stale rows for an n that now has none.

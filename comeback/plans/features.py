@@ -13,8 +13,8 @@ from comeback.ml.encoding import FeatureEncoder, preprocess
 from comeback.ml.selection import CANDIDATE_KS, FeatureCount, FeatureSubset, best_positions, score_features
 from comeback.ml.stages import feature_names
 from comeback.operators.splitting import SEED, stratified_split
-from comeback.sources.csv_tables import read_dataset
 from comeback.sources.documents import write_report
+from comeback.sources.inputs import read_dataset
 from comeback.sources.tables import small_table, write_table
 from comeback.workspace import checkpoint
 

@@ -12,7 +12,7 @@ from comeback.ml import explain, scoring
 from comeback.ml.encoding import NUMERIC_PREFIX
 from comeback.ml.pipeline import fit_pipeline, split_for_training
 from comeback.ml.selection import FeatureCount
-from comeback.ml.tree_learners import BoostedTrees
+from comeback.ml.tree_learners import BoostedTrees, is_boosted
 from comeback.ml.trees import ensemble_table, read_ensembles
 from comeback.plans.training import read_features, save_model
 from comeback.sources.tables import write_table
@@ -50,7 +50,10 @@ def explain_model(spark: SparkSession, source: str, model: str, output: str, pre
     `dependence` (of the mean gap).
     """
     split = split_for_training(read_features(spark, source, preprocessed))
-    return _write_explanation(PipelineModel.load(model), split.subset("test"), output)
+    pipeline = PipelineModel.load(model)
+    if not is_boosted(pipeline.stages[-1]):
+        raise ValueError(f"Only boosted trees can be explained, and {model} holds another kind of model")
+    return _write_explanation(pipeline, split.subset("test"), output)
 
 
 def train_and_explain(

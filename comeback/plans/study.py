@@ -23,8 +23,8 @@ from comeback.operators import cohort
 from comeback.operators.activity import ActivityLog
 from comeback.operators.cleaning import parse_times
 from comeback.plans import cleaning, datasets, ingest, scoring, training
-from comeback.sources.csv_tables import read_dataset
 from comeback.sources.documents import read_document, write_document
+from comeback.sources.inputs import read_dataset
 from comeback.sources.tables import write_table
 from comeback.workspace import concurrently
 

@@ -6,7 +6,7 @@ They raise `TooFewRows` if a label is too rare to train on.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
 from functools import partial, reduce
 from typing import NamedTuple
@@ -15,7 +15,6 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from comeback.domains import PULL_REQUESTS
 from comeback.ml import experiments
 from comeback.ml.encoding import preprocess
 from comeback.ml.grids import CLASSIFIERS, GRIDS, Grid
@@ -23,10 +22,9 @@ from comeback.ml.pipeline import fit_pipeline, require_both_labels, split_for_tr
 from comeback.ml.selection import FeatureCount
 from comeback.ml.validation import Candidate, CrossValidation, summarise_folds
 from comeback.operators import cohort, metrics
-from comeback.operators.activity import ActivityLog
 from comeback.operators.splitting import Split, class_counts
-from comeback.sources.csv_tables import read_dataset
 from comeback.sources.documents import write_report
+from comeback.sources.inputs import read_dataset, read_log
 from comeback.sources.tables import write_table, write_tables
 from comeback.workspace import checkpoint, concurrently
 
@@ -39,8 +37,8 @@ def sweep_freeze_point(
     window: timedelta = cohort.DEFAULT_WINDOW,
 ) -> DataFrame:
     """Choose how many pull requests to observe: write the baseline's validation `scores` for each number."""
-    log = ActivityLog(spark.read.parquet(source), PULL_REQUESTS)
-    return write_table(experiments.sweep_freeze_point(log, ns, window).coalesce(1), f"{output}/scores")
+    scores = experiments.sweep_freeze_point(read_log(spark, source), ns, window)
+    return write_table(scores.coalesce(1), f"{output}/scores")
 
 
 def compare_models(
@@ -56,17 +54,19 @@ def compare_models(
     validation.prepare(candidates.values())
 
     def cross_validate(name: str) -> DataFrame:
-        scores = validation.fold_scores({1: candidates[name]})
-        return checkpoint(scores.select(F.lit(name).alias("model"), "*").drop("candidate"))
+        return checkpoint(validation.fold_scores({1: candidates[name]}).drop("candidate"))
 
     def test(name: str) -> DataFrame:
-        model = validation.fit(candidates[name])
-        return _test_outcomes(model, split).select(F.lit(name).alias("model"), "*")
+        return metrics.with_binary_metrics(_test_outcomes(validation.fit(candidates[name]), split))
 
-    results = concurrently(spark, (partial(step, name) for step in (cross_validate, test) for name in CLASSIFIERS))
-    fold_scores = reduce(DataFrame.union, results[: len(CLASSIFIERS)]).coalesce(1)
-    tests = metrics.with_binary_metrics(reduce(DataFrame.union, results[len(CLASSIFIERS) :]))
-    comparison = summarise_folds(fold_scores, by=["model"]).join(tests, "model").selectExpr(
+    def for_each_model(step: Callable[[str], DataFrame]) -> DataFrame:
+        results = concurrently(spark, (partial(step, name) for name in candidates))
+        named = (result.select(F.lit(name).alias("model"), "*") for name, result in zip(candidates, results))
+        return reduce(DataFrame.union, named).coalesce(1)
+
+    fold_scores, tests = concurrently(spark, (partial(for_each_model, step) for step in (cross_validate, test)))
+    joined = summarise_folds(fold_scores, by=["model"]).join(tests, "model")
+    comparison = joined.selectExpr(
         "model",
         f"{split.sizes['train'].total}L AS n_train",
         "n_rows AS n_test",

@@ -1,10 +1,15 @@
 WITH
 -- include: raw_cells
 , numbers AS (
-    SELECT column_name, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min_value,
+    SELECT column_name, avg(x) AS mean, stddev_samp(centred) AS std, min(x) AS min_value,
         quantile_cont(x, 0.25) AS q25, quantile_cont(x, 0.5) AS q50, quantile_cont(x, 0.75) AS q75,
         max(x) AS max_value
-    FROM (SELECT column_name, try_cast(value AS DOUBLE) AS x FROM cells WHERE data_type IN ('bigint', 'double'))
+    FROM (
+        -- Centring keeps the deviation of large, close ids accurate.
+        SELECT column_name, try_cast(value AS DOUBLE) AS x, x - min(x) OVER (PARTITION BY column_name) AS centred
+        FROM cells
+        WHERE data_type IN ('bigint', 'double')
+    )
     GROUP BY ALL
 ), tops AS (
     SELECT column_name, value AS top_value, count(*) AS top_count

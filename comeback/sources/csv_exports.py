@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import computed_once, constant, expressions, require_columns
+from comeback.functions.numbers import parse_id
 from comeback.sources.tables import spread
 from comeback.workspace import collect_bounded
 
@@ -98,7 +99,7 @@ def unite(files: DataFrame, required: Sequence[str] = (), ids: Collection[str] =
     placed = computed_once(files.withColumn("_names", constant(names, "array<string>")), "places", places)
     records = split_records(placed.drop("_names")).where("reason IS NULL")
     aligned = F.expr(f"transform(transform(places, place -> get(fields, place)), text -> {_value('text')})")
-    columns = (_id(f"cells[{i}]") if name in ids else f"cells[{i}]" for i, name in enumerate(names))
+    columns = (parse_id(f"cells[{i}]") if name in ids else f"cells[{i}]" for i, name in enumerate(names))
     table = computed_once(records, "cells", aligned).selectExpr("file_id", *columns)
     return table.toDF(*_told_apart(["file_id", *names]))
 
@@ -145,10 +146,6 @@ def _value(text: str) -> str:
     return f"if({text} IN {NULL_TEXTS}, NULL, {text})"
 
 
-def _id(text: str) -> str:
-    return rf"try_cast(regexp_extract({text}, r'\A(\d+)(\.0)?\z', 1) AS bigint)"
-
-
 def _told_apart(names: Sequence[str]) -> list[str]:
     taken, result = {""}, []
     for name in names:

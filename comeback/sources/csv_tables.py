@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from comeback.domains import DATASET_TYPES, N_OBSERVED
-from comeback.functions.columns import quoted, require_columns
+# Files with multi-line text cannot be split when they are read, so they are kept to a moderate size.
+MAX_CELLS_PER_FILE = 5_000_000
 
 _DIALECT = {
     "header": True,
@@ -29,7 +29,7 @@ def write_csv(frame: DataFrame, location: str, keep_empty_text: bool = True) ->
 
     Null is an empty field. Empty text is `""`, or an empty field too without `keep_empty_text`.
     """
-    frame.write.options(**_DIALECT, **_TIME_FORMATS).csv(
+    frame.write.options(**_DIALECT, **_TIME_FORMATS, maxRecordsPerFile=MAX_CELLS_PER_FILE // len(frame.columns)).csv(
         location, mode="overwrite", lineSep="\n", emptyValue='""' if keep_empty_text else ""
     )
     return read_csv(frame.sparkSession, location, frame.schema)
@@ -52,20 +52,3 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | None = Non
         enforceSchema=False,
         mode="FAILFAST",
     )
-
-
-def read_dataset(spark: SparkSession, location: str, labelled: bool = True) -> DataFrame:
-    """A table with one row per contributor, from CSV if the location ends in `.csv`, else from Parquet.
-
-    Names are matched in any case and with dots for underscores. `n_obs_prs` may be absent.
-    """
-    stored = read_csv(spark, location) if location.rstrip("/").endswith(".csv") else spark.read.parquet(location)
-    frame = stored.toDF(*(name.lower().replace(".", "_") for name in stored.columns))
-    optional = {N_OBSERVED} if labelled else {N_OBSERVED, "label"}
-    require_columns(frame, [name for name in DATASET_TYPES if name not in optional], "The dataset")
-    return frame.selectExpr(
-        *(
-            f"CAST({quoted(name)} AS {DATASET_TYPES[name]}) AS {name}" if name in DATASET_TYPES else quoted(name)
-            for name in frame.columns
-        )
-    )

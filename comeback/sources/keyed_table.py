@@ -2,7 +2,8 @@
 
 A batch is written to a folder of its own, so its cost does not depend on the size of the table. It becomes
 visible only when a commit record lists that folder; a stop at any point leaves the earlier table readable.
-Reading lays the changes over the last full copy, and a new full copy is made when they pile up.
+Reading lays the changes over the last full copy. When folders of changes pile up they are folded into one,
+and only once they touch a good share of the keys is the whole table written again.
 
 There must be one writer at a time. Nothing is ever deleted: folders that the newest commit does not list
 are left for the owner's retention policy.
@@ -10,8 +11,8 @@ are left for the owner's retention policy.
 
 from __future__ import annotations
 
+import dataclasses
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,9 +23,10 @@ from comeback.operators.versions import newest
 from comeback.sources.documents import list_names, read_document, write_document
 
 MAX_CHANGE_FOLDERS = 16
+MAX_CHANGED_SHARE = 0.25
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Commit:
     """A state of the table: its folders, its schema and the writer's own notes."""
 
@@ -61,11 +63,10 @@ class KeyedTable:
         commit = commit or self.latest()
         if commit is None:
             raise FileNotFoundError(f"No table has been committed at {self.location}")
-        rows = self._scan([commit.full_copy], StructType.fromJson(commit.schema))
+        rows = self._full_copy(commit)
         if not commit.changes:
             return rows
-        marked = StructType.fromJson(commit.schema).add("_version", "long").add("_deleted", "boolean")
-        changes = self._scan(commit.changes, marked)
+        changes = self._changes(commit)
         changed = newest(changes, self.key, ["_version"]).where("NOT _deleted").drop("_version", "_deleted")
         changed_keys = broadcast_if_few(changes.select(*map(quoted, self.key)))
         return changed.unionByName(rows.join(changed_keys, self.key, "left_anti"))
@@ -107,22 +108,34 @@ class KeyedTable:
         folder = self._write(changes.selectExpr("*", f"{version}L AS _version"), f"changes-{version:010d}")
         commit = Commit(version, latest.full_copy, [*latest.changes, folder], latest.schema, dict(notes or {}))
         if len(commit.changes) > MAX_CHANGE_FOLDERS:
-            self.replace(self.read(commit), version, notes)
+            self._compact(commit)
         else:
             self._commit(commit)
 
+    def _compact(self, commit: Commit) -> None:
+        changes = self._changes(commit)
+        if changes.count() > MAX_CHANGED_SHARE * self._full_copy(commit).count():
+            self.replace(self.read(commit), commit.version, commit.notes)
+        else:
+            folded = self._write(newest(changes, self.key, ["_version"]), f"folded-{commit.version:010d}")
+            self._commit(dataclasses.replace(commit, changes=[folded]))
+
     def _next_version(self, latest: Commit | None, wanted: int | None) -> int:
         lowest = 0 if latest is None else latest.version + 1
         if wanted is not None and wanted < lowest:
             raise ValueError(f"Version {wanted} of {self.location} is already committed")
         return lowest if wanted is None else wanted
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in folders))
+    def _full_copy(self, commit: Commit) -> DataFrame:
+        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(f"{self.location}/{commit.full_copy}")
+
+    def _changes(self, commit: Commit) -> DataFrame:
+        schema = StructType.fromJson(commit.schema).add("_version", "long").add("_deleted", "boolean")
+        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in commit.changes))
 
     def _write(self, rows: DataFrame, folder: str) -> str:
         rows.write.parquet(f"{self.location}/{folder}", mode="overwrite")
         return folder
 
     def _commit(self, commit: Commit) -> None:
-        write_document(self.spark, f"{self.location}/commits/{commit.version:010d}.json", asdict(commit))
+        write_document(self.spark, f"{self.location}/commits/{commit.version:010d}.json", dataclasses.asdict(commit))

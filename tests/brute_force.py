@@ -89,7 +89,8 @@ def exact_tree(x, target, weight, depth, l2, points, choose_features=None) -> np
         return total_target**2 / (total_weight + l2)
 
     best, split = score(target.sum(), weight.sum()) + 1e-6, None
-    for feature in [] if depth == 0 else choose_features(x) if choose_features else range(x.shape[1]):
+    features = choose_features(x) if choose_features else range(x.shape[1])
+    for feature in features if depth != 0 and np.ptp(target / weight) > 0 else []:
         values, place = np.unique(x[:, feature], return_inverse=True)
         targets, weights = (np.bincount(place, column).cumsum()[:-1] for column in (target, weight))
         scores = score(targets, weights) + score(target.sum() - targets, weight.sum() - weights)

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from comeback.functions.columns import SchemaError
 from comeback.operators import cleaning
 from comeback.plans.cleaning import clean_table, parse_time_columns
 from comeback.sources.tables import small_table
@@ -56,6 +57,12 @@ def test_cleaning_drops_fills_parses_and_quarantines(spark, dirty, tmp_path):
     assert rows_of(quarantined.selectExpr("title", "inline(bad_times)")) == [("title 1", "created_at", "soon")]
 
 
+def test_a_cleaned_table_is_refused_rather_than_quarantined_whole(spark, dirty, tmp_path):
+    clean_table(spark, dirty, str(tmp_path))
+    with pytest.raises(SchemaError, match="created_at, merged_at hold timestamps"):
+        clean_table(spark, f"{tmp_path}/cleaned", f"{tmp_path}/again")
+
+
 def test_the_missing_share_limit_can_be_changed(spark, dirty, tmp_path):
     cleaned = clean_table(spark, dirty, str(tmp_path), sparse_percent=50)
     assert "flag_or_null" in cleaned.columns and "sparse_edge" not in cleaned.columns

@@ -41,3 +41,5 @@ def test_jobs_chain_through_their_folders(spark, tmp_path):
     cli.main(["score", source, f"{output}/model", output])
     scores = spark.read.parquet(f"{output}/scores").join(spark.read.parquet(source), "user_id")
     assert scores.where("prediction = label").count() > 290
+    with pytest.raises(ValueError, match="Only boosted trees"):
+        cli.main(["explain", source, f"{output}/model", output])

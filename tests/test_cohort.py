@@ -14,7 +14,7 @@ from comeback.operators import cohort, cohort_reports
 from comeback.operators.activity import ActivityLog
 from comeback.plans import datasets
 from comeback.queries.support import pull_request_log
-from comeback.sources.csv_tables import read_dataset
+from comeback.sources.inputs import read_dataset
 from comeback.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import (

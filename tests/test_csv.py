@@ -10,7 +10,8 @@ from comeback.domains import REQUIRED_FIELDS
 from comeback.functions.columns import SchemaError
 from comeback.plans.ingest import load_exports
 from comeback.sources import csv_exports
-from comeback.sources.csv_tables import read_csv, read_dataset, write_csv
+from comeback.sources.csv_tables import read_csv, write_csv
+from comeback.sources.inputs import read_dataset
 from comeback.sources.tables import small_table
 from tests.helpers import assert_same_table, day, rows_of
 

@@ -46,6 +46,11 @@ def test_a_table_may_have_only_one_kind_of_column(table, column):
     assert rows_of(profile.describe_all(table.select(column)), "column_name") == [(column,)]
 
 
+def test_the_deviation_of_large_close_numbers_is_accurate(spark):
+    described = profile.describe_numeric(spark.range(10**12, 10**12 + 7)).first()
+    assert described.std == pytest.approx(np.std(range(7), ddof=1), rel=1e-12)
+
+
 def test_percentages_round_half_to_even(spark):
     counts = small_table(spark, [(0, 0), (1, 32), (3, 20_000), (5, 20_000), (10**13, 3 * 10**13)], "m long, n long")
     found = [row[0] for row in counts.selectExpr(missing_percent("m", "n")).collect()]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from comeback.queries import catalogue
@@ -9,6 +11,19 @@ from comeback.queries.specifications import specifications
 from tests.helpers import assert_same_table, specified_result
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time because one alone leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
+
+    def run(name: str):
+        return catalogue()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", specifications())
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_table(catalogue()[name](spark, data_dir), specified_result(name, data_dir))
+def test_query_matches_its_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), specified_result(name, data_dir))

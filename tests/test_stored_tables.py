@@ -14,16 +14,19 @@ from tests.helpers import pull_request, rows_of, stopping, write_log
 COLUMNS = "key int, value string"
 
 
-def test_batches_and_full_copies_keep_the_table_equal_to_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 3)
-    table, expected, draw = KeyedTable(spark, str(tmp_path), ["key"]), {}, random.Random(0)
-    for batch in range(8):
-        keys = draw.sample(range(10), 6)
+def test_the_table_stays_equal_to_a_dictionary_as_changes_are_folded_and_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
+    table, expected, draw = KeyedTable(spark, str(tmp_path), ["key"]), dict.fromkeys(range(3, 80)), random.Random(0)
+    table.merge(small_table(spark, expected.items(), COLUMNS))
+    n_folders = []
+    for batch in range(6):
+        keys = draw.sample(range(12), 6)
         upserts, deletes = {key: draw.choice([None, f"v{batch}"]) for key in keys[:4]}, keys[4:]
         table.merge(small_table(spark, upserts.items(), COLUMNS), small_table(spark, zip(deletes), "key int"))
         expected = {key: value for key, value in (expected | upserts).items() if key not in deletes}
         assert rows_of(table.read()) == sorted(expected.items())
-        assert len(table.latest().changes) == batch % 4
+        n_folders.append(len(table.latest().changes))
+    assert n_folders == [1, 2, 1, 2, 0, 1]
 
 
 def test_a_stop_or_a_torn_commit_leaves_the_earlier_table(spark, tmp_path):

@@ -3,7 +3,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from comeback.plans import training
+from comeback.operators.cohort import DEFAULT_WINDOW
+from comeback.plans import cleaning, datasets, ingest, training
 from comeback.plans.study import STAGES, Study, run_study
 from tests import brute_force
 from tests.helpers import page, pull_request, rows_of, stopping, write_pages
@@ -20,8 +21,10 @@ def crawl(tmp_path, n_authors: int) -> tuple[str, list[dict]]:
     records = [
         {
             "id": row["id"],
-            "user": row["user_id"] and {"id": row["user_id"]},
+            "user": row["user_id"] and {"id": row["user_id"], "login": row["user_login"]},
             "author_association": "NONE",
+            "title": None,
+            "body": "two\nlines",
             **{name: row[name] and f"{row[name]:%Y-%m-%dT%H:%M:%SZ}" for name in ("created_at", "merged_at")},
         }
         for row in log
@@ -60,6 +63,20 @@ def test_a_stopped_study_goes_on_and_ends_like_an_unbroken_one(spark, tmp_path):
         assert all(spark.read.parquet(f"{study.output}/{stage}/{name}").count() for name in names.split())
 
 
+def test_the_single_jobs_chain_into_the_same_dataset_by_either_route(spark, tmp_path):
+    (source, log), output = crawl(tmp_path, 12), str(tmp_path)
+    expected = brute_force.retention_rows(log, 3, DEFAULT_WINDOW)
+    ingest.collect_pages(spark, source, output)
+    cleaning.clean_table(spark, f"{output}/raw.csv", output)
+    for dataset in (
+        datasets.build_dataset(spark, f"{output}/cleaned", output),
+        datasets.build_dataset_from_exports(spark, f"{output}/raw.csv", f"{output}/from_exports"),
+    ):
+        assert rows_of(dataset.drop("n_obs_prs")) == expected
+    audits = (spark.read.parquet(f"{output}/from_exports/{stage}/audit") for stage in ("raw", "clean"))
+    assert [audit.where("column_name = 'title'").first().n_missing for audit in audits] == [len(log) + 1, 0]
+
+
 def test_a_small_study_has_no_model_and_named_stages_outdate_later_ones(spark, tmp_path):
     source, output = crawl(tmp_path, 12)[0], str(tmp_path / "study")
     with pytest.raises(ValueError, match="'collect' must finish before 'label'"):
