@@ -15,6 +15,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.errors import Refusal
 from comeback.ml.grids import CLASSIFIERS
 from comeback.ml.selection import FeatureCount
 from comeback.plans import cleaning, datasets, features, ingest, refresh, scoring, study, training
@@ -100,6 +101,8 @@ ARGUMENTS = {
     "n": dict(type=int, help="how many early pull requests to observe"),
     "ns": dict(type=int, nargs="+", help="the numbers of early pull requests to try"),
     "window": dict(type=duration, help="the outcome window, such as 180d or 8h"),
+    "min_trusted_rows": dict(type=int, help="the rows of each label that a score needs to be trusted"),
+    "log_gap": dict(action=_FLAG, help="log-transform the gap first, as the final models do"),
     "seed": dict(type=int, help="the seed of the split"),
     "k": dict(type=feature_count, help="how many features to keep, or 'all'"),
     "compare": dict(type=feature_count, nargs="+", help="the numbers of features to report on"),
@@ -141,4 +144,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("comeback").setLevel(logging.INFO)
     command = settings.pop("command")
-    COMMANDS[command](SparkSession.getActiveSession() or build_session(f"comeback {command}"), **settings)
+    try:
+        COMMANDS[command](SparkSession.getActiveSession() or build_session(f"comeback {command}"), **settings)
+    except Refusal as reason:
+        raise SystemExit(f"comeback {command}: {reason}") from reason

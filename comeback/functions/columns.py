@@ -8,9 +8,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-class SchemaError(ValueError):
-    """A table lacks a column that the job needs, or has it with another type."""
+from comeback.errors import SchemaError
 
 
 def quoted(name: str) -> str:

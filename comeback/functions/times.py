@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from comeback.functions.columns import SchemaError
+from comeback.errors import SchemaError
+
 
 MICROS_PER_DAY = 86_400_000_000
 

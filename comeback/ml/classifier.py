@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
+from comeback.errors import Refusal
 from comeback.ml.histogram import Histogram, View
 from comeback.ml.selection import FeatureSubset
 from comeback.ml.stages import feature_names, with_copies
@@ -53,6 +55,9 @@ class Classifier(Estimator):
 
     def __post_init__(self):
         Estimator.__init__(self)
+        for name, value in asdict(self).items():
+            if name != "seed" and value is not None and value <= 0:
+                raise Refusal(f"The setting {name} must be positive, not {value}")
 
     @classmethod
     def prepare(cls, data: TrainingSet) -> None:

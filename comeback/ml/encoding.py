@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.domains import ASSOCIATION, MEAN_GAP, N_OBSERVED, NUMERIC_FEATURES
-from comeback.functions.columns import SchemaError, constant, quoted, require_columns
+from comeback.errors import SchemaError
+from comeback.functions.columns import constant, quoted, require_columns
 from comeback.ml.stages import FittedStage, feature_names, param, with_features
 from comeback.workspace import collect_bounded
 

@@ -48,19 +48,19 @@ def sweep_freeze_point(
     ns: Sequence[int] = cohort.CANDIDATE_NS,
     window: timedelta = cohort.DEFAULT_WINDOW,
     min_trusted_rows: int = MIN_TRUSTED_ROWS,
-    preprocessed: bool = False,
+    log_gap: bool = False,
 ) -> DataFrame:
     """For each number of observed pull requests, the cohort's size and the baseline's validation F1.
 
     The test rows stay unused. Scores are null for a cohort with too few rows of a label. With
-    `preprocessed`, the baseline sees the features as the final models do.
+    `log_gap`, the baseline sees the features as the final models do.
     """
     labelled = cohort.labelled(cohort.outcomes(log, ns, window)).select("n", *cohort.DATASET_COLUMNS)
     datasets = checkpoint(log.roles.rename(labelled))
 
     def validate(n: int) -> tuple:
         dataset = datasets.where(f"n = {n}")
-        split = stratified_split(preprocess(dataset) if preprocessed else dataset, log.roles.entity)
+        split = stratified_split(preprocess(dataset) if log_gap else dataset, log.roles.entity)
         counts, outcomes = split.counts, (None, None, None)
         if min(counts) >= MIN_ROWS_PER_LABEL:
             validation = baseline_predictions(split, fit_on="train").where("split = 'validation'")

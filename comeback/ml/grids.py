@@ -8,6 +8,7 @@ from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
+from comeback.errors import Refusal
 from comeback.ml.classifier import Classifier
 from comeback.ml.logistic import BalancedLogistic
 from comeback.ml.selection import CANDIDATE_KS
@@ -32,7 +33,9 @@ class Grid:
         """The grid with other values for some of its settings."""
         unknown = sorted(set(values or {}) - set(self.values))
         if unknown:
-            raise ValueError(f"The grid has no setting {', '.join(unknown)}; it has {', '.join(self.values)}")
+            raise Refusal(f"The grid has no setting {', '.join(unknown)}; it has {', '.join(self.values)}")
+        if not all(isinstance(chosen, (list, tuple)) and chosen for chosen in (values or {}).values()):
+            raise Refusal("Each setting of a grid needs a list of values")
         return replace(self, values={**self.values, **(values or {})})
 
     @property

@@ -60,6 +60,7 @@ def _reach_of_kth_neighbour(points: DataFrame, by: Sequence[str]) -> DataFrame:
     distances = """transform(nearby, other -> struct(
         other.value AS value, abs(other.value - value) AS distance, other.n - int(other.value = value) AS n
     ))"""
+    distance_per_row = "flatten(transform(near, other -> array_repeat(other.distance, int(least(other.n, k)))))"
 
     def rows_where(condition: str) -> str:
         return f"aggregate(near, 0L, (total, other) -> total + if(other.distance {condition}, other.n, 0))"
@@ -71,7 +72,7 @@ def _reach_of_kth_neighbour(points: DataFrame, by: Sequence[str]) -> DataFrame:
         .selectExpr(
             "*",
             f"{distances} AS near",
-            f"array_min(filter(near, far -> {rows_where('<= far.distance')} >= k).distance) AS radius",
+            f"get(sort_array({distance_per_row}), int(k) - 1) AS radius",
             "filter(near, other -> other.distance = radius).value AS edge",
         )
         .selectExpr(

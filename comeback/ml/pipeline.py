@@ -6,6 +6,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 
 from comeback.domains import CONTRIBUTOR
+from comeback.errors import TooFewRows
 from comeback.ml.classifier import Classifier
 from comeback.ml.encoding import FeatureEncoder
 from comeback.ml.selection import FeatureCount, SelectBest
@@ -15,10 +16,6 @@ from comeback.operators.splitting import ClassCounts, Split, stratified_split
 MIN_ROWS_PER_LABEL = 10
 
 
-class TooFewRows(ValueError):
-    """A label is too rare to be spread over the splits and folds."""
-
-
 def require_both_labels(counts: ClassCounts) -> None:
     """Refuse data on which no model can be fitted and tested."""
     if min(counts) < MIN_ROWS_PER_LABEL:

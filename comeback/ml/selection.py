@@ -9,6 +9,7 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.errors import Refusal
 from comeback.functions.columns import expressions
 from comeback.ml.information import mutual_information
 from comeback.ml.stages import FittedStage, feature_names, param, with_copies, with_features
@@ -40,6 +41,8 @@ def score_features(encoded: DataFrame, scorer: Scorer = information_scores) -> d
 
 def best_positions(scores: Mapping[int, float], k: FeatureCount) -> tuple[int, ...]:
     """The positions of the `k` highest scores, in their original order. Ties go to the higher position."""
+    if k != "all" and not (isinstance(k, int) and k > 0):
+        raise Refusal(f"The number of features must be positive or 'all', not {k!r}")
     ranked = sorted(scores, key=lambda position: (scores[position], position), reverse=True)
     return tuple(sorted(ranked if k == "all" else ranked[:k]))
 

@@ -81,7 +81,7 @@ class _TreeModelWriter(DefaultParamsWriter):
     def saveImpl(self, path: str) -> None:
         super().saveImpl(path)
         trees = self.sparkSession.createDataFrame(trees_to_arrow(self.instance.trees))
-        trees.coalesce(1).write.parquet(f"{path}/trees")
+        trees.write.parquet(f"{path}/trees")
 
 
 class _TreeModelReader(DefaultParamsReader):
@@ -138,7 +138,7 @@ class TreeLearner(Classifier):
             return super().score_trials(data, trials)
         families: dict[tuple, dict[int, Trial]] = {}
         for index, trial in enumerate(trials):
-            settings = repr(replace(trial.classifier, n_trees=0))
+            settings = repr(replace(trial.classifier, n_trees=1))
             families.setdefault((settings, cls._task_of(trial.view)), {})[index] = trial
         tasks, scorers = [], []
         # Grids list their costliest settings last, and a job ends sooner if those start first.

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from comeback.errors import TooLarge
 from comeback.functions.columns import constant, require_columns
 from comeback.ml.stages import from_matrix, to_matrix
-from comeback.workspace import TooLarge
 
 LEAF = -1
 

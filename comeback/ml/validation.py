@@ -46,7 +46,8 @@ class CrossValidation:
     """Stratified folds over some rows, on which candidates are scored and fitted.
 
     The rows are encoded once. A fold's own encoder would differ only in lacking the categories that occur
-    in no other fold, so those features are withheld from it, which comes to the same.
+    in no other fold, so those features are withheld from it, which comes to the same. The folds do share
+    the bin edges of trees, which are quantiles of the features and never look at a label.
     """
 
     def __init__(
@@ -135,7 +136,7 @@ class CrossValidation:
             batches[f"{folder}/{hashlib.sha256(repr((data_digest, batch)).encode()).hexdigest()[:16]}"] = batch
 
         def score(location: str) -> None:
-            self.fold_scores(batches[location]).repartition(1).write.parquet(location, mode="overwrite")
+            self.fold_scores(batches[location]).write.parquet(location, mode="overwrite")
             write_document(self.spark, f"{location}/{_FINISHED}", {"candidates": list(batches[location])})
 
         unfinished = [location for location in batches if not read_document(self.spark, f"{location}/{_FINISHED}")]

@@ -15,6 +15,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from comeback.errors import Refusal
 from comeback.functions.columns import expressions
 from comeback.functions.times import duration_micros, whole_days
 from comeback.operators.activity import ActivityLog
@@ -38,7 +39,7 @@ def leading_events(events: DataFrame, n: int) -> DataFrame:
     which is what lets a stream keep them as its whole state.
     """
     if n < 1:
-        raise ValueError("At least one event must be observed")
+        raise Refusal("At least one event must be observed")
     early = (
         _thin_bursts(events, n)
         .selectExpr("*", "dense_rank() OVER (PARTITION BY entity ORDER BY micros) AS _instant")

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField, StructType
 
+from comeback.errors import TooLarge
 from comeback.functions.columns import computed_once, expressions, quoted
-from comeback.workspace import TooLarge, checkpoint
+from comeback.workspace import checkpoint
 
 MAX_COLUMNS = 5_000
 

@@ -103,7 +103,7 @@ def build_datasets(
 def explore_dataset(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the labelled dataset's shape, statistics, frequencies and gap histogram as `exploration`."""
     report = profile.explore(read_dataset(spark, source), domains.ASSOCIATION, domains.MEAN_GAP, "association")
-    return write_table(report.repartition(1), f"{output}/exploration")
+    return write_table(report, f"{output}/exploration")
 
 
 def preprocess_dataset(spark: SparkSession, source: str, output: str) -> DataFrame:

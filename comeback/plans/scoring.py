@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.domains import CONTRIBUTOR, MEAN_GAP
+from comeback.errors import Refusal
 from comeback.ml import explain, scoring
 from comeback.ml.encoding import NUMERIC_PREFIX
 from comeback.ml.pipeline import fit_pipeline, split_for_training
@@ -52,7 +53,7 @@ def explain_model(spark: SparkSession, source: str, model: str, output: str, pre
     split = split_for_training(read_features(spark, source, preprocessed))
     pipeline = PipelineModel.load(model)
     if not is_boosted(pipeline.stages[-1]):
-        raise ValueError(f"Only boosted trees can be explained, and {model} holds another kind of model")
+        raise Refusal(f"Only boosted trees can be explained, and {model} holds another kind of model")
     return _write_explanation(pipeline, split.subset("test"), output)
 
 
@@ -79,7 +80,7 @@ def _write_explanation(model: PipelineModel, rows: DataFrame, output: str) -> Da
     attributions = checkpoint(attributed.select("model_name", CONTRIBUTOR, "log_odds", "base_value", "contributions"))
     tables = {
         "attributions": lambda: explain.per_feature(attributions).select(*_ATTRIBUTION_COLUMNS, "log_odds"),
-        "trees": lambda: ensemble_table(spark, model.stages[-1].ensemble, name).coalesce(1),
+        "trees": lambda: ensemble_table(spark, model.stages[-1].ensemble, name),
         "summary": lambda: explain.summary(attributions),
         "importance": lambda: explain.importance(attributions),
         "waterfall": lambda: explain.waterfall(attributions, CONTRIBUTOR),

@@ -17,8 +17,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback import domains
+from comeback.errors import Refusal, TooFewRows
 from comeback.functions.columns import pick_dotted
-from comeback.ml.pipeline import TooFewRows
 from comeback.operators import cohort
 from comeback.operators.activity import ActivityLog
 from comeback.operators.cleaning import parse_times
@@ -90,10 +90,10 @@ class Study:
     def run(self, stage: str) -> None:
         """Run one stage. Those after it become out of date."""
         if stage not in STAGES:
-            raise ValueError(f"There is no stage {stage!r}; the stages are {', '.join(STAGES)}")
+            raise Refusal(f"There is no stage {stage!r}; the stages are {', '.join(STAGES)}")
         finished, earlier = self.finished(), STAGES[: STAGES.index(stage)]
         if len(finished) < len(earlier):
-            raise ValueError(f"The stage {STAGES[len(finished)]!r} must finish before {stage!r}")
+            raise Refusal(f"The stage {STAGES[len(finished)]!r} must finish before {stage!r}")
         record = {"inputs": self._inputs(stage, finished[earlier[-1]]["run"] if earlier else None)}
         logger.info("Running stage %s", stage)
         write_document(self.spark, self._progress(stage), record)

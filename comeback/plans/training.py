@@ -35,10 +35,12 @@ def sweep_freeze_point(
     output: str,
     ns: Sequence[int] = cohort.CANDIDATE_NS,
     window: timedelta = cohort.DEFAULT_WINDOW,
+    min_trusted_rows: int = experiments.MIN_TRUSTED_ROWS,
+    log_gap: bool = False,
 ) -> DataFrame:
     """Choose how many pull requests to observe: write the baseline's validation `scores` for each number."""
-    scores = experiments.sweep_freeze_point(read_log(spark, source), ns, window)
-    return write_table(scores.coalesce(1), f"{output}/scores")
+    scores = experiments.sweep_freeze_point(read_log(spark, source), ns, window, min_trusted_rows, log_gap)
+    return write_table(scores, f"{output}/scores")
 
 
 def compare_models(
@@ -62,7 +64,7 @@ def compare_models(
     def for_each_model(step: Callable[[str], DataFrame]) -> DataFrame:
         results = concurrently(spark, (partial(step, name) for name in candidates))
         named = (result.select(F.lit(name).alias("model"), "*") for name, result in zip(candidates, results))
-        return reduce(DataFrame.union, named).coalesce(1)
+        return reduce(DataFrame.union, named)
 
     fold_scores, tests = concurrently(spark, (partial(for_each_model, step) for step in (cross_validate, test)))
     joined = summarise_folds(fold_scores, by=["model"]).join(tests, "model")
@@ -172,9 +174,10 @@ class _Search(NamedTuple):
 
 def _search(rows: DataFrame, grid: Grid, output: str, **shared) -> _Search:
     """Cross-validate a grid, and refit the candidate with the highest mean F1 (the first on ties)."""
-    validation, candidates = CrossValidation(rows), grid.candidates(**shared)
+    candidates = grid.candidates(**shared)
+    validation = CrossValidation(rows)
     fold_scores = validation.stored_fold_scores(candidates, f"{output}/fold_scores")
-    table = checkpoint(grid.table(rows.sparkSession).join(summarise_folds(fold_scores), "candidate").coalesce(1))
+    table = checkpoint(grid.table(rows.sparkSession).join(summarise_folds(fold_scores), "candidate"))
     best = table.orderBy(F.desc("mean_f1"), "candidate").first()
     marked = table.selectExpr("*", f"candidate = {best.candidate} AS is_best")
     return _Search(marked, best, validation.fit(candidates[best.candidate]))

@@ -10,8 +10,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.domains import PULL_REQUESTS
+from comeback.errors import TooFewRows
 from comeback.ml.encoding import preprocess
-from comeback.ml.pipeline import TooFewRows
 from comeback.operators.activity import ActivityLog
 from comeback.sources.tables import read_table, small_table, table_location
 from comeback.workspace import new_folder

@@ -17,7 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from comeback.functions.columns import SchemaError, quoted
+from comeback.errors import SchemaError
+from comeback.functions.columns import quoted
 from comeback.operators.skew import broadcast_if_few
 from comeback.operators.versions import newest
 from comeback.sources.documents import list_names, read_document, write_document

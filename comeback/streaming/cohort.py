@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.domains import CONTRIBUTOR, PULL_REQUESTS
+from comeback.errors import Refusal
 from comeback.ml import scoring
 from comeback.ml.encoding import preprocess
 from comeback.ml.trees import read_ensembles
@@ -97,7 +98,7 @@ def _track_leading_events(
         events, times = log.events.selectExpr("*", "true AS is_new"), [log.extent.horizon]
         if before:
             if before.notes["n"] != n:
-                raise ValueError(f"The state under {output} was kept for n = {before.notes['n']}")
+                raise Refusal(f"The state under {output} was kept for n = {before.notes['n']}")
             known = rows_with_keys(state.read(before), log.events.select("entity").distinct(), "entity")
             events = events.unionByName(known.selectExpr("entity", "inline(events)", "false AS is_new"))
             times.append(before.notes["horizon"])

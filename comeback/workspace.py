@@ -13,16 +13,14 @@ from typing import TypeVar
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from comeback.errors import Refusal, TooLarge
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
 
 
-class TooLarge(ValueError):
-    """Something that has to be small, such as a schema or a vocabulary, is not."""
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
@@ -34,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _folder_for_local_run(context: SparkContext) -> str:
     if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+        raise Refusal(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _temporary_folder().name
 
 

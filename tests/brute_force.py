@@ -45,9 +45,8 @@ def retention_rows(log: list[dict], n: int, window: timedelta) -> list[tuple]:
 
 def encode(fitted: pd.DataFrame, rows: pd.DataFrame, numeric: list[str]) -> np.ndarray:
     """One indicator per association among the fitted rows, null last, and then the numeric columns."""
-    known, values = fitted.author_association, rows.author_association
-    indicators = [values == value for value in sorted(known.dropna().unique())]
-    indicators += [values.isna()] * bool(known.isna().any())
+    known = sorted(set(fitted.author_association), key=lambda value: (value is None, value))
+    indicators = [[value == category for value in rows.author_association] for category in known]
     return np.column_stack([*indicators, rows[numeric]]).astype(float)
 
 

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from comeback.functions.columns import SchemaError
+from comeback.errors import SchemaError
 from comeback.operators import cleaning
 from comeback.plans.cleaning import clean_table, parse_time_columns
 from comeback.sources.tables import small_table

@@ -41,5 +41,19 @@ def test_jobs_chain_through_their_folders(spark, tmp_path):
     cli.main(["score", source, f"{output}/model", output])
     scores = spark.read.parquet(f"{output}/scores").join(spark.read.parquet(source), "user_id")
     assert scores.where("prediction = label").count() > 290
-    with pytest.raises(ValueError, match="Only boosted trees"):
+    with pytest.raises(SystemExit, match="Only boosted trees"):
         cli.main(["explain", source, f"{output}/model", output])
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [
+        (["dataset"], "lacks the columns created_at, id, merged_at"),
+        (["tune", "--grid", '{"depth": 3}'], "needs a list of values"),
+        (["tune", "--grid", '{"rounds": [0]}'], "n_trees must be positive"),
+        (["select", "--k", "0"], "number of features must be positive"),
+    ],
+)
+def test_a_refusal_ends_the_command_with_its_reason(spark, tmp_path, arguments, message):
+    with pytest.raises(SystemExit, match=message):
+        cli.main([*arguments, write_frame(tmp_path / "cohort.parquet", made_up_cohort(100)), str(tmp_path)])

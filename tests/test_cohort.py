@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from comeback.domains import ORDERS, PULL_REQUESTS
-from comeback.functions.columns import SchemaError
+from comeback.errors import SchemaError
 from comeback.operators import cohort, cohort_reports
 from comeback.operators.activity import ActivityLog
 from comeback.plans import datasets

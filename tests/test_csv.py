@@ -7,7 +7,7 @@ import itertools
 import pytest
 
 from comeback.domains import REQUIRED_FIELDS
-from comeback.functions.columns import SchemaError
+from comeback.errors import SchemaError
 from comeback.plans.ingest import load_exports
 from comeback.sources import csv_exports
 from comeback.sources.csv_tables import read_csv, write_csv

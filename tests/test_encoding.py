@@ -3,13 +3,12 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
-from comeback.functions.columns import SchemaError
+from comeback.errors import SchemaError, TooLarge
 from comeback.ml import encoding
 from comeback.ml.encoding import FeatureEncoder, features_by_name
 from comeback.ml.stages import feature_names, tally, untally
 from comeback.plans import features
 from comeback.sources.tables import small_table
-from comeback.workspace import TooLarge
 from tests.helpers import made_up_cohort, report_of, rows_of, write_frame
 
 

@@ -5,10 +5,10 @@ import itertools
 import numpy as np
 import pytest
 
+from comeback.errors import TooLarge
 from comeback.ml import explain, scoring, trees
 from comeback.ml.trees import LEAF, Ensemble, Tree, ensemble_table, read_ensembles
 from comeback.sources.tables import small_table
-from comeback.workspace import TooLarge
 from tests import brute_force
 from tests.helpers import plan_of, rows_of
 

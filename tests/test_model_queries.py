@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from comeback.domains import NUMERIC_FEATURES
+from comeback.plans.training import sweep_freeze_point
 from comeback.queries import catalogue, models
 from tests import brute_force
-from tests.helpers import made_up_cohort, specified_result, write_frame, write_log
+from tests.helpers import made_up_cohort, pull_request, rows_of, specified_result, write_frame, write_log
 
 NUMERIC = list(NUMERIC_FEATURES)
 
@@ -62,6 +63,18 @@ def test_the_baseline_and_the_sweep_use_the_gap_untransformed(result, data_dir):
     assert sweep.validation_score[3] == pytest.approx(score)
 
 
+def test_the_sweep_scores_only_cohorts_with_enough_of_both_labels(spark, tmp_path):
+    gaps = {user: 1 if user < 30 else 40 for user in range(50)}
+    log = [pull_request(10 * user + i, user, i * gap) for user, gap in gaps.items() for i in range(3 + (gap == 1))]
+    source = write_log(tmp_path / "log.parquet", [*log, pull_request(0, None, 999)])
+    scores = sweep_freeze_point(spark, source, str(tmp_path), ns=(2, 3, 5), min_trusted_rows=20, log_gap=True)
+    assert rows_of(scores) == [
+        (2, 50, 50, 0, False, 5, None, None, None, None),
+        (3, 50, 30, 20, True, 5, 3, 0, 0, 1.0),
+        (5, 0, 0, 0, False, 0, None, None, None, None),
+    ]
+
+
 def test_mutual_information(result, cohort):
     noise = np.random.default_rng(0)
     columns = brute_force.encode(cohort, cohort, NUMERIC).T

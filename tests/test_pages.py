@@ -4,11 +4,11 @@ import json
 
 import pytest
 
+from comeback.errors import TooLarge
 from comeback.operators import flatten
 from comeback.plans.ingest import collect_pages
 from comeback.queries.ingest import collect_pull_requests
 from comeback.sources import pages
-from comeback.workspace import TooLarge
 from tests.helpers import page, plan_of, report_of, rows_of, write_pages
 
 BODY = 'say "hi",\r\nnext line \\ \x00 🚀 '

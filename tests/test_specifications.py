@@ -8,22 +8,29 @@ import pytest
 
 from comeback.queries import catalogue
 from comeback.queries.specifications import specifications
+from tests.awkward_tables import write_awkward_tables
 from tests.helpers import assert_same_table, specified_result
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, data_dir):
+def folders(data_root, data_dir, tmp_path_factory) -> dict[str, str]:
+    return {"sample": data_dir, "awkward": write_awkward_tables(data_root, tmp_path_factory.mktemp("awkward"))}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folders):
     """The selected queries, run a few at a time because one alone leaves most cores idle."""
-    selected = [item.callspec.params["name"] for item in request.session.items if item.module is request.module]
 
-    def run(name: str):
-        return catalogue()[name](spark, data_dir).toArrow()
+    def run(name: str, tables: str):
+        return catalogue()[name](spark, folders[tables]).toArrow()
 
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run, name) for name in selected}
+        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
         pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", specifications())
-def test_query_matches_its_sql(results, data_dir, name):
-    assert_same_table(results[name].result(), specified_result(name, data_dir))
+def test_query_matches_its_sql(results, folders, name, tables):
+    assert_same_table(results[name, tables].result(), specified_result(name, folders[tables]))

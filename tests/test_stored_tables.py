@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from comeback.functions.columns import SchemaError
+from comeback.errors import SchemaError
 from comeback.plans.refresh import refresh_dataset, upsert_crawl
 from comeback.sources import keyed_table
 from comeback.sources.keyed_table import KeyedTable

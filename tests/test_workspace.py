@@ -5,6 +5,7 @@ from unittest import mock
 import pytest
 
 from comeback import workspace
+from comeback.errors import Refusal, TooLarge
 
 
 def session_without_checkpoints(master: str, configured: str | None):
@@ -22,7 +23,7 @@ def test_scratch_folders_lie_in_the_configured_folder(spark):
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+    with pytest.raises(Refusal, match="spark.checkpoint.dir"):
         workspace.shared_folder(session_without_checkpoints("yarn", None))
     spark = session_without_checkpoints("yarn", "hdfs:///shared")
     assert workspace.shared_folder(spark) == "hdfs:///shared"
@@ -37,7 +38,7 @@ def test_a_local_session_gets_a_folder_of_its_own():
 
 def test_collecting_fails_rather_than_return_a_part(spark):
     assert len(workspace.collect_bounded(spark.range(3), 3, "rows")) == 3
-    with pytest.raises(workspace.TooLarge):
+    with pytest.raises(TooLarge):
         workspace.collect_bounded(spark.range(4), 3, "rows")
 
 
