@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 _DIGAMMA_SHIFT = 6
 
 
@@ -15,6 +17,12 @@ def parse_id(text: str) -> str:
     return rf"try_cast(regexp_extract({text}, r'\A(\d+)(\.0)?\z', 1) AS bigint)"
 
 
+def sum_of(terms: Sequence[str]) -> str:
+    """Terms added in halves, so that thousands of them do not nest too deeply for the planner."""
+    half = len(terms) // 2
+    return f"({sum_of(terms[:half])} + {sum_of(terms[half:])})" if half else terms[0]
+
+
 def share_or_zero(part: str, whole: str) -> str:
     """A ratio that is 0 where its denominator is."""
     return f"coalesce(try_divide({part}, {whole}), 0D)"

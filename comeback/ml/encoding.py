@@ -77,16 +77,15 @@ class FeatureEncoderModel(FittedStage):
     def category_report(self, dataset: DataFrame) -> DataFrame:
         """Each value in a table with its `n_rows` and its `position`, which is null if it is unknown."""
         category = quoted(self.getOrDefault(self.category))
-        counts = self._with_indicators(dataset.groupBy(category).agg(F.expr("count(*) AS n_rows")))
-        return counts.selectExpr(
-            category, "n_rows", "int(nullif(array_position(_indicators, 1D), 0)) - 1 AS position"
-        )
+        counts = dataset.groupBy(category).agg(F.expr("count(*) AS n_rows"))
+        return self._with_position(counts).withColumnRenamed("_position", "position")
 
-    def _with_indicators(self, dataset: DataFrame) -> DataFrame:
+    def _with_position(self, dataset: DataFrame) -> DataFrame:
         value = f"string({quoted(self.getOrDefault(self.category))})"
-        return dataset.withColumn("_known", constant(self.categories, "array<string>")).selectExpr(
-            "* EXCEPT (_known)", f"transform(_known, _value -> double(_value <=> {value})) AS _indicators"
-        )
+        of_null = self.categories.index(None) if None in self.categories else "NULL"
+        position = f"if({value} IS NULL, {of_null}, int(nullif(array_position(_known, {value}), 0)) - 1)"
+        known = dataset.withColumn("_known", constant(self.categories, "array<string>"))
+        return known.selectExpr("* EXCEPT (_known)", f"{position} AS _position")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         category, numeric = self.getOrDefault(self.category), self.getOrDefault(self.numeric)
@@ -95,11 +94,13 @@ class FeatureEncoderModel(FittedStage):
             f"coalesce(nanvl(double({quoted(name)}), NULL), raise_error('A numeric feature is missing'))"
             for name in numeric
         )
-        features = f"concat(_indicators, array({numbers}))"
+        width = len(self.categories)
+        one_hot = f"array_repeat(0D, _position) || array(1D) || array_repeat(0D, {width - 1} - _position)"
+        unknown = f"array_repeat(0D, {width})"
         if self.getOrDefault(self.strict):
-            refusal = f"raise_error('Unknown category: ' || coalesce(string({quoted(category)}), 'null'))"
-            features = f"if(array_contains(_indicators, 1D), {features}, {refusal})"
-        return with_features(self._with_indicators(dataset), F.expr(features), self.names).drop("_indicators")
+            unknown = f"raise_error('Unknown category: ' || coalesce(string({quoted(category)}), 'null'))"
+        features = F.expr(f"if(_position IS NULL, {unknown}, {one_hot}) || array({numbers})")
+        return with_features(self._with_position(dataset), features, self.names).drop("_position")
 
 
 def one_row_per_feature(encoded: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.numbers import double, log_loss
+from comeback.functions.numbers import double, log_loss, sum_of
 from comeback.ml.classifier import TRIAL_OUTCOMES, Classifier, TrainingSet, Trial
 from comeback.ml.stages import FittedStage, param, to_matrix, with_copies, with_scores
 from comeback.operators.splitting import balanced_weight, class_counts
@@ -83,9 +83,7 @@ class LogisticModel(FittedStage):
             f"{double(value)} * features[{position}]"
             for position, value in enumerate(self.getOrDefault(self.coefficients))
         )
-        intercept = double(self.getOrDefault(self.intercept))
-        log_odds = f"aggregate(array({', '.join(terms)}), {intercept}, (total, term) -> total + term)"
-        return with_scores(dataset, F.expr(log_odds))
+        return with_scores(dataset, F.expr(sum_of([double(self.getOrDefault(self.intercept)), *terms])))
 
 
 class _Sums(NamedTuple):

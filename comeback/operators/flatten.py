@@ -39,11 +39,12 @@ def flatten(records: DataFrame, schema: StructType) -> DataFrame:
     """
     kept = [name for name in records.columns if name != "record"]
     nested = computed_once(records, "_nested", F.col("record").try_cast(schema))
-    leaves = {".".join(path): ".".join(map(quoted, path)) for path in _leaves(schema)}
-    return nested.selectExpr(
-        *map(quoted, kept),
-        *(f"_nested.{leaf} AS {quoted('record.' * (name in kept) + name)}" for name, leaf in leaves.items()),
-    )
+
+    def column(path: tuple[str, ...]) -> str:
+        name = ".".join(path)
+        return f"_nested.{'.'.join(map(quoted, path))} AS {quoted(f'record.{name}' if name in kept else name)}"
+
+    return nested.selectExpr(*map(quoted, kept), *map(column, _leaves(schema)))
 
 
 def record_fields(records: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from comeback.domains import CONTRIBUTOR, PULL_REQUEST_KEY, PULL_REQUEST_VERSION, PULL_REQUESTS
+from comeback.functions.columns import require_columns
 from comeback.operators import cohort, versions
 from comeback.operators.activity import ActivityLog
 from comeback.operators.skew import broadcast_if_few
@@ -64,6 +65,7 @@ def refresh_dataset(
 
 def _merge_crawl(crawl: DataFrame, table: KeyedTable) -> DataFrame | None:
     """Store a crawl's newest versions. Returns the rows applied, or None if the table was only now made."""
+    require_columns(crawl, [*table.key, *PULL_REQUEST_VERSION], "The crawl")
     table.check_schema(crawl)
     batch = versions.newest(crawl, table.key, PULL_REQUEST_VERSION)
     if table.latest() is None:

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import contextlib
+import functools
 import io
 import json
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
@@ -164,6 +167,20 @@ def write_pages(path: Path, pages: list[dict]) -> str:
     return write_rows(path, pages, pa.schema(numbers | {"fetched_at": _TIME, "payload": pa.string()}))
 
 
+@contextlib.contextmanager
+def computed_ahead(compute: Callable, cases: Iterable[tuple]):
+    """A cached `compute` that works through the cases in the background, as one query leaves most cores idle."""
+    with ThreadPoolExecutor(3) as pool:
+        futures = {case: pool.submit(compute, *case) for case in cases}
+
+        @functools.cache
+        def result(*case):
+            return futures[case].result() if case in futures and not futures[case].cancel() else compute(*case)
+
+        yield result
+        pool.shutdown(cancel_futures=True)
+
+
 class Stop(Exception):
     """Stands in for a crash."""
 

@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from comeback import cli
+from comeback.queries import catalogue
 from tests.helpers import made_up_cohort, pull_request, report_of, rows_of, write_frame, write_log
 
 
@@ -15,6 +16,14 @@ def test_every_command_explains_itself(command, capsys):
     assert "output" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("page", "names"), [("README.md", set(cli.COMMANDS) - {"query"}), ("docs/queries.md", catalogue())]
+)
+def test_everything_is_documented(request, page, names):
+    text = (request.config.rootpath / page).read_text("utf-8")
+    assert [name for name in names if f"`{name}`" not in text] == []
+
+
 def test_durations():
     assert cli.duration("180") == timedelta(days=180)
     assert cli.duration("1.5d") == cli.duration("36h") == timedelta(hours=36)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,14 +10,24 @@ from comeback.domains import NUMERIC_FEATURES
 from comeback.plans.training import sweep_freeze_point
 from comeback.queries import catalogue, models
 from tests import brute_force
-from tests.helpers import made_up_cohort, pull_request, rows_of, specified_result, write_frame, write_log
+from tests.helpers import (
+    computed_ahead,
+    made_up_cohort,
+    pull_request,
+    rows_of,
+    specified_result,
+    write_frame,
+    write_log,
+)
 
 NUMERIC = list(NUMERIC_FEATURES)
 
 
 @pytest.fixture(scope="module")
 def result(spark, data_dir):
-    return cache(lambda name: catalogue()[name](spark, data_dir).toPandas())
+    names = [name for name, query in catalogue().items() if query.__module__ == models.__name__]
+    with computed_ahead(lambda name: catalogue()[name](spark, data_dir).toPandas(), zip(names)) as cached:
+        yield cached
 
 
 @pytest.fixture(scope="module")
@@ -169,6 +177,12 @@ def test_a_reloaded_model_scores_everyone_the_same(result, data_dir):
     assert scores.probability_before.equals(scores.probability_after)
 
 
+def test_the_study_of_the_sample_pages_predicts_every_author(result):
+    authors = result("run_full_study")
+    assert authors.user_id.is_unique and set(authors.split) == {"train", "validation", "test"}
+    assert authors.prediction.eq(authors.probability > 0.5).all()
+
+
 def test_a_rare_label_gives_no_rows(spark, tmp_path):
     write_frame(tmp_path / "contributor_cohort.parquet", made_up_cohort(40).assign(label=[0] * 9 + [1] * 31))
     write_log(tmp_path / "pull_requests.parquet", [])

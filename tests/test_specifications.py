@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
 from comeback.queries import catalogue
 from comeback.queries.specifications import specifications
 from tests.awkward_tables import write_awkward_tables
-from tests.helpers import assert_same_table, specified_result
+from tests.helpers import assert_same_table, computed_ahead, specified_result
 
 
 @pytest.fixture(scope="module")
@@ -18,19 +18,15 @@ def folders(data_root, data_dir, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """The selected queries, run a few at a time because one alone leaves most cores idle."""
-
+def result(spark, folders):
     def run(name: str, tables: str):
         return catalogue()[name](spark, folders[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
-        pool.shutdown(cancel_futures=True)
+    with computed_ahead(run, product(specifications(), folders)) as cached:
+        yield cached
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 @pytest.mark.parametrize("name", specifications())
-def test_query_matches_its_sql(results, folders, name, tables):
-    assert_same_table(results[name, tables].result(), specified_result(name, folders[tables]))
+def test_query_matches_its_sql(result, folders, name, tables):
+    assert_same_table(result(name, tables), specified_result(name, folders[tables]))
