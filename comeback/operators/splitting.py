@@ -1,14 +1,13 @@
 """Dividing labelled rows into training, validation and test sets, and into folds.
 
 Within each label, rows are ordered by a seeded hash of their unique key. Exact sizes then only need the
-hashes at a few ranks, which two small aggregations find. The assignment itself is a comparison with those
+hashes at a few ranks, which small aggregations find. The assignment itself is a comparison with those
 constants: it shuffles nothing, and neither the input's layout nor a retried task can change it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -20,9 +19,10 @@ from comeback.functions.numbers import double
 SEED = 42
 N_FOLDS = 5
 SPLITS = ("train", "validation", "test")
+MAX_SORTED_ROWS = 1_000_000
 
 _FOLD_SEED = 0
-_BUCKET_BITS = 12
+_BITS_PER_STEP = 8
 
 
 class ClassCounts(NamedTuple):
@@ -123,23 +123,35 @@ def _split_name(index: str) -> str:
     return f"array{SPLITS}[{index}]"
 
 
+class _Place(NamedTuple):
+    """A row known by its 1-based rank among a label's rows in one bucket, a range of hashes."""
+
+    label: int
+    bucket: int
+    rank: int
+
+    def narrowed(self, first_part: int, sizes: Mapping[tuple[int, int], int]) -> _Place:
+        """The same row's place when its bucket is divided into parts, numbered on from `first_part`."""
+        rank = self.rank
+        for bucket in range(first_part, first_part + (1 << _BITS_PER_STEP)):
+            size = sizes.get((self.label, bucket), 0)
+            if rank <= size:
+                return _Place(self.label, bucket, rank)
+            rank -= size
+        raise RuntimeError("The rows changed while they were being split")
+
+
 class _HashOrder:
-    """Each label's rows in the order of their hashes, known through counts per range of hashes."""
+    """Each label's rows in the order of their hashes, known through counts by the hashes' leading bits."""
 
     def __init__(self, frame: DataFrame, key: str, seed: int):
         self._hash = _hash(key, seed)
         self._hashed = frame.selectExpr(
-            "if(label IN (0, 1), int(label), raise_error('Labels must be 0 or 1')) AS label",
-            f"{self._hash} AS hash",
-            f"shiftright(hash, {64 - _BUCKET_BITS}) AS bucket",
+            "if(label IN (0, 1), int(label), raise_error('Labels must be 0 or 1')) AS label", f"{self._hash} AS hash"
         )
-        counted = self._hashed.groupBy("label", "bucket").count().toArrow().sort_by("bucket").to_pylist()
-        self._buckets, self._ends = [], []
-        for label in (0, 1):
-            rows = [row for row in counted if row["label"] == label]
-            self._buckets.append([row["bucket"] for row in rows])
-            self._ends.append([0, *accumulate(row["count"] for row in rows)])
-        self.counts = ClassCounts(*(ends[-1] for ends in self._ends))
+        self._sizes = self._bucket_sizes(self._hashed, _BITS_PER_STEP)
+        totals = (sum(size for (own, _), size in self._sizes.items() if own == label) for label in (0, 1))
+        self.counts = ClassCounts(*totals)
 
     def cut(self, sizes: Sequence[ClassCounts]) -> str:
         """A SQL expression for a row's part, when the order is cut into consecutive parts of these sizes."""
@@ -152,16 +164,27 @@ class _HashOrder:
         return f"if(label = 1, {positive}, {negative})"
 
     def _hashes_at(self, wanted: Sequence[tuple[int, int]]) -> dict[tuple[int, int], int]:
-        """The hashes at (label, 1-based rank), found by sorting only the buckets that hold those ranks."""
+        """The hashes at (label, rank). Their buckets are divided until they are small, and only those are sorted."""
         if not wanted:
             return {}
-        places = {}
-        for label, rank in wanted:
-            index = bisect_left(self._ends[label], rank) - 1
-            places[label, self._buckets[label][index], rank - self._ends[label][index]] = (label, rank)
-        found = (
-            self._hashed.where(" OR ".join("(label = {} AND bucket = {})".format(*place) for place in places))
-            .selectExpr("*", "row_number() OVER (PARTITION BY label, bucket ORDER BY hash) AS place")
-            .where(" OR ".join("(label = {} AND bucket = {} AND place = {})".format(*place) for place in places))
+        bits, sizes = _BITS_PER_STEP, self._sizes
+        places = [_Place(label, 0, rank).narrowed(-(1 << bits) // 2, sizes) for label, rank in wanted]
+        while bits < 64 and max(sizes[place.label, place.bucket] for place in places) > MAX_SORTED_ROWS:
+            sizes = self._bucket_sizes(self._rows_around(places, bits), bits + _BITS_PER_STEP)
+            places = [place.narrowed(place.bucket << _BITS_PER_STEP, sizes) for place in places]
+            bits += _BITS_PER_STEP
+        ranked = self._rows_around(places, bits).selectExpr(
+            "label", "bucket", "row_number() OVER (PARTITION BY label, bucket ORDER BY hash) AS rank", "hash"
         )
-        return {places[row.label, row.bucket, row.place]: row.hash for row in found.collect()}
+        is_wanted = " OR ".join("(label = {} AND bucket = {} AND rank = {})".format(*place) for place in places)
+        found = {_Place(*row[:3]): row.hash for row in ranked.where(is_wanted).collect()}
+        return {target: found[place] for target, place in zip(wanted, places)}
+
+    def _rows_around(self, places: Iterable[_Place], bits: int) -> DataFrame:
+        in_bucket = " OR ".join(f"(label = {place.label} AND bucket = {place.bucket})" for place in places)
+        return self._hashed.selectExpr("*", f"shiftright(hash, {64 - bits}) AS bucket").where(in_bucket)
+
+    @staticmethod
+    def _bucket_sizes(rows: DataFrame, bits: int) -> dict[tuple[int, int], int]:
+        buckets = rows.selectExpr("label", f"shiftright(hash, {64 - bits}) AS bucket").groupBy("label", "bucket")
+        return {(label, bucket): size for label, bucket, size in buckets.count().collect()}

@@ -58,6 +58,14 @@ def test_membership_depends_on_the_seed_and_not_on_order_or_layout(spark):
     assert abs(split.selectExpr("corr(id, int(split = 'train'))").first()[0]) < 0.05
 
 
+@pytest.mark.parametrize("limit", [3, 0])
+def test_dividing_large_buckets_further_gives_the_same_split(spark, monkeypatch, limit):
+    frame = labelled(spark, 2000, 3000)
+    expected = rows_of(splitting.stratified_split(frame, "id").rows)
+    monkeypatch.setattr(splitting, "MAX_SORTED_ROWS", limit)
+    assert rows_of(splitting.stratified_split(frame, "id").rows) == expected
+
+
 def test_other_labels_are_refused(spark):
     with pytest.raises(PySparkException, match="Labels must be 0 or 1"):
         splitting.stratified_split(spark.range(3).selectExpr("id", "id AS label"), "id")
