@@ -97,6 +97,7 @@ def cross_validate(dataset: DataFrame, candidate: Candidate) -> DataFrame:
     predictions = checkpoint(CrossValidation(dataset).out_of_fold_predictions(candidate))
     folds = checkpoint(metrics.outcome_counts(predictions, ["fold"]).selectExpr("fold", f"{metrics.F1} AS f1"))
     overall = summarise_folds(folds, by=()).first().asDict()
+    # There is one score per fold.
     scored = predictions.join(F.broadcast(folds.withColumnRenamed("f1", "fold_f1")), "fold")
     return scored.withColumns({name: F.lit(value) for name, value in overall.items()})
 

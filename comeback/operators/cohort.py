@@ -29,6 +29,7 @@ FEATURES = ("frac_success", "category", "avg_days_between", "days_to_reach_nth")
 DATASET_COLUMNS = ("entity", "n_observed", *FEATURES, "label")
 
 _HISTORY = "PARTITION BY entity ORDER BY micros, tie_break"
+_BY_RANK = "PARTITION BY entity ORDER BY rank"
 
 
 def leading_events(events: DataFrame, n: int) -> DataFrame:
@@ -80,9 +81,9 @@ def summarise(leading: DataFrame, ns: Sequence[int], extra: Mapping[str, str] |
         "entity",
         "rank AS n",
         "bigint(rank) AS n_observed",
-        *(f"{call} OVER ({_HISTORY} ROWS UNBOUNDED PRECEDING) AS {name}" for name, call in so_far.items()),
+        *(f"{call} OVER ({_BY_RANK} ROWS UNBOUNDED PRECEDING) AS {name}" for name, call in so_far.items()),
         "micros AS cutoff_micros",
-        f"lead(if(micros > previous_micros, micros, NULL)) IGNORE NULLS OVER ({_HISTORY}) AS next_micros",
+        f"lead(if(micros > previous_micros, micros, NULL)) IGNORE NULLS OVER ({_BY_RANK}) AS next_micros",
     )
     return running.where(f"n IN ({', '.join(map(str, ns))})").selectExpr(
         "*", f"{whole_days('first_micros', 'cutoff_micros')} AS days_to_reach_nth"

@@ -103,9 +103,8 @@ def with_totals(frame: DataFrame, order: Sequence[str], by: Sequence[str] = (),
 
     sliced = _with_slice(frame, _key(group, order), cuts)
     part = [*group, "_slice"]
-    result = sliced.repartitionById(cuts.count + 1, "_slice").selectExpr(
-        "*", *(f"{total.over(total.value, part, order)} AS {name}" for name, total in totals.items())
-    ).alias("own")
+    windows = (f"{total.over(total.value, part, order)} AS {name}" for name, total in totals.items())
+    result = sliced.repartitionById(cuts.count + 1, "_slice").selectExpr("*", *windows).alias("own")
     if cuts.count:
         carried = _carried_totals(sliced, group, cuts, totals).alias("carried")
         same_part = " AND ".join(f"own.{name} <=> carried.{name}" for name in part)

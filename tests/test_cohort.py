@@ -102,6 +102,13 @@ def test_a_flood_at_one_instant_is_thinned_without_changing_anything(spark, tiny
     assert rows_of(outcomes, "entity", *cohort.FEATURES, "label") == expected
 
 
+def test_stored_leading_events_may_come_back_in_any_order(spark):
+    log = log_of(spark, [pull_request(1, 1, 0), *[pull_request(2, 1, 4, merged=5)] * 2])
+    backwards = cohort.leading_events(log.events, 3).toArrow().sort_by([("rank", "descending")])
+    summary = cohort.summarise(spark.createDataFrame(backwards), [3])
+    assert rows_of(summary, *cohort.FEATURES) == [(2 / 3, "NONE", 2.0, 4)]
+
+
 def test_counting_returns_gives_the_same_labels(spark, tiny_hot_keys):
     log = log_of(spark, BOUNDARIES + [pull_request(100 + i, 9, 3 * i) for i in range(100)])
     counts = cohort.return_counts(log)
