@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from comeback.functions.columns import quoted
 from comeback.workspace import concurrently
 
+MAX_SPREAD_BYTES = 256 << 20
+
 
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one file or a folder of them."""
@@ -58,6 +60,14 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Deal the rows of a few files out to all cores before costly parsing. Larger inputs stay in place."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if len(frame.inputFiles()) < cores // 2 else frame
+    """Deal a small input out to all cores before costly work on its rows.
+
+    Small means that its files have too few bytes to give half the cores a split, and at most `MAX_SPREAD_BYTES`.
+    Anything larger stays where it is read.
+    """
+    spark = frame.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    sources = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    n_bytes = sum(int(str(sources.apply(place).stats().sizeInBytes())) for place in range(sources.size()))
+    return frame.repartition(cores) if n_bytes < min(split_bytes * cores // 2, MAX_SPREAD_BYTES) else frame
