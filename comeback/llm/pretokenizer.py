@@ -54,8 +54,8 @@ class Pretokenizer:
         for function in functions:
             functions += sorted({_then(function, generator) for generator in generators}.difference(functions))
         number = {function: place for place, function in enumerate(functions)}
-        self._function_of = np.array([number[generator] for generator in generators], np.uint16)
-        self._products = np.array([number[_then(*pair)] for pair in product(functions, repeat=2)], np.uint16)
+        self._function_of = np.array([number[generator] for generator in generators], np.int32)
+        self._products = np.array([number[_then(*pair)] for pair in product(functions, repeat=2)], np.int32)
         self._state_after = np.array([function[BETWEEN] for function in functions], np.uint8)
 
     def slice_offsets(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
