@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from comeback.errors import Refusal
 from comeback.functions.columns import constant, expressions
-from comeback.llm.arrays import flat_bytes, offsets_of, owners, ranges, slices
+from comeback.llm.arrays import lists, offsets_of, owners, ranges, slices
 from comeback.llm.batches import map_batches, map_texts
 from comeback.llm.components import LINK_COLUMNS, smallest_reachable, stars
 from comeback.llm.joins import join_in_tiles, salted_lookup, shuffle_partitions
@@ -83,19 +83,15 @@ def drop_near_duplicates(
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     words, word_offsets = split_words(pc.ascii_lower(texts))
-    letters, letter_offsets = flat_bytes(words)
-    spaced = np.insert(letters, letter_offsets[1:], ord(" ")).tobytes()
-    word_starts = letter_offsets + np.arange(len(letter_offsets))
-
     n_words = np.diff(word_offsets)
     n_shingles = np.maximum(n_words - shingle_words + 1, n_words > 0)
-    first = ranges(word_offsets[:-1], n_shingles)
-    after_last = np.minimum(first + shingle_words, word_offsets[1:].repeat(n_shingles))
-    spans = map(slice, word_starts[first].tolist(), (word_starts[after_last] - 1).tolist())
-    bits = np.unpackbits(hashes(map(spaced.__getitem__, spans)).view(np.uint8)).reshape(-1, BITS)
+    sizes = np.minimum(n_words, shingle_words).repeat(n_shingles)
+    members = words.cast(pa.binary()).take(ranges(ranges(word_offsets[:-1], n_shingles), sizes))
+    shingles = pc.binary_join(lists(members, offsets_of(sizes)), b" ").to_numpy(zero_copy_only=False)
 
-    votes = np.array([bits[start:stop].sum(axis=0, dtype=np.int32) for start, stop in pairwise(offsets_of(n_shingles))])
-    return [np.packbits(votes > n_shingles[:, None] // 2).view(np.int64)]
+    bits = np.unpackbits(hashes(shingles).view(np.uint8)).reshape(-1, BITS)
+    votes = [bits[start:stop].sum(axis=0, dtype=np.int32) for start, stop in pairwise(offsets_of(n_shingles))]
+    return [np.packbits(np.array(votes) > n_shingles[:, None] // 2).view(np.int64)]
 
 
 def _variants(max_distance: int) -> list[dict]:
