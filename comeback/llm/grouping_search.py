@@ -120,7 +120,7 @@ def lower_bound(sizes: np.ndarray, capacity: int) -> int:
     is_large = 2 * sizes > capacity
     small, free = np.sort(sizes[~is_large]), np.sort(capacity - sizes[is_large])
     least = np.unique(small)
-    volume, room = (values.sum() - np.append(0, values.cumsum())[values.searchsorted(least)] for values in (small, free))
+    volume, room = (part.sum() - np.append(0, part.cumsum())[part.searchsorted(least)] for part in (small, free))
     return len(free) + -(-int((volume - room).max(initial=0)) // capacity)
 
 

@@ -102,7 +102,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: CoTraining = CoTra
 
 def _view_columns(docs: DataFrame, settings: CoTraining) -> list[Column]:
     require_columns(docs, ["doc_id", "text", *settings.metadata], "The table of documents")
-    return [content_features(F.col("text")).alias("content"), metadata_features(docs, settings.metadata).alias("metadata")]
+    content, metadata = content_features(F.col("text")), metadata_features(docs, settings.metadata)
+    return [content.alias("content"), metadata.alias("metadata")]
 
 
 def _features(docs: DataFrame, settings: CoTraining) -> DataFrame:
@@ -113,8 +114,9 @@ def _features(docs: DataFrame, settings: CoTraining) -> DataFrame:
 
 def _labelled_features(docs: DataFrame, labels: DataFrame, settings: CoTraining) -> DataFrame:
     require_columns(labels, ["doc_id", "quality"], "The table of labels")
-    valid = labels.selectExpr("bigint(doc_id) AS doc_id", "try_cast(quality AS double) AS label").where("label IN (0, 1)")
-    agreed = valid.groupBy("doc_id").agg(F.expr("if(min(label) = max(label), int(min(label)), NULL) AS label"))
+    given = labels.selectExpr("bigint(doc_id) AS doc_id", "try_cast(quality AS double) AS label")
+    if_unanimous = F.expr("if(min(label) = max(label), int(min(label)), NULL) AS label")
+    agreed = given.where("label IN (0, 1)").groupBy("doc_id").agg(if_unanimous)
     return stored(_features(docs, settings).join(agreed, "doc_id", "left"), "quality-features")
 
 

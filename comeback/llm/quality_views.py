@@ -75,8 +75,8 @@ def _content_features(texts: pa.Array) -> pa.Array:
             *(count / (n_words + 4) for count in counts),
         ]
     )
-    packed = binaries(np.rint(features * _LEVELS).astype(np.uint8).ravel(), np.arange(len(texts) + 1) * features.shape[1])
-    return pc.if_else(n_words > 0, packed, None)
+    levels = np.rint(features * _LEVELS).astype(np.uint8)
+    return pc.if_else(n_words > 0, binaries(levels.ravel(), np.arange(len(levels) + 1) * levels.shape[1]), None)
 
 
 def _shares(kinds: np.ndarray, n_kinds: int, offsets: np.ndarray) -> np.ndarray:

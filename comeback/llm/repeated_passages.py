@@ -15,14 +15,14 @@ Every window that is not found to be first is a repeat, so nothing is ever joine
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.errors import Refusal
-from comeback.functions.columns import expressions, require_columns
+from comeback.functions.columns import expressions, quoted, require_columns
 from comeback.llm.arrays import binaries, flat_bytes, offsets_of, ranges, run_offsets
 from comeback.llm.batches import chunks, map_batches, whole_groups
 from comeback.llm.joins import shuffle_partitions
@@ -73,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     stop = f"span.stop - {continuation_bytes('span.stop', '-')}"
     text = F.expr(f"if(document.text IS NULL, NULL, {_joined(start, stop)})")
     edited = _with_kept_spans(docs, window).select("document", text.alias("text"))
-    return edited.select(*(F.col("text") if name == "text" else F.col("document")[name].alias(name) for name in docs.columns))
+    return edited.select(*(name if name == "text" else f"document.{quoted(name)}" for name in docs.columns))
 
 
 def _with_kept_spans(docs: DataFrame, window: int) -> DataFrame:

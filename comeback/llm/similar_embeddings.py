@@ -60,7 +60,8 @@ def near_duplicate_vectors(
         members = store(rows.groupBy("vec_id").agg(F.max("digest").alias("digest")))
         copies = members.where("digest IS NOT NULL").groupBy("digest")
         copies = copies.agg(*expressions("min(vec_id) AS id", "count(*) AS copies"))
-        distinct = store(rows.where("digest IS NOT NULL").dropDuplicates(["digest"]).drop("vec_id").join(copies, "digest"))
+        vectors = rows.where("digest IS NOT NULL").drop("vec_id").dropDuplicates(["digest"])
+        distinct = store(vectors.join(copies, "digest"))
 
         found = store(_verified(distinct, min_cosine, recall, store))
         degrees = found.groupBy("id").agg(F.sum("n_links").alias("n_links"))

@@ -24,7 +24,8 @@ class CountedModel:
         self.counts = Counter(gram[cut:] for text in texts for gram in self.grams(text) for cut in range(order))
         self.histories = Counter(gram[:-1] for gram in self.counts.elements())
         by_length = ([n for gram, n in self.counts.items() if len(gram) == size] for size in range(1, order + 1))
-        self.strengths = fit_smoothing([Spectrum(*np.unique(ns, return_counts=True)) for ns in by_length]).concentrations
+        spectra = [Spectrum(*np.unique(counts, return_counts=True)) for counts in by_length]
+        self.strengths = fit_smoothing(spectra).concentrations
         self.n_distinct = sum(len(gram) == 1 for gram in self.counts)
 
     def grams(self, text: str | None) -> list[tuple]:

@@ -33,8 +33,7 @@ def test_each_view_learns_from_the_other_what_the_labels_do_not_show(spark):
 
     # Only the first two kinds are labelled. The third shares just its host with the spam, the fourth just its style.
     kinds = [(lambda seed: prose(60, seed), "good"), (spam, "farm"), (digits, "farm"), (spam, "new farm")]
-    rows = [(100 * kind + n, write(100 * kind + n), host) for kind, (write, host) in enumerate(kinds) for n in range(100)]
-    docs = documents(spark, rows)
+    docs = documents(spark, [(n, kinds[n // 100][0](n), kinds[n // 100][1]) for n in range(400)])
     labels = labels_of(spark, [(doc_id, int(doc_id < 100)) for doc_id in range(0, 200, 2)])
     unseen = documents(spark, [(1, digits(1000), "elsewhere"), (2, prose(60, 1000), "new farm")])
 

@@ -38,7 +38,9 @@ def by_a_set_of_windows(rows: list[tuple], window: int) -> list[tuple]:
 def test_grouping_sorts_the_suffixes_of_every_lane(lanes):
     data, offsets = flat_bytes(pa.array(lanes, pa.binary()))
     expected = [
-        offset + start for offset, lane in zip(offsets, lanes) for _, start in sorted((lane[i:], i) for i in range(len(lane)))
+        offset + start
+        for offset, lane in zip(offsets, lanes)
+        for _, start in sorted((lane[i:], i) for i in range(len(lane)))
     ]
     assert suffix_arrays(data, offsets).tolist() == expected
 

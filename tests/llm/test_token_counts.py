@@ -50,8 +50,8 @@ def test_odd_rows_count_as_a_word_piece_model_does_even_with_a_tiny_cache(spark,
 def test_the_query_on_the_sample_corpus(spark, data_root):
     folder = data_root / "sf0.001"
     pieces = set(read_word_pieces(words.vocabulary_file(queries.WORD_PIECES)))
-    expected = [
-        (row["doc_id"], len(found := words_of(row["text"])), sum(greedy_count(word.encode(), pieces) for word in found), 0)
-        for row in pq.read_table(folder / "documents.parquet").to_pylist()
-    ]
+    expected = []
+    for row in pq.read_table(folder / "documents.parquet").to_pylist():
+        counts = [greedy_count(word.encode(), pieces) for word in words_of(row["text"])]
+        expected.append((row["doc_id"], len(counts), sum(counts), 0))
     assert rows_of(queries.word_piece_counts(spark, str(folder))) == sorted(expected)
