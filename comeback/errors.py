@@ -13,5 +13,9 @@ class TooFewRows(Refusal):
     """A label is too rare to be spread over the splits and folds."""
 
 
+class NotConverged(Refusal):
+    """An optimiser stopped short of the optimum."""
+
+
 class TooLarge(Refusal):
     """Something that has to be small, such as a schema or a vocabulary, is not."""

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 
 from comeback.errors import Refusal
-from comeback.ml.histogram import Histogram, View
+from comeback.ml.binning import Binning, View, bin_edges
 from comeback.ml.selection import FeatureSubset
 from comeback.ml.stages import feature_names, with_copies
 from comeback.operators.metrics import outcome_counts
@@ -21,17 +22,22 @@ TRIAL_OUTCOMES = "trial bigint, tn bigint, fp bigint, fn bigint, tp bigint"
 
 
 class TrainingSet:
-    """Encoded rows with `fold`, `features`, `label` and `copies`, which many fits share."""
+    """Encoded rows with `fold`, `features`, `label` and `copies`, for many fits that may hold out any of `folds`."""
 
-    def __init__(self, encoded: DataFrame):
+    def __init__(self, encoded: DataFrame, folds: Sequence[int] = ()):
         fold = "fold" if "fold" in encoded.columns else "0 AS fold"
         self.rows = with_copies(encoded).selectExpr(fold, "features", "label", "copies")
         self.names = feature_names(encoded)
+        self._held_out = [None, *folds]
+        self._edges: dict[int, Mapping] = {}
+        self._lock = Lock()
 
-    @cached_property
-    def histogram(self) -> Histogram:
-        """The histogram of all rows, counted when a tree learner first needs it."""
-        return Histogram(self.rows)
+    def binning(self, view: View, n_bins: int) -> Binning:
+        """A view's thresholds, from the rows that it may see. One job finds those of all folds."""
+        with self._lock:
+            if n_bins not in self._edges:
+                self._edges[n_bins] = bin_edges(self.rows, self._held_out, n_bins)
+        return Binning(view, [self._edges[n_bins][view.held_out, position] for position in view.features])
 
     def training_rows(self, view: View) -> DataFrame:
         """The rows and features that a fit may use."""
@@ -59,10 +65,6 @@ class Classifier(Estimator):
             if name != "seed" and value is not None and value <= 0:
                 raise Refusal(f"The setting {name} must be positive, not {value}")
 
-    @classmethod
-    def prepare(cls, data: TrainingSet) -> None:
-        """Compute what fits of this kind share, before they run side by side. By default there is nothing."""
-
     def fit_view(self, data: TrainingSet, view: View) -> Model:
         """Fit on a part of a training set."""
         return self.fit(data.training_rows(view))

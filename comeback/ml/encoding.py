@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from comeback.domains import ASSOCIATION, MEAN_GAP, N_OBSERVED, NUMERIC_FEATURES
 from comeback.errors import SchemaError
 from comeback.functions.columns import constant, quoted, require_columns
+from comeback.limits import MAX_CATEGORIES
 from comeback.ml.stages import FittedStage, feature_names, param, with_features
 from comeback.workspace import collect_bounded
 
-MAX_CATEGORIES = 10_000
-
 # How features are named in saved models: `cat__<column>_<value>` and `remainder__<column>`.
 CATEGORY_PREFIX = "cat__"
 NUMERIC_PREFIX = "remainder__"
@@ -47,7 +46,8 @@ class FeatureEncoder(Estimator):
     def _fit(self, dataset: DataFrame) -> FeatureEncoderModel:
         require_columns(dataset, self.inputs, "The training data")
         distinct = dataset.selectExpr(f"string({quoted(self.category)})").distinct()
-        values = [row[0] for row in collect_bounded(distinct, MAX_CATEGORIES, f"values of {self.category}")]
+        what = f"values of {self.category}; merge some, or raise {MAX_CATEGORIES.setting}"
+        values = [row[0] for row in collect_bounded(distinct, MAX_CATEGORIES.of(dataset.sparkSession), what)]
         categories = sorted(values, key=lambda value: (value is None, value))
         return FeatureEncoderModel(
             category=self.category, vocabulary=categories, numeric=self.numeric, strict=self.strict

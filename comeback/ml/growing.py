@@ -1,157 +1,207 @@
-"""Growing trees on the cells of a histogram. This is the step that runs inside a task."""
+"""Growing the trees of many fits together, with one Spark pass over the blocks of cells for each level.
+
+The cells stay partitioned at every size. A pass sends out the last decisions, each block sums its cells by open
+node and slot, and only those sums are merged. Blocks are an RDD because each carries arrays of state from pass
+to pass. That state is checkpointed every few levels, so a lost executor costs only those levels of its blocks.
+"""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
-from itertools import count
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial, reduce
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
+from pyspark import RDD
+
+from comeback.ml.binning import Block
+from comeback.ml.levels import CLOSED, Bagging, Fit, Moves, Progress, Splits, Sums, best_splits, scrambled
+from comeback.ml.trees import LEAF, Tree, check_size
+
+LEVELS_PER_CHECKPOINT = 10
+
+# The sums of this many nodes are merged and searched for splits in one place.
+NODES_PER_GROUP = 4_096
+
+# Sums that cannot have more entries than this are collected, which spares a shuffle. The splits are the same.
+MAX_COLLECTED_SUMS = 1_000_000
+
+_NEVER = np.iinfo(np.int32).max
+
+
+def grow_trees(blocks: RDD[Block], n_blocks: Sequence[int], fit: Fit, max_nodes: int) -> list[Tree]:
+    """The trees of one fit, with bin numbers as thresholds. It fails as soon as they have too many nodes."""
+    frontier = _Frontier(fit, _NodeTable(max_nodes))
+    _grow(blocks, n_blocks, [frontier])
+    return frontier.table.trees()
 
-from comeback.ml.histogram import Cells
-from comeback.ml.trees import LEAF, Tree
-
-MIN_GAIN = 1e-6
-MIN_CHILD_WEIGHT = 1.0
-
-# A tree whose thresholds are bin numbers, and its output for every cell.
-Grown = tuple[Tree, np.ndarray]
-
-
-def boost(
-    cells: Cells, numbers: range, depth: int, rate: float, positive_weight: float, l2: float
-) -> Iterator[Grown]:
-    """Rounds of second-order boosting for log-loss (Chen and Guestrin, 2016). The first holds the prior."""
-    grower = _Grower(cells, depth, l2)
-    positive = cells.training[:, 1] * positive_weight
-    weight = cells.training[:, 0] + positive
-    share = np.clip(np.bincount(cells.view, positive) / np.bincount(cells.view, weight), 1e-9, 1 - 1e-9)
-    prior = np.log(share / (1 - share))
-    log_odds = prior[cells.view]
-    for number in numbers:
-        probability = 1 / (1 + np.exp(-log_odds))
-        curvature = weight * np.maximum(probability * (1 - probability), 1e-16)
-        tree, steps = grower.grow(positive - weight * probability, curvature, weight)
-        log_odds += rate * steps
-        start = prior * (number == 0)
-        yield tree._replace(value=start[0] + rate * tree.value), start[cells.view] + rate * steps
-
-
-def bag(cells: Cells, numbers: range, depth: int | None, seed: int) -> Iterator[Grown]:
-    """Gini trees on bootstrap samples of one view. Each depends only on the seed and its own number."""
-    grower = _Grower(cells, depth, l2=0.0)
-    filled = cells.training > 0
-    n_rows = cells.training.sum()
-    for number in numbers:
-        random = np.random.default_rng([seed, number])
-        # Drawing rows with replacement and counting them by cell is one multinomial draw.
-        drawn = np.zeros(cells.training.shape)
-        drawn[filled] = random.multinomial(n_rows, cells.training[filled] / n_rows)
-        weight = drawn.sum(axis=1)
-        yield grower.grow(drawn[:, 1], weight, weight, random)
-
-
-class _Open(NamedTuple):
-    """The cells that have not reached a leaf, each with its node in the current level."""
-
-    cell: np.ndarray
-    node: np.ndarray
-    slots: np.ndarray
-    target: np.ndarray
-    weight: np.ndarray
-    cover: np.ndarray
-
-
-class _Grower:
-    """Fits leaves of sum(target) / (sum(weight) + l2), one level at a time, with a root for each view.
-
-    With gradients and curvatures that is a Newton step; with positives and rows it minimises Gini impurity.
-    """
-
-    def __init__(self, cells: Cells, max_depth: int | None, l2: float):
-        self.roots = cells.view.astype(np.int64)
-        self.max_depth = max_depth
-        self.l2 = l2
-        # All features' bins are laid end to end as slots, so that one count covers every possible split.
-        widths = cells.bins.max(axis=0) + 1
-        self.first_slot = np.cumsum(widths) - widths
-        self.slot_feature = np.repeat(np.arange(len(widths)), widths)
-        self.slots = np.ascontiguousarray((cells.bins + self.first_slot).T)
-
-    def grow(
+
+def held_out_outcomes(
+    blocks: RDD[Block], n_blocks: Sequence[int], fits: Sequence[Fit]
+) -> dict[tuple[int, int], np.ndarray]:
+    """The held-out tn, fn, fp and tp of each fit, by its index and stop. The trees are never gathered."""
+
+    def outcomes(state: Mapping[int, Progress]) -> list:
+        return [((index, stop), counts) for index, at in state.items() for stop, counts in at.outcomes.items()]
+
+    grown = _grow(blocks, n_blocks, [_Frontier(fit) for fit in fits])
+    return grown.flatMap(outcomes).reduceByKey(np.add).collectAsMap()
+
+
+def _grow(blocks: RDD[Block], n_blocks: Sequence[int], frontiers: Sequence[_Frontier]) -> RDD[dict[int, Progress]]:
+    """Run passes until no fit has an open node, and return each block's final progress by fit."""
+    fits = [frontier.fit for frontier in frontiers]
+    states = blocks.map(lambda at: {i: Progress(fit, at) for i, fit in enumerate(fits) if fit.binning == at.binning})
+    pending = [{index: frontier.advance([]) for index, frontier in enumerate(frontiers)}]
+    while growing := {index: frontier for index, frontier in enumerate(frontiers) if len(frontier.tree)}:
+        if len(pending) >= LEVELS_PER_CHECKPOINT or not states.isCheckpointed():
+            states, pending = _checkpointed(states.map(partial(_follow, pending))), []
+        sums = states.map(partial(_follow, pending)).flatMap(partial(_grouped_sums, set(growing)))
+        choose = partial(_choose, {index: (frontier.fit, frontier.keys) for index, frontier in growing.items()})
+        most = sum(n_blocks[at.fit.binning] * len(at.tree) * at.fit.slot_offsets[-1] for at in growing.values())
+        if most <= MAX_COLLECTED_SUMS:
+            chosen = [choose((group, reduce(Sums.plus, parts))) for group, parts in _by_key(sums.collect()).items()]
+        else:
+            chosen = sums.reduceByKey(Sums.plus, states.getNumPartitions()).map(choose).collect()
+        splits = _by_key(chosen)
+        pending = [*pending, {index: frontier.advance(splits.get(index, [])) for index, frontier in growing.items()}]
+    return states.map(partial(_follow, pending))
+
+
+def _checkpointed(states: RDD) -> RDD:
+    """Write the states to the shared folder. They are cached meanwhile, or Spark would compute them twice."""
+    states.persist().checkpoint()
+    states.count()
+    return states.unpersist()
+
+
+def _follow(pending: Sequence[Mapping[int, Moves]], state: dict[int, Progress]) -> dict[int, Progress]:
+    for level in pending:
+        for index in state.keys() & level.keys():
+            state[index].follow(level[index])
+    return state
+
+
+def _grouped_sums(growing: set[int], state: Mapping[int, Progress]) -> Iterator[tuple[tuple[int, int], Sums]]:
+    for index in growing.intersection(state):
+        keys, values = state[index].sums()
+        groups = keys // (NODES_PER_GROUP * state[index].fit.slot_offsets[-1])
+        for start, stop in pairwise(np.diff(groups, prepend=-1, append=-1).nonzero()[0]):
+            yield (index, int(groups[start])), Sums(keys[start:stop], values[:, start:stop])
+
+
+def _choose(fits: Mapping[int, tuple], group: tuple[tuple[int, int], Sums]) -> tuple[int, Splits]:
+    (index, _), sums = group
+    fit, node_keys = fits[index]
+    return index, best_splits(fit, sums, node_keys)
+
+
+def _by_key(pairs: Sequence[tuple]) -> dict:
+    ordered = sorted(pairs, key=itemgetter(0))
+    return {key: [value for _, value in alike] for key, alike in groupby(ordered, key=itemgetter(0))}
+
+
+class _Frontier:
+    """The open nodes of one fit: the `tree` of each, and in a forest its random key. `table` keeps the model."""
+
+    def __init__(self, fit: Fit, table: _NodeTable | None = None):
+        self.fit, self.table = fit, table
+        self.tree = np.zeros(0, np.int64)
+        self.keys = np.zeros(0, np.uint64) if isinstance(fit.rule, Bagging) else None
+        self._level = self._n_begun = self._n_finished = 0
+
+    def advance(self, found: Sequence[Splits]) -> Moves:
+        """Apply a level's splits, close the leaves that are final, and begin the trees whose turn has come.
+
+        A boosted node without a split is its own child, and stays open until its tree's last level. So all of a
+        tree's leaf values are fitted to the residuals of all earlier trees.
+        """
+        rule = self.fit.rule
+        feature, threshold, whole, left = self._by_node(found)
+        divides = feature != LEAF
+        first_child = np.cumulative_sum(1 + divides, include_initial=True)
+        parent = np.arange(len(divides)).repeat(1 + divides)
+        side = np.arange(len(parent)) - first_child[parent]
+        sums = np.where(side, (whole - left)[:, parent], np.where(divides, left, whole)[:, parent]) * self.fit.unit
+
+        tree = self.tree[parent]
+        closes = self._level - tree * rule.stride == rule.depth
+        if isinstance(rule, Bagging):
+            closes |= ~divides[parent] | (sums[0] == 0) | (sums[0] == sums[1])
+        output = closes * rule.rate * sums[0] / np.maximum(sums[1] + rule.l2, self.fit.unit)
+
+        n_begun = min(rule.n_trees, self._level // rule.stride + 1) if rule.stride else rule.n_trees
+        begun, n_staying = np.arange(self._n_begun, n_begun), int((~closes).sum())
+        if self.table is not None:
+            value = output + (tree == 0) * rule.prior(self.fit.sizes)
+            self.table.add_level(feature, threshold, closes, value, sums[-1], begun)
+        if isinstance(rule, Bagging):
+            root_keys = scrambled(np.full(len(begun), rule.seed, np.uint64), begun)
+            self.keys = np.append(scrambled(self.keys[parent], side)[~closes], root_keys)
+        self.tree = np.append(tree[~closes], begun)
+        n_finished = self.tree.min(initial=n_begun)
+        due = tuple(stop for stop in self.fit.stops if self._n_finished < stop <= n_finished)
+        self._level, self._n_begun, self._n_finished = self._level + 1, n_begun, n_finished
+        return Moves(
+            np.append(feature.clip(0), 0).astype(np.int32),
+            np.append(np.where(divides, threshold, _NEVER), _NEVER).astype(np.int32),
+            first_child,
+            np.append(np.where(closes, CLOSED, (~closes).cumsum() - 1), CLOSED),
+            np.append(output, 0),
+            {number % rule.n_lanes: n_staying + place for place, number in enumerate(begun.tolist())},
+            due,
+        )
+
+    def _by_node(self, found: Sequence[Splits]) -> tuple[np.ndarray, ...]:
+        """The fields of the splits in the order of the nodes. A node without any rows is an empty leaf."""
+        feature, threshold = np.full((2, len(self.tree)), LEAF)
+        whole, left = np.zeros((2, len(found[0].whole) if found else 2, len(self.tree)), np.int64)
+        for splits in found:
+            feature[splits.node], threshold[splits.node], whole[:, splits.node], left[:, splits.node] = splits[1:]
+        return feature, threshold, whole, left
+
+
+class _NodeTable:
+    """The nodes of a growing model, numbered across its trees in the order in which they appear."""
+
+    def __init__(self, max_nodes: int):
+        self._max_nodes = max_nodes
+        self._open = self._tree_of = np.zeros(0, np.int64)
+        self._splits: list[tuple[np.ndarray, ...]] = []
+        self._leaves: list[tuple[np.ndarray, ...]] = []
+
+    def add_level(
         self,
-        target: np.ndarray,
-        weight: np.ndarray,
+        feature: np.ndarray,
+        threshold: np.ndarray,
+        closes: np.ndarray,
+        value: np.ndarray,
         cover: np.ndarray,
-        random: np.random.Generator | None = None,
-    ) -> Grown:
-        """Cells without weight are routed but shape nothing. With `random`, each split draws its features."""
-        outputs = np.empty(len(target))
-        cells = _Open(np.arange(len(target)), self.roots, self.slots, target, weight, cover)
-        levels, n_nodes, n_so_far = [], self.roots.max() + 1, 0
-        for depth in count():
-            targets, weights, covers = (np.bincount(cells.node, values, n_nodes) for values in cells[-3:])
-            value = targets / (weights + self.l2)
-            outputs[cells.cell] = value[cells.node]
-            if depth == self.max_depth:
-                split = np.full(n_nodes, LEAF)
-            else:
-                split = self._best_slots(cells, targets, weights, random)
-
-            divides = split != LEAF
-            feature = np.where(divides, self.slot_feature[split], LEAF)
-            left = 2 * divides.cumsum() - 2
-            n_so_far += n_nodes
-            threshold, child = split - self.first_slot[feature], n_so_far + left
-            levels.append(Tree(feature, threshold, child, child + 1, covers, value))
-            n_nodes = left[-1] + 2
-            if n_nodes == 0:
-                return Tree(*map(np.concatenate, zip(*levels))), outputs
-            if n_nodes < 2 * len(split):
-                still_open = divides[cells.node].nonzero()[0]
-                cells = _Open(*(values.take(still_open, axis=-1) for values in cells))
-            n_cells = len(cells.node)
-            goes_right = cells.slots.take((feature * n_cells)[cells.node] + np.arange(n_cells)) > split[cells.node]
-            cells = cells._replace(node=left[cells.node] + goes_right)
-
-    def _best_slots(
-        self, cells: _Open, targets: np.ndarray, weights: np.ndarray, random: np.random.Generator | None
-    ) -> np.ndarray:
-        """For each node, the last slot on the left of its best split, or `LEAF` if none gains enough."""
-        n_nodes, n_slots, n_features = len(targets), len(self.slot_feature), len(self.first_slot)
-        places = (cells.slots + cells.node * n_slots).ravel()
-        slot_weights = np.bincount(places, np.concatenate([cells.weight] * n_features))
-        slot_targets = np.bincount(places, np.concatenate([cells.target] * n_features))
-        filled = (slot_weights > 0).nonzero()[0]
-        node = filled // n_slots
-        slot = filled - node * n_slots
-        feature = self.slot_feature[slot]
-
-        def both_sides(per_slot: np.ndarray, per_node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            # The running sum has passed each earlier node, and each earlier feature of this one, in full.
-            whole, earlier_nodes = per_node[node], n_features * (per_node.cumsum() - per_node)
-            left = per_slot[filled].cumsum() - earlier_nodes[node] - feature * whole
-            return left, whole - left
-
-        left_weight, right_weight = both_sides(slot_weights, weights)
-        left_target, right_target = both_sides(slot_targets, targets)
-        allowed = (np.minimum(left_weight, right_weight) >= MIN_CHILD_WEIGHT).nonzero()[0]
-        if random is not None:
-            # Try a square root of the features, in random order, and more only until one can be split.
-            turn = random.random((n_nodes, n_features)).argsort(axis=1)[node[allowed], feature[allowed]]
-            first_turn = np.full(n_nodes, n_features)
-            np.minimum.at(first_turn, node[allowed], turn)
-            allowed = allowed[turn <= np.maximum(first_turn, math.isqrt(n_features) - 1)[node[allowed]]]
-
-        node = node[allowed]
-        score = left_target[allowed] ** 2 / (left_weight[allowed] + self.l2)
-        score += right_target[allowed] ** 2 / (right_weight[allowed] + self.l2)
-        # In single precision, equally good splits tie however the sums were rounded, and the last wins.
-        gain = (score - (targets**2 / (weights + self.l2))[node]).astype(np.float32)
-        best = np.full(n_nodes, MIN_GAIN, np.float32)
-        np.maximum.at(best, node, gain)
-        split, wins = np.full(n_nodes, LEAF), gain == best[node]
-        halfway_to_next = (slot[allowed[wins]] + slot[allowed[wins] + 1]) // 2
-        np.maximum.at(split, node[wins], halfway_to_next)
-        return split
+        begun: np.ndarray,
+    ) -> None:
+        """Record the open nodes' splits, those of their children that close, and the roots of the trees begun."""
+        divides, n_before = feature != LEAF, len(self._tree_of)
+        check_size(n_before + 2 * divides.sum() + len(begun), self._max_nodes)
+        created = n_before + np.arange(2 * divides.sum())
+        children = self._open.repeat(1 + divides)
+        children[divides.repeat(1 + divides)] = created
+        self._splits.append((self._open[divides], feature[divides], threshold[divides], created[::2]))
+        self._leaves.append((children[closes], value[closes], cover[closes]))
+        self._tree_of = np.concatenate([self._tree_of, self._tree_of[self._open[divides]].repeat(2), begun])
+        self._open = np.append(children[~closes], n_before + len(created) + np.arange(len(begun)))
+
+    def trees(self) -> list[Tree]:
+        """The finished trees, in which an inner node's cover is that of its children."""
+        feature, threshold, child = np.full((3, len(self._tree_of)), LEAF)
+        value, cover = np.zeros((2, len(self._tree_of)))
+        for nodes, values, covers in self._leaves:
+            value[nodes], cover[nodes] = values, covers
+        for nodes, features, thresholds, lefts in reversed(self._splits):
+            feature[nodes], threshold[nodes], child[nodes] = features, thresholds, lefts
+            cover[nodes] = cover[lefts] + cover[lefts + 1]
+        trees = []
+        for nodes in np.split(self._tree_of.argsort(kind="stable"), np.bincount(self._tree_of).cumsum()[:-1]):
+            left = nodes.searchsorted(child[nodes])
+            trees.append(Tree(feature[nodes], threshold[nodes], left, left + 1, cover[nodes], value[nodes]))
+        return trees

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from comeback.functions.columns import expressions
 from comeback.functions.numbers import digamma
@@ -23,7 +24,7 @@ from comeback.workspace import checkpoint
 N_NEIGHBOURS = 3
 
 _BLOCK = 1_024
-_SUMMED_TERMS = 4_096
+_TERMS_PER_ROW = 65_536
 
 
 def mutual_information(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -35,8 +36,8 @@ def mutual_information(counts: DataFrame, by: Sequence[str]) -> DataFrame:
         *by, "value", "stack(2, 0, n_negative, n_positive, 1, n_positive, n_negative) AS (label, n, n_other)"
     ).where("n > 0")
     surrounded = _count_other_label(_reach_of_kth_neighbour(points, by), by)
-    terms = surrounded.selectExpr(
-        *by, "n", "c", f"if(k > 0, {digamma('k')} - {digamma('c')} - {_mean_digamma_of_m()}, 0D) AS term"
+    terms = _with_mean_digamma_of_m(surrounded, by).selectExpr(
+        *by, "n", "c", f"if(k > 0, {digamma('k')} - {digamma('c')} - psi_of_m, 0D) AS term"
     )
     estimate = f"{digamma('sum(n)')} + sum(n * term) / sum(n)"
     # Rounding hides the order of summation, so that equal features tie in every run.
@@ -108,34 +109,45 @@ def _count_other_label(reaches: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def _mean_digamma_of_m() -> str:
-    """The mean of psi(m) over all orders of tied rows.
+def _with_mean_digamma_of_m(surrounded: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each value and label with `psi_of_m`, the mean of psi(m) over all orders of tied rows.
 
     If the row's own value holds the neighbour, order statistics give it directly. Otherwise m is k, plus
     the other-label rows inside the interval, plus the number J of those on its edge that come before the
-    neighbour, and J is negative hypergeometric. Its tail beyond `_SUMMED_TERMS`, where psi is nearly flat,
-    is taken at its mean.
+    neighbour, and J is negative hypergeometric. Every term is summed. A long sum is cut into parts for
+    different tasks, each relative to the chance of its first term, and the parts are then chained.
     """
-    least_m = "(k + other_inside)"
-    chance_of_zero = "aggregate(sequence(0L, r - 1), 1D, (p, i) -> p * (n_edge - i) / (n_edge + other_edge - i))"
+    point = [*by, "label", "value", "n", "n_other", "c", "k"]
+    n_terms = "if(n > k, 1, other_edge + 1)"
+    starts = F.explode(F.expr(f"sequence(0L, {n_terms} - 1, {_TERMS_PER_ROW}L)"))
     next_chance = "(j + r) / (j + 1) * (other_edge - j) / greatest(n_edge + other_edge - r - j, 1)"
-    tail = f"so_far.mass_left * ln({least_m} - 0.5D + greatest(so_far.mean_left / so_far.mass_left, 1D))"
-    return f"""if(
-        n > k,
-        {digamma("k")} - {digamma("n")} + {digamma("(n + n_other)")},
-        aggregate(
-            sequence(0L, least(other_edge, {_SUMMED_TERMS})),
-            struct(
-                {chance_of_zero} AS chance, {digamma(least_m)} AS psi, 0D AS total,
-                1D AS mass_left, r * other_edge / (n_edge + 1) AS mean_left
-            ),
-            (so_far, j) -> struct(
-                so_far.chance * {next_chance} AS chance,
-                so_far.psi + 1 / ({least_m} + j) AS psi,
-                so_far.total + so_far.chance * so_far.psi AS total,
-                so_far.mass_left - so_far.chance AS mass_left,
-                so_far.mean_left - so_far.chance * j AS mean_left
-            ),
-            so_far -> so_far.total + if(so_far.mass_left > 1e-9, {tail}, 0D)
+    part = f"""aggregate(
+        sequence(start, least(start + {_TERMS_PER_ROW}, {n_terms}) - 1),
+        struct(start, 1D AS chance, {digamma("greatest(k + other_inside + start, 1)")} AS psi, 0D AS mass, 0D AS total),
+        (so_far, j) -> struct(
+            start,
+            so_far.chance * {next_chance} AS chance,
+            so_far.psi + 1 / greatest(k + other_inside + j, 1) AS psi,
+            so_far.mass + so_far.chance AS mass,
+            so_far.total + so_far.chance * so_far.psi AS total
         )
     )"""
+    chained = """aggregate(
+        sort_array(collect_list(part)),
+        struct(1D AS chance, 0D AS mass, 0D AS total),
+        (so_far, next) -> struct(
+            so_far.chance * next.chance AS chance,
+            so_far.mass + so_far.chance * next.mass AS mass,
+            so_far.total + so_far.chance * next.total AS total
+        ),
+        so_far -> so_far.total / so_far.mass
+    )"""
+    within_value = f"{digamma('k')} - {digamma('n')} + {digamma('(n + n_other)')}"
+    n_tasks = int(surrounded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        surrounded.withColumn("start", starts)
+        .repartition(n_tasks, *point, "start")
+        .withColumn("part", F.expr(part))
+        .groupBy(*point)
+        .agg(F.expr(f"CASE WHEN k = 0 THEN 0D WHEN n > k THEN {within_value} ELSE {chained} END AS psi_of_m"))
+    )

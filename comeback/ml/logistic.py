@@ -1,4 +1,7 @@
-"""Class-balanced, L2-penalised logistic regression on unscaled features."""
+"""Class-balanced, L2-penalised logistic regression on unscaled features, by Newton's method.
+
+Each pass over the rows sums the derivatives of any number of fits, so one fit or a whole grid takes about seven.
+"""
 
 from __future__ import annotations
 
@@ -13,19 +16,23 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from comeback.errors import NotConverged
 from comeback.functions.numbers import double, log_loss, sum_of
+from comeback.ml.binning import View
 from comeback.ml.classifier import TRIAL_OUTCOMES, Classifier, TrainingSet, Trial
 from comeback.ml.stages import FittedStage, param, to_matrix, with_copies, with_scores
 from comeback.operators.splitting import balanced_weight, class_counts
 from comeback.sources.tables import small_table
 
-MAX_ITERATIONS = 1_000
 TOLERANCE = 1e-10
-
-# A Newton step needs a features-by-features matrix per trial, so wider inputs are fitted one by one.
-MAX_NEWTON_FEATURES = 48
 MAX_NEWTON_PASSES = 100
 
+# A Newton pass gathers a features-by-features matrix for each fit. Beyond this many numbers the fits go one by
+# one, and a single fit that is still too wide goes to MLlib's L-BFGS. The optimum is unique, so it is the same.
+MAX_NEWTON_NUMBERS = 1_000_000
+MAX_LBFGS_ITERATIONS = 1_000
+LBFGS_TOLERANCE = 1e-8
+
 
 @dataclass(eq=False)
 class BalancedLogistic(Classifier):
@@ -34,7 +41,14 @@ class BalancedLogistic(Classifier):
     c: float = 1.0
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        rows = with_copies(dataset)
+        data = TrainingSet(dataset)
+        if len(data.names) ** 2 > MAX_NEWTON_NUMBERS:
+            return self._fit_wide(data.rows)
+        optima, _ = _NewtonSearch(data, [Trial(self, View(tuple(range(len(data.names)))))]).solve()
+        *coefficients, intercept = optima[0].tolist()
+        return LogisticModel(coefficients=coefficients, intercept=intercept)
+
+    def _fit_wide(self, rows: DataFrame) -> LogisticModel:
         counts = class_counts(rows, "copies")
         weighted = rows.select(
             array_to_vector("features").alias("features"),
@@ -46,9 +60,11 @@ class BalancedLogistic(Classifier):
             weightCol="weight",
             regParam=1 / (self.c * counts.total),
             standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
+            maxIter=MAX_LBFGS_ITERATIONS,
+            tol=LBFGS_TOLERANCE,
         ).fit(weighted)
+        if fitted.summary.totalIterations >= MAX_LBFGS_ITERATIONS:
+            raise NotConverged(f"Logistic regression did not converge in {MAX_LBFGS_ITERATIONS} iterations")
         return LogisticModel(coefficients=fitted.coefficients.toArray().tolist(), intercept=fitted.intercept)
 
     def objective(self, model: LogisticModel, encoded: DataFrame) -> float:
@@ -60,14 +76,10 @@ class BalancedLogistic(Classifier):
 
     @classmethod
     def score_trials(cls, data: TrainingSet, trials: Sequence[Trial]) -> DataFrame:
-        """Fit all trials together by Newton's method.
-
-        Each pass over the rows sums the derivatives of every trial, so a whole grid takes about seven
-        passes where separate fits take thirty each.
-        """
-        if len(data.names) > MAX_NEWTON_FEATURES:
+        """Fit all trials in the same passes."""
+        if len(trials) * len(data.names) ** 2 > MAX_NEWTON_NUMBERS:
             return super().score_trials(data, trials)
-        outcomes = _NewtonSearch(data, trials).held_out_outcomes()
+        _, outcomes = _NewtonSearch(data, trials).solve()
         rows = ((index, *map(round, counts)) for index, counts in enumerate(outcomes.tolist()))
         return small_table(data.rows.sparkSession, rows, TRIAL_OUTCOMES)
 
@@ -100,7 +112,7 @@ class _NewtonSearch:
 
     def __init__(self, data: TrainingSet, trials: Sequence[Trial]):
         self.rows = data.rows
-        self.held_out = np.array([trial.view.held_out for trial in trials])
+        self.held_out = np.array([-1 if view.held_out is None else view.held_out for _, view in trials])
         self.used = np.zeros((len(trials), len(data.names) + 1))
         for index, trial in enumerate(trials):
             self.used[index, [*trial.view.features, -1]] = 1
@@ -109,10 +121,10 @@ class _NewtonSearch:
         sizes = np.zeros((2, len(trials)))
         for fold, label, size in data.rows.groupBy("fold", "label").sum("copies").collect():
             sizes[label] += size * (self.held_out != fold)
-        self.label_weights = sizes.sum(axis=0) / (2 * sizes)
+        self.label_weights = sizes.sum(axis=0) / (2 * np.maximum(sizes, 1))
 
-    def held_out_outcomes(self) -> np.ndarray:
-        """Each trial's tn, fp, fn and tp at its optimum."""
+    def solve(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each trial's optimal coefficients, and its held-out tn, fp, fn and tp there."""
         coefficients, step = np.zeros_like(self.used), np.zeros_like(self.used)
         lowest = np.full(len(self.used), np.inf)
         for _ in range(MAX_NEWTON_PASSES):
@@ -124,12 +136,12 @@ class _NewtonSearch:
             hessian += self.penalty[:, None] * np.eye(self.used.shape[1])
             newton_step = np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
             if np.all((gradient * newton_step).sum(axis=1) <= TOLERANCE * objective):
-                return sums.outcomes
+                return proposed, sums.outcomes
             improved = objective <= lowest * (1 + TOLERANCE)
             lowest = np.where(improved, objective, lowest)
             coefficients = np.where(improved[:, None], proposed, coefficients)
             step = np.where(improved[:, None], newton_step, step / 2)
-        raise ArithmeticError(f"Logistic regression did not converge in {MAX_NEWTON_PASSES} passes")
+        raise NotConverged(f"Logistic regression did not converge in {MAX_NEWTON_PASSES} passes")
 
     def _sum_over_rows(self, coefficients: np.ndarray) -> _Sums:
         held_out, label_weights = self.held_out, self.label_weights
@@ -160,7 +172,7 @@ def _sum_batch(
         [
             (weight * (softplus - label * log_odds)).sum(axis=0),
             (weight * (probability - label)).T @ x,
-            (weight * probability * (1 - probability)).T @ (x[:, :, None] * x[:, None]).reshape(len(x), -1),
+            [(x.T * curvature @ x).ravel() for curvature in (weight * probability * (1 - probability)).T],
             *((copies * (outcome == code)).sum(axis=0) for code in range(4)),
         ]
     )

@@ -22,8 +22,6 @@ from comeback.workspace import checkpoint
 
 PREDICTION = "int(probability > 0.5D) AS prediction"
 
-_COPIES_PER_PIECE = 10_000
-
 
 def param(name: str, doc: str) -> Param:
     """Declare a parameter of a stage."""
@@ -47,13 +45,6 @@ def tally(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return checkpoint(counted)
 
 
-def untally(frame: DataFrame) -> DataFrame:
-    """Repeat each row `copies` times. Large counts are shared out among tasks first."""
-    pieces = frame.selectExpr("*", f"explode(sequence(1L, copies, {_COPIES_PER_PIECE}L)) AS _start")
-    copies = f"explode(sequence(_start, least(_start + {_COPIES_PER_PIECE - 1}, copies))) AS _copy"
-    return pieces.repartition(*pieces.columns).selectExpr("*", copies).drop("copies", "_start", "_copy")
-
-
 def with_copies(frame: DataFrame) -> DataFrame:
     """The frame with `copies`, which is 1 unless it was tallied."""
     return frame if "copies" in frame.columns else frame.selectExpr("*", "1L AS copies")

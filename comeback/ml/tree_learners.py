@@ -1,44 +1,32 @@
 """Gradient-boosted trees and random forests.
 
-Both grow on the `Histogram` of the training rows. If that has too many cells for a task, as with many
-independent continuous features, MLlib's learner of the same kind is fitted on the rows instead. It makes a
-pass over them for every level of every tree, but has no such limit. Either way the result is a `TreeModel`.
+Both grow level by level on partitioned rows (see `growing`), in one way at every size. A feature has at most
+`bins` thresholds, which are quantiles of the rows that a fit may see. Unlike MLlib's learners, these share each
+pass among all the folds and settings of a search, and boosting is second-order with a penalty on the leaves.
 """
 
 from __future__ import annotations
 
-import logging
 from abc import abstractmethod
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from comeback.functions.numbers import double, log_loss
+from comeback.functions.numbers import log_loss
+from comeback.limits import MAX_TREE_NODES
+from comeback.ml.binning import DEFAULT_BINS, View, blocks_of
 from comeback.ml.classifier import TRIAL_OUTCOMES, Classifier, TrainingSet, Trial
-from comeback.ml.growing import Grown, bag, boost
-from comeback.ml.histogram import MAX_BINS, Cells, View
-from comeback.ml.stages import PREDICTION, FittedStage, param, untally, with_copies, with_scores
-from comeback.ml.trees import TREE_COLUMNS, Ensemble, Tree, check_size, collect_trees, trees_to_arrow
+from comeback.ml.growing import grow_trees, held_out_outcomes
+from comeback.ml.levels import Bagging, Boosting, Fit
+from comeback.ml.stages import PREDICTION, FittedStage, param, with_copies, with_scores
+from comeback.ml.trees import TREE_COLUMNS, Ensemble, Tree, collect_trees, trees_to_arrow
 from comeback.operators.splitting import SEED
-from comeback.workspace import new_folder
-
-logger = logging.getLogger(__name__)
-
-TREES_PER_TASK = 13
-MLLIB_MAX_DEPTH = 30
-
-# Grows the trees with the given numbers.
-Grow = Callable[[Cells, range], Iterator[Grown]]
+from comeback.sources.tables import small_table
 
 
 class TreeModel(FittedStage):
@@ -95,97 +83,50 @@ class TreeLearner(Classifier):
     """A classifier whose first trees do not depend on how many follow."""
 
     n_trees: int
-    in_log_odds: bool
+    bins: int
+
+    @property
+    @abstractmethod
+    def rule(self) -> Boosting | Bagging:
+        """The settings in the form that tasks get."""
 
     def _fit(self, dataset: DataFrame) -> TreeModel:
         data = TrainingSet(dataset)
-        self.prepare(data)
         return self.fit_view(data, View(tuple(range(len(data.names)))))
 
-    @classmethod
-    def prepare(cls, data: TrainingSet) -> None:
-        """Count the histogram that all fits will share."""
-        if not data.histogram.fits_in_a_task:
-            logger.warning("The histogram is too large for a task; MLlib fits each %s on the rows", cls.__name__)
-
     def fit_view(self, data: TrainingSet, view: View) -> TreeModel:
-        """Fit on a part of a training set, whose histogram is shared with other fits."""
-        if data.histogram.fits_in_a_task:
-            trees = self._fit_on_histogram(data, view)
-        else:
-            trees = self._fit_with_mllib(data.training_rows(view))
+        """Fit on a part of a training set. Neither its thresholds nor its trees depend on the other rows."""
+        binning = data.binning(view, self.bins)
+        blocks, (sizes,), n_blocks = blocks_of(data.rows, [binning])
+        fit = Fit(self.rule, 0, binning.slot_offsets, sizes)
+        edges = np.concatenate(binning.edges)
+        trees = [
+            tree._replace(threshold=edges[fit.slot_offsets[tree.feature.clip(0)] + tree.threshold.clip(0)])
+            for tree in grow_trees(blocks, n_blocks, fit, MAX_TREE_NODES.of(data.rows.sparkSession))
+        ]
         names = [data.names[position] for position in view.features]
-        return TreeModel(trees, names=names, in_log_odds=self.in_log_odds)
-
-    def _fit_on_histogram(self, data: TrainingSet, view: View) -> list[Tree]:
-        grow, shares = self._grower(), self._task_shares()
-        edges = np.zeros((len(view.features), MAX_BINS))
-        for row, position in zip(edges, view.features):
-            row[: len(data.histogram.edges[position])] = data.histogram.edges[position]
-
-        def grow_share(index: int, cells: Cells) -> pa.Table:
-            grown = (tree for tree, _ in grow(cells, shares[index]))
-            trees = [tree._replace(threshold=edges[tree.feature, tree.threshold.clip(0)]) for tree in grown]
-            check_size(sum(len(tree.feature) for tree in trees) * len(shares))
-            return trees_to_arrow(trees, shares[index].start)
-
-        return collect_trees(data.histogram.run([[view]] * len(shares), grow_share, TREE_COLUMNS))
+        return TreeModel(trees, names=names, in_log_odds=isinstance(self.rule, Boosting))
 
     @classmethod
     def score_trials(cls, data: TrainingSet, trials: Sequence[Trial]) -> DataFrame:
-        """Score trials as the tasks of one job. Those that differ only in their number of trees share a fit."""
-        if not data.histogram.fits_in_a_task:
-            return super().score_trials(data, trials)
-        families: dict[tuple, dict[int, Trial]] = {}
-        for index, trial in enumerate(trials):
-            settings = repr(replace(trial.classifier, n_trees=1))
-            families.setdefault((settings, cls._task_of(trial.view)), {})[index] = trial
-        tasks, scorers = [], []
-        # Grids list their costliest settings last, and a job ends sooner if those start first.
-        for family in reversed(families.values()):
-            views = list(dict.fromkeys(view for _, view in family.values()))
-            stops = [_Stop(index, views.index(view), learner.n_trees) for index, (learner, view) in family.items()]
-            grow = next(iter(family.values())).classifier._grower()
-            tasks.append(views)
-            scorers.append(partial(_score_while_growing, grow, stops, cls.in_log_odds))
-        return data.histogram.run(tasks, lambda index, cells: scorers[index](cells), TRIAL_OUTCOMES)
-
-    @staticmethod
-    def _task_of(view: View) -> Hashable:
-        """Views for which this is equal are grown side by side in one task."""
-        return len(view.features)
-
-    def _task_shares(self) -> list[range]:
-        """The numbers of the trees that each task grows."""
-        return [range(self.n_trees)]
-
-    @abstractmethod
-    def _grower(self) -> Grow:
-        """The function that tasks run."""
-
-    @abstractmethod
-    def _fit_with_mllib(self, rows: DataFrame) -> list[Tree]:
-        """The trees that MLlib grows on the rows."""
-
-
-class _Stop(NamedTuple):
-    """A trial's place in a task: the number of its view, and how many trees it has."""
-
-    trial: int
-    view: int
-    n_trees: int
-
-
-def _score_while_growing(grow: Grow, stops: Sequence[_Stop], in_log_odds: bool, cells: Cells) -> pa.Table:
-    """Grow trees, and count each trial's held-out outcomes when its number of trees is reached."""
-    total, outcomes = np.zeros(len(cells.bins)), []
-    for n_trees, (_, outputs) in enumerate(grow(cells, range(max(stop.n_trees for stop in stops))), start=1):
-        total += outputs
-        for trial, view, _ in (stop for stop in stops if stop.n_trees == n_trees):
-            own, positive = cells.view == view, total > (0 if in_log_odds else n_trees / 2)
-            (tn, fn), (fp, tp) = (cells.held_out[own & side].sum(axis=0) for side in (~positive, positive))
-            outcomes.append({"trial": trial, "tn": tn, "fp": fp, "fn": fn, "tp": tp})
-    return pa.Table.from_pylist(outcomes)
+        """Score all trials in the same passes. Those that differ only in their number of trees share a fit."""
+        layouts = list(dict.fromkeys((view, learner.bins) for learner, view in trials))
+        binnings = [data.binning(*layout) for layout in layouts]
+        blocks, sizes, n_blocks = blocks_of(data.rows, binnings)
+        families: dict[tuple, dict[int, int]] = {}
+        for index, (learner, view) in enumerate(trials):
+            family = learner.rule._replace(n_trees=0), layouts.index((view, learner.bins))
+            families.setdefault(family, {})[index] = learner.n_trees
+        fits = []
+        for (rule, at), stops in families.items():
+            longest = rule._replace(n_trees=max(stops.values()))
+            fits.append(Fit(longest, at, binnings[at].slot_offsets, sizes[at], tuple(stops.values())))
+        outcomes, rows = held_out_outcomes(blocks, n_blocks, fits), []
+        for fit, stops in enumerate(families.values()):
+            for index, n_trees in stops.items():
+                tn, fn, fp, tp = outcomes[fit, n_trees].tolist()
+                rows.append((index, tn, fp, fn, tp))
+        return small_table(data.rows.sparkSession, rows, TRIAL_OUTCOMES)
 
 
 @dataclass(eq=False)
@@ -193,6 +134,10 @@ class BoostedTrees(TreeLearner):
     """Second-order gradient boosting for log-loss, one tree per round. Label 1 weighs `positive_weight`.
 
     It samples neither rows nor features, so it needs no seed. The first tree includes the prior log-odds.
+
+    A level takes one pass over the rows, so `overlap` trees share each pass, by default as many as the depth. A
+    tree's upper splits are then chosen while the last few trees are unfinished; its lowest splits and all its leaf
+    values see every earlier tree. With an overlap of 1 a tree waits for the last, at `depth` times the passes.
     """
 
     n_trees: int = 100
@@ -200,20 +145,14 @@ class BoostedTrees(TreeLearner):
     rate: float = 0.3
     positive_weight: float = 1.0
     l2: float = 1.0
+    bins: int = DEFAULT_BINS
+    overlap: int | None = None
 
-    in_log_odds = True
-
-    def _grower(self) -> Grow:
-        return partial(boost, depth=self.depth, rate=self.rate, positive_weight=self.positive_weight, l2=self.l2)
-
-    def _fit_with_mllib(self, rows: DataFrame) -> list[Tree]:
-        weight = F.expr(f"copies * if(label = 1, {double(self.positive_weight)}, 1D) AS weight")
-        model = GBTClassifier(
-            maxIter=self.n_trees, maxDepth=self.depth, stepSize=self.rate, weightCol="weight", seed=SEED
-        ).fit(rows.select(array_to_vector("features").alias("features"), "label", weight))
-        trees = _trees_of(model, rows, cover="node.impurityStats[0]", value="node.prediction")
-        # MLlib's margin is half the log-odds.
-        return [tree._replace(value=2 * scale * tree.value) for tree, scale in zip(trees, model.treeWeights)]
+    @property
+    def rule(self) -> Boosting:
+        """The settings in the form that tasks get."""
+        stride = -(-self.depth // (self.overlap or self.depth))
+        return Boosting(self.n_trees, self.depth, stride, self.rate, self.positive_weight, self.l2)
 
 
 @dataclass(eq=False)
@@ -223,45 +162,12 @@ class RandomForest(TreeLearner):
     n_trees: int = 100
     depth: int | None = None
     seed: int = SEED
+    bins: int = DEFAULT_BINS
 
-    in_log_odds = False
-
-    @staticmethod
-    def _task_of(view: View) -> Hashable:
-        return view
-
-    def _task_shares(self) -> list[range]:
-        starts = range(0, self.n_trees, TREES_PER_TASK)
-        return [range(start, min(start + TREES_PER_TASK, self.n_trees)) for start in starts]
-
-    def _grower(self) -> Grow:
-        return partial(bag, depth=self.depth, seed=self.seed)
-
-    def _fit_with_mllib(self, rows: DataFrame) -> list[Tree]:
-        model = RandomForestClassifier(
-            numTrees=self.n_trees, maxDepth=self.depth or MLLIB_MAX_DEPTH, featureSubsetStrategy="sqrt", seed=self.seed
-        ).fit(untally(rows).select(array_to_vector("features").alias("features"), "label"))
-        weight = "aggregate(node.impurityStats, 0D, (total, count) -> total + count)"
-        return _trees_of(model, rows, cover=weight, value=f"1 - node.impurityStats[0] / {weight}")
-
-
-def _trees_of(model: Model, rows: DataFrame, cover: str, value: str) -> list[Tree]:
-    """Read an MLlib model's nodes, which Python can only reach through its saved form."""
-    folder = new_folder(rows.sparkSession, "mllib-trees")
-    model.save(folder)
-    fields = {
-        "feature": "node.split.featureIndex",
-        "threshold": "coalesce(get(node.split.leftCategoriesOrThreshold, 0), 0D)",
-        "left_child": "node.leftChild",
-        "right_child": "node.rightChild",
-        "cover": cover,
-        "value": value,
-    }
-    nodes = rows.sparkSession.read.parquet(f"{folder}/data").groupBy(F.expr("treeID AS tree_id"))
-    trees = nodes.agg(F.expr("sort_array(collect_list(nodeData)) AS nodes")).selectExpr(
-        "tree_id", *(f"transform(nodes, node -> {field}) AS {name}" for name, field in fields.items())
-    )
-    return collect_trees(trees.selectExpr(f"CAST(struct(*) AS struct<{TREE_COLUMNS}>) AS tree").select("tree.*"))
+    @property
+    def rule(self) -> Bagging:
+        """The settings in the form that tasks get."""
+        return Bagging(self.n_trees, self.depth, self.seed)
 
 
 def loss_by_round(model: TreeModel, encoded: DataFrame, by: Sequence[str] = ()) -> DataFrame:

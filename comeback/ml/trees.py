@@ -8,18 +8,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.errors import TooLarge
 from comeback.functions.columns import constant, require_columns
+from comeback.limits import MAX_TREE_NODES
 from comeback.ml.stages import from_matrix, to_matrix
 
 LEAF = -1
 
-# Every executor gets a copy of a model. This many nodes take about 480 MB.
-MAX_NODES = 10_000_000
-
 TREE_COLUMNS = (
     "tree_id bigint, feature array<bigint>, threshold array<double>, left_child array<bigint>,"
     " right_child array<bigint>, cover array<double>, value array<double>"
@@ -86,10 +85,11 @@ class Ensemble:
         return F.arrow_udf(evaluate, data_type)(features)
 
 
-def check_size(n_nodes: int) -> None:
+def check_size(n_nodes: int, max_nodes: int) -> None:
     """Refuse trees that are too large to be collected and sent to every executor."""
-    if n_nodes > MAX_NODES:
-        raise TooLarge(f"The trees have more than {MAX_NODES:,} nodes; use fewer or shallower ones")
+    if n_nodes > max_nodes:
+        advice = f"use fewer or shallower ones, or raise {MAX_TREE_NODES.setting}"
+        raise TooLarge(f"The trees have more than {max_nodes:,} nodes; {advice}")
 
 
 def trees_to_arrow(trees: Sequence[Tree], first_id: int = 0) -> pa.Table:
@@ -100,7 +100,7 @@ def trees_to_arrow(trees: Sequence[Tree], first_id: int = 0) -> pa.Table:
 
 def collect_trees(frame: DataFrame) -> list[Tree]:
     """The trees in a frame of `TREE_COLUMNS`, by `tree_id`."""
-    table = frame.toArrow().sort_by("tree_id")
+    table = _collect_checked(frame, "feature")
     columns = ([cell.values.to_numpy(zero_copy_only=False) for cell in table[name]] for name in Tree._fields)
     return [Tree(*arrays) for arrays in zip(*columns)]
 
@@ -124,20 +124,25 @@ def ensemble_table(spark: SparkSession, ensemble: Ensemble, model_name: str) ->
 def read_ensembles(stored: DataFrame) -> dict[str, Ensemble]:
     """The models in a table of stored trees, by name, each over the features that it splits on."""
     require_columns(stored, ["tree_id", "model_name", "nodes"], "The table of models")
-    check_size(stored.selectExpr("coalesce(sum(size(nodes)), 0)").first()[0])
-    models: dict[str, list[list[dict]]] = {}
-    for row in stored.select("tree_id", "model_name", "nodes").toArrow().sort_by("tree_id").to_pylist():
-        models.setdefault(row["model_name"], []).append(row["nodes"])
-    return {name: _from_nodes(trees) for name, trees in sorted(models.items())}
-
-
-def _from_nodes(trees: Sequence[Sequence[dict]]) -> Ensemble:
-    names = sorted({node["feature"] for nodes in trees for node in nodes} - {None})
-    position = {None: LEAF} | {name: index for index, name in enumerate(names)}
-
-    def as_arrays(nodes: Sequence[dict]) -> Tree:
-        fields = {"threshold": float, "left_child": int, "right_child": int, "cover": float, "leaf_value": float}
-        numbers = (np.array([node[name] or 0 for node in nodes], dtype) for name, dtype in fields.items())
-        return Tree(np.array([position[node["feature"]] for node in nodes]), *numbers)
-
-    return Ensemble(names, [as_arrays(nodes) for nodes in trees])
+    table = _collect_checked(stored.select("tree_id", "model_name", "nodes"), "nodes")
+    return {
+        name: _from_nodes(table.filter(pc.field("model_name") == name)["nodes"].combine_chunks())
+        for name in sorted(table["model_name"].unique().to_pylist())
+    }
+
+
+def _collect_checked(trees: DataFrame, per_node: str) -> pa.Table:
+    """A table of trees by `tree_id`, once the elements of one of its arrays have been counted."""
+    n_nodes = trees.selectExpr(f"coalesce(sum(size({per_node})), 0)").first()[0]
+    check_size(n_nodes, MAX_TREE_NODES.of(trees.sparkSession))
+    return trees.toArrow().sort_by("tree_id")
+
+
+def _from_nodes(trees: pa.ListArray) -> Ensemble:
+    nodes = trees.flatten()
+    names = sorted(nodes.field("feature").drop_null().unique().to_pylist())
+    positions = pc.index_in(nodes.field("feature"), pa.array(names, pa.string())).fill_null(LEAF)
+    fields = ("threshold", "left_child", "right_child", "cover", "leaf_value")
+    columns = (column.to_numpy() for column in (positions, *(nodes.field(name).fill_null(0) for name in fields)))
+    cuts = trees.value_lengths().to_numpy().cumsum()[:-1]
+    return Ensemble(names, [Tree(*arrays) for arrays in zip(*(np.split(column, cuts) for column in columns))])

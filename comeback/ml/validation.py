@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from comeback.domains import CONTRIBUTOR
 from comeback.functions.columns import constant, expressions, quoted
+from comeback.ml.binning import View
 from comeback.ml.classifier import Classifier, TrainingSet, Trial
 from comeback.ml.encoding import FeatureEncoder
-from comeback.ml.histogram import View
 from comeback.ml.selection import FeatureCount, FeatureSubset, best_positions, information_scores
 from comeback.ml.stages import tally
 from comeback.operators.metrics import F1, OUTCOMES
@@ -46,8 +46,7 @@ class CrossValidation:
     """Stratified folds over some rows, on which candidates are scored and fitted.
 
     The rows are encoded once. A fold's own encoder would differ only in lacking the categories that occur
-    in no other fold, so those features are withheld from it, which comes to the same. The folds do share
-    the bin edges of trees, which are quantiles of the features and never look at a label.
+    in no other fold, so those features are withheld from it, which comes to the same.
     """
 
     def __init__(
@@ -63,21 +62,15 @@ class CrossValidation:
         self.rows = stratified_folds(rows, key, n_folds)
         tallied = tally(self.rows, ["fold", *encoder.inputs, "label"])
         self.encoder = encoder.fit(tallied)
-        self.data = TrainingSet(self.encoder.transform(tallied))
+        self.data = TrainingSet(self.encoder.transform(tallied), self.folds)
         spans = tallied.groupBy(F.expr(f"string({quoted(encoder.category)})"))
         confined = spans.agg(*expressions("min(fold) AS first", "max(fold) AS last")).where("first = last")
         self._unseen = {(fold, self.encoder.categories.index(value)) for value, fold, _ in confined.collect()}
 
     def prepare(self, candidates: Collection[Candidate]) -> None:
-        """Compute what some candidates share, so that they can then be scored and fitted side by side."""
-        kinds = {type(candidate.classifier) for candidate in candidates}
-        concurrently(
-            self.spark,
-            [
-                lambda: [self.view(candidate.k) for candidate in candidates],
-                lambda: [kind.prepare(self.data) for kind in kinds],
-            ],
-        )
+        """Score the features if some candidates need that, so that they can then be fitted side by side."""
+        for candidate in candidates:
+            self.view(candidate.k)
 
     def view(self, k: FeatureCount, held_out: int | None = None) -> View:
         """The `k` best features of the rows outside one fold, or of all rows."""

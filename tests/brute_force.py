@@ -115,6 +115,22 @@ def boosted_log_odds(x, y, points, rounds, depth, rate, positive_weight=1.0) ->
     return log_odds[len(x) :]
 
 
+def overlapped_log_odds(x, y, rounds, depth, rate, l2) -> np.ndarray:
+    """Boosting in which each step adds a level to `depth` trees, and fits the leaves of the oldest."""
+    log_odds, growing = np.full(len(x), math.log(y.sum() / (1 - y).sum())), []
+    for step in range(rounds + depth - 1):
+        p = sigmoid(log_odds)
+        growing += [np.zeros(len(x), int)] * (step < rounds)
+        outputs = np.empty((len(growing), len(x)))
+        for number, leaves in enumerate(growing):
+            for rows in (leaves == leaf for leaf in np.unique(leaves)):
+                outputs[number, rows] = exact_tree(x[rows], (y - p)[rows], (p * (1 - p))[rows], 1, l2, x[rows])
+            growing[number] = np.unique(np.c_[leaves, outputs[number]], axis=0, return_inverse=True)[1]
+        if step >= depth - 1:
+            log_odds, growing = log_odds + rate * outputs[0], growing[1:]
+    return log_odds
+
+
 def forest_probability(x, y, points, n_trees, random: np.random.Generator) -> np.ndarray:
     def choose_features(rows: np.ndarray) -> np.ndarray:
         order = random.permutation(rows.shape[1])

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from comeback.limits import Limit
 from comeback.operators import ordering, skew
 from comeback.session import build_session
 
@@ -31,6 +32,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -39,6 +42,17 @@ def data_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture
+def set_limit(spark, request):
+    """Change one of the session's limits until the test ends."""
+
+    def change(limit: Limit, value: int) -> None:
+        spark.conf.set(limit.setting, value)
+        request.addfinalizer(lambda: spark.conf.unset(limit.setting))
+
+    return change
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Make a few hundred rows enough to be sorted in many slices."""

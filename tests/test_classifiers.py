@@ -5,7 +5,9 @@ import pytest
 from pyspark.ml import PipelineModel
 
 from comeback.domains import NUMERIC_FEATURES
-from comeback.ml import histogram
+from comeback.errors import NotConverged, TooLarge
+from comeback.limits import MAX_TREE_NODES
+from comeback.ml import binning, growing, logistic
 from comeback.ml.classifier import TrainingSet
 from comeback.ml.encoding import FeatureEncoder
 from comeback.ml.logistic import BalancedLogistic
@@ -32,16 +34,37 @@ def test_logistic_regression_reaches_the_optimum_even_for_unseen_categories(spar
     np.testing.assert_allclose(found, brute_force.sigmoid(NEW_X @ coefficients + intercept), atol=2e-3)
 
 
+def test_very_wide_logistic_fits_reach_the_same_optimum(spark, monkeypatch):
+    by_newton = probabilities(spark, fit_pipeline(to_spark(spark, TRAIN), BalancedLogistic()), NEW)
+    monkeypatch.setattr(logistic, "MAX_NEWTON_NUMBERS", 0)
+    by_mllib = probabilities(spark, fit_pipeline(to_spark(spark, TRAIN), BalancedLogistic()), NEW)
+    np.testing.assert_allclose(by_mllib, by_newton, atol=2e-3)
+
+
+def test_a_logistic_fit_that_does_not_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(logistic, "MAX_NEWTON_PASSES", 2)
+    with pytest.raises(NotConverged):
+        fit_pipeline(to_spark(spark, TRAIN), BalancedLogistic())
+
+
 @pytest.mark.parametrize("weight", [1.0, 0.4])
-def test_boosting_on_the_histogram_equals_boosting_on_the_rows(spark, weight):
-    model = fit_pipeline(to_spark(spark, TRAIN), BoostedTrees(15, 4, 0.3, weight))
+def test_boosting_one_tree_at_a_time_equals_boosting_on_the_rows(spark, weight):
+    model = fit_pipeline(to_spark(spark, TRAIN), BoostedTrees(15, 4, 0.3, weight, overlap=1))
     expected = brute_force.sigmoid(brute_force.boosted_log_odds(X, Y, X, 15, 4, 0.3, weight))
     np.testing.assert_allclose(probabilities(spark, model, TRAIN), expected, atol=1e-9)
 
 
+@pytest.mark.parametrize("l2", [1.0, 50.0])
+def test_overlapped_boosting_equals_the_same_schedule_on_the_rows(spark, l2):
+    model = fit_pipeline(to_spark(spark, TRAIN), BoostedTrees(15, 3, 0.3, l2=l2))
+    expected = brute_force.sigmoid(brute_force.overlapped_log_odds(X, Y, 15, 3, 0.3, l2))
+    np.testing.assert_allclose(probabilities(spark, model, TRAIN), expected, atol=1e-9)
+    assert {tree.cover[0] for tree in model.stages[-1].trees} == {len(TRAIN)}
+
+
 def test_the_loss_of_a_cut_model_is_that_of_a_shorter_fit(spark):
     rows = to_spark(spark, TRAIN)
-    model = fit_pipeline(rows, BoostedTrees(6, 2, 0.1))
+    model = fit_pipeline(rows, BoostedTrees(6, 2, 0.1, overlap=1))
     losses = dict(loss_by_round(model.stages[-1], selected_features(model, rows)).collect())
     for rounds in (1, 6):
         log_odds = brute_force.boosted_log_odds(X, Y, X, rounds, 2, 0.1)
@@ -55,34 +78,37 @@ def test_the_forest_agrees_with_one_grown_on_the_rows(spark):
 
 
 @pytest.mark.parametrize("classifier", [RandomForest(15), BoostedTrees(15)], ids=repr)
-def test_trees_do_not_depend_on_order_or_layout(spark, classifier):
-    layouts = (to_spark(spark, TRAIN), to_spark(spark, TRAIN[::-1]).repartition(5))
-    first, second = (probabilities(spark, fit_pipeline(rows, classifier), NEW) for rows in layouts)
+def test_trees_do_not_depend_on_order_layout_or_where_sums_are_merged(spark, classifier, monkeypatch):
+    first = probabilities(spark, fit_pipeline(to_spark(spark, TRAIN), classifier), NEW)
+    monkeypatch.setattr(growing, "MAX_COLLECTED_SUMS", 0)
+    monkeypatch.setattr(growing, "NODES_PER_GROUP", 20)
+    second = probabilities(spark, fit_pipeline(to_spark(spark, TRAIN[::-1]).repartition(5), classifier), NEW)
     np.testing.assert_array_equal(first, second)
 
 
-def test_the_histogram_does_not_grow_with_the_rows(spark):
-    rows = spark.range(100_000).selectExpr("id = 7 AS rare", "sqrt(id) AS x", "int(id % 2) AS label")
-    counted = TrainingSet(FeatureEncoder("rare", ["x"]).fit(rows).transform(rows)).histogram
-    assert counted.n_cells == histogram.MAX_BINS + 1
-    assert [len(edges) for edges in counted.edges] == [2, 2, histogram.MAX_BINS]
+@pytest.mark.parametrize("n_rows", [3_000, 60_000])
+def test_bins_and_learner_are_the_same_at_every_size_and_no_task_holds_all_cells(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr("id % 100 AS kind", "rand(1) AS x", "rand(100) AS y", "int(x > y) AS label")
+    data = TrainingSet(FeatureEncoder("kind", ["x", "y"]).fit(rows).transform(rows))
+    view = binning.View(tuple(range(102)))
+    layout = data.binning(view, binning.DEFAULT_BINS)
+    assert [len(edges) for edges in layout.edges] == [2] * 100 + [binning.DEFAULT_BINS] * 2
+    sizes = binning.blocks_of(data.rows, [layout])[0].map(lambda block: len(block.bins)).collect()
+    assert sum(sizes) > 0.99 * n_rows and max(sizes) < min(0.6 * n_rows, 1.1 * binning.BLOCK_CELLS)
+
+    model = BoostedTrees(12).fit_view(data, view)
+    assert model.transform(data.rows).where("prediction != label").count() < 0.02 * n_rows
 
 
-def test_independent_continuous_features_get_coarser_bins_and_are_still_learnt(spark):
-    rows = spark.range(60_000).selectExpr("'' AS kind", "rand(1) AS x", "rand(100) AS y", "int(x > y) AS label")
-    encoder = FeatureEncoder("kind", ["x", "y"])
-    counted = TrainingSet(encoder.fit(rows).transform(rows)).histogram
-    assert counted.n_cells <= histogram.PREFERRED_CELLS and [len(edges) for edges in counted.edges] == [1, 128, 128]
-    model = fit_pipeline(rows, BoostedTrees(20), encoder=encoder)
-    assert model.transform(rows).where("prediction != label").count() < 600
+def test_the_number_of_bins_is_a_setting(spark):
+    trees = fit_pipeline(to_spark(spark, TRAIN), RandomForest(5, bins=4)).stages[-1].trees
+    assert len({threshold for tree in trees for threshold in tree.threshold[tree.feature == 5]}) == 3
 
 
-@pytest.mark.parametrize("classifier", [RandomForest(20, depth=5), BoostedTrees(8, 3)], ids=repr)
-def test_mllib_takes_over_when_the_histogram_is_too_large(spark, classifier, monkeypatch):
-    on_histogram = probabilities(spark, fit_pipeline(to_spark(spark, TRAIN), classifier), NEW)
-    monkeypatch.setattr(histogram, "MAX_TASK_ENTRIES", 0)
-    on_rows = probabilities(spark, fit_pipeline(to_spark(spark, TRAIN), classifier), NEW)
-    assert 0 < np.abs(on_rows - on_histogram).mean() < 0.06
+def test_an_oversized_forest_is_refused_while_it_grows(spark, set_limit):
+    set_limit(MAX_TREE_NODES, 500)
+    with pytest.raises(TooLarge, match=MAX_TREE_NODES.setting):
+        fit_pipeline(to_spark(spark, TRAIN), RandomForest())
 
 
 def test_each_kind_of_model_replaces_the_last_and_scores_the_same_when_loaded(spark, tmp_path):

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from comeback.errors import SchemaError, TooLarge
-from comeback.ml import encoding
+from comeback.limits import MAX_CATEGORIES
 from comeback.ml.encoding import FeatureEncoder, features_by_name
 from comeback.ml.stages import feature_names, tally, untally
 from comeback.plans import features
@@ -29,11 +29,11 @@ def test_a_strict_encoder_names_the_unseen_category(spark):
         model.transform(people(spark, "A", "Z")).collect()
 
 
-def test_missing_numbers_and_endless_categories_are_refused(spark, monkeypatch):
+def test_missing_numbers_and_endless_categories_are_refused(spark, set_limit):
     encoder, rows = FeatureEncoder("the.kind", ["size"]), people(spark, "A", "B")
     with pytest.raises(PySparkException, match="numeric feature is missing"):
         encoder.fit(rows).transform(rows.selectExpr("`the.kind`", "double('NaN') AS size")).collect()
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 1)
+    set_limit(MAX_CATEGORIES, 1)
     with pytest.raises(TooLarge):
         encoder.fit(rows)
 

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from comeback.errors import TooLarge
-from comeback.ml import explain, scoring, trees
+from comeback.limits import MAX_TREE_NODES
+from comeback.ml import explain, scoring
 from comeback.ml.trees import LEAF, Ensemble, Tree, ensemble_table, read_ensembles
 from comeback.sources.tables import small_table
 from tests import brute_force
@@ -94,7 +95,7 @@ def test_the_partner_is_the_feature_that_interacts(spark):
     assert correlations[NAMES[0]] > 0.5 and correlations[NAMES[2]] is correlations[NAMES[3]] is None
 
 
-def test_models_too_large_to_send_to_every_executor_are_refused(spark, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_NODES", 4)
+def test_models_too_large_to_send_to_every_executor_are_refused(spark, set_limit):
+    set_limit(MAX_TREE_NODES, 4)
     with pytest.raises(TooLarge):
         read_ensembles(ensemble_table(spark, Ensemble(NAMES, [BOTH]), "both"))

@@ -9,6 +9,8 @@ from comeback.ml.encoding import FeatureEncoder
 from comeback.ml.selection import SelectBest, best_positions
 from comeback.ml.stages import feature_names
 from comeback.plans.features import select_features
+from comeback.queries import features, support
+from comeback.sources.tables import small_table
 from tests import brute_force
 from tests.helpers import made_up_cohort, report_of, to_spark, write_frame
 
@@ -52,9 +54,21 @@ def test_slices_and_blocks_do_not_change_the_scores(spark, scores, tiny_slices,
     assert scores_of(spark, samples()) == pytest.approx(scores, abs=1e-9)
 
 
-def test_the_tail_of_a_long_sum_is_close_to_the_whole(spark, scores, monkeypatch):
-    monkeypatch.setattr(information, "_SUMMED_TERMS", 30)
-    assert scores_of(spark, samples()) == pytest.approx(scores, abs=1e-3)
+def test_a_sum_in_parts_equals_the_whole(spark, scores, monkeypatch):
+    monkeypatch.setattr(information, "_TERMS_PER_ROW", 7)
+    assert scores_of(spark, samples()) == pytest.approx(scores, abs=1e-9)
+
+
+def test_every_term_is_summed_among_a_hundred_thousand_tied_neighbours(spark):
+    # Two rows of label 0 share their value with many of label 1, whose other rows lie far away.
+    tied, far = 100_000, 300_000
+    psi = np.concatenate([[np.nan, 0], np.cumsum(1 / np.arange(1, tied + far + 2, dtype=np.longdouble))])
+    rare = 2 * (psi[1] - psi[2] - psi[1 : tied + 2].mean())
+    common = tied * (psi[tied] - psi[tied + 2]) - (tied + far) * psi[tied + far]
+    columns = "g int, value double, n_negative bigint, n_positive bigint"
+    counts = small_table(spark, [(0, 0.0, 2, tied), (0, 9.0, 0, far)], columns)
+    expected = float(psi[-1] + (rare + common) / (tied + far + 2))
+    assert information.mutual_information(counts, ["g"]).first().score == pytest.approx(expected, abs=2e-10)
 
 
 def test_known_scores(spark):
@@ -89,3 +103,23 @@ def test_the_planted_signal_is_selected_and_written(spark, tmp_path):
         kept = rows[rows.is_selected]
         assert kept.new_position.tolist() == list(range(7 if k == "all" else int(k)))
         assert (rows[~rows.is_selected].score <= kept.score.min()).all()
+
+
+def test_the_query_writes_the_four_best_features(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(support, "new_folder", lambda *_: str(tmp_path))
+    write_frame(tmp_path / "contributor_cohort.parquet", made_up_cohort(2000))
+    report = features.select_k_best(spark, str(tmp_path)).toPandas().sort_values("position")
+    assert report.groupby("k").is_selected.sum().to_dict() == {"2": 2, "3": 3, "4": 4, "all": 7}
+    best_four = report.query("k == '4' and is_selected").feature.tolist()
+    assert feature_names(spark.read.parquet(f"{tmp_path}/matrix")) == best_four
+    assert "remainder__avg_days_between_prs" in best_four
+
+
+def test_the_stable_split_keeps_everyone_in_place_when_contributors_are_added(spark, tmp_path):
+    splits = []
+    for n_rows in (1000, 4000):
+        write_frame(tmp_path / "contributor_cohort.parquet", made_up_cohort(n_rows))
+        splits.append(dict(features.stable_split_approx(spark, str(tmp_path)).select("user_id", "split").collect()))
+    assert splits[0].items() < splits[1].items()
+    shares = pd.Series(splits[1]).value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx({"train": 0.8, "validation": 0.1, "test": 0.1}, abs=0.02)

@@ -4,6 +4,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from comeback.ml import validation
 from comeback.ml.classifier import Classifier, Trial
@@ -32,6 +33,20 @@ def test_a_fold_gets_the_features_of_a_pipeline_fitted_without_it(folds, k):
     assert "cat__author_association_ONLY_ONCE" not in names
 
 
+@pytest.mark.parametrize("classifier", [BoostedTrees(5, 3), RandomForest(5, 6)], ids=repr)
+def test_a_folds_trees_are_those_of_the_other_folds_whatever_the_held_out_rows_hold(spark, classifier):
+    cohort = made_up_cohort(900)
+    cohort["avg_days_between_prs"] += np.random.default_rng(1).random(len(cohort))
+    original = CrossValidation(to_spark(spark, cohort), n_folds=3)
+    shifted = F.expr("avg_days_between_prs / if(fold = 0, 7, 1)")
+    changed = CrossValidation(original.rows.withColumn("avg_days_between_prs", shifted).drop("fold"), n_folds=3)
+
+    alone = fit_pipeline(original.rows.where("fold != 0"), classifier)
+    expected = rows_of(alone.transform(original.rows), "user_id", "probability")
+    for model in (folds.fit(Candidate(classifier), held_out=0) for folds in (original, changed)):
+        assert rows_of(model.transform(original.rows), "user_id", "probability") == expected
+
+
 @pytest.mark.parametrize(
     "classifiers",
     [
