@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from comeback.functions.columns import quoted, require_columns
 from comeback.functions.times import epoch_micros, whole_days
 from comeback.operators.ordering import max_before, nulls_last, sum_before, sum_overall, with_position, with_totals
+from comeback.operators.skew import survey
 
 
 @dataclass(frozen=True)
@@ -57,6 +58,15 @@ class Extent:
     n_ignored_rows: int
 
 
+@dataclass(frozen=True)
+class Overview:
+    """A log's extent, and the `hot_key_test` of its entities and of its bursts, an entity's events of one instant."""
+
+    extent: Extent
+    is_hot: str | None
+    in_burst: str | None
+
+
 class ActivityLog:
     """A log seen through its roles.
 
@@ -79,10 +89,16 @@ class ActivityLog:
         self.events = self._rows.where("entity IS NOT NULL AND micros IS NOT NULL")
 
     @cached_property
+    def overview(self) -> Overview:
+        """What must be known of the whole log beforehand, from one scan of two columns."""
+        counts = ["max(micros)", "count(*)", "count(*) - count(entity, micros)"]
+        totals, tests = survey(self._rows, [["entity"], ["entity", "micros"]], counts)
+        return Overview(Extent(*totals or (None, 0, 0)), *tests)
+
+    @property
     def extent(self) -> Extent:
-        """The horizon and row counts, from one scan of two columns."""
-        totals = self._rows.selectExpr("max(micros)", "count(*)", "count(*) - count(entity, micros)")
-        return Extent(*totals.first())
+        """The horizon and row counts."""
+        return self.overview.extent
 
     def ranked(self) -> DataFrame:
         """Every event with its `rank` from 1, its entity's `n_events` and `days_since_previous`.

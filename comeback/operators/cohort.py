@@ -19,7 +19,9 @@ from comeback.errors import Refusal
 from comeback.functions.columns import expressions
 from comeback.functions.times import duration_micros, whole_days
 from comeback.operators.activity import ActivityLog
-from comeback.operators.skew import hot_key_test, join_one_per_key
+from comeback.operators.ordering import with_position
+from comeback.operators.skew import join_around_hot_keys
+from comeback.workspace import checkpoint
 
 DEFAULT_N = 3
 CANDIDATE_NS = (2, 3, 4, 5, 10)
@@ -32,17 +34,17 @@ _HISTORY = "PARTITION BY entity ORDER BY micros, tie_break"
 _BY_RANK = "PARTITION BY entity ORDER BY rank"
 
 
-def leading_events(events: DataFrame, n: int) -> DataFrame:
+def leading_events(events: DataFrame, n: int, in_burst: str | None = None) -> DataFrame:
     """The few events per entity that decide its features and label for any N up to `n`.
 
     These are its first `n`, and the first event at each of its first `n + 1` distinct times. They come with
     `rank` and `previous_micros`. The leading events of a log are also those of its parts' leading events,
-    which is what lets a stream keep them as its whole state.
+    which is what lets a stream keep them as its whole state. `in_burst` comes from the log's overview.
     """
     if n < 1:
         raise Refusal("At least one event must be observed")
     early = (
-        _thin_bursts(events, n)
+        _thin_bursts(events, n, in_burst)
         .selectExpr("*", "dense_rank() OVER (PARTITION BY entity ORDER BY micros) AS _instant")
         .where(f"_instant <= {n + 1}")
     )
@@ -53,9 +55,8 @@ def leading_events(events: DataFrame, n: int) -> DataFrame:
     ).where(f"rank <= {n} OR micros > previous_micros")
 
 
-def _thin_bursts(events: DataFrame, n: int) -> DataFrame:
+def _thin_bursts(events: DataFrame, n: int, in_burst: str | None) -> DataFrame:
     """Keep only the first `n` of a flood of events at one instant, which a limit on times lets through."""
-    in_burst = hot_key_test(events, "entity", "micros")
     if in_burst is None:
         return events
     place = "row_number() OVER (PARTITION BY entity, micros ORDER BY tie_break) AS _place"
@@ -148,12 +149,24 @@ def outcomes_known_at_cutoff(
 
 
 def tracked_events(log: ActivityLog, n: int = DEFAULT_N, window: timedelta = DEFAULT_WINDOW) -> DataFrame:
-    """All events of uncensored entities with their entity's window, and whether each `is_return`."""
-    windows = labelled(outcomes(log, [n], window)).select("entity", "cutoff_micros", "end_micros")
-    tracked = join_one_per_key(log.events, windows, "entity")
+    """All events of uncensored entities with their entity's window, and whether each `is_return`.
+
+    `n_at_cutoff` is the number of the entity's observed events that share the cutoff's instant.
+    """
+    windows = labelled(outcomes(log, [n], window, {"_times": "collect_list(micros)"})).selectExpr(
+        "entity", "cutoff_micros", "end_micros", "size(filter(_times, time -> time = cutoff_micros)) AS n_at_cutoff"
+    )
+    tracked = join_around_hot_keys(log.events, checkpoint(windows), "entity", log.overview.is_hot)
     return tracked.selectExpr("*", "micros > cutoff_micros AND micros <= end_micros AS is_return")
 
 
+def future_events(log: ActivityLog, n: int = DEFAULT_N, window: timedelta = DEFAULT_WINDOW) -> DataFrame:
+    """The `tracked_events` after each entity's first `n`. Those tied with the cutoff are future, but no return."""
+    from_cutoff = checkpoint(tracked_events(log, n, window).where("micros >= cutoff_micros"))
+    tied = with_position(from_cutoff.where("micros = cutoff_micros"), ["tie_break"], by=["entity"])
+    return from_cutoff.where("micros > cutoff_micros").union(tied.where("position > n_at_cutoff").drop("position"))
+
+
 def return_counts(log: ActivityLog, n: int = DEFAULT_N, window: timedelta = DEFAULT_WINDOW) -> DataFrame:
     """Each uncensored entity's label with its evidence: `n_returns` and `first_return_at`."""
     return (

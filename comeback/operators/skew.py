@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +22,32 @@ def hot_key_test(frame: DataFrame, *key: str) -> str | None:
     The sample only chooses the route that a row takes, never the result. A key that is not among the
     `MAX_HOT_KEYS` largest holds too small a share of the rows to matter.
     """
-    key_hash = f"xxhash64({', '.join(map(quoted, key))})"
-    sampled = frame.sample(fraction=SAMPLE_FRACTION, seed=0).groupBy(F.expr(f"{key_hash} AS hash")).count()
-    hot = sampled.where(f"count >= {MIN_HOT_ROWS * SAMPLE_FRACTION}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return f"{key_hash} IN ({', '.join(str(row.hash) for row in hot)})" if hot else None
+    return survey(frame, [key])[1][0]
+
+
+def survey(
+    frame: DataFrame, keys: Sequence[Sequence[str]], totals: Sequence[str] = ()
+) -> tuple[tuple | None, list[str | None]]:
+    """From one scan: some SQL aggregates of all rows, None if there are none, and `hot_key_test` of several keys."""
+    hashes = [f"xxhash64({', '.join(map(quoted, key))})" for key in keys]
+    # Every row counts in the group at place 0, and a sampled row also in one group for each key.
+    groups = f"if(rand(0) < {SAMPLE_FRACTION}, array(0L, {', '.join(hashes)}), array(0L))"
+    members = frame.selectExpr("*", f"posexplode({groups}) AS (_place, _hash)")
+    counted = members.groupBy("_place", "_hash").agg(*expressions("count(*) AS _n", *totals))
+    large = counted.where(f"_place = 0 OR _n >= {MIN_HOT_ROWS * SAMPLE_FRACTION}")
+    found = large.orderBy(F.expr("_place > 0"), F.desc("_n")).take(1 + len(keys) * MAX_HOT_KEYS)
+    hot = ([str(row["_hash"]) for row in found if row["_place"] == place] for place in range(1, len(keys) + 1))
+    tests = [f"{key_hash} IN ({', '.join(values)})" if values else None for key_hash, values in zip(hashes, hot)]
+    return (tuple(found[0][3:]) if found else None), tests
 
 
 def join_one_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
     """Inner join to a table with one row per key. Rows of hot keys stay where they were read."""
-    is_hot = hot_key_test(rows, key)
+    return join_around_hot_keys(rows, per_key, key, hot_key_test(rows, key))
+
+
+def join_around_hot_keys(rows: DataFrame, per_key: DataFrame, key: str, is_hot: str | None) -> DataFrame:
+    """`join_one_per_key` where the rows' `hot_key_test` is already known."""
     if is_hot is None:
         return rows.join(per_key, key)
     ordinary = rows.where(f"NOT {is_hot}").join(per_key, key)

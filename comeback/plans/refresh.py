@@ -72,7 +72,8 @@ def _merge_crawl(crawl: DataFrame, table: KeyedTable) -> DataFrame | None:
         table.replace(batch)
         return None
     batch = checkpoint(batch)
-    touched = table.read().join(broadcast_if_few(batch.select(*table.key)), table.key, "left_semi")
+    keys = batch.select(*table.key)
+    touched = table.read_near(keys).join(broadcast_if_few(keys), table.key, "left_semi")
     applied = checkpoint(versions.not_outdated(batch, touched, table.key, PULL_REQUEST_VERSION))
     table.merge(applied.drop("stored_version"))
     return applied

@@ -73,14 +73,15 @@ def freeze_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_future_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pull request that an uncensored author opened after their cutoff, and whether it came in time."""
-    later = cohort.tracked_events(pull_request_log(spark, data_dir, *OWN_COLUMNS)).where("micros > cutoff_micros")
+    """Every pull request of an uncensored author after their third, and whether it counts as a return."""
+    later = cohort.future_events(pull_request_log(spark, data_dir, *OWN_COLUMNS))
     return PULL_REQUESTS.rename(later.selectExpr("entity", *OWN_COLUMNS, *_WINDOW, "is_return"))
 
 
 def events_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pull requests opened during their author's outcome window: the evidence for each label 1."""
-    return track_future_events(spark, data_dir).where("is_return").drop("is_return")
+    returns = cohort.tracked_events(pull_request_log(spark, data_dir, *OWN_COLUMNS)).where("is_return")
+    return PULL_REQUESTS.rename(returns.selectExpr("entity", *OWN_COLUMNS, *_WINDOW))
 
 
 def retained_entities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A row can be a whole page or file of several hundred kilobytes, so read fewer of them at a time.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # Map tasks keep only an entity's first N events for any N, not just below 1,000.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "1000000",
     # Streaming state has a row per pull request, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

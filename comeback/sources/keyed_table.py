@@ -1,50 +1,49 @@
 """A Parquet table with one row per key that takes inserts, updates and deletes in batches.
 
-A batch is written to a folder of its own, so its cost does not depend on the size of the table. It becomes
-visible only when a commit record lists that folder; a stop at any point leaves the earlier table readable.
-Reading lays the changes over the last full copy. When folders of changes pile up they are folded into one,
-and only once they touch a good share of the keys is the whole table written again.
+Rows lie in buckets, by default by a hash of the key. A batch reads and rewrites only the buckets that it touches,
+into a new folder. That becomes visible only when a commit record names it as those buckets' home, so a stop at any
+point leaves the earlier table readable. Reading is a plain scan.
 
-There must be one writer at a time. Nothing is ever deleted: folders that the newest commit does not list
-are left for the owner's retention policy.
+There must be one writer at a time. Nothing is ever deleted: buckets that the newest commit does not list are left
+for the owner's retention policy.
 """
 
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from comeback.errors import SchemaError
 from comeback.functions.columns import quoted
-from comeback.operators.skew import broadcast_if_few
-from comeback.operators.versions import newest
+from comeback.limits import TABLE_BUCKETS
+from comeback.operators.skew import MAX_BROADCAST_KEYS
 from comeback.sources.documents import list_names, read_document, write_document
 
-MAX_CHANGE_FOLDERS = 16
-MAX_CHANGED_SHARE = 0.25
-
 
 @dataclasses.dataclass(frozen=True)
 class Commit:
-    """A state of the table: its folders, its schema and the writer's own notes."""
+    """A state of the table: the SQL of a row's bucket, each bucket's folder, the schema and the writer's notes."""
 
     version: int
-    full_copy: str
-    changes: list[str]
+    bucket: str
+    folders: dict[str, str]
     schema: dict
     notes: dict
 
 
 class KeyedTable:
-    """The table at a location, which need not exist yet."""
+    """The table at a location, which need not exist yet. `bucket` may be a whole-number SQL function of the key."""
 
-    def __init__(self, spark: SparkSession, location: str, key: Sequence[str]):
+    def __init__(self, spark: SparkSession, location: str, key: Sequence[str], bucket: str | None = None):
         self.spark = spark
         self.location = location
         self.key = list(key)
+        n_buckets = max(TABLE_BUCKETS.of(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+        self._first_bucket = bucket or f"pmod(xxhash64({', '.join(map(quoted, key))}), {n_buckets})"
 
     def latest(self) -> Commit | None:
         """The newest complete commit."""
@@ -59,18 +58,16 @@ class KeyedTable:
         latest = self.latest()
         return latest is not None and latest.version >= version
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows as of a commit, by default the newest. Later commits do not change the returned frame."""
-        commit = commit or self.latest()
-        if commit is None:
-            raise FileNotFoundError(f"No table has been committed at {self.location}")
-        rows = self._full_copy(commit)
-        if not commit.changes:
-            return rows
-        changes = self._changes(commit)
-        changed = newest(changes, self.key, ["_version"]).where("NOT _deleted").drop("_version", "_deleted")
-        changed_keys = broadcast_if_few(changes.select(*map(quoted, self.key)))
-        return changed.unionByName(rows.join(changed_keys, self.key, "left_anti"))
+    def read(self, buckets: Collection[str] | None = None) -> DataFrame:
+        """The rows of some buckets, by default all. Later commits do not change the returned frame."""
+        commit = self._existing()
+        folders = (folder for bucket, folder in commit.folders.items() if buckets is None or bucket in buckets)
+        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
+        return reader.parquet(*(f"{self.location}/{folder}" for folder in folders))
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of the buckets in which some keys would lie."""
+        return self.read(self._count_by_bucket(keys))
 
     def check_schema(self, rows: DataFrame) -> None:
         """Refuse rows whose names or types differ from the stored ones. Column order does not matter."""
@@ -84,9 +81,8 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None) -> None:
         """Make `rows` the whole table."""
-        version = self._next_version(self.latest(), version)
-        folder = self._write(rows, f"full-{version:010d}")
-        self._commit(Commit(version, folder, [], rows.schema.jsonValue(), dict(notes or {})))
+        empty = Commit(self._next_version(version), self._first_bucket, {}, rows.schema.jsonValue(), dict(notes or {}))
+        self._commit_with(self._by_bucket(rows, empty), empty)
 
     def merge(
         self,
@@ -95,48 +91,55 @@ class KeyedTable:
         version: int | None = None,
         notes: Mapping | None = None,
     ) -> None:
-        """Insert or replace `upserts` and remove the keys of `deletes`. No key may occur twice among them."""
+        """Insert or replace `upserts` and remove the keys of `deletes`. No key may occur twice among them.
+
+        Both are read more than once, so checkpoint them if they are costly.
+        """
         latest = self.latest()
         if latest is None:
             self.replace(upserts, version, notes)
             return
         self.check_schema(upserts)
-        version = self._next_version(latest, version)
-        changes = upserts.selectExpr("*", "false AS _deleted")
+        keys = upserts.select(*map(quoted, self.key))
         if deletes is not None:
-            removed = deletes.selectExpr(*map(quoted, self.key), "true AS _deleted")
-            changes = changes.unionByName(removed, allowMissingColumns=True)
-        folder = self._write(changes.selectExpr("*", f"{version}L AS _version"), f"changes-{version:010d}")
-        commit = Commit(version, latest.full_copy, [*latest.changes, folder], latest.schema, dict(notes or {}))
-        if len(commit.changes) > MAX_CHANGE_FOLDERS:
-            self._compact(commit)
+            keys = keys.union(deletes.select(*map(quoted, self.key)))
+        touched = self._count_by_bucket(keys)
+        untouched = {bucket: folder for bucket, folder in latest.folders.items() if bucket not in touched}
+        commit = Commit(self._next_version(version), latest.bucket, untouched, latest.schema, dict(notes or {}))
+        if sum(touched.values()) <= MAX_BROADCAST_KEYS:
+            staying = self.read(touched).join(F.broadcast(keys), self.key, "left_anti")
+            rows = staying.unionByName(self._by_bucket(upserts, commit))
         else:
-            self._commit(commit)
+            rows = self._by_bucket(self.read(touched).join(keys, self.key, "left_anti").unionByName(upserts), commit)
+        self._commit_with(rows, commit)
 
-    def _compact(self, commit: Commit) -> None:
-        changes = self._changes(commit)
-        if changes.count() > MAX_CHANGED_SHARE * self._full_copy(commit).count():
-            self.replace(self.read(commit), commit.version, commit.notes)
-        else:
-            folded = self._write(newest(changes, self.key, ["_version"]), f"folded-{commit.version:010d}")
-            self._commit(dataclasses.replace(commit, changes=[folded]))
+    def _existing(self) -> Commit:
+        commit = self.latest()
+        if commit is None:
+            raise FileNotFoundError(f"No table has been committed at {self.location}")
+        return commit
 
-    def _next_version(self, latest: Commit | None, wanted: int | None) -> int:
+    def _next_version(self, wanted: int | None) -> int:
+        latest = self.latest()
         lowest = 0 if latest is None else latest.version + 1
         if wanted is not None and wanted < lowest:
             raise ValueError(f"Version {wanted} of {self.location} is already committed")
         return lowest if wanted is None else wanted
 
-    def _full_copy(self, commit: Commit) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(f"{self.location}/{commit.full_copy}")
-
-    def _changes(self, commit: Commit) -> DataFrame:
-        schema = StructType.fromJson(commit.schema).add("_version", "long").add("_deleted", "boolean")
-        return self.spark.read.schema(schema).parquet(*(f"{self.location}/{folder}" for folder in commit.changes))
-
-    def _write(self, rows: DataFrame, folder: str) -> str:
-        rows.write.parquet(f"{self.location}/{folder}", mode="overwrite")
-        return folder
-
-    def _commit(self, commit: Commit) -> None:
-        write_document(self.spark, f"{self.location}/commits/{commit.version:010d}.json", dataclasses.asdict(commit))
+    def _count_by_bucket(self, keys: DataFrame) -> dict[str, int]:
+        return dict(keys.groupBy(F.expr(f"string({self._existing().bucket})")).count().collect())
+
+    @staticmethod
+    def _by_bucket(rows: DataFrame, commit: Commit) -> DataFrame:
+        """Bring each bucket's rows together, so that it gets few files. A very large one is still divided."""
+        return rows.withColumn("_bucket", F.expr(commit.bucket)).hint("rebalance", "_bucket").drop("_bucket")
+
+    def _commit_with(self, rows: DataFrame, commit: Commit) -> None:
+        """Write whole buckets, and commit them beside those that `commit` already lists."""
+        folder = f"version-{commit.version:010d}"
+        writer = rows.withColumn("_bucket", F.expr(commit.bucket)).write.option("partitionOverwriteMode", "static")
+        writer.parquet(f"{self.location}/{folder}", "overwrite", "_bucket")
+        names = (name for name in list_names(self.spark, f"{self.location}/{folder}") if name.startswith("_bucket="))
+        folders = commit.folders | {name.removeprefix("_bucket="): f"{folder}/{name}" for name in names}
+        record = dataclasses.asdict(dataclasses.replace(commit, folders=folders))
+        write_document(self.spark, f"{self.location}/commits/{commit.version:010d}.json", record)

@@ -20,7 +20,7 @@ def watch_missing_values(
     follow: bool = False,
 ) -> DataFrame:
     """Keep the table `audit` at each column's missing share so far. The state is one counter per column."""
-    table = KeyedTable(spark, f"{output}/audit", ["column_name"])
+    table = KeyedTable(spark, f"{output}/audit", ["column_name"], bucket="0")
     records = read_stream(spark, source, files_per_batch)
 
     def store(counts: DataFrame, batch_id: int) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from comeback.domains import CONTRIBUTOR, PULL_REQUESTS
 from comeback.errors import Refusal
+from comeback.functions.times import MICROS_PER_DAY, duration_micros
 from comeback.ml import scoring
 from comeback.ml.encoding import preprocess
 from comeback.ml.trees import read_ensembles
@@ -24,9 +25,10 @@ from comeback.operators.skew import rows_with_keys
 from comeback.sources.keyed_table import KeyedTable
 from comeback.sources.tables import read_stream
 from comeback.streaming.running import run, unless_stored
-from comeback.workspace import cached
+from comeback.workspace import checkpoint
 
 _SUMMARY_COLUMNS = ("entity", *cohort.FEATURES, "cutoff_micros", "next_micros")
+_PERIOD_MICROS = 7 * MICROS_PER_DAY
 
 # Takes the summaries of the authors whose leading events changed, the horizon and the batch's number.
 Publisher = Callable[[DataFrame, int | None, int], None]
@@ -44,20 +46,26 @@ def maintain_dataset(
     """Keep the table `dataset` at every eligible author's features and label.
 
     The label is null until the stream's latest time reaches the end of the author's window. It is then set
-    whether or not the author has new rows.
+    whether or not the author has new rows. To find those authors without a scan, the table `waiting` lists them
+    by the week in which their window ends.
     """
     table = KeyedTable(spark, f"{output}/dataset", [CONTRIBUTOR])
+    week = f"(cutoff_micros + {duration_micros(window)}) div {_PERIOD_MICROS}"
+    waiting = KeyedTable(spark, f"{output}/waiting", [CONTRIBUTOR, "cutoff_micros"], bucket=week)
 
     def publish(summaries: DataFrame, horizon: int | None, batch_id: int) -> None:
         changed = PULL_REQUESTS.rename(summaries.select(*_SUMMARY_COLUMNS))
-        updates = cohort.with_outcome(changed, horizon, window)
-        if table.latest():
-            waiting = table.read().where("label IS NULL").drop("label")
-            closed = cohort.labelled(cohort.with_outcome(waiting, horizon, window))
-            updates = updates.unionByName(closed.join(changed, CONTRIBUTOR, "left_anti"))
-        table.merge(updates.select(*changed.columns, "label"), version=batch_id)
-
-    _track_leading_events(read_stream(spark, source, files_per_batch), output, n, table, publish, follow)
+        updates, due = changed, None
+        if weeks := [name for name in _buckets(waiting) if int(name) <= int(horizon / _PERIOD_MICROS)]:
+            due = waiting.read(weeks).where(f"cutoff_micros + {duration_micros(window)} <= {horizon}")
+            quiet = rows_with_keys(table.read_near(due), due.select(CONTRIBUTOR).distinct(), CONTRIBUTOR)
+            updates = changed.unionByName(quiet.drop("label").join(changed, CONTRIBUTOR, "left_anti"))
+        updates = checkpoint(cohort.with_outcome(updates, horizon, window).select(*changed.columns, "label"))
+        if not table.has_version(batch_id):
+            table.merge(updates, version=batch_id)
+        waiting.merge(updates.where("label IS NULL").select(*waiting.key), due, batch_id)
+
+    _track_leading_events(read_stream(spark, source, files_per_batch), output, n, waiting, publish, follow)
     return table.read().drop("cutoff_micros", "next_micros")
 
 
@@ -82,12 +90,17 @@ def maintain_scores(
         scores = scoring.score(authors, models).selectExpr(
             *table.key, "timestamp_micros(cutoff_micros) AS cutoff_date", "probability", "prediction"
         )
-        table.merge(scores, version=batch_id)
+        table.merge(checkpoint(scores), version=batch_id)
 
     _track_leading_events(read_stream(spark, source, files_per_batch), output, n, table, publish, follow)
     return table.read()
 
 
+def _buckets(table: KeyedTable) -> list[str]:
+    commit = table.latest()
+    return list(commit.folders) if commit else []
+
+
 def _track_leading_events(
     stream: DataFrame, output: str, n: int, published: KeyedTable, publish: Publisher, follow: bool
 ) -> None:
@@ -99,17 +112,19 @@ def _track_leading_events(
         if before:
             if before.notes["n"] != n:
                 raise Refusal(f"The state under {output} was kept for n = {before.notes['n']}")
-            known = rows_with_keys(state.read(before), log.events.select("entity").distinct(), "entity")
+            authors = checkpoint(log.events.select("entity").distinct())
+            known = rows_with_keys(state.read_near(authors), authors, "entity")
             events = events.unionByName(known.selectExpr("entity", "inline(events)", "false AS is_new"))
             times.append(before.notes["horizon"])
         horizon = max((time for time in times if time is not None), default=None)
 
-        flagged = cohort.leading_events(events, n).selectExpr("*", "max(is_new) OVER (PARTITION BY entity) AS changed")
-        with cached(flagged.where("changed")) as leading:
-            # The state is committed last. After a stop in between, the replay finds the same changes.
-            if not published.has_version(batch_id):
-                publish(cohort.summarise(leading, [n], {"has_new_features": "bool_or(is_new)"}), horizon, batch_id)
-            kept = F.expr("collect_list(struct(micros, tie_break, success, category)) AS events")
-            state.merge(leading.groupBy("entity").agg(kept), version=batch_id, notes={"n": n, "horizon": horizon})
+        changed = "max(is_new) OVER (PARTITION BY entity) AS changed"
+        flagged = cohort.leading_events(events, n, log.overview.in_burst).selectExpr("*", changed)
+        leading = checkpoint(flagged.where("changed"))
+        # The state is committed last. After a stop in between, the replay finds the same changes.
+        if not published.has_version(batch_id):
+            publish(cohort.summarise(leading, [n], {"has_new_features": "bool_or(is_new)"}), horizon, batch_id)
+        kept = F.expr("collect_list(struct(micros, tie_break, success, category)) AS events")
+        state.merge(leading.groupBy("entity").agg(kept), version=batch_id, notes={"n": n, "horizon": horizon})
 
     run(stream.select(*PULL_REQUESTS.columns).writeStream.foreachBatch(unless_stored(state, advance)), output, follow)

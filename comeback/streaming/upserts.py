@@ -12,6 +12,7 @@ from comeback.operators.versions import SOURCE, combine_sources
 from comeback.sources.keyed_table import KeyedTable
 from comeback.sources.tables import read_stream
 from comeback.streaming.running import run, unless_stored
+from comeback.workspace import checkpoint
 
 # Bodies are most of the bytes and no feature reads them, so by default they stay out of the state.
 CURRENT_COLUMNS = ("user_id", "created_at", "merged_at", "author_association", "title", "updated_at")
@@ -43,6 +44,6 @@ def upsert_deliveries(
         )
         .select(*PULL_REQUEST_KEY, "newest.*", "n_deliveries")
     )
-    store = unless_stored(table, lambda touched, batch_id: table.merge(touched, version=batch_id))
+    store = unless_stored(table, lambda touched, batch_id: table.merge(checkpoint(touched), version=batch_id))
     run(current.writeStream.outputMode("update").foreachBatch(store), output, follow)
     return table.read()

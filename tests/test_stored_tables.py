@@ -9,24 +9,32 @@ from comeback.plans.refresh import refresh_dataset, upsert_crawl
 from comeback.sources import keyed_table
 from comeback.sources.keyed_table import KeyedTable
 from comeback.sources.tables import small_table
-from tests.helpers import pull_request, rows_of, stopping, write_log
+from tests.helpers import plan_of, pull_request, rows_of, stopping, write_log
 
 COLUMNS = "key int, value string"
 
 
-def test_the_table_stays_equal_to_a_dictionary_as_changes_are_folded_and_rewritten(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 2)
-    table, expected, draw = KeyedTable(spark, str(tmp_path), ["key"]), dict.fromkeys(range(3, 80)), random.Random(0)
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+def test_the_table_stays_equal_to_a_dictionary(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", broadcast_limit)
+    table, expected, draw = KeyedTable(spark, str(tmp_path), ["key"]), dict.fromkeys(range(3, 16)), random.Random(0)
     table.merge(small_table(spark, expected.items(), COLUMNS))
-    n_folders = []
     for batch in range(6):
         keys = draw.sample(range(12), 6)
         upserts, deletes = {key: draw.choice([None, f"v{batch}"]) for key in keys[:4]}, keys[4:]
         table.merge(small_table(spark, upserts.items(), COLUMNS), small_table(spark, zip(deletes), "key int"))
         expected = {key: value for key, value in (expected | upserts).items() if key not in deletes}
         assert rows_of(table.read()) == sorted(expected.items())
-        n_folders.append(len(table.latest().changes))
-    assert n_folders == [1, 2, 1, 2, 0, 1]
+    assert "Exchange" not in plan_of(table.read())
+
+
+def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, tmp_path):
+    table, batch = KeyedTable(spark, str(tmp_path), ["key"]), small_table(spark, [(5, "new")], COLUMNS)
+    table.replace(small_table(spark, dict.fromkeys(range(800)).items(), COLUMNS))
+    before, near = set(table.read().inputFiles()), table.read_near(batch)
+    assert (5, None) in rows_of(near) and near.count() < 150
+    table.merge(batch)
+    assert before - set(table.read().inputFiles()) == set(near.inputFiles())
 
 
 def test_a_stop_or_a_torn_commit_leaves_the_earlier_table(spark, tmp_path):
@@ -34,7 +42,7 @@ def test_a_stop_or_a_torn_commit_leaves_the_earlier_table(spark, tmp_path):
     table.replace(small_table(spark, [(1, "old")], COLUMNS))
     with stopping(keyed_table, "write_document"):
         table.merge(small_table(spark, [(1, "lost"), (2, "lost")], COLUMNS))
-    (tmp_path / "commits" / "0000000001.json").write_text('{"version": 1, "full')
+    (tmp_path / "commits" / "0000000001.json").write_text('{"version": 1, "buck')
     assert rows_of(table.read()) == [(1, "old")]
     table.merge(small_table(spark, [(1, "new")], COLUMNS))
     assert rows_of(table.read()) == [(1, "new")]

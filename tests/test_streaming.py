@@ -105,9 +105,24 @@ def test_labels_follow_the_horizon_and_late_rows(spark, tmp_path):
         cohort.maintain_dataset(spark, str(source), str(tmp_path / "out"), n=4)
 
 
-def test_the_dataset_survives_a_stop_between_its_two_commits(spark, tmp_path, arrivals):
+def test_a_batch_of_one_author_reads_only_their_buckets(spark, tmp_path, monkeypatch):
+    source, output = tmp_path / "log", str(tmp_path / "out")
+    everyone = [pull_request(10 * user + i, user, user + i) for user in range(60) for i in range(3)]
+    write_log(source / "all.parquet", everyone)
+    cohort.maintain_dataset(spark, str(source), output)
+    write_log(source / "one.parquet", [pull_request(999, 7, 0)])
+
+    asked, read = [], keyed_table.KeyedTable.read
+    monkeypatch.setattr(keyed_table.KeyedTable, "read", lambda table, *some: asked.append(some) or read(table, *some))
+    assert cohort.maintain_dataset(spark, str(source), output).count() == 60
+    *within_batch, returned = asked
+    assert returned == () and within_batch and all(len(buckets) == 1 for (buckets,) in within_batch)
+
+
+@pytest.mark.parametrize("table", ["waiting", "leading_events"])
+def test_the_dataset_survives_a_stop_between_its_commits(spark, tmp_path, arrivals, table):
     source, output = [arrivals("pull_requests", part) for part in range(3)][0], str(tmp_path / "out")
-    second_state = "leading_events/commits/0000000001"
+    second_state = f"{table}/commits/0000000001"
     with stopping(keyed_table, "write_document", when=lambda _, location, __: second_state in location):
         cohort.maintain_dataset(spark, source, output, files_per_batch=1)
     stored = cohort.maintain_dataset(spark, source, output, files_per_batch=1)
