@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.errors import Refusal
 from comeback.ml.grids import CLASSIFIERS
 from comeback.ml.selection import FeatureCount
-from comeback.plans import cleaning, datasets, features, ingest, refresh, scoring, study, training
+from comeback.plans import cleaning, datasets, features, ingest, profiling, refresh, scoring, signals, study, training
 from comeback.queries import catalogue
 from comeback.session import build_session
 from comeback.sources.tables import write_table
@@ -36,6 +36,10 @@ COMMANDS: dict[str, Callable] = {
     "load-exports": ingest.load_exports,
     "export-csv": ingest.export_csv,
     "audit": cleaning.audit_table,
+    "describe": profiling.profile_table,
+    "describe-exports": profiling.profile_exports,
+    "value-counts": profiling.count_values,
+    "history": profiling.list_history,
     "clean": cleaning.clean_table,
     "parse-times": cleaning.parse_time_columns,
     "dataset": datasets.build_dataset,
@@ -59,7 +63,11 @@ COMMANDS: dict[str, Callable] = {
     "score": scoring.score_with_model,
     "explain": scoring.explain_model,
     "score-with-trees": scoring.score_with_trees,
+    "tune-threshold": scoring.tune_threshold,
     "attribute-with-trees": scoring.attribute_with_trees,
+    "across-repositories": signals.study_across_repositories,
+    "text-signal": signals.study_text_signal,
+    "screen": signals.screen_features,
     "stream-pages": pages.collect_pages,
     "stream-upserts": upserts.upsert_deliveries,
     "stream-dataset": cohort.maintain_dataset,
@@ -94,6 +102,8 @@ ARGUMENTS = {
     "query": dict(choices=list(catalogue()), metavar="query", help="one of: %(choices)s"),
     "data_dir": dict(help="a folder with one <table>.parquet per table"),
     "stage": dict(choices=study.STAGES, help="run only this stage"),
+    "column": dict(help="the column whose values to count"),
+    "login": dict(help="whose pull requests to list"),
     "as_csv": dict(action=_FLAG, help="write CSV rather than Parquet"),
     "approximate": dict(action=_FLAG, help="estimate the distinct counts"),
     "sparse_percent": dict(type=float, help="a column is sparse if more of it than this is missing"),

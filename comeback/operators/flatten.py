@@ -2,33 +2,58 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructType
 
-from comeback.errors import TooLarge
-from comeback.functions.columns import computed_once, expressions, quoted
+from comeback.functions.columns import computed_once, constant, expressions, quoted
+from comeback.limits import MAX_COLUMNS
 from comeback.workspace import checkpoint
 
-MAX_COLUMNS = 5_000
-
 _LEVELS_PER_PLAN = 8
 _JSON_TYPE = """decode(
     _type, 'VOID', NULL, 'OBJECT', 'object', 'ARRAY', 'array', 'STRING', 'string', 'BOOLEAN', 'boolean', 'number'
 )"""
 
 
-def union_schema(records: DataFrame) -> StructType:
-    """The struct with every key of any `record`. Lists, and keys that never hold a value, are text."""
-    merged = records.selectExpr("schema_of_variant_agg(record)").first()[0]
-    if not merged.startswith("OBJECT<"):
-        return StructType()
-    schema = _with_whole_lists(DataType.fromDDL(merged.replace("OBJECT<", "STRUCT<")))
-    if len(list(_leaves(schema))) > MAX_COLUMNS:
-        raise TooLarge(f"The records have more than {MAX_COLUMNS:,} distinct keys; use `record_fields`")
-    return schema
+class RecordSchema(NamedTuple):
+    """The keys that get a column, and whether those are all."""
+
+    struct: StructType
+    is_complete: bool
+
+
+def union_schema(records: DataFrame, required: Collection[str] = ()) -> RecordSchema:
+    """The keys of all values of `record`. Lists, and keys without a value or with several kinds, are text.
+
+    At most `MAX_COLUMNS` keys are collected: the dotted paths in `required`, and then the most frequent.
+    """
+    limit = MAX_COLUMNS.of(records.sparkSession)
+    # Records of one type have the same keys, so one of them stands for all.
+    shapes = records.groupBy(F.expr("xxhash64(schema_of_variant(record))"))
+    shapes = checkpoint(shapes.agg(*expressions("first(record) AS record", "count(*) AS n")).select("record", "n"))
+    kind = """CASE WHEN min(json_type) != max(json_type) OR max(json_type) = 'array' THEN 'STRING'
+        WHEN max(json_type) = 'object' THEN 'OBJECT'
+        ELSE schema_of_variant_agg(if(json_type = 'array', NULL, value)) END AS kind"""
+    keys = _walk(shapes).where("size(keys) > 0").groupBy("keys").agg(*expressions("sum(n) AS n", kind))
+    keys = keys.withColumn("_required", constant((path.split(".") for path in required), "array<array<string>>"))
+    # An object occurs at least as often as its members, so it comes before them.
+    order = expressions("NOT exists(_required, path -> slice(path, 1, size(keys)) = keys)", "-n", "size(keys)", "keys")
+    found = keys.orderBy(*order).select("keys", "kind").take(limit + 1)
+    return RecordSchema(_struct_of({tuple(path): kind for path, kind in found[:limit]}), len(found) <= limit)
+
+
+def fields_outside(records: DataFrame, schema: RecordSchema) -> DataFrame:
+    """The `path` and the `value`, as text, of each field that has no column in a schema."""
+    if schema.is_complete:
+        return records.limit(0).selectExpr("* EXCEPT (record)", "string(NULL) AS path", "string(NULL) AS value")
+    columns = F.lit([".".join(path) for path in _leaves(schema.struct)]).cast("array<string>")
+    around = F.expr("transform(keys, (key, level) -> array_join(slice(keys, 1, level + 1), '.'))")
+    others = _walk(records).where("json_type != 'object'").where(~F.arrays_overlap(around, columns))
+    return others.selectExpr("* EXCEPT (keys, value, json_type)", "string(value) AS value")
 
 
 def flatten(records: DataFrame, schema: StructType) -> DataFrame:
@@ -56,7 +81,7 @@ def record_fields(records: DataFrame) -> DataFrame:
         _walk(records)
         .where("json_type != 'object'")
         .selectExpr(
-            "* EXCEPT (value, json_type)",
+            "* EXCEPT (keys, value, json_type)",
             "if(json_type = 'string', string(value), NULL) AS text_value",
             "if(json_type = 'number', double(value), NULL) AS number_value",
             "if(json_type = 'boolean', boolean(value), NULL) AS bool_value",
@@ -84,13 +109,15 @@ def key_paths(records: DataFrame) -> DataFrame:
     return paths.where("path IS NOT NULL").withColumn("n_absent", n_records - F.col("n_present"))
 
 
-def _with_whole_lists(struct: StructType) -> StructType:
-    def simplified(data_type: DataType) -> DataType:
-        if isinstance(data_type, StructType) and data_type.fields:
-            return _with_whole_lists(data_type)
-        return data_type if isinstance(data_type, (NumericType, BooleanType)) else StringType()
-
-    return StructType([StructField(field.name, simplified(field.dataType)) for field in struct])
+def _struct_of(kinds: Mapping[tuple[str, ...], str]) -> StructType:
+    """Nest keys by their paths, each with a variant's type name. An object without members is text too."""
+    scalars = {kind: DataType.fromDDL(kind) for kind in set(kinds.values()) - {"OBJECT"}}
+    structs = {path[:-1]: StructType() for path in (*kinds, ("",))}
+    for path, kind in sorted(kinds.items()):
+        data_type = structs.get(path) if kind == "OBJECT" else scalars[kind]
+        is_kept = isinstance(data_type, (StructType, NumericType, BooleanType))
+        structs[path[:-1]].add(path[-1], data_type if is_kept else StringType())
+    return structs[()]
 
 
 def _leaves(struct: StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple[str, ...]]:
@@ -102,24 +129,24 @@ def _leaves(struct: StructType, parents: tuple[str, ...] = ()) -> Iterator[tuple
 
 
 def _walk(records: DataFrame) -> DataFrame:
-    """`path`, `value` and `json_type` for each key of each record, and with a null path for the record."""
-    rows = records.selectExpr("* EXCEPT (record)", "string(NULL) AS path", "record AS value", "false AS is_object")
+    """`keys`, dotted `path`, `value` and `json_type` for each key of each record, and a null path for the record."""
+    rows = records.selectExpr(
+        "* EXCEPT (record)", "CAST(array() AS array<string>) AS keys", "record AS value", "false AS is_object"
+    )
     for level in range(1, _nesting_depth(records) + 1):
         rows = _open_objects(rows)
         if level % _LEVELS_PER_PLAN == 0:
             rows = checkpoint(rows)
     outer_type = F.expr("if(is_object, 'OBJECT', substring_index(schema_of_variant(value), '<', 1))")
     typed = computed_once(rows, "_type", outer_type)
-    return typed.selectExpr("* EXCEPT (_type, is_object)", f"{_JSON_TYPE} AS json_type")
+    path = "if(size(keys) = 0, NULL, array_join(keys, '.')) AS path"
+    return typed.selectExpr("* EXCEPT (_type, is_object)", path, f"{_JSON_TYPE} AS json_type")
 
 
 def _nesting_depth(records: DataFrame) -> int:
-    """How deep the brackets go in any record's type, such as `OBJECT<a: OBJECT<b: STRING>>`.
-
-    Types are merged only within partitions, since the type of all records could be of any size.
-    """
-    brackets = "regexp_replace(schema_of_variant_agg(record), '`[^`]*`|[^<>`]+', '') AS brackets"
-    shapes = records.groupBy(F.spark_partition_id()).agg(F.expr(brackets))
+    """How deep the brackets go in any single record's type, such as `OBJECT<a: OBJECT<b: STRING>>`."""
+    brackets = "regexp_replace(schema_of_variant(record), '`[^`]*`|[^<>`]+', '') AS brackets"
+    shapes = records.selectExpr(brackets).distinct()
     deepest = """aggregate(
         split(brackets, ''),
         struct(0 AS now, 0 AS most),
@@ -136,8 +163,8 @@ def _open_objects(rows: DataFrame) -> DataFrame:
         .selectExpr("*", "explode_outer(if(_inside, _members, NULL)) AS (_key, _member)")
         .where("_key IS NOT NULL OR NOT _inside")
         .selectExpr(
-            "* EXCEPT (path, value, is_object, _members, _inside, _key, _member)",
-            "if(_inside, concat_ws('.', path, _key), path) AS path",
+            "* EXCEPT (keys, value, is_object, _members, _inside, _key, _member)",
+            "if(_inside, array_append(keys, _key), keys) AS keys",
             "if(_members IS NULL, value, _member) AS value",
             "is_object OR (_members IS NOT NULL AND NOT _inside) AS is_object",
         )

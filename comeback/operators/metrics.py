@@ -9,9 +9,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from comeback.functions.columns import expressions
-from comeback.functions.numbers import share_or_zero
+from comeback.functions.numbers import share_or_zero, sigmoid
+from comeback.operators.ordering import sum_before, sum_overall, with_totals
+from comeback.workspace import checkpoint
 
 # Each outcome with its label and prediction.
 OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -94,5 +97,34 @@ def classification_report(counts: DataFrame) -> DataFrame:
     )
 
 
+def threshold_curve(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """For each distinct `log_odds`, the outcomes of predicting 1 at or above it, with its `position` from the top.
+
+    Log-odds are rounded to nine decimals, so scores that differ only by the order of summation are never parted.
+    """
+    counts = scores.groupBy(*by, F.expr("round(log_odds, 9) AS log_odds")).agg(
+        *expressions("count_if(label = 0) AS n_negative", "count_if(label = 1) AS n_positive")
+    )
+    totals = {"n_higher": sum_before("1")}
+    for name in ("n_negative", "n_positive"):
+        totals |= {f"{name}_higher": sum_before(name), f"{name}_overall": sum_overall(name)}
+    return with_totals(checkpoint(counts), ["-log_odds"], by, **totals).selectExpr(
+        *by,
+        "n_higher + 1 AS position",
+        "log_odds",
+        f"{sigmoid('log_odds')} AS threshold",
+        "n_negative_overall - n_negative_higher - n_negative AS tn",
+        "n_negative_higher + n_negative AS fp",
+        "n_positive_overall - n_positive_higher - n_positive AS fn",
+        "n_positive_higher + n_positive AS tp",
+    )
+
+
+def with_trade_off(counts: DataFrame) -> DataFrame:
+    """Add what a threshold trades: label 1's precision, recall and F1, and label 0's recall."""
+    measured = with_binary_metrics(counts).drop("n_rows", "accuracy", "all_positive_f1")
+    return measured.selectExpr("*", f"{share_or_zero('tn', 'tn + fp')} AS negative_recall")
+
+
 def _group_columns(counts: DataFrame) -> list[str]:
     return [name for name in counts.columns if name not in OUTCOMES]

@@ -16,12 +16,23 @@ from pyspark.sql.types import NumericType
 from comeback.functions.columns import by_position, constant, expressions, quoted
 from comeback.functions.missing import SPARSE_PERCENT, missing_percent, present
 from comeback.operators.distributions import QUARTILES, cumulative_counts, histogram, quantile
-from comeback.operators.skew import sketch_group
+from comeback.operators.skew import broadcast_if_few, sketch_group
+from comeback.sources.tables import small_table
+from comeback.workspace import checkpoint
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 PERCENTILE_ACCURACY = 10_000
 
+# Aggregates over `cumulative_counts`.
+_EXACT_STATISTICS = {
+    "mean": "max(value_sum / n_total)",
+    "std": "sqrt(try_divide(sum(n_rows * pow(value - value_sum / n_total, 2)), sum(n_rows) - 1))",
+    "min_value": "min(value)",
+    **{name: quantile(probability) for name, probability in QUARTILES.items()},
+    "max_value": "max(value)",
+}
+
 
 def missing_counts(frame: DataFrame) -> DataFrame:
     """One row: `n_rows`, and in `n_present` each column's number of values. It works on streams too."""
@@ -111,15 +122,12 @@ def describe_numeric(frame: DataFrame, exact: bool = True) -> DataFrame:
     rows = _cells(numbers, "double")
     if exact:
         rows = cumulative_counts(rows, ["column_index"])
-        count, mean = "coalesce(sum(n_rows), 0)", "max(value_sum / n_total)"
-        std = "sqrt(try_divide(sum(n_rows * pow(value - value_sum / n_total, 2)), sum(n_rows) - 1))"
-        quartiles = [quantile(probability) for probability in QUARTILES.values()]
+        statistics = {"n_values": "coalesce(sum(n_rows), 0)", **_EXACT_STATISTICS}
     else:
-        count, mean, std = "count(value)", "avg(value)", "stddev_samp(value)"
         sketch = f"percentile_approx(value, array{tuple(QUARTILES.values())}, {PERCENTILE_ACCURACY})"
-        quartiles = [f"{sketch}[{place}]" for place in range(len(QUARTILES))]
-    statistics = {"n_values": count, "mean": mean, "std": std, "min_value": "min(value)"}
-    statistics |= dict(zip(QUARTILES, quartiles)) | {"max_value": "max(value)"}
+        statistics = {"n_values": "count(value)", **_EXACT_STATISTICS}
+        statistics |= {"mean": "avg(value)", "std": "stddev_samp(value)"}
+        statistics |= {name: f"{sketch}[{place}]" for place, name in enumerate(QUARTILES)}
     columns = _with_every_column(rows, numbers).groupBy("column_index")
     described = columns.agg(*expressions(*(f"{call} AS {name}" for name, call in statistics.items())))
     return _named(described, numbers.columns).select("column_name", *statistics)
@@ -149,6 +157,42 @@ def describe_all(frame: DataFrame) -> DataFrame:
     return describe_numeric(frame).unionByName(describe_text(frame), allowMissingColumns=True)
 
 
+def full_profile(frame: DataFrame) -> DataFrame:
+    """Each column's type, missing and distinct values, and its statistics or most frequent value, in one row."""
+    texts = _named(_cell_counts(frame).where("value IS NOT NULL"), frame.columns)
+    types = small_table(frame.sparkSession, frame.dtypes, "column_name string, data_type string")
+    return profile_of_texts(texts, types, frame.count())
+
+
+def profile_of_texts(texts: DataFrame, types: DataFrame, n_table_rows: int) -> DataFrame:
+    """`full_profile` from the `n_rows` of each `column_name` and non-null `value` as text, and each `data_type`.
+
+    Texts that spell one typed value, such as 7 and 7.0, count as one. There may be any number of columns.
+    """
+    typed = """CASE data_type WHEN 'bigint' THEN string(bigint(value)) WHEN 'double' THEN string(double(value) + 0D)
+        WHEN 'boolean' THEN lower(value) ELSE value END AS value"""
+    is_number = r"data_type RLIKE r'^((tiny|small|big)?int|float|double|decimal)\b' AS is_number"
+    values = texts.join(broadcast_if_few(types), "column_name").groupBy(*expressions("column_name", is_number, typed))
+    counts = checkpoint(values.agg(F.sum("n_rows").alias("n_rows")))
+    top = "min(struct(-n_rows AS rarity, value)) FILTER (WHERE NOT is_number) AS top"
+    audited = counts.groupBy("column_name").agg(*expressions("sum(n_rows) AS n", "count(*) AS n_distinct", top))
+    numbers = counts.where("is_number").withColumn("value", F.col("value").cast("double"))
+    described = cumulative_counts(numbers, ["column_name"], "n_rows").groupBy("column_name")
+    described = described.agg(*expressions(*(f"{call} AS {name}" for name, call in _EXACT_STATISTICS.items())))
+    joined = types.join(audited, "column_name", "left").join(described, "column_name", "left")
+    return joined.selectExpr(
+        "column_name",
+        "data_type",
+        "coalesce(n, 0) AS n_values",
+        f"{n_table_rows} - n_values AS n_missing",
+        f"{missing_percent('n_missing', str(n_table_rows))} AS pct_missing",
+        "coalesce(n_distinct, 0) AS n_unique",
+        *_EXACT_STATISTICS,
+        "top.value AS top_value",
+        "-top.rarity AS top_count",
+    )
+
+
 def explore(dataset: DataFrame, category: str, histogram_of: str, category_section: str = "category") -> DataFrame:
     """The exploration report of a labelled dataset, as rows of `section`, `item`, `stat` and `value`.
 

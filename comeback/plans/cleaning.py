@@ -10,7 +10,7 @@ from comeback.domains import REQUIRED_FIELDS, TEXT_DEFAULTS
 from comeback.functions.missing import SPARSE_PERCENT
 from comeback.operators import cleaning, profile
 from comeback.sources.documents import write_report
-from comeback.sources.inputs import read_csv_or_parquet
+from comeback.sources.inputs import read_csv_or_parquet, read_typed
 from comeback.sources.tables import write_table, write_tables
 
 # Raw tables spell nested fields with dots or with underscores.
@@ -18,8 +18,11 @@ PROTECTED_COLUMNS = frozenset(REQUIRED_FIELDS) | {name.replace(".", "_") for nam
 
 
 def audit_table(spark: SparkSession, source: str, output: str, approximate: bool = False) -> DataFrame:
-    """Write each column's missing and distinct values as `audit`. The approximate form shuffles no rows."""
-    table = read_csv_or_parquet(spark, source)
+    """Write each column's type and its missing and distinct values as `audit`.
+
+    The types of a CSV table are inferred. The approximate form shuffles no rows.
+    """
+    table = read_typed(spark, source)
     return write_table(profile.audit_approx(table) if approximate else profile.audit(table), f"{output}/audit")
 
 

@@ -1,4 +1,7 @@
-"""Jobs that turn crawled pages and CSV exports into flat tables, and the activity log into CSV."""
+"""Jobs that turn crawled pages and CSV exports into flat tables, and the activity log into CSV.
+
+Each payload or file is parsed once, into the shared folder. Schema, table, quarantine and counts come from there.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 
 from comeback.domains import ID_FIELDS, REQUIRED_FIELDS
 from comeback.functions.columns import expressions
-from comeback.operators.flatten import flatten, union_schema
+from comeback.operators.flatten import fields_outside, flatten, union_schema
 from comeback.sources import csv_exports, pages
 from comeback.sources.csv_tables import write_csv
 from comeback.sources.documents import write_report
@@ -18,13 +21,20 @@ def collect_pages(spark: SparkSession, source: str, output: str, as_csv: bool =
     """Flatten the saved JSON pages of a crawl into one raw table, with a dotted column for every key.
 
     Writes `raw.csv` (or `raw`, in Parquet), the failed and malformed pages to `quarantine`, and the counts
-    to `report.json`. Nothing is de-duplicated: retried pages and repeated records count again.
+    to `report.json`. Nothing is de-duplicated: retried pages and repeated records count again. If there are more
+    keys than `spark.comeback.maxColumns`, the values of the rarest go to the long table `other_fields`.
     """
-    parsed = pages.parse_pages(pages.read_pages(spark, source))
+    return write_collected(pages.parse_once(pages.read_pages(spark, source)), output, as_csv)
+
+
+def write_collected(parsed: DataFrame, output: str, as_csv: bool = True) -> DataFrame:
+    """The outputs of `collect_pages`, from pages that are already parsed."""
+    spark, records = parsed.sparkSession, pages.page_records(parsed)
 
     def write_records() -> DataFrame:
-        records = pages.page_records(parsed)
-        raw = flatten(records, union_schema(records))
+        schema = union_schema(records, REQUIRED_FIELDS)
+        write_table(fields_outside(records, schema), f"{output}/other_fields")
+        raw = flatten(records, schema.struct)
         return write_csv(raw, f"{output}/raw.csv") if as_csv else write_table(raw, f"{output}/raw")
 
     def write_quarantine() -> None:
@@ -43,11 +53,17 @@ def collect_pages(spark: SparkSession, source: str, output: str, as_csv: bool =
 def load_exports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Load CSV exports with differing headers into one table that has the columns of all of them.
 
-    Writes `loaded`, and to `quarantine` the files that lack a required column and the broken records.
+    Writes `loaded`, and to `quarantine` the files that lack a required column and the broken records. If there are
+    more names than `spark.comeback.maxColumns`, the values of the rarest go to the long table `other_fields`.
     """
-    files = csv_exports.with_headers(csv_exports.read_exports(spark, source), REQUIRED_FIELDS)
-    loaded = csv_exports.unite(files, REQUIRED_FIELDS, ID_FIELDS)
-    return write_tables(output, loaded=loaded, quarantine=csv_exports.refusals(files))["loaded"]
+    files = csv_exports.parse_once(csv_exports.read_exports(spark, source), REQUIRED_FIELDS)
+    names = csv_exports.column_names(files, REQUIRED_FIELDS)
+    return write_tables(
+        output,
+        loaded=csv_exports.unite(files, names, ID_FIELDS),
+        other_fields=csv_exports.cells_outside(files, names),
+        quarantine=csv_exports.refusals(files),
+    )["loaded"]
 
 
 def export_csv(spark: SparkSession, source: str, output: str) -> DataFrame:

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from comeback.domains import CONTRIBUTOR, MEAN_GAP
 from comeback.errors import Refusal
@@ -15,6 +16,7 @@ from comeback.ml.pipeline import fit_pipeline, split_for_training
 from comeback.ml.selection import FeatureCount
 from comeback.ml.tree_learners import BoostedTrees, is_boosted
 from comeback.ml.trees import ensemble_table, read_ensembles
+from comeback.operators import metrics
 from comeback.plans.training import read_features, save_model
 from comeback.sources.tables import write_table
 from comeback.workspace import checkpoint, concurrently
@@ -37,6 +39,26 @@ def score_with_trees(spark: SparkSession, source: str, trees: str, output: str)
     return write_table(scored.select(*columns), f"{output}/scores")
 
 
+def tune_threshold(spark: SparkSession, source: str, trees: str, output: str) -> DataFrame:
+    """Evaluate every decision threshold of every model in a table of boosted trees on labelled contributors.
+
+    Writes all `thresholds`, and as `best` each model's one with the highest F1 (the strictest on ties) beside the
+    metrics at 0.5.
+    """
+    scored = scoring.score(read_features(spark, source), read_ensembles(spark.read.parquet(trees)))
+    scores = checkpoint(scored.select("model_name", "log_odds", "label", "prediction"))
+    curve = checkpoint(metrics.with_trade_off(metrics.threshold_curve(scores, ["model_name"])))
+    best = curve.groupBy("model_name").agg(F.expr("min_by(position, struct(-f1, position)) AS _best"))
+    # There is one best position per model.
+    marked = curve.join(F.broadcast(best), "model_name").selectExpr("* EXCEPT (_best)", "position = _best AS is_best")
+    thresholds = write_table(marked, f"{output}/thresholds")
+
+    usual = metrics.with_trade_off(metrics.outcome_counts(scores, ["model_name"]))
+    usual = usual.withColumnsRenamed({name: f"{name}_at_half" for name in usual.columns[1:]})
+    write_table(thresholds.where("is_best").drop("is_best").join(usual, "model_name"), f"{output}/best")
+    return thresholds
+
+
 def attribute_with_trees(spark: SparkSession, source: str, trees: str, output: str) -> DataFrame:
     """Write the `attributions` of those scores: each feature's exact Shapley value, in log-odds."""
     models = read_ensembles(spark.read.parquet(trees))

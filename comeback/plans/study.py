@@ -51,13 +51,14 @@ def run_study(
     n: int = cohort.DEFAULT_N,
     window: timedelta = cohort.DEFAULT_WINDOW,
     grid: Mapping[str, Sequence] | None = None,
+    weighted: bool = True,
 ) -> DataFrame | None:
     """Run the study from its first unfinished stage, and return every author with the model's prediction.
 
     If a `stage` is named, only that one runs, whether or not it had finished, and nothing is returned. To
     take in new pages, name 'collect' and then run the study again.
     """
-    study = Study(spark, source, output, n, window, grid)
+    study = Study(spark, source, output, n, window, grid, weighted)
     if stage is not None:
         study.run(stage)
         return None
@@ -76,6 +77,7 @@ class Study:
     n: int = cohort.DEFAULT_N
     window: timedelta = cohort.DEFAULT_WINDOW
     grid: Mapping[str, Sequence] | None = None
+    weighted: bool = True
 
     def finished(self) -> dict[str, dict]:
         """The progress records of the stages that are finished and up to date, which come first."""
@@ -127,7 +129,7 @@ class Study:
         settings = {
             "collect": {"source": self.source},
             "label": {"n": self.n, "window": str(self.window)},
-            "train": {"grid": json.dumps(self.grid, sort_keys=True)},
+            "train": {"grid": json.dumps(self.grid, sort_keys=True), "weighted": self.weighted},
         }
         return {"after": previous_run, **settings.get(stage, {})}
 
@@ -173,7 +175,7 @@ class Study:
         datasets.preprocess_dataset(self.spark, self._dataset, folder)
 
     def _train(self, folder: str) -> None:
-        training.train_final_model(self.spark, self._processed, folder, self.grid, preprocessed=True)
+        training.train_final_model(self.spark, self._processed, folder, self.grid, self.weighted, preprocessed=True)
 
     def _explain(self, folder: str) -> None:
         model = f"{self._folder('train')}/model"

@@ -7,23 +7,28 @@ from pyspark.sql import DataFrame, SparkSession
 from comeback.domains import ID_FIELDS, REQUIRED_FIELDS
 from comeback.functions.columns import pick_dotted
 from comeback.operators import flatten
-from comeback.plans import ingest
+from comeback.plans import ingest, profiling
 from comeback.queries.support import run_job
 from comeback.sources import csv_exports, pages
 from comeback.sources.tables import table_location
+from comeback.workspace import new_folder
 
-_COLLECTED_TEXTS = (
-    *("user.login", "state", "created_at", "merged_at", "author_association", "title", "body"),
-    *("base.repo.name", "head.repo.license.key", "labels"),
+_COLLECTED_FIELDS = (
+    *("id", "user.id", "user.login", "state", "created_at", "merged_at", "author_association", "title", "body"),
+    *("base.repo.name", "head.repo.license.key"),
 )
 
 
 def collect_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the good pages into a raw CSV table, and return the main fields of each record."""
-    raw = run_job(ingest.collect_pages, spark, data_dir, "pr_pages")
-    numbers = {"page_id": "bigint", "position": "int", "id": "bigint", "user.id": "bigint"}
-    records = pick_dotted(raw, numbers | dict.fromkeys(_COLLECTED_TEXTS, "string"))
-    return records.selectExpr("* EXCEPT (labels)", "json_array_length(labels) AS n_labels")
+    parsed = pages.parse_once(pages.read_pages(spark, table_location(data_dir, "pr_pages")))
+    ingest.write_collected(parsed, new_folder(spark, "collect_pages"))
+    fields = (
+        f"try_variant_get(record, '$.{name}', '{'bigint' if name in ID_FIELDS else 'string'}') {name.replace('.', '_')}"
+        for name in _COLLECTED_FIELDS
+    )
+    n_labels = "array_size(try_variant_get(record, '$.labels', 'array<variant>')) AS n_labels"
+    return pages.page_records(parsed).selectExpr("page_id", "position", *fields, n_labels)
 
 
 def crawl_restart_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +55,13 @@ def load_raw_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """One type for each column name in the CSV exports, from all of its values."""
-    return csv_exports.infer_types(csv_exports.read_exports(spark, table_location(data_dir, "pr_csv_files")))
+    files = csv_exports.read_exports(spark, table_location(data_dir, "pr_csv_files"))
+    return csv_exports.infer_types(csv_exports.parse_once(files))
+
+
+def profile_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the CSV exports with inferred types, and audit and describe every column by its typed values."""
+    return run_job(profiling.profile_exports, spark, data_dir, "pr_csv_files")
 
 
 def export_activity_csv(spark: SparkSession, data_dir: str) -> DataFrame:

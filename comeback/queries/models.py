@@ -13,7 +13,7 @@ from comeback.ml.tree_learners import BoostedTrees, RandomForest
 from comeback.ml.validation import Candidate
 from comeback.operators import cohort, metrics
 from comeback.operators.splitting import Split
-from comeback.plans import scoring, study, training
+from comeback.plans import scoring, signals, study, training
 from comeback.queries.support import preprocessed, pull_request_log, run_job, trains
 from comeback.sources.tables import table_location
 from comeback.workspace import checkpoint, new_folder
@@ -158,5 +158,20 @@ def run_full_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_job(study.run_study, spark, data_dir, "pr_pages")
 
 
+def cross_repository_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each repository's contributors, scored by a baseline that never saw that repository."""
+    return run_job(signals.study_across_repositories, spark, data_dir, "pr_raw")
+
+
+def text_signal_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's text features, and their scores by the baseline with and without those."""
+    return run_job(signals.study_text_signal, spark, data_dir, "pull_requests")
+
+
+def screen_raw_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each unused raw column, over an author's early pull requests, relates to coming back."""
+    return run_job(signals.screen_features, spark, data_dir, "pr_raw")
+
+
 def _split(spark: SparkSession, data_dir: str) -> Split:
     return split_for_training(preprocessed(spark, data_dir))

@@ -10,7 +10,7 @@ from comeback.ml import explain, scoring
 from comeback.ml.encoding import preprocess
 from comeback.ml.trees import Ensemble, read_ensembles
 from comeback.operators import cohort, metrics
-from comeback.plans.scoring import GAP_FEATURE, attribute_with_trees, score_with_trees
+from comeback.plans.scoring import GAP_FEATURE, attribute_with_trees, score_with_trees, tune_threshold
 from comeback.queries.support import preprocessed, pull_request_log, run_job
 from comeback.sources.tables import read_table, small_table
 from comeback.workspace import checkpoint
@@ -50,6 +50,11 @@ def binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.with_binary_metrics(scoped).drop(*metrics.OUTCOMES)
 
 
+def tune_decision_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each model at every possible threshold, with the one of the highest F1 marked."""
+    return run_job(tune_threshold, spark, data_dir, "contributor_cohort", "model_trees")
+
+
 def backtest_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model against what the authors in the activity log really did, by the year of their cutoff."""
     labelled = cohort.labelled(cohort.outcomes(pull_request_log(spark, data_dir)))

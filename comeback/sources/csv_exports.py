@@ -9,26 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from comeback.functions.columns import computed_once, constant, expressions, require_columns
 from comeback.functions.numbers import parse_id
+from comeback.functions.text_types import narrowest_type
+from comeback.limits import MAX_COLUMNS
 from comeback.sources.tables import spread
-from comeback.workspace import collect_bounded
-
-MAX_COLUMNS = 5_000
+from comeback.workspace import checkpoint
 
 # The texts that exporting tools write for a missing value.
 NULL_TEXTS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-# Column types with the layout of their values, narrowest first.
-TYPE_PATTERNS = {
-    "bigint": r"-?\d{1,18}",
-    "double": r"-?\d+(\.\d+)?([eE][-+]?\d+)?",
-    "boolean": r"(?i)(true|false)",
-}
-
 # A quote opens only at the start of a field. Possessive repeats keep long texts off the regex stack.
 _OPEN_QUOTE = r'"(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -48,87 +41,111 @@ def read_exports(spark: SparkSession, location: str) -> DataFrame:
     return spread(files)
 
 
-def with_headers(files: DataFrame, required: Collection[str] = ()) -> DataFrame:
-    """Add each file's `header`, and a `reason` if the file is refused."""
-    first_record = computed_once(files, "_text", F.regexp_extract("content", _RECORD, 1))
-    return (
-        computed_once(first_record, "header", F.when(F.col("_text") != "", _fields("_text")))
+def parse_once(files: DataFrame, required: Collection[str] = ()) -> DataFrame:
+    """Each file's `header`, its `records` and a `reason` if it is refused, kept in the shared folder.
+
+    A record has its unquoted `fields`, with white space and line breaks unchanged. Blank lines are skipped. Only
+    refused files keep their `content`, and only broken records their `text`.
+    """
+    record = f"""transform(array({_fields("text")}), fields -> struct(
+        fields, if(array_size(fields) = size(header), NULL, text) AS text
+    ))[0]"""
+    lines = computed_once(files, "_lines", F.regexp_extract_all("content", F.lit(_RECORD)))
+    judged = (
+        computed_once(lines, "header", F.expr(_fields("get(_lines, 0)")))
         .withColumn("_absent", F.array_except(constant(required, "array<string>"), "header"))
         .selectExpr(
-            "* EXCEPT (_text, _absent)",
-            """CASE WHEN _text = '' THEN 'blank file'
+            "*",
+            """CASE WHEN get(_lines, 0) IS NULL THEN 'blank file'
                     WHEN header IS NULL THEN 'unclosed quote in the header'
                     WHEN size(_absent) > 0 THEN 'missing columns: ' || array_join(_absent, ', ') END AS reason""",
         )
     )
-
-
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per record of the accepted files: `record_no`, `text`, `fields` and a `reason` if refused.
-
-    Blank lines are skipped. Fields are unquoted, with their white space and line breaks unchanged.
-    """
-    records = F.posexplode(F.regexp_extract_all("content", F.lit(_RECORD))).alias("record_no", "text")
-    below_header = files.where("reason IS NULL").select("*", records).where("record_no > 0")
-    return computed_once(below_header.drop("content", "reason"), "fields", _fields("text")).selectExpr(
-        "*",
-        """CASE WHEN fields IS NULL THEN 'unclosed quote'
-                WHEN size(fields) != size(header)
-                THEN concat(size(fields), ' fields under a header of ', size(header)) END AS reason""",
-    )
+    records = f"if(reason IS NULL, transform(slice(_lines, 2, size(_lines)), text -> {record}), NULL) AS records"
+    content = "if(reason IS NULL, NULL, content) AS content"
+    return checkpoint(judged.selectExpr("file_id", "file_name", "header", "reason", content, records))
 
 
 def refusals(files: DataFrame) -> DataFrame:
-    """The refused files (with a null `record_no`) and records of `with_headers`, with reason and text."""
+    """The refused files (with a null `record_no`) and records of `parse_once`, with reason and text."""
     columns = ["file_id", "file_name", "record_no", "reason", "text"]
     whole_files = files.selectExpr("*", "int(NULL) AS record_no", "content AS text").select(*columns)
-    return whole_files.union(split_records(files).select(*columns)).where("reason IS NOT NULL")
+    return whole_files.union(_records(files).select(*columns)).where("reason IS NOT NULL")
+
 
+def column_names(files: DataFrame, required: Sequence[str] = ()) -> list[str]:
+    """The required names, and then in sort order up to `MAX_COLUMNS` others, those in the most accepted files."""
+    counts = _header_names(files).groupBy("column_name").count()
+    found = counts.orderBy(F.desc("count"), "column_name").take(MAX_COLUMNS.of(files.sparkSession))
+    return [*required, *sorted({row.column_name for row in found} - set(required))]
 
-def unite(files: DataFrame, required: Sequence[str] = (), ids: Collection[str] = ()) -> DataFrame:
-    """The accepted records of `with_headers` as one table: `file_id` and every column of any accepted file.
+
+def unite(files: DataFrame, names: Sequence[str], ids: Collection[str] = ()) -> DataFrame:
+    """The accepted records of `parse_once` as one table: `file_id` and the named columns.
 
     Columns are text, except `ids`, which may have been written as `123.0`. A name that a header repeats
     takes its first field. Names that Spark could not tell apart get a numeric suffix.
     """
-    header_names = files.where("reason IS NULL").selectExpr("explode(header)").distinct()
-    found = {row[0] for row in collect_bounded(header_names, MAX_COLUMNS, "column names in the exports")}
-    names = [*required, *sorted(found - set(required))]
-
     places = F.expr("transform(_names, name -> int(array_position(header, name)) - 1)")
     placed = computed_once(files.withColumn("_names", constant(names, "array<string>")), "places", places)
-    records = split_records(placed.drop("_names")).where("reason IS NULL")
+    records = _records(placed.drop("_names")).where("reason IS NULL")
     aligned = F.expr(f"transform(transform(places, place -> get(fields, place)), text -> {_value('text')})")
     columns = (parse_id(f"cells[{i}]") if name in ids else f"cells[{i}]" for i, name in enumerate(names))
     table = computed_once(records, "cells", aligned).selectExpr("file_id", *columns)
     return table.toDF(*_told_apart(["file_id", *names]))
 
 
-def infer_types(files: DataFrame) -> DataFrame:
-    """For each name in any header, the narrowest `data_type` that fits all its values in all files."""
-    headed = with_headers(files)
-    named = headed.selectExpr("explode(array_distinct(header)) AS column_name", "true AS is_header")
-    cells = (
-        split_records(headed)
+def cells(files: DataFrame) -> DataFrame:
+    """`file_id`, `record_no`, `column_name` and `value` for each value that `unite` would take, under any name."""
+    firsts = F.expr("transform(header, (name, place) -> if(array_position(header, name) = place + 1, name, NULL))")
+    return (
+        _records(computed_once(files, "names", firsts))
         .where("reason IS NULL")
-        .selectExpr("inline(arrays_zip(header, fields)) AS (column_name, text)")
-        .selectExpr("column_name", f"{_value('text')} AS value")
+        .selectExpr("file_id", "record_no", "inline(arrays_zip(names, fields)) AS (column_name, field)")
+        .selectExpr("* EXCEPT (field)", f"{_value('field')} AS value")
+        .where("column_name IS NOT NULL AND value IS NOT NULL")
     )
-    fits = " ".join(rf"WHEN every(value RLIKE r'\A{form}\z') THEN '{name}'" for name, form in TYPE_PATTERNS.items())
+
+
+def cells_outside(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The `cells` under other names than these. Files without such a name are not opened."""
+    known = constant(names, "array<string>")
+    with_others = files.where(F.size(F.array_except("header", known)) > 0)
+    return cells(with_others).where(~F.array_contains(known, F.col("column_name")))
+
+
+def infer_types(files: DataFrame, values: DataFrame | None = None) -> DataFrame:
+    """For each name in any header, the narrowest `data_type` that fits all its values in all files.
+
+    `values` may hold the files' distinct `cells`, where those are at hand; `n_values` then counts those.
+    """
+    named = _header_names(files).selectExpr("column_name", "true AS is_header")
+    counts = expressions("count(is_header) AS n_files", "count(value) AS n_values")
     return (
-        named.unionByName(cells, allowMissingColumns=True)
+        named.unionByName(cells(files) if values is None else values, allowMissingColumns=True)
         .groupBy("column_name")
-        .agg(
-            *expressions(
-                f"CASE WHEN count(value) = 0 THEN 'empty' {fits} ELSE 'string' END AS data_type",
-                "count(is_header) AS n_files",
-                "count(value) AS n_values",
-            )
-        )
+        .agg(F.expr(f"{narrowest_type('value')} AS data_type"), *counts)
     )
 
 
-def _fields(record: str) -> Column:
+def _header_names(files: DataFrame) -> DataFrame:
+    return files.where("reason IS NULL").selectExpr("explode(array_distinct(header)) AS column_name")
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """One row per record of the accepted files: `record_no`, `fields`, and a `text` and `reason` if refused."""
+    placed = files.selectExpr("* EXCEPT (content, reason, records)", "posexplode(records) AS (_place, _record)")
+    return placed.selectExpr(
+        "* EXCEPT (_place, _record)",
+        "_place + 1 AS record_no",
+        "_record.*",
+        """CASE WHEN _record.fields IS NULL THEN 'unclosed quote'
+                WHEN size(_record.fields) != size(header)
+                THEN concat(size(_record.fields), ' fields under a header of ', size(header)) END AS reason""",
+    )
+
+
+def _fields(record: str) -> str:
     """A record's unquoted fields, or null if matching stops short at a quote that is left open."""
     unquoted = r"""if(
         startswith(field, '"'),
@@ -137,9 +154,7 @@ def _fields(record: str) -> Column:
     )"""
     matched = f"regexp_extract_all({record} || ',', r'{_CLOSED_FIELD}')"
     covers_record = f"size(found) > 0 AND octet_length(array_join(found, ',')) = octet_length({record})"
-    return F.expr(
-        f"transform(array({matched}), found -> if({covers_record}, transform(found, field -> {unquoted}), NULL))[0]"
-    )
+    return f"transform(array({matched}), found -> if({covers_record}, transform(found, field -> {unquoted}), NULL))[0]"
 
 
 def _value(text: str) -> str:

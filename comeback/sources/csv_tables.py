@@ -32,14 +32,21 @@ def write_csv(frame: DataFrame, location: str, keep_empty_text: bool = True) ->
     frame.write.options(**_DIALECT, **_TIME_FORMATS, maxRecordsPerFile=MAX_CELLS_PER_FILE // len(frame.columns)).csv(
         location, mode="overwrite", lineSep="\n", emptyValue='""' if keep_empty_text else ""
     )
-    return read_csv(frame.sparkSession, location, frame.schema)
+    return read_csv(frame.sparkSession, location, frame.schema, line_end="\n")
 
 
-def read_csv(spark: SparkSession, location: str, schema: StructType | None = None, infer: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    location: str,
+    schema: StructType | None = None,
+    infer: bool = False,
+    line_end: str | None = None,
+) -> DataFrame:
     """Read files whose text may span lines. A malformed record fails the job.
 
     Columns have the given schema, or types inferred in an extra pass, or else are text. Only an unquoted
-    empty field is null; `NA` is text. Such files cannot be split, so each is read by one task.
+    empty field is null; `NA` is text. Such files cannot be split, so each is read by one task. Without a
+    `line_end`, the first line break of a file counts as one, even within a quoted name.
     """
     # With the default null marker, the empty text, a quoted empty field would become null as well.
     never_written = uuid.uuid4().hex
@@ -48,6 +55,7 @@ def read_csv(spark: SparkSession, location: str, schema: StructType | None = Non
         schema,
         inferSchema=infer,
         multiLine=True,
+        lineSep=line_end,
         nullValue=never_written,
         enforceSchema=False,
         mode="FAILFAST",

@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 from comeback.domains import CONTRIBUTOR, DATASET_TYPES, EXPORTED_PULL_REQUESTS, N_OBSERVED, PULL_REQUESTS
 from comeback.functions.columns import quoted, require_columns
 from comeback.functions.numbers import parse_id
+from comeback.functions.text_types import with_inferred_types
 from comeback.operators.activity import ActivityLog
 from comeback.sources.csv_tables import read_csv
 
 
 def read_csv_or_parquet(spark: SparkSession, location: str) -> DataFrame:
     """A CSV table, as text, if the location ends in `.csv`; otherwise a Parquet table."""
-    return read_csv(spark, location) if location.rstrip("/").endswith(".csv") else spark.read.parquet(location)
+    return read_csv(spark, location) if _is_csv(location) else spark.read.parquet(location)
+
+
+def read_typed(spark: SparkSession, location: str) -> DataFrame:
+    """As `read_csv_or_parquet`, but each CSV column gets the narrowest type that fits all of its values."""
+    table = read_csv_or_parquet(spark, location)
+    return with_inferred_types(table) if _is_csv(location) else table
 
 
 def read_log(spark: SparkSession, location: str) -> ActivityLog:
@@ -42,3 +49,7 @@ def read_dataset(spark: SparkSession, location: str, labelled: bool = True) -> D
             for name in frame.columns
         )
     )
+
+
+def _is_csv(location: str) -> bool:
+    return location.rstrip("/").endswith(".csv")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from comeback.functions.columns import computed_once, expressions, require_columns
 from comeback.sources.tables import spread
+from comeback.workspace import checkpoint
 
 PAGE_COLUMNS = ("page_id", "repo_id", "page_no", "fetched_at", "http_status", "payload")
 
@@ -56,6 +57,11 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def parse_once(pages: DataFrame) -> DataFrame:
+    """`parse_pages`, kept in the shared folder for several uses. Only failed pages keep their payload."""
+    return checkpoint(parse_pages(pages).withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)")))
+
+
 def page_records(parsed: DataFrame) -> DataFrame:
     """`page_id`, `position` from 1 and the variant `record`, for every record of every good page."""
     placed = parsed.selectExpr("page_id", "posexplode(records) AS (place, record)")

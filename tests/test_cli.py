@@ -39,6 +39,28 @@ def test_options_reach_the_job(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [("NONE", 5, 1)]
 
 
+def test_any_csv_table_is_audited_described_and_searched_by_its_typed_values(spark, tmp_path):
+    source, output = str(tmp_path / "raw.csv"), str(tmp_path)
+    lines = ["id,user.login,created_at,draft", "10,ann,2020-02,true", "9,ann,2020-02,", "2,bo,2020,TRUE"]
+    (tmp_path / "raw.csv").write_text("\n".join(lines))
+
+    def written(table: str, *columns: str) -> list[tuple]:
+        return rows_of(spark.read.parquet(f"{output}/{table}"), *columns)
+
+    cli.main(["audit", source, output])
+    types = [("created_at", "string"), ("draft", "boolean"), ("id", "bigint"), ("user.login", "string")]
+    assert written("audit", "column_name", "data_type") == types
+    cli.main(["describe", source, output])
+    assert written("profile", "column_name", "n_unique", "mean", "top_value")[1:3] == [
+        ("draft", 1, None, "true"),
+        ("id", 3, 7.0, None),
+    ]
+    cli.main(["value-counts", source, "user.login", output])
+    assert written("value_counts") == [("ann", 2, 1), ("bo", 1, 2)]
+    cli.main(["history", source, output, "--login", "ann"])
+    assert written("history", "position", "id") == [(1, 9), (2, 10)]
+
+
 def test_jobs_chain_through_their_folders(spark, tmp_path):
     source, output = write_frame(tmp_path / "cohort.parquet", made_up_cohort(300)), str(tmp_path)
     processed = [f"{output}/processed.csv", output, "--preprocessed", "--kind", "random_forest"]

@@ -8,7 +8,9 @@ import pytest
 
 from comeback.domains import REQUIRED_FIELDS
 from comeback.errors import SchemaError
+from comeback.limits import MAX_COLUMNS
 from comeback.plans.ingest import load_exports
+from comeback.plans.profiling import profile_exports
 from comeback.sources import csv_exports
 from comeback.sources.csv_tables import read_csv, write_csv
 from comeback.sources.inputs import read_dataset
@@ -22,7 +24,11 @@ AWKWARD_TEXTS.append('a "long" text,\n' * 20_000)
 
 def exports(spark, *contents):
     files = [(i, f"{i}.csv", content) for i, content in enumerate(contents)]
-    return small_table(spark, files, "file_id bigint, file_name string, content string")
+    return csv_exports.parse_once(small_table(spark, files, "file_id bigint, file_name string, content string"))
+
+
+def united(files, required=(), ids=()):
+    return csv_exports.unite(files, csv_exports.column_names(files, required), ids)
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -30,13 +36,13 @@ def test_exports_are_read_as_the_standard_library_writes_them(spark, line_end):
     rows = [(text, str(i), text) for i, text in enumerate(AWKWARD_TEXTS)]
     content = io.StringIO()
     csv.writer(content, lineterminator=line_end).writerows([("a", "b", "c"), *rows])
-    loaded = csv_exports.unite(csv_exports.with_headers(exports(spark, content.getvalue())))
+    loaded = united(exports(spark, content.getvalue()))
     assert rows_of(loaded, "a", "b", "c") == sorted(rows)
 
 
 def test_each_file_is_read_by_its_own_header(spark):
     files = exports(spark, "\r\n\na,b\r\n1, 2\r\n\r\n\n5\" disk,x\ry\n", 'c,a,a,A,\nNONE,"NA",2,3,')
-    loaded = csv_exports.unite(csv_exports.with_headers(files), required=["a"])
+    loaded = united(files, required=["a"])
     assert loaded.columns == ["file_id", "a", "_2", "A_2", "b", "c"]
     assert rows_of(loaded) == [
         (0, "1", None, None, " 2", None),
@@ -49,7 +55,7 @@ def test_ids_may_be_written_as_whole_floats(spark):
     ids = {"007": 7, "12.0": 12, "9223372036854775807.0": 2**63 - 1, "9223372036854775808": None}
     ids |= dict.fromkeys(["-1", "1.5", "1.00", " 1", "1e3", "１"])
     files = exports(spark, "text,id\n" + "".join(f"{text},{text}\n" for text in ids))
-    assert dict(rows_of(csv_exports.unite(csv_exports.with_headers(files), ids=["id"]), "text", "id")) == ids
+    assert dict(rows_of(united(files, ids=["id"]), "text", "id")) == ids
 
 
 def test_broken_files_and_records_are_quarantined(spark, tmp_path):
@@ -76,6 +82,32 @@ def test_broken_files_and_records_are_quarantined(spark, tmp_path):
     ]
 
 
+def test_the_rarest_names_go_to_a_long_table_when_there_are_too_many(spark, tmp_path, set_limit):
+    set_limit(MAX_COLUMNS, len(REQUIRED_FIELDS) + 1)
+    for name, others in {"one": "common,rare", "two": "odd,common"}.items():
+        (tmp_path / f"{name}.csv").write_text(f"{','.join(REQUIRED_FIELDS)},{others}\n1,2,u,,,,t,b,x,y\n")
+    loaded = load_exports(spark, f"{tmp_path}/*.csv", str(tmp_path))
+    assert loaded.columns == ["file_id", *REQUIRED_FIELDS, "common"]
+    others = spark.read.parquet(f"{tmp_path}/other_fields")
+    assert rows_of(others.drop("file_id")) == [(1, "odd", "x"), (1, "rare", "y")]
+
+
+def test_exports_are_profiled_by_their_typed_values(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("a.n,flag,a.n,void\n7,True,x,\n7.0,TRUE,x,NA\nbroken\n")
+    (tmp_path / "two.csv").write_text('id,a.n,Flag\n007,10,"b"c\n7,,a\n')
+    no_numbers = [None] * 7
+    assert rows_of(profile_exports(spark, f"{tmp_path}/*.csv", str(tmp_path))) == [
+        ("Flag", "string", 2, 2, 50.0, 2, *no_numbers, "a", 1),
+        ("a.n", "double", 3, 1, 25.0, 2, 8.0, 3**0.5, 7.0, 7.0, 7.0, 8.5, 10.0, None, None),
+        ("flag", "boolean", 2, 2, 50.0, 1, *no_numbers, "true", 2),
+        ("id", "bigint", 2, 2, 50.0, 1, 7.0, 0.0, *[7.0] * 5, None, None),
+        ("void", "empty", 0, 4, 100.0, 0, *no_numbers, None, None),
+    ]
+    types = [data_type for _, data_type in spark.read.parquet(f"{tmp_path}/loaded").dtypes]
+    assert types == ["bigint", "string", "double", "boolean", "bigint", "string"]
+    assert spark.read.parquet(f"{tmp_path}/quarantine").first().text == "broken"
+
+
 def test_one_value_anywhere_can_change_a_type(spark):
     files = exports(
         spark,

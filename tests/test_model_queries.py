@@ -25,7 +25,7 @@ NUMERIC = list(NUMERIC_FEATURES)
 
 @pytest.fixture(scope="module")
 def result(spark, data_dir):
-    names = [name for name, query in catalogue().items() if query.__module__ == models.__name__]
+    names = [name for name, query in catalogue().items() if hasattr(query, "__wrapped__")] + ["run_full_study"]
     with computed_ahead(lambda name: catalogue()[name](spark, data_dir).toPandas(), zip(names)) as cached:
         yield cached
 

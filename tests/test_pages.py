@@ -2,13 +2,12 @@ from __future__ import annotations
 
 import json
 
-import pytest
-
-from comeback.errors import TooLarge
+from comeback.limits import MAX_COLUMNS
 from comeback.operators import flatten
 from comeback.plans.ingest import collect_pages
 from comeback.queries.ingest import collect_pull_requests
 from comeback.sources import pages
+from comeback.sources.tables import spread
 from tests.helpers import page, plan_of, report_of, rows_of, write_pages
 
 BODY = 'say "hi",\r\nnext line \\ \x00 🚀 '
@@ -99,10 +98,40 @@ def test_key_paths_tell_null_from_absent(spark, tmp_path):
     assert rows_of(paths) == [("gone", None, 1, 1, 3), ("user", "object", 3, 1, 1), ("user.id", "number", 1, 0, 3)]
 
 
-def test_too_many_keys_for_columns_are_refused(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(flatten, "MAX_COLUMNS", 3)
-    with pytest.raises(TooLarge):
-        flatten.union_schema(pages.page_records(parsed(spark, tmp_path, [page(1, RECORDS)])))
+def test_thousands_of_rare_keys_change_no_row_and_lose_no_value(spark, tmp_path, set_limit):
+    set_limit(MAX_COLUMNS, 50)
+    records = [{"id": number, f"extra{number}": number} for number in range(5001)] + [{"id": -1, "title": "rare too"}]
+    source = write_pages(tmp_path / "pr_pages.parquet", [page(n, records[n::60]) for n in range(60)])
+    found = rows_of(collect_pull_requests(spark, str(tmp_path)), "id", "title")
+    assert found == [(-1, "rare too"), *((number, None) for number in range(5001))]
+
+    raw = collect_pages(spark, source, str(tmp_path))
+    in_columns = {name for name in raw.columns if name.startswith("extra")}
+    others = dict(spark.read.parquet(f"{tmp_path}/other_fields").select("path", "value").collect())
+    assert "title" in raw.columns and len(in_columns) == 48
+    assert others == {f"extra{n}": str(n) for n in range(5001) if f"extra{n}" not in in_columns}
+
+
+def test_a_key_may_hold_a_carriage_return(spark, tmp_path):
+    source = write_pages(tmp_path / "pr_pages.parquet", [page(1, [{"id": 1, "a\rb": "x"}, {"id": 2}])])
+    assert rows_of(collect_pull_requests(spark, str(tmp_path)), "id") == [(1,), (2,)]
+    assert rows_of(collect_pages(spark, source, str(tmp_path))) == [(1, 1, "x", 1), (1, 2, None, 2)]
+
+
+def test_a_key_that_is_both_text_and_object_loses_nothing(spark, tmp_path):
+    records = pages.page_records(parsed(spark, tmp_path, [page(1, [{"a": "s"}, {"a": {"b": {"c": 1}}}])]))
+    assert rows_of(flatten.record_fields(records), "path") == [("a",), ("a.b.c",)]
+    assert rows_of(flatten.flatten(records, flatten.union_schema(records).struct), "a") == [("s",), ('{"b":{"c":1}}',)]
+
+
+def test_payloads_are_parsed_once_and_only_small_inputs_are_spread(spark, tmp_path):
+    source = write_pages(tmp_path / "pr_pages.parquet", [page(1, RECORDS)])
+    assert "parseJson" in plan_of(pages.parse_pages(pages.read_pages(spark, source)))
+    assert "parseJson" not in plan_of(pages.parse_once(pages.read_pages(spark, source)))
+    session = spark.newSession()
+    assert "Exchange" in plan_of(spread(session.read.parquet(source)))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1")
+    assert "Exchange" not in plan_of(spread(session.read.parquet(source)))
 
 
 def test_restart_points(spark, tmp_path):

@@ -1,13 +1,16 @@
 from __future__ import annotations
 
+import json
+
 import numpy as np
 import pytest
 
+from comeback import cli
 from comeback.operators.cohort import DEFAULT_WINDOW
 from comeback.plans import cleaning, datasets, ingest, training
 from comeback.plans.study import STAGES, Study, run_study
 from tests import brute_force
-from tests.helpers import page, pull_request, rows_of, stopping, write_pages
+from tests.helpers import page, pull_request, report_of, rows_of, stopping, write_pages
 
 GRID = {"rate": [0.2], "depth": [2], "rounds": [3, 6], "k": ["all"]}
 
@@ -62,6 +65,10 @@ def test_a_stopped_study_goes_on_and_ends_like_an_unbroken_one(spark, tmp_path):
     for stage, names in tables.items():
         assert all(spark.read.parquet(f"{study.output}/{stage}/{name}").count() for name in names.split())
 
+    assert report_of(tmp_path / "stopped" / "train")["positive_weight"] < 1
+    cli.main(["study", source, study.output, "--grid", json.dumps(GRID), "--no-weighted"])
+    assert report_of(tmp_path / "stopped" / "train")["positive_weight"] == 1
+
 
 def test_the_single_jobs_chain_into_the_same_dataset_by_either_route(spark, tmp_path):
     (source, log), output = crawl(tmp_path, 12), str(tmp_path)
