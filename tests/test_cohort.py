@@ -2,6 +2,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import date, datetime, timedelta
+from unittest import mock
 
 import pyarrow as pa
 import pytest
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from comeback.domains import ORDERS, PULL_REQUESTS
 from comeback.errors import SchemaError
-from comeback.operators import cohort, cohort_reports
+from comeback.operators import activity, cohort, cohort_reports
 from comeback.operators.activity import ActivityLog
 from comeback.plans import datasets
 from comeback.queries.support import pull_request_log
@@ -109,6 +110,16 @@ def test_stored_leading_events_may_come_back_in_any_order(spark):
     assert rows_of(summary, *cohort.FEATURES) == [(2 / 3, "NONE", 2.0, 4)]
 
 
+def test_the_log_is_surveyed_once_and_then_scanned_as_little_as_can_be(spark, tmp_path, tiny_hot_keys):
+    write_log(tmp_path / "pull_requests.parquet", [pull_request(id_, min(id_, 7), 9 * id_) for id_ in range(40)])
+    log = pull_request_log(spark, str(tmp_path))
+    with mock.patch.object(activity, "survey", wraps=activity.survey) as survey:
+        assert plan_of(cohort.retention_dataset(log)).count("FileScan") == 1
+        # Beside the stored windows, one scan is for the hot author and one for the others.
+        assert plan_of(cohort.return_counts(log)).count("FileScan") == 2
+    survey.assert_called_once()
+
+
 def test_counting_returns_gives_the_same_labels(spark, tiny_hot_keys):
     log = log_of(spark, BOUNDARIES + [pull_request(100 + i, 9, 3 * i) for i in range(100)])
     counts = cohort.return_counts(log)
