@@ -24,6 +24,9 @@ DEFAULT_BINS = 256
 BLOCK_CELLS = 8_192
 MIN_BLOCKS = 2
 
+# Starting a task costs about as much as moving this many cells down one tree.
+MIN_TASK_WORK = 150_000
+
 
 class View(NamedTuple):
     """The features that a fit may use, and the fold that it must not see."""
@@ -81,10 +84,13 @@ def bin_edges(
     return edges
 
 
-def blocks_of(rows: DataFrame, binnings: Sequence[Binning]) -> tuple[RDD[Block], list[ClassCounts], list[int]]:
+def blocks_of(
+    rows: DataFrame, binnings: Sequence[Binning], n_lanes: int = 1
+) -> tuple[RDD[Block], list[ClassCounts], list[int]]:
     """The blocks of all binnings, and for each binning its training rows by label and its number of blocks.
 
-    Which block holds a training cell, and in which place, depends on the training cells alone.
+    Which block holds a training cell, and in which place, depends on the training cells alone. `n_lanes`, the
+    trees that will grow on a block at a time, decides only among how many tasks the blocks are shared.
     """
     counts = ", ".join(f"sum(if(kind = {kind}, copies, 0))" for kind in range(4))
     binned = rows.mapInArrow(partial(_binned, binnings), "binning int, bins array<int>, kind int, copies bigint")
@@ -96,7 +102,8 @@ def blocks_of(rows: DataFrame, binnings: Sequence[Binning]) -> tuple[RDD[Block],
     first_block = np.cumsum([0, *n_blocks]).tolist()
     number = F.pmod(F.xxhash64("bins"), F.get(constant(n_blocks, "array<int>"), "binning")).cast("int")
     place = F.get(constant(first_block, "array<int>"), "binning") + number
-    n_partitions = min(first_block[-1], rows.sparkSession.sparkContext.defaultParallelism)
+    n_useful = n_lanes * sum(n_cells for *_, n_cells in totals) // MIN_TASK_WORK
+    n_partitions = max(MIN_BLOCKS, min(n_useful, first_block[-1], rows.sparkSession.sparkContext.defaultParallelism))
     dealt = cells.withColumns({"number": number, "place": place}).repartitionById(n_partitions, "place")
     listed = dealt.groupBy("place", "binning", "number").agg(F.expr("sort_array(collect_list(struct(bins, counts)))"))
     blocks = listed.rdd.map(partial(_block, [binning.slot_offsets for binning in binnings]))

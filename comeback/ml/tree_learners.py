@@ -97,7 +97,7 @@ class TreeLearner(Classifier):
     def fit_view(self, data: TrainingSet, view: View) -> TreeModel:
         """Fit on a part of a training set. Neither its thresholds nor its trees depend on the other rows."""
         binning = data.binning(view, self.bins)
-        blocks, (sizes,), n_blocks = blocks_of(data.rows, [binning])
+        blocks, (sizes,), n_blocks = blocks_of(data.rows, [binning], self.rule.n_lanes)
         fit = Fit(self.rule, 0, binning.slot_offsets, sizes)
         edges = np.concatenate(binning.edges)
         trees = [
@@ -112,15 +112,16 @@ class TreeLearner(Classifier):
         """Score all trials in the same passes. Those that differ only in their number of trees share a fit."""
         layouts = list(dict.fromkeys((view, learner.bins) for learner, view in trials))
         binnings = [data.binning(*layout) for layout in layouts]
-        blocks, sizes, n_blocks = blocks_of(data.rows, binnings)
         families: dict[tuple, dict[int, int]] = {}
         for index, (learner, view) in enumerate(trials):
             family = learner.rule._replace(n_trees=0), layouts.index((view, learner.bins))
             families.setdefault(family, {})[index] = learner.n_trees
-        fits = []
-        for (rule, at), stops in families.items():
-            longest = rule._replace(n_trees=max(stops.values()))
-            fits.append(Fit(longest, at, binnings[at].slot_offsets, sizes[at], tuple(stops.values())))
+        rules = [rule._replace(n_trees=max(stops.values())) for (rule, _), stops in families.items()]
+        blocks, sizes, n_blocks = blocks_of(data.rows, binnings, sum(rule.n_lanes for rule in rules) // len(binnings))
+        fits = [
+            Fit(rule, at, binnings[at].slot_offsets, sizes[at], tuple(stops.values()))
+            for rule, ((_, at), stops) in zip(rules, families.items())
+        ]
         outcomes, rows = held_out_outcomes(blocks, n_blocks, fits), []
         for fit, stops in enumerate(families.values()):
             for index, n_trees in stops.items():
