@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from comeback.functions.columns import quoted, require_columns
 from comeback.functions.times import epoch_micros, whole_days
 from comeback.operators.ordering import max_before, nulls_last, sum_before, sum_overall, with_position, with_totals
-from comeback.operators.skew import survey
+from comeback.operators.skew import census
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ class ActivityLog:
     def overview(self) -> Overview:
         """What must be known of the whole log beforehand, from one scan of two columns."""
         counts = ["max(micros)", "count(*)", "count(*) - count(entity, micros)"]
-        totals, tests = survey(self._rows, [["entity"], ["entity", "micros"]], counts)
+        totals, tests = census(self._rows, [["entity"], ["entity", "micros"]], counts)
         return Overview(Extent(*totals or (None, 0, 0)), *tests)
 
     @property

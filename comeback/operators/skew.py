@@ -22,10 +22,10 @@ def hot_key_test(frame: DataFrame, *key: str) -> str | None:
     The sample only chooses the route that a row takes, never the result. A key that is not among the
     `MAX_HOT_KEYS` largest holds too small a share of the rows to matter.
     """
-    return survey(frame, [key])[1][0]
+    return census(frame, [key])[1][0]
 
 
-def survey(
+def census(
     frame: DataFrame, keys: Sequence[Sequence[str]], totals: Sequence[str] = ()
 ) -> tuple[tuple | None, list[str | None]]:
     """From one scan: some SQL aggregates of all rows, None if there are none, and `hot_key_test` of several keys."""

@@ -110,14 +110,14 @@ def test_stored_leading_events_may_come_back_in_any_order(spark):
     assert rows_of(summary, *cohort.FEATURES) == [(2 / 3, "NONE", 2.0, 4)]
 
 
-def test_the_log_is_surveyed_once_and_then_scanned_as_little_as_can_be(spark, tmp_path, tiny_hot_keys):
+def test_the_log_is_counted_once_and_then_scanned_as_little_as_can_be(spark, tmp_path, tiny_hot_keys):
     write_log(tmp_path / "pull_requests.parquet", [pull_request(id_, min(id_, 7), 9 * id_) for id_ in range(40)])
     log = pull_request_log(spark, str(tmp_path))
-    with mock.patch.object(activity, "survey", wraps=activity.survey) as survey:
+    with mock.patch.object(activity, "census", wraps=activity.census) as census:
         assert plan_of(cohort.retention_dataset(log)).count("FileScan") == 1
         # Beside the stored windows, one scan is for the hot author and one for the others.
         assert plan_of(cohort.return_counts(log)).count("FileScan") == 2
-    survey.assert_called_once()
+    census.assert_called_once()
 
 
 def test_counting_returns_gives_the_same_labels(spark, tiny_hot_keys):
