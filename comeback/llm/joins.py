@@ -30,7 +30,8 @@ def join_in_tiles(left: DataFrame, right: DataFrame, columns: Sequence[str], til
 
     Both sides have `bucket`, a member's `id`, and the bucket's sizes `n_left` and `n_right`. A large bucket is
     cut into a grid of tiles, which go to different tasks, and each pair meets in exactly one. The result has the
-    keys `TILE` and the arrays `left` and `right`, whose elements are structs of `columns`.
+    keys `TILE` and the arrays `left` and `right`, whose elements are structs of `columns`. Tiles come in order of
+    their keys, so a task that is retried sees the same batches of them.
     """
 
     def tiles(members: DataFrame, side: str, other: str, own_axis: str, other_axis: str) -> DataFrame:
