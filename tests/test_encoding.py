@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 from comeback.errors import SchemaError, TooLarge
 from comeback.limits import MAX_CATEGORIES
 from comeback.ml.encoding import FeatureEncoder, features_by_name
-from comeback.ml.stages import feature_names, tally, untally
+from comeback.ml.stages import feature_names, tally
 from comeback.plans import features
 from comeback.sources.tables import small_table
 from tests.helpers import made_up_cohort, report_of, rows_of, write_frame
@@ -45,10 +45,10 @@ def test_a_saved_model_needs_its_columns(spark):
         features_by_name(people(spark), ["mystery"])
 
 
-def test_tallying_can_be_undone(spark):
+def test_tallying_counts_rows_and_adds_up_earlier_tallies(spark):
     rows = spark.range(25_003).selectExpr("least(id, 2) AS value")
     assert rows_of(tally(rows, ["value"])) == [(0, 1), (1, 1), (2, 25_001)]
-    assert rows_of(untally(tally(rows, ["value"]))) == rows_of(rows)
+    assert rows_of(tally(tally(rows, ["value"]), [])) == [(25_003,)]
 
 
 def test_only_accepted_tables_are_written(spark, tmp_path):
