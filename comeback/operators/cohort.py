@@ -95,7 +95,7 @@ def early_features(
     log: ActivityLog, ns: Sequence[int] = (DEFAULT_N,), extra: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The summaries of all eligible entities, however recent. Several `ns` share one pass."""
-    return summarise(leading_events(log.events, max(ns)), ns, extra)
+    return summarise(leading_events(log.events, max(ns), log.overview.in_burst), ns, extra)
 
 
 def with_outcome(summaries: DataFrame, horizon: int | None, window: timedelta | str) -> DataFrame:

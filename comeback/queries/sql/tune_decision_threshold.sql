@@ -1,7 +1,8 @@
-WITH
+WITH RECURSIVE
 -- include: labelled_scores
 , steps AS (
-    SELECT model_name, round(log_odds, 9) + 0 AS log_odds, count_if(label = 0) AS negatives, count_if(label = 1) AS positives
+    SELECT model_name, round(log_odds, 9) + 0 AS log_odds,
+        count_if(label = 0) AS negatives, count_if(label = 1) AS positives
     FROM judged
     WHERE user_id IS NOT NULL
     GROUP BY 1, 2
