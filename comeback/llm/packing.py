@@ -30,6 +30,8 @@ CAPACITY = 4096
 
 # The tokenizer is given this many words in one call, which is several times faster than one by one.
 WORDS_PER_CALL = 256
+# Between them stands this added token, which no word can contain.
+_SEPARATOR = b"\n"
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _PACKINGS = "pool bigint, island int, sizes array<int>, bins array<int>, cost array<bigint>"
@@ -60,13 +62,14 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     tokenizer.no_padding()
     encode_words = partial(_encode_words, tokenizer)
     whole = np.array(tokenizer.encode(_SPACING_PROBE, add_special_tokens=False).ids, TOKEN_ID)
-    if b"".join(encode_words(_SPACING_PROBE.split())) != whole.tobytes():
+    tokenizer.add_special_tokens([_SEPARATOR.decode()])
+    if b"".join(encode_words(_SPACING_PROBE.encode().split())) != whole.tobytes():
         raise Refusal("This tokenizer encodes white space, so texts cannot be encoded word by word")
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks(batches, "text"):
             words, word_offsets = split_words(chunk["text"])
-            ids, id_offsets = cache.token_ids(words, encode_words)
+            ids, id_offsets = cache.token_ids(words.cast(pa.binary()), encode_words)
             ids = np.insert(ids, id_offsets[word_offsets[1:]], end_id)
             text_offsets = id_offsets[word_offsets] + np.arange(len(word_offsets))
             first_piece = offsets_of(-(-np.diff(text_offsets) // capacity))
@@ -109,12 +112,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> Iterator[bytes]:
+def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Sequence[bytes]:
+    """The packed ids of each word, cut from those of lines that hold one word each."""
+    ids = []
     for start in range(0, len(words), WORDS_PER_CALL):
-        some = words[start : start + WORDS_PER_CALL]
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
-        yield from binaries(np.array(encoded.ids, TOKEN_ID), offsets).to_numpy(zero_copy_only=False)
+        lines = _SEPARATOR.join(words[start : start + WORDS_PER_CALL]) + _SEPARATOR
+        ids += tokenizer.encode_batch_fast([lines.decode()], add_special_tokens=False)[0].ids
+    ids = np.array(ids, TOKEN_ID)
+    ends = (ids == ids[-1]).nonzero()[0]
+    return binaries(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))).to_numpy(zero_copy_only=False)
 
 
 def _places(sizes: DataFrame, n_pools: int, capacity: int, search: Search) -> DataFrame:
