@@ -39,28 +39,6 @@ class Smoothing(NamedTuple):
         return (counts + 1) / (self.n_tokens + self.n_distinct + 1)
 
 
-class Spectrum(NamedTuple):
-    """The distinct counts that the n-grams of one order have, and how many n-grams have each."""
-
-    counts: np.ndarray
-    n_grams: np.ndarray
-
-
-def fit_smoothing(spectra: Sequence[Spectrum]) -> Smoothing:
-    """Choose each `a` so that a token that is left out backs off as often as its n-gram is then unseen."""
-    concentrations = []
-    for histories, grams in zip(spectra, spectra[1:]):
-        n_singletons = grams.n_grams[grams.counts == 1].sum()
-        low, high = 1.0, 1e6
-        for _ in range(40):
-            middle = (low * high) ** 0.5
-            n_backing_off = (histories.n_grams * histories.counts * middle / (histories.counts - 1 + middle)).sum()
-            low, high = (middle, high) if n_backing_off < n_singletons else (low, middle)
-        concentrations.append(low)
-    words = spectra[0]
-    return Smoothing(int(words.counts @ words.n_grams), int(words.n_grams.sum()), concentrations)
-
-
 def gram_keys(tokens: np.ndarray, word_keys: np.ndarray, order: int) -> Iterator[np.ndarray]:
     """For n from 1 to `order`, a 64-bit key of the n-gram that ends at each token, padded at a text's start."""
     keys = words = word_keys[tokens]

@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 
 from comeback.errors import Refusal
 from comeback.llm.arrays import lists, offsets_of, run_offsets, sums
-from comeback.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, Spectrum, fit_smoothing, gram_keys
+from comeback.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, gram_keys
 from comeback.llm.batches import chunks, map_batches, texts_of
 from comeback.llm.joins import shuffle_partitions
 from comeback.llm.scratch import scratch_tables, stored
 from comeback.llm.words import distinct_words, hashes, split_words
 
-ORDER = 3
+# How often a history of one word, and of two, must have been seen to count as much as the shorter history does.
+CONCENTRATIONS = (1000.0, 10.0)
 
 # These bound the memory of a task. They never change a result.
 BLOCK_BYTES = 2 << 20
@@ -36,12 +37,14 @@ SHARD_TOKENS = 1 << 19
 
 _BLOCK = "doc_ids array<bigint>, held_out array<boolean>, n_tokens bigint, word_keys binary, tokens binary"
 _REQUEST = "shard int, block bigint, keys binary, counts binary"
-_REPLY = "shard int, block bigint, counts binary, spectrum array<struct<count: bigint, n_grams: bigint>>"
+_REPLY = "shard int, block bigint, counts binary, n_tokens bigint, n_distinct bigint"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
-def score_documents(docs: DataFrame, held_out: Column | None = None, order: int = ORDER) -> DataFrame:
-    """Learn from the rows that are not `held_out`, and score all rows.
+def score_documents(
+    docs: DataFrame, held_out: Column | None = None, concentrations: Sequence[float] = CONCENTRATIONS
+) -> DataFrame:
+    """Learn from the rows that are not `held_out`, and score all rows. Each concentration adds a word of history.
 
     Tokens are the words between ASCII white space, with A-Z lowered, and then one end token. Each row gives
     `doc_id`, `held_out`, `n_tokens`, `n_known` (those seen in training), `train_tokens`, the log10 probability
@@ -51,8 +54,8 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
     rows each count and are each returned, as are rows without an id. Without training rows every score is 0.
     No rows give no rows.
     """
-    if order < 1:
-        raise Refusal(f"The order must be at least 1, not {order}")
+    if min(concentrations, default=1) <= 0:
+        raise Refusal(f"Concentrations must be positive, not {concentrations}")
     spark = docs.sparkSession
     texts = texts_of(docs, F.lit(False if held_out is None else held_out).eqNullSafe(True).alias("held_out"))
     with scratch_tables(spark, "language-model") as store:
@@ -61,13 +64,14 @@ def score_documents(docs: DataFrame, held_out: Column | None = None, order: int
         n_tokens, n_partitions = blocks.selectExpr("coalesce(sum(n_tokens), 1)").first()[0], shuffle_partitions(spark)
         n_shards = n_partitions * -(-n_tokens // (SHARD_TOKENS * n_partitions))
         replies = []
-        for length in range(1, order + 1):
+        for length in range(1, len(concentrations) + 2):
             requests = map_batches(blocks, partial(_requests, length=length, n_shards=n_shards), _REQUEST)
             counted = requests.repartitionById(n_partitions, "shard").groupBy("shard").applyInArrow(_reply, _REPLY)
             replies.append(store(counted).withColumn("length", F.lit(length)))
-        smoothing = fit_smoothing([_spectrum(of_order) for of_order in replies])
+        words = replies[0].selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(n_distinct), 0)").first()
+        smoothing = Smoothing(*words, tuple(concentrations))
 
-        counts = reduce(DataFrame.union, replies).where("block IS NOT NULL").drop("spectrum")
+        counts = reduce(DataFrame.union, replies).where("block IS NOT NULL").drop("n_tokens", "n_distinct")
         paired = blocks.groupBy("block").cogroup(counts.groupBy("block"))
         scores = stored(paired.applyInArrow(lambda block, own: _score(block, own, smoothing), _SCORES), "text-scores")
     return scores.selectExpr(
@@ -103,28 +107,22 @@ def _requests(batches: Iterator[pa.RecordBatch], length: int, n_shards: int) ->
 
 
 def _reply(requests: pa.Table) -> pa.Table:
-    """Answer a shard's requests with total counts. A last row, without a block, has the shard's spectrum."""
+    """Answer a shard's requests with total counts. A last row, without a block, has the shard's totals."""
     keys = [_unpack([packed]) for packed in requests["keys"]]
     gram = np.unique(np.concatenate(keys), return_inverse=True)[1]
     totals = np.bincount(gram, _unpack(requests["counts"]).astype(np.float64)).astype(np.int64)
     answers = np.split(totals[gram], offsets_of([len(part) for part in keys])[1:-1])
-    spectrum = pa.StructArray.from_arrays(np.unique(totals[totals > 0], return_counts=True), ["count", "n_grams"])
     return pa.table(
         {
             "shard": pa.repeat(requests["shard"][0], len(answers) + 1),
             "block": pa.array([*requests["block"].to_pylist(), None]),
             "counts": pa.array([*map(_pack, answers), None]),
-            "spectrum": lists(spectrum, offsets_of([0] * len(answers) + [len(spectrum)])),
+            "n_tokens": np.pad([totals.sum()], (len(answers), 0)),
+            "n_distinct": np.pad([(totals > 0).sum()], (len(answers), 0)),
         }
     )
 
 
-def _spectrum(replies: DataFrame) -> Spectrum:
-    """Merge the shards' spectra. N tokens have fewer than sqrt(2 N) distinct counts, so the result is small."""
-    merged = replies.selectExpr("inline(spectrum)").groupBy("count").agg(F.sum("n_grams")).toArrow().sort_by("count")
-    return Spectrum(*(column.to_numpy() for column in merged.columns))
-
-
 def _score(block: pa.Table, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
     tokens, word_keys, offsets = _open(block)
     replies = replies.sort_by([("length", "ascending"), ("shard", "ascending")])

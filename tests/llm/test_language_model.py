@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from comeback.llm import language_model, queries
-from comeback.llm.backoff_automaton import Spectrum, fit_smoothing
 from comeback.llm.language_model import score_documents
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, with_clashes
@@ -19,13 +18,10 @@ from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, with_clas
 class CountedModel:
     """The same model from dictionaries of n-grams and the recursive formula."""
 
-    def __init__(self, texts: list[str | None], order: int):
-        self.order = order
+    def __init__(self, texts: list[str | None], strengths: tuple[float, ...]):
+        self.strengths, self.order = strengths, (order := len(strengths) + 1)
         self.counts = Counter(gram[cut:] for text in texts for gram in self.grams(text) for cut in range(order))
         self.histories = Counter(gram[:-1] for gram in self.counts.elements())
-        by_length = ([n for gram, n in self.counts.items() if len(gram) == size] for size in range(1, order + 1))
-        spectra = [Spectrum(*np.unique(counts, return_counts=True)) for counts in by_length]
-        self.strengths = fit_smoothing(spectra).concentrations
         self.n_distinct = sum(len(gram) == 1 for gram in self.counts)
 
     def grams(self, text: str | None) -> list[tuple]:
@@ -44,21 +40,21 @@ class CountedModel:
         return len(grams), sum(gram[-1:] in self.counts for gram in grams), self.histories[()], base, full
 
 
-@pytest.mark.parametrize("order", [1, 3, 4])
-def test_the_automaton_scores_as_the_recursive_formula_does(spark, monkeypatch, order):
+@pytest.mark.parametrize("strengths", [(), language_model.CONCENTRATIONS, (30, 2, 0.5)])
+def test_the_automaton_scores_as_the_recursive_formula_does(spark, monkeypatch, strengths):
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 2000)
     texts = [*ODD_TEXTS, *(prose(seed, seed % 40) for seed in range(100)), prose(20_000, 0)]
     rows = sorted([*enumerate(texts), (50, texts[50])], key=lambda row: row[0])
-    model = CountedModel([text for doc_id, text in rows if doc_id % 3], order)
-    scored = score_documents(with_clashes(documents(spark, rows)), F.expr("doc_id % 3 = 0"), order)
+    model = CountedModel([text for doc_id, text in rows if doc_id % 3], strengths)
+    scored = score_documents(with_clashes(documents(spark, rows)), F.expr("doc_id % 3 = 0"), strengths)
     found = rows_of(scored, "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
     expected = [(doc_id, doc_id % 3 == 0, *model.figures(text)) for doc_id, text in rows]
     np.testing.assert_allclose(found, expected, rtol=1e-10)
 
 
 def test_probabilities_add_up_to_one_after_any_history():
-    model = CountedModel([prose(60, seed) for seed in range(30)], 3)
+    model = CountedModel([prose(60, seed) for seed in range(30)], (30, 2))
     words = [gram[0] for gram in model.counts if len(gram) == 1] + ["unknown"]
     for history in [(" start", " start"), model.grams(prose(60, 0))[5][:2], ("never", "seen")]:
         assert sum(model.probability((*history, word)) for word in words) == pytest.approx(1)
