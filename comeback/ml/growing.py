@@ -7,13 +7,14 @@ to pass. That state is checkpointed every few levels, so a lost executor costs o
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from functools import partial, reduce
-from itertools import groupby, pairwise
-from operator import itemgetter
+import operator
+import pickle
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, cloudpickle
 
 from comeback.ml.binning import Block
 from comeback.ml.levels import CLOSED, Bagging, Fit, Moves, Progress, Splits, Sums, best_splits, scrambled
@@ -53,20 +54,39 @@ def _grow(blocks: RDD[Block], n_blocks: Sequence[int], frontiers: Sequence[_Fron
     """Run passes until no fit has an open node, and return each block's final progress by fit."""
     fits = [frontier.fit for frontier in frontiers]
     states = blocks.map(lambda at: {i: Progress(fit, at) for i, fit in enumerate(fits) if fit.binning == at.binning})
-    pending = [{index: frontier.advance([]) for index, frontier in enumerate(frontiers)}]
+    follow, grouped_sums, choose = map(_Pickled, (_follow, _grouped_sums, _choose))
+    pending = [_Pickled({index: frontier.advance([]) for index, frontier in enumerate(frontiers)})]
+    pickled_fits = _Pickled(fits)
     while growing := {index: frontier for index, frontier in enumerate(frontiers) if len(frontier.tree)}:
-        if len(pending) >= LEVELS_PER_CHECKPOINT or not states.isCheckpointed():
-            states, pending = _checkpointed(states.map(partial(_follow, pending))), []
-        sums = states.map(partial(_follow, pending)).flatMap(partial(_grouped_sums, set(growing)))
-        choose = partial(_choose, {index: (frontier.fit, frontier.keys) for index, frontier in growing.items()})
+        if len(pending) >= LEVELS_PER_CHECKPOINT or not states.is_checkpointed:
+            states, pending = _checkpointed(states.map(follow.given(pending))), []
+        sums = states.flatMap(grouped_sums.given(pending, set(growing)))
+        node_keys = {index: frontier.keys for index, frontier in growing.items()}
         most = sum(n_blocks[at.fit.binning] * len(at.tree) * at.fit.slot_offsets[-1] for at in growing.values())
         if most <= MAX_COLLECTED_SUMS:
-            chosen = [choose((group, reduce(Sums.plus, parts))) for group, parts in _by_key(sums.collect()).items()]
+            chosen = _choose(fits, node_keys, sums.collect())
         else:
-            chosen = sums.reduceByKey(Sums.plus, states.getNumPartitions()).map(choose).collect()
-        splits = _by_key(chosen)
-        pending = [*pending, {index: frontier.advance(splits.get(index, [])) for index, frontier in growing.items()}]
-    return states.map(partial(_follow, pending))
+            dealt = sums.partitionBy(states.getNumPartitions())
+            chosen = dealt.mapPartitions(choose.given(pickled_fits, node_keys)).collect()
+        splits: dict[int, list[Splits]] = {index: [] for index in growing}
+        for index, found in chosen:
+            splits[index].append(found)
+        pending = [*pending, _Pickled({index: frontier.advance(splits[index]) for index, frontier in growing.items()})]
+    return states.map(follow.given(pending))
+
+
+class _Pickled:
+    """A value that many passes send to their tasks, serialised only once. It arrives as the value itself."""
+
+    def __init__(self, value):
+        self._data = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._data,)
+
+    def given(self, *arguments) -> Callable:
+        """For tasks: the value, a function, with its first arguments."""
+        return partial(operator.call, self, *arguments)
 
 
 def _checkpointed(states: RDD) -> RDD:
@@ -83,23 +103,23 @@ def _follow(pending: Sequence[Mapping[int, Moves]], state: dict[int, Progress])
     return state
 
 
-def _grouped_sums(growing: set[int], state: Mapping[int, Progress]) -> Iterator[tuple[tuple[int, int], Sums]]:
-    for index in growing.intersection(state):
+def _grouped_sums(
+    pending: Sequence[Mapping[int, Moves]], growing: set[int], state: dict[int, Progress]
+) -> Iterator[tuple[tuple[int, int], tuple]]:
+    """A block's sums by fit and group of nodes."""
+    for index in growing.intersection(_follow(pending, state)):
         keys, values = state[index].sums()
         groups = keys // (NODES_PER_GROUP * state[index].fit.slot_offsets[-1])
         for start, stop in pairwise(np.diff(groups, prepend=-1, append=-1).nonzero()[0]):
-            yield (index, int(groups[start])), Sums(keys[start:stop], values[:, start:stop])
-
-
-def _choose(fits: Mapping[int, tuple], group: tuple[tuple[int, int], Sums]) -> tuple[int, Splits]:
-    (index, _), sums = group
-    fit, node_keys = fits[index]
-    return index, best_splits(fit, sums, node_keys)
+            yield (index, int(groups[start])), (keys[start:stop], values[:, start:stop])
 
 
-def _by_key(pairs: Sequence[tuple]) -> dict:
-    ordered = sorted(pairs, key=itemgetter(0))
-    return {key: [value for _, value in alike] for key, alike in groupby(ordered, key=itemgetter(0))}
+def _choose(fits: Sequence[Fit], node_keys: Mapping, parts: Iterable[tuple]) -> list[tuple[int, Splits]]:
+    """Merge the blocks' sums of each group as they come, and find the group's splits."""
+    merged: dict[tuple[int, int], Sums] = {}
+    for group, part in parts:
+        merged[group] = merged[group].plus(Sums(*part)) if group in merged else Sums(*part)
+    return [(index, best_splits(fits[index], sums, node_keys[index])) for (index, _), sums in merged.items()]
 
 
 class _Frontier:
