@@ -25,8 +25,9 @@ LEVELS_PER_CHECKPOINT = 10
 # The sums of this many nodes are merged and searched for splits in one place.
 NODES_PER_GROUP = 4_096
 
-# Sums that cannot have more entries than this are collected, which spares a shuffle. The splits are the same.
-MAX_COLLECTED_SUMS = 1_000_000
+# Sums that cannot have more entries than this, about 100 MB, are collected, which spares a shuffle.
+# The splits are the same either way.
+MAX_COLLECTED_SUMS = 3_000_000
 
 _NEVER = np.iinfo(np.int32).max
 

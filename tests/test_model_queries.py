@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 
 from comeback.domains import NUMERIC_FEATURES
+from comeback.ml.grids import GRIDS
 from comeback.plans.training import sweep_freeze_point
 from comeback.queries import catalogue, models
 from tests import brute_force
@@ -25,7 +26,7 @@ NUMERIC = list(NUMERIC_FEATURES)
 
 @pytest.fixture(scope="module")
 def result(spark, data_dir):
-    names = [name for name, query in catalogue().items() if hasattr(query, "__wrapped__")] + ["run_full_study"]
+    names = [name for name, query in catalogue().items() if hasattr(query, "__wrapped__") and name != "final_holdout"]
     with computed_ahead(lambda name: catalogue()[name](spark, data_dir).toPandas(), zip(names)) as cached:
         yield cached
 
@@ -36,6 +37,13 @@ def cohort(data_dir, result) -> pd.DataFrame:
     return processed.merge(result("stratified_split"), validate="1:1")
 
 
+@pytest.fixture
+def short_search(monkeypatch):
+    """Narrow the boosting grid for queries that only repeat the search of which two others run the whole."""
+    narrowed = GRIDS["boosted_trees"].with_values({"rate": [0.1], "depth": [3, 5], "rounds": [50]})
+    monkeypatch.setitem(GRIDS, "boosted_trees", narrowed)
+
+
 def optimal_probability(fitted: pd.DataFrame, rows: pd.DataFrame, keep=slice(None)) -> np.ndarray:
     x, points = (brute_force.encode(fitted, frame, NUMERIC)[:, keep] for frame in (fitted, rows))
     coefficients, intercept, _ = brute_force.balanced_logistic(x, fitted.label.to_numpy())
@@ -157,6 +165,7 @@ def test_a_search_tests_only_its_best_candidate(result, cohort, name, size):
     assert best.test_f1 == pytest.approx(best.mean_f1, abs=0.06)
 
 
+@pytest.mark.usefixtures("short_search")
 def test_the_final_model_is_fitted_on_all_but_the_test_rows_and_beats_always_predicting_1(result, cohort):
     is_test = cohort.split == "test"
     assert sorted(result("union_train_validation").user_id) == sorted(cohort.user_id[~is_test])
@@ -177,7 +186,7 @@ def test_a_reloaded_model_scores_everyone_the_same(result, data_dir):
     assert scores.probability_before.equals(scores.probability_after)
 
 
-def test_the_study_of_the_sample_pages_predicts_every_author(result):
+def test_the_study_of_the_sample_pages_predicts_every_author(result, short_search):
     authors = result("run_full_study")
     assert authors.user_id.is_unique and set(authors.split) == {"train", "validation", "test"}
     assert authors.prediction.eq(authors.probability > 0.5).all()
