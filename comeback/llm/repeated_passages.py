@@ -15,8 +15,9 @@ Every window that is not found to be first is a repeat, so nothing is ever joine
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -144,14 +145,21 @@ def _runs_by_suffix_arrays(passages: DataFrame, window: int, anchor_lengths: Seq
             break
         passages = sized.where(crowded).select("doc_id", "start", "bytes")
 
-    def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for chunk in whole_groups(chunks(batches, "bytes", SORTED_BYTES // 4), "anchor", SORTED_BYTES):
-            lanes = run_offsets(chunk["anchor"].to_numpy())
-            yield _in_documents(chunk, first_occurrences(*flat_bytes(chunk["bytes"]), lanes, window))
-
     dealt = reduce(DataFrame.union, shares).repartition(shuffle_partitions(passages.sparkSession), "anchor")
     # Anchors that are sorted side by side take as many steps as the largest, so the large ones stay together.
-    return map_batches(dealt.sortWithinPartitions("anchor_bytes", "anchor", "doc_id", "start"), sort_suffixes, _RUN)
+    ordered = dealt.sortWithinPartitions("anchor_bytes", "anchor", "doc_id", "start")
+    return map_batches(ordered, partial(_sort_suffixes, window=window), _RUN)
+
+
+def _sort_suffixes(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[Sequence]:
+    """The first occurrences among each anchor's fragments. Where only one place is left, no two windows can match."""
+    for fragments in whole_groups(chunks(batches, "bytes", SORTED_BYTES // 4), "anchor", SORTED_BYTES):
+        sizes = np.diff(run_offsets(fragments["anchor"].to_numpy()))
+        has_rivals = (sizes > 1).repeat(sizes) | fragments["recurs"].to_numpy(zero_copy_only=False)
+        yield fragments.select(["doc_id", "start", "stop"]).filter(~has_rivals).columns
+        if len(rivals := fragments.filter(has_rivals)):
+            lanes = run_offsets(rivals["anchor"].to_numpy())
+            yield _in_documents(rivals, first_occurrences(*flat_bytes(rivals["bytes"]), lanes, window))
 
 
 def _distinct_fragments(passages: DataFrame, window: int, anchor_length: int) -> DataFrame:
@@ -160,13 +168,14 @@ def _distinct_fragments(passages: DataFrame, window: int, anchor_length: int) ->
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for chunk in chunks(batches, "bytes", max(1, HASHED_BYTES * (window - anchor_length + 1) // window)):
             data, offsets = flat_bytes(chunk["bytes"])
-            runs, hashes, _ = anchored_runs(data, offsets, window, anchor_length)
+            runs, hashes, recurs = anchored_runs(data, offsets, window, anchor_length)
             lengths = runs.stop - runs.start + window - 1
             cut = data[ranges(offsets[runs.row] + runs.start, lengths)]
-            yield *_in_documents(chunk, runs), hashes, binaries(cut, offsets_of(lengths))
+            yield *_in_documents(chunk, runs), hashes, recurs, binaries(cut, offsets_of(lengths))
 
-    copies = map_batches(passages, fragments, f"{_RUN}, anchor bigint, bytes binary").groupBy("anchor", "bytes")
-    return copies.agg(F.expr("min(struct(doc_id, start)) AS earliest")).select("anchor", "earliest.*", "bytes")
+    copies = map_batches(passages, fragments, f"{_RUN}, anchor bigint, recurs boolean, bytes binary")
+    earliest = copies.groupBy("anchor", "recurs", "bytes").agg(F.expr("min(struct(doc_id, start, stop)) AS place"))
+    return earliest.select("anchor", "place.*", "recurs", "bytes")
 
 
 def _in_documents(passages: pa.RecordBatch, runs: Runs) -> Sequence:
