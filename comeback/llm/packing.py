@@ -98,7 +98,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, search: Search = Search())
     if n_fitting < n_rows:
         raise Refusal(f"{n_rows - n_fitting:,} pieces have no length from 1 to {capacity:,}")
     places = _places(numbered.select("row", "size"), max(1, -(-n_rows // search.pool_pieces)), capacity, search)
-    return numbered.join(places, "row").select("piece.*", "sequence_id", "offset")
+    # The places are narrow, so hashing them spares a sort of the wide rows.
+    return numbered.join(places.hint("shuffle_hash"), "row").select("piece.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
