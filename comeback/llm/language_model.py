@@ -1,16 +1,15 @@
 """Scoring documents with an n-gram model of the corpus itself, however large that model grows.
 
 The model is never pruned, collected or broadcast. Texts are tokenised once into blocks of a few megabytes. Each
-block sends its distinct n-grams, with its own training counts, to the shards that own their keys, and gets the
-corpus-wide counts back in the same order (after Brants and others, 2007). From those it builds its part of the
-backoff automaton and reads its texts. A frequent n-gram is one entry per block, so there are no hot keys.
+block counts its distinct n-grams and gets their corpus-wide counts in return (see `shared_counts`). From those it
+builds its part of the backoff automaton and reads its texts.
 
 Words and n-grams are told apart by 64-bit hashes. Among a trillion n-grams, about one in twenty million shares a key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -21,11 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from comeback.errors import Refusal
-from comeback.llm.arrays import lists, offsets_of, run_offsets, sums
+from comeback.llm.arrays import lists, run_offsets, sums
 from comeback.llm.backoff_automaton import END, BackoffAutomaton, Smoothing, gram_keys
 from comeback.llm.batches import chunks, map_batches, texts_of
 from comeback.llm.joins import shuffle_partitions
 from comeback.llm.scratch import scratch_tables, stored
+from comeback.llm.shared_counts import REQUEST, pack, requests_of, total_counts, unpack
 from comeback.llm.words import distinct_words, hashes, split_words
 
 # How often a history of one word, and of two, must have been seen to count as much as the shorter history does.
@@ -36,8 +36,6 @@ BLOCK_BYTES = 2 << 20
 SHARD_TOKENS = 1 << 19
 
 _BLOCK = "doc_ids array<bigint>, held_out array<boolean>, n_tokens bigint, word_keys binary, tokens binary"
-_REQUEST = "shard int, block bigint, keys binary, counts binary"
-_REPLY = "shard int, block bigint, counts binary, n_tokens bigint, n_distinct bigint"
 _SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, score double"
 
 
@@ -56,23 +54,22 @@ def score_documents(
     """
     if min(concentrations, default=1) <= 0:
         raise Refusal(f"Concentrations must be positive, not {concentrations}")
-    spark = docs.sparkSession
+    spark, n_partitions = docs.sparkSession, shuffle_partitions(docs.sparkSession)
     texts = texts_of(docs, F.lit(False if held_out is None else held_out).eqNullSafe(True).alias("held_out"))
     with scratch_tables(spark, "language-model") as store:
         # Once stored, the blocks and their numbers stay the same however often a later task is retried.
         blocks = store(map_batches(texts, _blocks, _BLOCK).withColumn("block", F.monotonically_increasing_id()))
-        n_tokens, n_partitions = blocks.selectExpr("coalesce(sum(n_tokens), 1)").first()[0], shuffle_partitions(spark)
+        n_blocks, n_tokens = blocks.selectExpr("count(*)", "coalesce(sum(n_tokens), 1)").first()
         n_shards = n_partitions * -(-n_tokens // (SHARD_TOKENS * n_partitions))
-        replies = []
-        for length in range(1, len(concentrations) + 2):
-            requests = map_batches(blocks, partial(_requests, length=length, n_shards=n_shards), _REQUEST)
-            counted = requests.repartitionById(n_partitions, "shard").groupBy("shard").applyInArrow(_reply, _REPLY)
-            replies.append(store(counted).withColumn("length", F.lit(length)))
-        words = replies[0].selectExpr("coalesce(sum(n_tokens), 0)", "coalesce(sum(n_distinct), 0)").first()
+        replies = [
+            total_counts(partial(_requests, blocks, n), n_blocks, n_shards, store).withColumn("length", F.lit(n))
+            for n in range(1, len(concentrations) + 2)
+        ]
+        words = replies[0].selectExpr("coalesce(sum(n_total), 0)", "coalesce(sum(n_distinct), 0)").first()
         smoothing = Smoothing(*words, tuple(concentrations))
 
-        counts = reduce(DataFrame.union, replies).where("block IS NOT NULL").drop("n_tokens", "n_distinct")
-        paired = blocks.groupBy("block").cogroup(counts.groupBy("block"))
+        counts = reduce(DataFrame.union, replies).where("sender IS NOT NULL").drop("n_total", "n_distinct")
+        paired = blocks.groupBy("block").cogroup(counts.groupBy("sender"))
         scores = stored(paired.applyInArrow(lambda block, own: _score(block, own, smoothing), _SCORES), "text-scores")
     return scores.selectExpr(
         *("doc_id", "held_out", "n_tokens", "n_known", f"{smoothing.n_tokens}L AS train_tokens"),
@@ -88,46 +85,30 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         tokens = np.insert(places + 1, offsets[1:], END)
         per_text = (lists(chunk[name], np.array([0, len(chunk)])) for name in ("doc_id", "held_out"))
         # No word is empty, so the empty string stands for the end token.
-        yield *per_text, [len(tokens)], [_pack(hashes([b"", *distinct]))], [_pack(tokens)]
-
-
-def _requests(batches: Iterator[pa.RecordBatch], length: int, n_shards: int) -> Iterator[Sequence]:
-    """Each block's distinct n-grams with their training counts, in order of key, cut into the shards' ranges."""
-    for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
-        tokens, word_keys, offsets = _open(block)
-        *_, keys = gram_keys(tokens, word_keys, length)
-        is_held_out = block["held_out"][0].values.to_numpy(zero_copy_only=False).repeat(np.diff(offsets))
-        distinct, counts = np.unique(keys, return_counts=True)
-        withheld, n_withheld = np.unique(keys[is_held_out], return_counts=True)
-        counts[distinct.searchsorted(withheld)] -= n_withheld
-        shard = (distinct >> np.uint64(32)) * np.uint64(n_shards) >> np.uint64(32)
-        edges = run_offsets(shard)
-        parts = ([_pack(values[start:stop]) for start, stop in pairwise(edges)] for values in (distinct, counts))
-        yield shard[edges[:-1]], pa.repeat(block["block"][0], len(edges) - 1), *parts
-
-
-def _reply(requests: pa.Table) -> pa.Table:
-    """Answer a shard's requests with total counts. A last row, without a block, has the shard's totals."""
-    keys = [_unpack([packed]) for packed in requests["keys"]]
-    gram = np.unique(np.concatenate(keys), return_inverse=True)[1]
-    totals = np.bincount(gram, _unpack(requests["counts"]).astype(np.float64)).astype(np.int64)
-    answers = np.split(totals[gram], offsets_of([len(part) for part in keys])[1:-1])
-    return pa.table(
-        {
-            "shard": pa.repeat(requests["shard"][0], len(answers) + 1),
-            "block": pa.array([*requests["block"].to_pylist(), None]),
-            "counts": pa.array([*map(_pack, answers), None]),
-            "n_tokens": np.pad([totals.sum()], (len(answers), 0)),
-            "n_distinct": np.pad([(totals > 0).sum()], (len(answers), 0)),
-        }
-    )
+        yield *per_text, [len(tokens)], [pack(hashes([b"", *distinct]))], [pack(tokens)]
+
+
+def _requests(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
+    """Each block's distinct n-grams of one length, with their counts in its training texts."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+            tokens, word_keys, offsets = _open(block)
+            *_, keys = gram_keys(tokens, word_keys, length)
+            is_held_out = block["held_out"][0].values.to_numpy(zero_copy_only=False).repeat(np.diff(offsets))
+            distinct, counts = np.unique(keys, return_counts=True)
+            withheld, n_withheld = np.unique(keys[is_held_out], return_counts=True)
+            counts[distinct.searchsorted(withheld)] -= n_withheld
+            yield requests_of(block["block"][0].as_py(), distinct, counts, n_shards).columns
+
+    return map_batches(blocks, counted, REQUEST)
 
 
 def _score(block: pa.Table, replies: pa.Table, smoothing: Smoothing) -> pa.Table:
     tokens, word_keys, offsets = _open(block)
     replies = replies.sort_by([("length", "ascending"), ("shard", "ascending")])
     by_order = pairwise(run_offsets(replies["length"].to_numpy()))
-    counts = [_unpack(replies["counts"][start:stop]).view(np.int64) for start, stop in by_order]
+    counts = [unpack(replies["counts"][start:stop]).view(np.int64) for start, stop in by_order]
     automaton = BackoffAutomaton(tokens, word_keys, counts, smoothing)
     return pa.table(
         {
@@ -143,22 +124,5 @@ def _score(block: pa.Table, replies: pa.Table, smoothing: Smoothing) -> pa.Table
 
 def _open(block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of a one-row table, the keys of its words, and the offsets of its texts."""
-    tokens = _unpack(block["tokens"]).view(np.int64)
-    return tokens, _unpack(block["word_keys"]), np.append(0, (tokens == END).nonzero()[0] + 1)
-
-
-def _pack(numbers: np.ndarray) -> bytes:
-    """Unsigned numbers as their width and then byte by byte, all first bytes first, which compresses well."""
-    width = max(1, (int(numbers.max()).bit_length() + 7) // 8)
-    return bytes([width]) + numbers.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
-
-
-def _unpack(packed: Iterable[pa.BinaryScalar]) -> np.ndarray:
-    """The numbers of some results of `_pack`, end to end."""
-    planes = [data[1:].reshape(data[0], -1) for data in (np.frombuffer(part.as_buffer(), np.uint8) for part in packed)]
-    offsets = offsets_of([part.shape[1] for part in planes])
-    numbers = np.zeros((offsets[-1], 8), np.uint8)
-    for part, (start, stop) in zip(planes, pairwise(offsets)):
-        for place, plane in enumerate(part):
-            numbers[start:stop, place] = plane
-    return numbers.view("<u8").ravel()
+    tokens = unpack(block["tokens"]).view(np.int64)
+    return tokens, unpack(block["word_keys"]), np.append(0, (tokens == END).nonzero()[0] + 1)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from comeback.llm import language_model, queries
+from comeback.llm import language_model, queries, shared_counts
 from comeback.llm.language_model import score_documents
 from tests.helpers import rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, lower_words, prose, with_clashes
@@ -40,8 +40,11 @@ class CountedModel:
         return len(grams), sum(gram[-1:] in self.counts for gram in grams), self.histories[()], base, full
 
 
-@pytest.mark.parametrize("strengths", [(), language_model.CONCENTRATIONS, (30, 2, 0.5)])
-def test_the_automaton_scores_as_the_recursive_formula_does(spark, monkeypatch, strengths):
+@pytest.mark.parametrize(
+    ("strengths", "fan_in"), [((), 1024), (language_model.CONCENTRATIONS, 1024), ((30, 2, 0.5), 1024), ((30,), 6)]
+)
+def test_the_automaton_scores_as_the_recursive_formula_does(spark, monkeypatch, strengths, fan_in):
+    monkeypatch.setattr(shared_counts, "FAN_IN", fan_in)
     monkeypatch.setattr(language_model, "BLOCK_BYTES", 2000)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 2000)
     texts = [*ODD_TEXTS, *(prose(seed, seed % 40) for seed in range(100)), prose(20_000, 0)]
