@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import operator
 import pickle
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import pairwise
@@ -31,6 +32,9 @@ MAX_COLLECTED_SUMS = 3_000_000
 
 _NEVER = np.iinfo(np.int32).max
 
+# Searches in several threads choose their splits in turn. Side by side they only contend for the interpreter.
+_CHOOSING = threading.Lock()
+
 
 def grow_trees(blocks: RDD[Block], n_blocks: Sequence[int], fit: Fit, max_nodes: int) -> list[Tree]:
     """The trees of one fit, with bin numbers as thresholds. It fails as soon as they have too many nodes."""
@@ -65,7 +69,9 @@ def _grow(blocks: RDD[Block], n_blocks: Sequence[int], frontiers: Sequence[_Fron
         node_keys = {index: frontier.keys for index, frontier in growing.items()}
         most = sum(n_blocks[at.fit.binning] * len(at.tree) * at.fit.slot_offsets[-1] for at in growing.values())
         if most <= MAX_COLLECTED_SUMS:
-            chosen = _choose(fits, node_keys, sums.collect())
+            parts = sums.collect()
+            with _CHOOSING:
+                chosen = _choose(fits, node_keys, parts)
         else:
             dealt = sums.partitionBy(states.getNumPartitions())
             chosen = dealt.mapPartitions(choose.given(pickled_fits, node_keys)).collect()
@@ -108,6 +114,7 @@ def _grouped_sums(
     pending: Sequence[Mapping[int, Moves]], growing: set[int], state: dict[int, Progress]
 ) -> Iterator[tuple[tuple[int, int], tuple]]:
     """A block's sums by fit and group of nodes."""
+    _reuse_freed_memory()
     for index in growing.intersection(_follow(pending, state)):
         keys, values = state[index].sums()
         groups = keys // (NODES_PER_GROUP * state[index].fit.slot_offsets[-1])
@@ -117,12 +124,18 @@ def _grouped_sums(
 
 def _choose(fits: Sequence[Fit], node_keys: Mapping, parts: Iterable[tuple]) -> list[tuple[int, Splits]]:
     """Merge the blocks' sums of each group as they come, and find the group's splits."""
+    _reuse_freed_memory()
     merged: dict[tuple[int, int], Sums] = {}
     for group, part in parts:
         merged[group] = merged[group].plus(Sums(*part)) if group in merged else Sums(*part)
     return [(index, best_splits(fits[index], sums, node_keys[index])) for (index, _), sums in merged.items()]
 
 
+def _reuse_freed_memory() -> None:
+    """Once it has freed a large array, glibc keeps smaller ones for reuse. Page faults else take half of a pass."""
+    np.empty(16 << 20, np.uint8)
+
+
 class _Frontier:
     """The open nodes of one fit: the `tree` of each, and in a forest its random key. `table` keeps the model."""
 

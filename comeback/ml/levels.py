@@ -8,6 +8,7 @@ are the same in whatever order blocks are merged.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -127,10 +128,7 @@ class Sums(NamedTuple):
 
     def plus(self, other: Sums) -> Sums:
         """The sums of both."""
-        keys = np.append(self.keys, other.keys)
-        order = keys.argsort(kind="stable")
-        starts = np.diff(keys[order], prepend=-1).nonzero()[0]
-        return Sums(keys[order[starts]], np.add.reduceat(np.hstack([self.values, other.values])[:, order], starts, 1))
+        return _summed(np.append(self.keys, other.keys), np.hstack([self.values, other.values]))
 
 
 class Splits(NamedTuple):
@@ -155,10 +153,10 @@ class Progress:
     def follow(self, moves: Moves) -> None:
         """Move the cells one level down, and count tn, fn, fp and tp at the stops that are due."""
         bins = self.block.bins
-        own_bin = bins.take(moves.feature[self.nodes] + np.arange(0, bins.size, bins.shape[1]))
-        child = moves.first_child[self.nodes] + (own_bin > moves.threshold[self.nodes])
-        self.nodes = moves.next_node[child]
-        self.totals += moves.output[child]
+        own_bin = bins.take(moves.feature.take(self.nodes) + np.arange(0, bins.size, bins.shape[1]))
+        child = moves.first_child.take(self.nodes) + (own_bin > moves.threshold.take(self.nodes))
+        self.nodes = moves.next_node.take(child)
+        self.totals += moves.output.take(child)
         for lane, root in moves.roots.items():
             self.nodes[lane] = root
         for n_trees in moves.due:
@@ -168,20 +166,22 @@ class Progress:
     def sums(self) -> Sums:
         """This block's part of the statistics of every open node and slot. A search has no use for covers."""
         fit, block, n_slots = self.fit, self.block, self.fit.slot_offsets[-1]
-        statistics = fit.rule.statistics(block, self.totals, fit.sizes)[: 2 if fit.stops else None]
-        statistics = np.broadcast_to(np.rint(statistics / fit.unit), (len(statistics), *self.nodes.shape))
-        counted = (self.nodes != CLOSED) & statistics.any(axis=0)
-        lane, entry = counted.take(block.entry_cell, axis=1).nonzero()
-        places = lane * self.nodes.shape[1] + block.entry_cell[entry]
-        keys, index = _distinct(self.nodes.take(places) * n_slots + block.entry_slot[entry])
-        return Sums(keys, np.array([np.bincount(index, values.take(places)) for values in statistics], np.int64))
+        statistics = np.rint(fit.rule.statistics(block, self.totals, fit.sizes)[: 2 if fit.stops else None] / fit.unit)
+        # Cells that do not count are summed in a node before the first, which is faster than picking the others.
+        first_keys = (self.nodes - CLOSED) * statistics.any(axis=0) * n_slots
+        entry_keys = first_keys.take(block.entry_cell, axis=1) + block.entry_slot
+        by_entry = (np.broadcast_to(values.take(block.entry_cell, axis=1), entry_keys.shape) for values in statistics)
+        keys, sums = _summed(entry_keys, by_entry)
+        start = keys.searchsorted(n_slots)
+        return Sums(keys[start:] - n_slots, sums[:, start:])
 
 
 def best_splits(fit: Fit, sums: Sums, node_keys: np.ndarray | None) -> Splits:
     """The best split of each node in some complete sums. With random `node_keys`, each draws its features."""
-    node, slot = np.divmod(sums.keys, fit.slot_offsets[-1])
+    node = sums.keys // fit.slot_offsets[-1]
+    slot = sums.keys - node * fit.slot_offsets[-1]
     is_total = slot == 0
-    place, whole = is_total.cumsum() - 1, sums.values[:, is_total]
+    place, whole = is_total.cumsum() - 1, sums.values.compress(is_total, axis=1)
     feature = np.arange(len(fit.slot_offsets) - 1).repeat(np.diff(fit.slot_offsets))[slot]
     # Each slot stands for the split just before it, whose right side is the rest of that feature's slots.
     is_first = is_total | np.roll(is_total, 1) | (feature != np.roll(feature, 1))
@@ -220,6 +220,12 @@ def scrambled(keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> 31
 
 
+def _summed(keys: np.ndarray, statistics: Iterable[np.ndarray]) -> Sums:
+    """The sums of some whole numbers by key."""
+    distinct, index = _distinct(keys.ravel())
+    return Sums(distinct, np.array([np.bincount(index, values.ravel()) for values in statistics], np.int64))
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """`np.unique` with the inverse, but by a table where the keys are dense enough for that to beat sorting."""
     if keys.max(initial=0) >= 32 * len(keys):
