@@ -26,8 +26,8 @@ LEVELS_PER_CHECKPOINT = 10
 # The sums of this many nodes are merged and searched for splits in one place.
 NODES_PER_GROUP = 4_096
 
-# Sums that cannot have more entries than this, about 100 MB, are collected, which spares a shuffle.
-# The splits are the same either way.
+# All passes of a growth together collect at most this many entries of sums, about 100 MB, which spares small fits
+# their shuffles. The other sums are merged by the executors, which return only the splits, the same either way.
 MAX_COLLECTED_SUMS = 3_000_000
 
 _NEVER = np.iinfo(np.int32).max
@@ -61,15 +61,16 @@ def _grow(blocks: RDD[Block], n_blocks: Sequence[int], frontiers: Sequence[_Fron
     states = blocks.map(lambda at: {i: Progress(fit, at) for i, fit in enumerate(fits) if fit.binning == at.binning})
     follow, grouped_sums, choose = map(_Pickled, (_follow, _grouped_sums, _choose))
     pending = [_Pickled({index: frontier.advance([]) for index, frontier in enumerate(frontiers)})]
-    pickled_fits = _Pickled(fits)
+    pickled_fits, n_collected = _Pickled(fits), 0
     while growing := {index: frontier for index, frontier in enumerate(frontiers) if len(frontier.tree)}:
         if len(pending) >= LEVELS_PER_CHECKPOINT or not states.is_checkpointed:
             states, pending = _checkpointed(states.map(follow.given(pending))), []
         sums = states.flatMap(grouped_sums.given(pending, set(growing)))
         node_keys = {index: frontier.keys for index, frontier in growing.items()}
         most = sum(n_blocks[at.fit.binning] * len(at.tree) * at.fit.slot_offsets[-1] for at in growing.values())
-        if most <= MAX_COLLECTED_SUMS:
+        if n_collected + most <= MAX_COLLECTED_SUMS:
             parts = sums.collect()
+            n_collected += sum(len(keys) for _, (keys, _) in parts)
             with _CHOOSING:
                 chosen = _choose(fits, node_keys, parts)
         else:

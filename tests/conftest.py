@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from comeback.limits import Limit
+from comeback.ml import growing
 from comeback.operators import ordering, skew
 from comeback.session import build_session
 
@@ -53,6 +54,19 @@ def set_limit(spark, request):
     return change
 
 
+@pytest.fixture
+def collected_sums(monkeypatch) -> list[int]:
+    """The number of entries in each part of a tree level's sums that is merged outside the executors."""
+    sizes, original = [], growing.Sums
+
+    def counted(keys, values):
+        sizes.append(len(keys))
+        return original(keys, values)
+
+    monkeypatch.setattr(growing, "Sums", counted)
+    return sizes
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Make a few hundred rows enough to be sorted in many slices."""

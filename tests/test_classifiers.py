@@ -86,6 +86,17 @@ def test_trees_do_not_depend_on_order_layout_or_where_sums_are_merged(spark, cla
     np.testing.assert_array_equal(first, second)
 
 
+def test_the_limit_on_collected_sums_holds_for_all_passes_together(spark, monkeypatch, collected_sums):
+    classifier = BoostedTrees(15, 2, positive_weight=0.5)
+    expected = probabilities(spark, fit_pipeline(to_spark(spark, TRAIN), classifier), NEW)
+    limit = sum(collected_sums) // 2
+    collected_sums.clear()
+    monkeypatch.setattr(growing, "MAX_COLLECTED_SUMS", limit)
+    found = probabilities(spark, fit_pipeline(to_spark(spark, TRAIN), classifier), NEW)
+    assert 0 < sum(collected_sums) <= limit
+    np.testing.assert_array_equal(found, expected)
+
+
 @pytest.mark.parametrize("n_rows", [3_000, 60_000])
 def test_bins_and_learner_are_the_same_at_every_size_and_no_task_holds_all_cells(spark, n_rows):
     rows = spark.range(n_rows).selectExpr("id % 100 AS kind", "rand(1) AS x", "rand(100) AS y", "int(x > y) AS label")
