@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -27,6 +27,9 @@ MIN_BLOCKS = 2
 # Starting a task costs about as much as moving this many cells down one tree.
 MIN_TASK_WORK = 150_000
 
+# A task holds the sums of all its blocks, so it gets no further blocks beyond this much work.
+MAX_TASK_WORK = 1_000_000
+
 
 class View(NamedTuple):
     """The features that a fit may use, and the fold that it must not see."""
@@ -84,30 +87,36 @@ def bin_edges(
     return edges
 
 
+def count_blocks(n_cells: int) -> int:
+    """Into how many blocks a binning with this many training cells is dealt."""
+    return max(MIN_BLOCKS, -(-n_cells // BLOCK_CELLS))
+
+
 def blocks_of(
-    rows: DataFrame, binnings: Sequence[Binning], n_lanes: int = 1
+    rows: DataFrame, binnings: Sequence[Binning], work_of: Callable[[Sequence[int]], int] = sum
 ) -> tuple[RDD[Block], list[ClassCounts], list[int]]:
-    """The blocks of all binnings, and for each binning its training rows by label and its number of blocks.
+    """The blocks of all binnings, and for each binning its training rows by label and its number of training cells.
 
-    Which block holds a training cell, and in which place, depends on the training cells alone. `n_lanes`, the
-    trees that will grow on a block at a time, decides only among how many tasks the blocks are shared.
+    Which block holds a training cell, and in which place, depends on the training cells alone. Given their numbers,
+    `work_of` tells how many cells a pass moves down a tree, which decides only among how many tasks they are shared.
     """
     counts = ", ".join(f"sum(if(kind = {kind}, copies, 0))" for kind in range(4))
     binned = rows.mapInArrow(partial(_binned, binnings), "binning int, bins array<int>, kind int, copies bigint")
     cells = checkpoint(binned.groupBy("binning", "bins").agg(F.expr(f"array({counts}) AS counts")))
     totals = expressions("sum(counts[0])", "sum(counts[1])", "count_if(counts[0] + counts[1] > 0)")
     totals = sorted(cells.groupBy("binning").agg(*totals).collect())
-    n_blocks = [max(MIN_BLOCKS, -(-n_cells // BLOCK_CELLS)) for *_, n_cells in totals]
+    n_cells = [row[-1] for row in totals]
+    n_blocks, work = list(map(count_blocks, n_cells)), work_of(n_cells)
 
     first_block = np.cumsum([0, *n_blocks]).tolist()
     number = F.pmod(F.xxhash64("bins"), F.get(constant(n_blocks, "array<int>"), "binning")).cast("int")
     place = F.get(constant(first_block, "array<int>"), "binning") + number
-    n_useful = n_lanes * sum(n_cells for *_, n_cells in totals) // MIN_TASK_WORK
-    n_partitions = max(MIN_BLOCKS, min(n_useful, first_block[-1], rows.sparkSession.sparkContext.defaultParallelism))
+    n_useful = min(work // MIN_TASK_WORK, rows.sparkSession.sparkContext.defaultParallelism)
+    n_partitions = min(max(MIN_BLOCKS, n_useful, -(-work // MAX_TASK_WORK)), first_block[-1])
     dealt = cells.withColumns({"number": number, "place": place}).repartitionById(n_partitions, "place")
     listed = dealt.groupBy("place", "binning", "number").agg(F.expr("sort_array(collect_list(struct(bins, counts)))"))
     blocks = listed.rdd.map(partial(_block, [binning.slot_offsets for binning in binnings]))
-    return blocks, [ClassCounts(*row[1:3]) for row in totals], n_blocks
+    return blocks, [ClassCounts(*row[1:3]) for row in totals], n_cells
 
 
 def _binned(binnings: Sequence[Binning], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -17,8 +17,8 @@ from itertools import pairwise
 import numpy as np
 from pyspark import RDD, cloudpickle
 
-from comeback.ml.binning import Block
-from comeback.ml.levels import CLOSED, Bagging, Fit, Moves, Progress, Splits, Sums, best_splits, scrambled
+from comeback.ml.binning import Block, count_blocks
+from comeback.ml.levels import CLOSED, Bagging, Fit, Moves, Progress, Splits, Sums, best_splits, narrowed, scrambled
 from comeback.ml.trees import LEAF, Tree, check_size
 
 LEVELS_PER_CHECKPOINT = 10
@@ -36,29 +36,27 @@ _NEVER = np.iinfo(np.int32).max
 _CHOOSING = threading.Lock()
 
 
-def grow_trees(blocks: RDD[Block], n_blocks: Sequence[int], fit: Fit, max_nodes: int) -> list[Tree]:
+def grow_trees(blocks: RDD[Block], fit: Fit, max_nodes: int) -> list[Tree]:
     """The trees of one fit, with bin numbers as thresholds. It fails as soon as they have too many nodes."""
     frontier = _Frontier(fit, _NodeTable(max_nodes))
-    _grow(blocks, n_blocks, [frontier])
+    _grow(blocks, [frontier])
     return frontier.table.trees()
 
 
-def held_out_outcomes(
-    blocks: RDD[Block], n_blocks: Sequence[int], fits: Sequence[Fit]
-) -> dict[tuple[int, int], np.ndarray]:
+def held_out_outcomes(blocks: RDD[Block], fits: Sequence[Fit]) -> dict[tuple[int, int], np.ndarray]:
     """The held-out tn, fn, fp and tp of each fit, by its index and stop. The trees are never gathered."""
 
     def outcomes(state: Mapping[int, Progress]) -> list:
         return [((index, stop), counts) for index, at in state.items() for stop, counts in at.outcomes.items()]
 
-    grown = _grow(blocks, n_blocks, [_Frontier(fit) for fit in fits])
+    grown = _grow(blocks, [_Frontier(fit) for fit in fits])
     return grown.flatMap(outcomes).reduceByKey(np.add).collectAsMap()
 
 
-def _grow(blocks: RDD[Block], n_blocks: Sequence[int], frontiers: Sequence[_Frontier]) -> RDD[dict[int, Progress]]:
+def _grow(blocks: RDD[Block], frontiers: Sequence[_Frontier]) -> RDD[dict[int, Progress]]:
     """Run passes until no fit has an open node, and return each block's final progress by fit."""
     fits = [frontier.fit for frontier in frontiers]
-    states = blocks.map(lambda at: {i: Progress(fit, at) for i, fit in enumerate(fits) if fit.binning == at.binning})
+    states = blocks.map(lambda at: {i: fit.begin(at) for i, fit in enumerate(fits) if fit.binning == at.binning})
     follow, grouped_sums, choose = map(_Pickled, (_follow, _grouped_sums, _choose))
     pending = [_Pickled({index: frontier.advance([]) for index, frontier in enumerate(frontiers)})]
     pickled_fits, n_collected = _Pickled(fits), 0
@@ -67,7 +65,7 @@ def _grow(blocks: RDD[Block], n_blocks: Sequence[int], frontiers: Sequence[_Fron
             states, pending = _checkpointed(states.map(follow.given(pending))), []
         sums = states.flatMap(grouped_sums.given(pending, set(growing)))
         node_keys = {index: frontier.keys for index, frontier in growing.items()}
-        most = sum(n_blocks[at.fit.binning] * len(at.tree) * at.fit.slot_offsets[-1] for at in growing.values())
+        most = sum(count_blocks(at.fit.n_cells) * len(at.tree) * at.fit.slot_offsets[-1] for at in growing.values())
         if n_collected + most <= MAX_COLLECTED_SUMS:
             parts = sums.collect()
             n_collected += sum(len(keys) for _, (keys, _) in parts)
@@ -78,7 +76,7 @@ def _grow(blocks: RDD[Block], n_blocks: Sequence[int], frontiers: Sequence[_Fron
             chosen = dealt.mapPartitions(choose.given(pickled_fits, node_keys)).collect()
         splits: dict[int, list[Splits]] = {index: [] for index in growing}
         for index, found in chosen:
-            splits[index].append(found)
+            splits[index].append(Splits(*found))
         pending = [*pending, _Pickled({index: frontier.advance(splits[index]) for index, frontier in growing.items()})]
     return states.map(follow.given(pending))
 
@@ -120,16 +118,20 @@ def _grouped_sums(
         keys, values = state[index].sums()
         groups = keys // (NODES_PER_GROUP * state[index].fit.slot_offsets[-1])
         for start, stop in pairwise(np.diff(groups, prepend=-1, append=-1).nonzero()[0]):
-            yield (index, int(groups[start])), (keys[start:stop], values[:, start:stop])
+            yield (index, int(groups[start])), (narrowed(keys[start:stop]), narrowed(values[:, start:stop]))
 
 
-def _choose(fits: Sequence[Fit], node_keys: Mapping, parts: Iterable[tuple]) -> list[tuple[int, Splits]]:
-    """Merge the blocks' sums of each group as they come, and find the group's splits."""
+def _choose(fits: Sequence[Fit], node_keys: Mapping, parts: Iterable[tuple]) -> list[tuple[int, tuple]]:
+    """Merge the blocks' sums of each group as they come, and find the fields of the group's splits."""
     _reuse_freed_memory()
     merged: dict[tuple[int, int], Sums] = {}
     for group, part in parts:
-        merged[group] = merged[group].plus(Sums(*part)) if group in merged else Sums(*part)
-    return [(index, best_splits(fits[index], sums, node_keys[index])) for (index, _), sums in merged.items()]
+        sums = Sums(*(numbers.astype(np.int64) for numbers in part))
+        merged[group] = merged[group].plus(sums) if group in merged else sums
+    return [
+        (index, tuple(map(narrowed, best_splits(fits[index], sums, node_keys[index]))))
+        for (index, _), sums in merged.items()
+    ]
 
 
 def _reuse_freed_memory() -> None:
@@ -144,13 +146,14 @@ class _Frontier:
         self.fit, self.table = fit, table
         self.tree = np.zeros(0, np.int64)
         self.keys = np.zeros(0, np.uint64) if isinstance(fit.rule, Bagging) else None
+        self._first_level = np.zeros(fit.rule.n_trees, np.int64)
         self._level = self._n_begun = self._n_finished = 0
 
     def advance(self, found: Sequence[Splits]) -> Moves:
         """Apply a level's splits, close the leaves that are final, and begin the trees whose turn has come.
 
         A boosted node without a split is its own child, and stays open until its tree's last level. So all of a
-        tree's leaf values are fitted to the residuals of all earlier trees.
+        tree's leaf values are fitted to the residuals of all earlier trees. A forest's wave waits for the last to end.
         """
         rule = self.fit.rule
         feature, threshold, whole, left = self._by_node(found)
@@ -161,13 +164,18 @@ class _Frontier:
         sums = np.where(side, (whole - left)[:, parent], np.where(divides, left, whole)[:, parent]) * self.fit.unit
 
         tree = self.tree[parent]
-        closes = self._level - tree * rule.stride == rule.depth
+        closes = self._level - self._first_level[tree] == rule.depth
         if isinstance(rule, Bagging):
             closes |= ~divides[parent] | (sums[0] == 0) | (sums[0] == sums[1])
         output = closes * rule.rate * sums[0] / np.maximum(sums[1] + rule.l2, self.fit.unit)
 
-        n_begun = min(rule.n_trees, self._level // rule.stride + 1) if rule.stride else rule.n_trees
-        begun, n_staying = np.arange(self._n_begun, n_begun), int((~closes).sum())
+        n_staying = int((~closes).sum())
+        if isinstance(rule, Bagging):
+            n_begun = self._n_begun if n_staying else min(rule.n_trees, self._n_begun + rule.n_lanes)
+        else:
+            n_begun = min(rule.n_trees, self._level // rule.stride + 1)
+        begun = np.arange(self._n_begun, n_begun)
+        self._first_level[begun] = self._level
         if self.table is not None:
             value = output + (tree == 0) * rule.prior(self.fit.sizes)
             self.table.add_level(feature, threshold, closes, value, sums[-1], begun)

@@ -8,6 +8,7 @@ are the same in whatever order blocks are merged.
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -45,48 +46,34 @@ class Boosting(NamedTuple):
         share = min(max(positive / (positive + sizes.negative), 1e-9), 1 - 1e-9)
         return math.log(share / (1 - share))
 
-    def statistics(self, block: Block, totals: np.ndarray, sizes: ClassCounts) -> np.ndarray:
-        """Each cell's target, weight and cover, given the trees that are finished. All lanes share them."""
-        probability = np.exp(-np.logaddexp(0, -self.prior(sizes) - totals.sum(axis=0)))
-        positive = block.training[:, 1] * self.positive_weight
-        cover = block.training[:, 0] + positive
-        return np.array([positive - cover * probability, cover * probability * (1 - probability), cover])[:, None]
-
-    def predictions(self, totals: np.ndarray, sizes: ClassCounts, n_trees: int) -> np.ndarray:
-        """Whether each cell gets label 1, when just `n_trees` are finished."""
-        return self.prior(sizes) + totals.sum(axis=0) > 0
+    def with_max_lanes(self, max_lanes: int) -> Boosting:
+        """The same rule, since the overlap of boosted trees is part of the model."""
+        return self
 
 
 class Bagging(NamedTuple):
-    """Gini trees on bootstrap samples, which all grow at once. Each depends only on the seed and its number."""
+    """Gini trees on bootstrap samples, which grow in waves. Each depends only on the seed and its number."""
 
     n_trees: int
     depth: int | None
     seed: int
+    n_waves: int = 1
 
-    stride = 0
     rate = positive_weight = 1.0
     l2 = 0.0
 
     @property
     def n_lanes(self) -> int:
         """How many trees are growing at a time."""
-        return self.n_trees
+        return -(-self.n_trees // self.n_waves)
 
     def prior(self, sizes: ClassCounts) -> float:
         """Nothing is added to the trees' shares."""
         return 0.0
 
-    def statistics(self, block: Block, totals: np.ndarray, sizes: ClassCounts) -> np.ndarray:
-        """Each cell's drawn positives and rows for each tree. A row is drawn a Poisson number of times."""
-        filled, drawn = block.training > 0, np.zeros((self.n_trees, *block.training.shape))
-        random = np.random.default_rng([self.seed, block.number])
-        drawn[:, filled] = random.poisson(block.training[filled], (self.n_trees, filled.sum()))
-        return np.array([drawn[..., 1], drawn[..., 0] + drawn[..., 1]])
-
-    def predictions(self, totals: np.ndarray, sizes: ClassCounts, n_trees: int) -> np.ndarray:
-        """Whether each cell gets label 1 from the first `n_trees`."""
-        return totals[:n_trees].sum(axis=0) / n_trees > 0.5
+    def with_max_lanes(self, max_lanes: int) -> Bagging:
+        """The same forest, grown in as few waves as this many trees at a time allow."""
+        return self._replace(n_waves=-(-self.n_trees // max_lanes))
 
 
 class Fit(NamedTuple):
@@ -96,13 +83,20 @@ class Fit(NamedTuple):
     binning: int
     slot_offsets: np.ndarray
     sizes: ClassCounts
+    n_cells: int
     stops: tuple[int, ...] = ()
 
     @property
     def unit(self) -> float:
-        """The finest power of two in whose multiples a double holds every sum exactly."""
+        """The finest power of two in whose multiples a double holds every sum exactly. Forests count whole rows."""
+        if isinstance(self.rule, Bagging):
+            return 1.0
         return 2.0 ** (math.ceil(math.log2(self.sizes.total * max(self.rule.positive_weight, 1))) - 50)
 
+    def begin(self, block: Block) -> Progress:
+        """The fit's progress in a block before the first level."""
+        return (_BaggingProgress if isinstance(self.rule, Bagging) else _BoostingProgress)(self, block)
+
 
 class Moves(NamedTuple):
     """What one level decided. An open node sends a cell to its `first_child`, or above `threshold` to the next.
@@ -141,7 +135,7 @@ class Splits(NamedTuple):
     left: np.ndarray
 
 
-class Progress:
+class Progress(ABC):
     """Where one fit stands in one block: each cell's node and finished outputs by lane, and the outcomes so far."""
 
     def __init__(self, fit: Fit, block: Block):
@@ -157,16 +151,16 @@ class Progress:
         child = moves.first_child.take(self.nodes) + (own_bin > moves.threshold.take(self.nodes))
         self.nodes = moves.next_node.take(child)
         self.totals += moves.output.take(child)
-        for lane, root in moves.roots.items():
-            self.nodes[lane] = root
         for n_trees in moves.due:
-            positive = self.fit.rule.predictions(self.totals, self.fit.sizes, n_trees)
+            positive = self._predictions(n_trees)
             self.outcomes[n_trees] = np.append(~positive @ self.block.held_out, positive @ self.block.held_out)
+        if moves.roots:
+            self._begin_trees(moves.roots)
 
     def sums(self) -> Sums:
         """This block's part of the statistics of every open node and slot. A search has no use for covers."""
         fit, block, n_slots = self.fit, self.block, self.fit.slot_offsets[-1]
-        statistics = np.rint(fit.rule.statistics(block, self.totals, fit.sizes)[: 2 if fit.stops else None] / fit.unit)
+        statistics = np.rint(self._statistics()[: 2 if fit.stops else None] / fit.unit)
         # Cells that do not count are summed in a node before the first, which is faster than picking the others.
         first_keys = (self.nodes - CLOSED) * statistics.any(axis=0) * n_slots
         entry_keys = first_keys.take(block.entry_cell, axis=1) + block.entry_slot
@@ -175,6 +169,61 @@ class Progress:
         start = keys.searchsorted(n_slots)
         return Sums(keys[start:] - n_slots, sums[:, start:])
 
+    def _begin_trees(self, roots: dict[int, int]) -> None:
+        for lane, root in roots.items():
+            self.nodes[lane] = root
+
+    @abstractmethod
+    def _statistics(self) -> np.ndarray:
+        """What is summed, by statistic, lane and cell."""
+
+    @abstractmethod
+    def _predictions(self, n_trees: int) -> np.ndarray:
+        """Whether each cell gets label 1 from the first `n_trees`, the last of which has just been finished."""
+
+
+class _BoostingProgress(Progress):
+    """All lanes share each cell's target, weight and cover, given the trees that are finished."""
+
+    def _statistics(self) -> np.ndarray:
+        rule, training = self.fit.rule, self.block.training
+        probability = np.exp(-np.logaddexp(0, -rule.prior(self.fit.sizes) - self.totals.sum(axis=0)))
+        positive = training[:, 1] * rule.positive_weight
+        cover = training[:, 0] + positive
+        return np.array([positive - cover * probability, cover * probability * (1 - probability), cover])[:, None]
+
+    def _predictions(self, n_trees: int) -> np.ndarray:
+        return self.fit.rule.prior(self.fit.sizes) + self.totals.sum(axis=0) > 0
+
+
+class _BaggingProgress(Progress):
+    """Each lane has its own drawn positives and rows of each cell. A row is drawn a Poisson number of times.
+
+    A wave draws on where the last one stopped, and its first lane starts from the total of all earlier trees. So
+    neither the samples nor the order of additions depend on the number of waves.
+    """
+
+    def __init__(self, fit: Fit, block: Block):
+        super().__init__(fit, block)
+        self._random = np.random.default_rng([fit.rule.seed, block.number])
+        self._drawn = np.zeros((2, *self.nodes.shape), np.int8)
+        self._n_earlier = self._n_begun = 0
+
+    def _begin_trees(self, roots: dict[int, int]) -> None:
+        super()._begin_trees(roots)
+        self._n_earlier, self._n_begun = self._n_begun, self._n_begun + len(roots)
+        self.totals[0], self.totals[1:] = self.totals.sum(axis=0), 0
+        training, n_lanes = self.block.training, len(self.nodes)
+        filled, drawn = training > 0, np.zeros((n_lanes, *training.shape), np.int64)
+        drawn[:, filled] = self._random.poisson(training[filled], (n_lanes, filled.sum()))
+        self._drawn = narrowed(np.array([drawn[..., 1], drawn[..., 0] + drawn[..., 1]]))
+
+    def _statistics(self) -> np.ndarray:
+        return self._drawn
+
+    def _predictions(self, n_trees: int) -> np.ndarray:
+        return self.totals[: n_trees - self._n_earlier].sum(axis=0) / n_trees > 0.5
+
 
 def best_splits(fit: Fit, sums: Sums, node_keys: np.ndarray | None) -> Splits:
     """The best split of each node in some complete sums. With random `node_keys`, each draws its features."""
@@ -220,6 +269,11 @@ def scrambled(keys: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return mixed ^ mixed >> 31
 
 
+def narrowed(numbers: np.ndarray) -> np.ndarray:
+    """Whole numbers in a small signed type that holds them all, for storing or sending."""
+    return numbers.astype(np.min_scalar_type(-1 - np.abs(numbers).max(initial=0)))
+
+
 def _summed(keys: np.ndarray, statistics: Iterable[np.ndarray]) -> Sums:
     """The sums of some whole numbers by key."""
     distinct, index = _distinct(keys.ravel())

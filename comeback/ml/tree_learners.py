@@ -12,14 +12,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import RDD
 from pyspark.ml import Model
 from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from comeback.functions.numbers import log_loss
-from comeback.limits import MAX_TREE_NODES
-from comeback.ml.binning import DEFAULT_BINS, View, blocks_of
+from comeback.limits import MAX_GROWING_LEAVES, MAX_TREE_NODES
+from comeback.ml.binning import DEFAULT_BINS, Binning, Block, View, blocks_of
 from comeback.ml.classifier import TRIAL_OUTCOMES, Classifier, TrainingSet, Trial
 from comeback.ml.growing import grow_trees, held_out_outcomes
 from comeback.ml.levels import Bagging, Boosting, Fit
@@ -97,12 +98,11 @@ class TreeLearner(Classifier):
     def fit_view(self, data: TrainingSet, view: View) -> TreeModel:
         """Fit on a part of a training set. Neither its thresholds nor its trees depend on the other rows."""
         binning = data.binning(view, self.bins)
-        blocks, (sizes,), n_blocks = blocks_of(data.rows, [binning], self.rule.n_lanes)
-        fit = Fit(self.rule, 0, binning.slot_offsets, sizes)
+        blocks, (fit,) = _blocks_and_fits(data.rows, [binning], [(self.rule, 0)])
         edges = np.concatenate(binning.edges)
         trees = [
             tree._replace(threshold=edges[fit.slot_offsets[tree.feature.clip(0)] + tree.threshold.clip(0)])
-            for tree in grow_trees(blocks, n_blocks, fit, MAX_TREE_NODES.of(data.rows.sparkSession))
+            for tree in grow_trees(blocks, fit, MAX_TREE_NODES.of(data.rows.sparkSession))
         ]
         names = [data.names[position] for position in view.features]
         return TreeModel(trees, names=names, in_log_odds=isinstance(self.rule, Boosting))
@@ -116,13 +116,10 @@ class TreeLearner(Classifier):
         for index, (learner, view) in enumerate(trials):
             family = learner.rule._replace(n_trees=0), layouts.index((view, learner.bins))
             families.setdefault(family, {})[index] = learner.n_trees
-        rules = [rule._replace(n_trees=max(stops.values())) for (rule, _), stops in families.items()]
-        blocks, sizes, n_blocks = blocks_of(data.rows, binnings, sum(rule.n_lanes for rule in rules) // len(binnings))
-        fits = [
-            Fit(rule, at, binnings[at].slot_offsets, sizes[at], tuple(stops.values()))
-            for rule, ((_, at), stops) in zip(rules, families.items())
-        ]
-        outcomes, rows = held_out_outcomes(blocks, n_blocks, fits), []
+        rules = [(rule._replace(n_trees=max(stops.values())), at) for (rule, at), stops in families.items()]
+        blocks, fits = _blocks_and_fits(data.rows, binnings, rules)
+        fits = [fit._replace(stops=tuple(stops.values())) for fit, stops in zip(fits, families.values())]
+        outcomes, rows = held_out_outcomes(blocks, fits), []
         for fit, stops in enumerate(families.values()):
             for index, n_trees in stops.items():
                 tn, fn, fp, tp = outcomes[fit, n_trees].tolist()
@@ -130,6 +127,26 @@ class TreeLearner(Classifier):
         return small_table(data.rows.sparkSession, rows, TRIAL_OUTCOMES)
 
 
+def _blocks_and_fits(
+    rows: DataFrame, binnings: Sequence[Binning], rules: Sequence[tuple[Boosting | Bagging, int]]
+) -> tuple[RDD[Block], list[Fit]]:
+    """The blocks of some binnings, and a fit for each rule on the binning of that index.
+
+    Every task gets the decisions of all growing trees, so forests grow fewer at a time the larger they can become.
+    """
+    max_leaves = MAX_GROWING_LEAVES.of(rows.sparkSession)
+
+    def paced(n_cells: Sequence[int]) -> list[tuple[Boosting | Bagging, int]]:
+        n_leaves = sum(min(n_cells[at], 2**rule.depth) if rule.depth else n_cells[at] for rule, at in rules)
+        return [(rule.with_max_lanes(max(1, max_leaves // n_leaves)), at) for rule, at in rules]
+
+    def work_of(n_cells: Sequence[int]) -> int:
+        return sum(rule.n_lanes * n_cells[at] for rule, at in paced(n_cells))
+
+    blocks, sizes, n_cells = blocks_of(rows, binnings, work_of)
+    return blocks, [Fit(rule, at, binnings[at].slot_offsets, sizes[at], n_cells[at]) for rule, at in paced(n_cells)]
+
+
 @dataclass(eq=False)
 class BoostedTrees(TreeLearner):
     """Second-order gradient boosting for log-loss, one tree per round. Label 1 weighs `positive_weight`.

@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from comeback.ml import validation
+from comeback.limits import MAX_GROWING_LEAVES
+from comeback.ml import binning, growing, validation
 from comeback.ml.classifier import Classifier, Trial
 from comeback.ml.grids import GRIDS
 from comeback.ml.logistic import BalancedLogistic
@@ -62,6 +63,27 @@ def test_trials_that_share_work_score_as_if_fitted_one_by_one(folds, classifiers
     assert rows_of(together) == rows_of(Classifier.score_trials(folds.data, trials))
 
 
+def test_large_forests_grow_in_waves_with_the_same_scores_and_trees(folds, set_limit):
+    forests = RandomForest(3), RandomForest(4), RandomForest(5), RandomForest(5, 3)
+    view = folds.view("all", 0)
+    trials = [Trial(forest, view) for forest in forests]
+    scores, trees = rows_of(RandomForest.score_trials(folds.data, trials)), forests[2].fit_view(folds.data, view).trees
+
+    set_limit(MAX_GROWING_LEAVES, 1_700)
+    with mock.patch.object(growing, "Moves", side_effect=growing.Moves) as spy:
+        assert rows_of(RandomForest.score_trials(folds.data, trials)) == scores
+        np.testing.assert_equal(forests[2].fit_view(folds.data, view).trees, trees)
+    assert {len(growing.Moves(*call.args).roots) for call in spy.call_args_list} == {0, 2, 3}
+
+
+def test_much_work_is_shared_among_more_tasks_than_there_are_cores(spark, folds, monkeypatch):
+    monkeypatch.setattr(binning, "BLOCK_CELLS", 1)
+    n_tasks = spark.sparkContext.defaultParallelism + 3
+    layout = folds.data.binning(folds.view("all"), binning.DEFAULT_BINS)
+    blocks, *_ = binning.blocks_of(folds.data.rows, [layout], lambda _: n_tasks * binning.MAX_TASK_WORK)
+    assert blocks.getNumPartitions() == n_tasks
+
+
 def test_a_stopped_search_skips_finished_candidates_but_not_for_other_rows(spark, folds, tmp_path, monkeypatch):
     monkeypatch.setattr(validation, "CANDIDATES_PER_BATCH", 2)
     candidates = {number: Candidate(BoostedTrees(3, depth=number)) for number in (1, 2, 3)}
