@@ -22,3 +22,9 @@ def test_an_unweighted_final_model_collects_few_sums(spark, source, tmp_path, co
     predictions = training.train_final_model(spark, source, str(tmp_path / "out"), GRID, weighted=False)
     assert predictions.where("prediction IS NOT NULL").count() == 300
     assert 0 < sum(collected_sums) <= 2 * LIMIT
+
+
+def test_tuning_boosted_trees_collects_few_sums(spark, source, tmp_path, collected_sums):
+    candidates = training.tune_model(spark, source, str(tmp_path / "out"), grid=GRID)
+    assert candidates.where("mean_f1 > 0.5").count() == 2
+    assert 0 < sum(collected_sums) <= 2 * LIMIT
