@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from comeback import cli
+from comeback.ml import growing
 from comeback.operators.cohort import DEFAULT_WINDOW
 from comeback.plans import cleaning, datasets, ingest, training
 from comeback.plans.study import STAGES, Study, run_study
@@ -37,6 +38,14 @@ def crawl(tmp_path, n_authors: int) -> tuple[str, list[dict]]:
     return write_pages(tmp_path / "pages.parquet", pages), log
 
 
+def test_a_study_collects_few_sums_in_its_search_and_its_refit(spark, tmp_path, monkeypatch, collected_sums):
+    monkeypatch.setattr(growing, "MAX_COLLECTED_SUMS", 250)
+    source, _ = crawl(tmp_path, 90)
+    authors = run_study(spark, source, str(tmp_path / "out"), grid=GRID | {"depth": [1], "rounds": [8]})
+    assert authors.where("prediction = label").count() == 90
+    assert 0 < sum(collected_sums) <= 2 * growing.MAX_COLLECTED_SUMS
+
+
 def test_a_stopped_study_goes_on_and_ends_like_an_unbroken_one(spark, tmp_path):
     source, log = crawl(tmp_path, 90)
     study = Study(spark, source, str(tmp_path / "stopped"), grid=GRID)
