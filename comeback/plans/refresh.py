@@ -12,7 +12,7 @@ from comeback.operators import cohort, versions
 from comeback.operators.activity import ActivityLog
 from comeback.operators.skew import broadcast_if_few
 from comeback.sources.keyed_table import KeyedTable
-from comeback.workspace import checkpoint
+from comeback.workspace import checkpoint_and_count
 
 
 def upsert_crawl(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -22,13 +22,14 @@ def upsert_crawl(spark: SparkSession, source: str, output: str) -> DataFrame:
     order or twice. Returns the table with each row's `change_type`.
     """
     table = KeyedTable(spark, f"{output}/pull_requests", PULL_REQUEST_KEY)
-    applied = _merge_crawl(spark.read.parquet(source), table)
-    if applied is None:
+    merged = _merge_crawl(spark.read.parquet(source), table)
+    if merged is None:
         return table.read().selectExpr("*", "'inserted' AS change_type")
+    applied, n_applied = merged
     changed = applied.where("NOT stored_version.updated_at <=> updated_at").selectExpr(
         *table.key, "stored_version IS NULL AS is_new"
     )
-    marked = table.read().join(broadcast_if_few(changed), table.key, "left")
+    marked = table.read().join(broadcast_if_few(changed, n_applied), table.key, "left")
     return marked.selectExpr(
         "* EXCEPT (is_new)", "decode(is_new, true, 'inserted', false, 'updated', 'kept') AS change_type"
     )
@@ -55,25 +56,28 @@ def refresh_dataset(
     if table.latest() is None:
         table.replace(rebuilt)
         return table.read().selectExpr("*", "'inserted' AS change_type")
-    changes = checkpoint(versions.changes(table.read(), rebuilt, table.key))
+    differs = "change_type != 'kept'"
+    changes, n_differing = checkpoint_and_count(versions.changes(table.read(), rebuilt, table.key), differs)
     table.merge(
         upserts=changes.where("change_type IN ('inserted', 'updated')").drop("change_type"),
         deletes=changes.where("change_type = 'deleted'"),
+        keys=changes.where(differs).select(*table.key),
+        n_keys=n_differing,
     )
     return changes
 
 
-def _merge_crawl(crawl: DataFrame, table: KeyedTable) -> DataFrame | None:
-    """Store a crawl's newest versions. Returns the rows applied, or None if the table was only now made."""
+def _merge_crawl(crawl: DataFrame, table: KeyedTable) -> tuple[DataFrame, int] | None:
+    """Store a crawl's newest versions. Returns the rows applied and their number, or None if the table is new."""
     require_columns(crawl, [*table.key, *PULL_REQUEST_VERSION], "The crawl")
     table.check_schema(crawl)
     batch = versions.newest(crawl, table.key, PULL_REQUEST_VERSION)
     if table.latest() is None:
         table.replace(batch)
         return None
-    batch = checkpoint(batch)
+    batch, n_keys = checkpoint_and_count(batch)
     keys = batch.select(*table.key)
-    touched = table.read_near(keys).join(broadcast_if_few(keys), table.key, "left_semi")
-    applied = checkpoint(versions.not_outdated(batch, touched, table.key, PULL_REQUEST_VERSION))
-    table.merge(applied.drop("stored_version"))
-    return applied
+    touched = table.read_near(keys, n_keys).join(broadcast_if_few(keys, n_keys), table.key, "left_semi")
+    applied, n_applied = checkpoint_and_count(versions.not_outdated(batch, touched, table.key, PULL_REQUEST_VERSION))
+    table.merge(applied.drop("stored_version"), n_keys=n_applied)
+    return applied, n_applied

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from comeback.errors import SchemaError
+from comeback.operators import skew
 from comeback.plans.refresh import refresh_dataset, upsert_crawl
 from comeback.sources import keyed_table
 from comeback.sources.keyed_table import KeyedTable
@@ -99,3 +100,84 @@ def test_a_stopped_refresh_ends_equal_to_a_rebuild(spark, tmp_path):
     assert changes == [(1, 0.0, "kept"), (2, 1 / 3, "updated"), (3, None, "deleted"), (4, 0.0, "inserted")]
     rebuilt = refresh_dataset(spark, write_log(tmp_path / "all.parquet", stored + recrawl), str(tmp_path / "at_once"))
     assert rows_of(KeyedTable(spark, f"{output}/dataset", ["user_id"]).read()) == rows_of(rebuilt.drop("change_type"))
+
+
+@pytest.mark.parametrize("job", [upsert_crawl, refresh_dataset])
+def test_a_large_recrawl_needs_no_job_to_count_its_keys(spark, tmp_path, monkeypatch, job):
+    stored = [pull_request(id_, id_ // 3, id_ % 3) for id_ in range(600)] + [pull_request(600, None, 500)]
+    recrawl = [pull_request(id_, id_ // 3, 0, merged=1, updated=1) for id_ in range(0, 600, 3)]
+    job(spark, write_log(tmp_path / "stored.parquet", stored), str(tmp_path))
+
+    actions, frame_type = [], type(spark.range(0))
+
+    def recorded(action):
+        return lambda frame: actions.append((action.__name__, frame.columns)) or action(frame)
+
+    with monkeypatch.context() as patch:
+        for name in ("count", "collect"):
+            patch.setattr(frame_type, name, recorded(getattr(frame_type, name)))
+        result = job(spark, write_log(tmp_path / "recrawl.parquet", recrawl), str(tmp_path))
+    assert result.where("change_type = 'updated'").count() == len(recrawl)
+    assert [(name, columns) for name, columns in actions if name == "count" or "count" in columns] == []
+
+
+def test_a_small_recrawl_rewrites_only_the_buckets_that_change(spark, tmp_path):
+    stored = [pull_request(id_, 1, 0, updated=5) for id_ in range(200)]
+    recrawl = [pull_request(id_, 1, 0, updated=4 if id_ else 6) for id_ in range(30)]
+    table = KeyedTable(spark, f"{tmp_path}/pull_requests", ["id"])
+    upsert_crawl(spark, write_log(tmp_path / "stored.parquet", stored), str(tmp_path))
+    before = table.latest().folders
+    upsert_crawl(spark, write_log(tmp_path / "recrawl.parquet", recrawl), str(tmp_path))
+    assert len(table.latest().folders.items() - before.items()) == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", [0, 1000])
+@pytest.mark.parametrize("n_plain", [0, 200])
+def test_odd_and_empty_crawls_are_merged(spark, tmp_path, monkeypatch, broadcast_limit, n_plain):
+    for module in (keyed_table, skew):
+        monkeypatch.setattr(module, "MAX_BROADCAST_KEYS", broadcast_limit)
+
+    def merged(name, rows):
+        result = upsert_crawl(spark, write_log(tmp_path / f"{name}.parquet", rows), str(tmp_path))
+        return rows_of(result, "id", "title", "change_type")
+
+    # Rows without ids, times or texts, made up for the test.
+    stored = [
+        pull_request(1, 1, 0, updated=None, title="undated"),
+        pull_request(2, 1, 0, title="dated"),
+        pull_request(3, None, None, updated=None, fetched=None, title="bare"),
+        pull_request(None, 1, 0, title="first without id"),
+    ]
+    recrawl = [
+        pull_request(1, 1, 0, title=None),
+        pull_request(2, 1, 0, updated=None, title="undated"),
+        pull_request(3, None, None, updated=None, fetched=None, title=""),
+        *(pull_request(10 + i, 1, 0, title="plain") for i in range(n_plain)),
+        pull_request(None, 1, 0, title="second without id"),
+    ]
+    expected = [
+        (1, None, "updated"),
+        (2, "dated", "kept"),
+        (3, "", "kept"),
+        *((10 + i, "plain", "inserted") for i in range(n_plain)),
+        (None, "first without id", "kept"),
+        (None, "second without id", "kept"),
+    ]
+    assert merged("nothing", []) == []
+    merged("stored", stored * 2)
+    assert merged("recrawl", recrawl * 2) == expected
+    assert merged("nothing_more", []) == [(id_, title, "kept") for id_, title, _ in expected]
+
+
+def test_a_refresh_takes_odd_and_empty_crawls(spark, tmp_path):
+    def refreshed(name, rows):
+        result = refresh_dataset(spark, write_log(tmp_path / f"{name}.parquet", rows), str(tmp_path))
+        return rows_of(result, "user_id", "days_to_reach_nth_pr", "change_type")
+
+    # Rows without ids, authors or times, made up for the test.
+    stored = [pull_request(1, 1, 0), pull_request(2, 1, 1), pull_request(3, 1, None), pull_request(4, None, 500)]
+    assert refreshed("stored", stored * 2) == []
+    assert refreshed("no_id", [pull_request(None, 1, 7)] * 2) == [(1, 7, "inserted")]
+    assert refreshed("nothing", []) == [(1, 7, "kept")]
+    assert refreshed("no_time", [pull_request(4, None, None, updated=1)]) == [(1, None, "deleted")]
+    assert rows_of(KeyedTable(spark, f"{tmp_path}/dataset", ["user_id"]).read()) == []
