upsert_pull_requests: write buckets from the tasks that hold them

Symptom: Storing the first crawl shuffled all rows twice, and every write sorted rows by bucket that already lay in one bucket.
Evidence: On 1.8 million stored rows, a 189 MB shuffle by id was followed by a 196 MB shuffle by bucket, because the two used different hashes.
Fix: New tables use Spark's shuffle hash for their buckets, so the tasks that pick the newest versions write them directly; two session settings, held only meanwhile, skip the sort and keep partitions apart. The refresh keeps its comparison's partitions apart too, so its tasks do not grow with the new file layout. Existing tables keep their buckets.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 824 -> 820 s, shuffle 4.52 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 4.33 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 376 -> 369 MB; at 6 GB of input CPU 3714 -> 2748 s, shuffle 65.29 -> 52.24 GB, spill 0.00 -> 0.00 GB, read 26.38 -> 24.68 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 867 -> 787 s, shuffle 4.35 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 4.39 -> 4.20 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 376 -> 336 MB.

@@ -12,7 +12,7 @@ from comeback.operators import cohort, versions
 from comeback.operators.activity import ActivityLog
 from comeback.operators.skew import broadcast_if_few
 from comeback.sources.keyed_table import KeyedTable
-from comeback.workspace import checkpoint_and_count
+from comeback.workspace import KEEP_PARTITIONS, checkpoint_and_count, tuned
 
 
 def upsert_crawl(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -57,7 +57,9 @@ def refresh_dataset(
         table.replace(rebuilt)
         return table.read().selectExpr("*", "'inserted' AS change_type")
     differs = "change_type != 'kept'"
-    changes, n_differing = checkpoint_and_count(versions.changes(table.read(), rebuilt, table.key), differs)
+    # A task sorts its events several times over, so merged partitions take far more memory than their bytes suggest.
+    with tuned(spark, KEEP_PARTITIONS):
+        changes, n_differing = checkpoint_and_count(versions.changes(table.read(), rebuilt, table.key), differs)
     table.merge(
         upserts=changes.where("change_type IN ('inserted', 'updated')").drop("change_type"),
         deletes=changes.where("change_type = 'deleted'"),
@@ -73,7 +75,7 @@ def _merge_crawl(crawl: DataFrame, table: KeyedTable) -> tuple[DataFrame, int] |
     table.check_schema(crawl)
     batch = versions.newest(crawl, table.key, PULL_REQUEST_VERSION)
     if table.latest() is None:
-        table.replace(batch)
+        table.replace(batch, shuffled_by_key=True)
         return None
     batch, n_keys = checkpoint_and_count(batch)
     keys = batch.select(*table.key)

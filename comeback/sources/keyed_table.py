@@ -22,10 +22,14 @@ from comeback.functions.columns import quoted
 from comeback.limits import TABLE_BUCKETS
 from comeback.operators.skew import MAX_BROADCAST_KEYS
 from comeback.sources.documents import list_names, read_document, write_document
+from comeback.workspace import KEEP_PARTITIONS, tuned
 
 # With this many hashed keys per bucket, the chance that a batch misses a given bucket is two in a billion.
 DENSE_KEYS_PER_BUCKET = 20
 
+# A task writes its rows as they come, and holds the rest back for sorting only once it meets a second bucket.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 @dataclasses.dataclass(frozen=True)
 class Commit:
@@ -45,8 +49,11 @@ class KeyedTable:
         self.spark = spark
         self.location = location
         self.key = list(key)
-        n_buckets = max(TABLE_BUCKETS.of(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
-        self._first_bucket = bucket or f"pmod(xxhash64({', '.join(map(quoted, key))}), {n_buckets})"
+        n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        n_buckets = max(TABLE_BUCKETS.of(spark), n_partitions)
+        # This is the function by which Spark shuffles, so a shuffle by the key can deal out the buckets as well.
+        self._first_bucket = bucket or f"pmod(hash({', '.join(map(quoted, key))}), {n_buckets})"
+        self._partitions_are_buckets = bucket is None and n_buckets == n_partitions
 
     def latest(self) -> Commit | None:
         """The newest complete commit."""
@@ -82,10 +89,16 @@ class KeyedTable:
         if differing:
             raise SchemaError(f"The batch differs from the stored table in {', '.join(differing)}")
 
-    def replace(self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None) -> None:
-        """Make `rows` the whole table."""
+    def replace(
+        self, rows: DataFrame, version: int | None = None, notes: Mapping | None = None, shuffled_by_key: bool = False
+    ) -> None:
+        """Make `rows` the whole table. Rows that were just `shuffled_by_key` need not move again."""
         empty = Commit(self._next_version(version), self._first_bucket, {}, rows.schema.jsonValue(), dict(notes or {}))
-        self._commit_with(self._by_bucket(rows, empty), empty)
+        if shuffled_by_key and self._partitions_are_buckets:
+            with tuned(rows.sparkSession, KEEP_PARTITIONS):
+                self._commit_with(rows, empty)
+        else:
+            self._commit_with(self._by_bucket(rows, empty), empty)
 
     def merge(
         self,
@@ -153,7 +166,8 @@ class KeyedTable:
         """Write whole buckets, and commit them beside those that `commit` already lists."""
         folder = f"version-{commit.version:010d}"
         writer = rows.withColumn("_bucket", F.expr(commit.bucket)).write.option("partitionOverwriteMode", "static")
-        writer.parquet(f"{self.location}/{folder}", "overwrite", "_bucket")
+        with tuned(rows.sparkSession, _WRITE_UNSORTED):
+            writer.parquet(f"{self.location}/{folder}", "overwrite", "_bucket")
         names = (name for name in list_names(self.spark, f"{self.location}/{folder}") if name.startswith("_bucket="))
         folders = commit.folders | {name.removeprefix("_bucket="): f"{folder}/{name}" for name in names}
         record = dataclasses.asdict(dataclasses.replace(commit, folders=folders))

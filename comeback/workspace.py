@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
@@ -18,6 +18,7 @@ from comeback.errors import Refusal, TooLarge
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 Result = TypeVar("Result")
 
@@ -70,6 +71,22 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def tuned(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings for the actions of one block. Other threads see them too, so they must not affect results.
+
+    A block restores only what it changed itself, so blocks that overlap leave the session as they found it.
+    """
+    before = {name: current for name, value in settings.items() if (current := spark.conf.get(name)) != value}
+    try:
+        for name in before:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """All rows of a frame that must be small. It fails beyond `limit` rather than return a part."""
     rows = frame.limit(limit + 1).collect()

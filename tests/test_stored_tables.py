@@ -5,6 +5,7 @@ import random
 import pytest
 
 from comeback.errors import SchemaError
+from comeback.limits import TABLE_BUCKETS
 from comeback.operators import skew
 from comeback.plans.refresh import refresh_dataset, upsert_crawl
 from comeback.sources import keyed_table
@@ -181,3 +182,34 @@ def test_a_refresh_takes_odd_and_empty_crawls(spark, tmp_path):
     assert refreshed("nothing", []) == [(1, 7, "kept")]
     assert refreshed("no_time", [pull_request(4, None, None, updated=1)]) == [(1, None, "deleted")]
     assert rows_of(KeyedTable(spark, f"{tmp_path}/dataset", ["user_id"]).read()) == []
+
+
+@pytest.mark.parametrize(("n_buckets", "n_shuffles"), [(8, 1), (11, 2)])
+def test_a_first_crawl_is_shuffled_once_if_partitions_are_buckets(
+    spark, tmp_path, monkeypatch, set_limit, n_buckets, n_shuffles
+):
+    set_limit(TABLE_BUCKETS, n_buckets)
+    plans, commit_with = [], KeyedTable._commit_with
+
+    def recorded(table, rows, commit):
+        plans.append(plan_of(rows))
+        commit_with(table, rows, commit)
+
+    monkeypatch.setattr(KeyedTable, "_commit_with", recorded)
+    crawl = [pull_request(id_, 1, 0, updated=age, title=f"v{age}") for id_ in range(200) for age in (1, 2, 0)]
+    stored = upsert_crawl(spark, write_log(tmp_path / "crawl.parquet", crawl), str(tmp_path))
+    assert rows_of(stored, "id", "title") == [(id_, "v2") for id_ in range(200)]
+    assert len(stored.inputFiles()) == n_buckets
+    (plan,) = plans
+    assert plan.count("Exchange") == n_shuffles
+    # Map tasks drop the older copies, so that an id with very many never fills one task.
+    assert "WindowGroupLimit" in plan.rpartition("Exchange")[2]
+
+
+def test_a_table_keeps_the_buckets_that_it_was_made_with(spark, tmp_path):
+    stored = write_log(tmp_path / "stored.parquet", [pull_request(id_, 1, 0, title="old") for id_ in range(40)])
+    table = KeyedTable(spark, f"{tmp_path}/pull_requests", ["id"], bucket="pmod(xxhash64(id), 8)")
+    table.replace(spark.read.parquet(stored))
+    recrawl = [pull_request(id_, 1, 0, updated=1, title="new") for id_ in range(3)]
+    merged = upsert_crawl(spark, write_log(tmp_path / "recrawl.parquet", recrawl), str(tmp_path))
+    assert rows_of(merged, "id", "title") == [(id_, "new" if id_ < 3 else "old") for id_ in range(40)]

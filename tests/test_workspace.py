@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from contextlib import ExitStack
 from unittest import mock
 
 import pytest
@@ -46,3 +47,18 @@ def test_concurrent_actions_return_in_order_and_pass_on_errors(spark):
     assert workspace.concurrently(spark, [spark.range(size).count for size in (30, 2, 1)]) == [30, 2, 1]
     with pytest.raises(ZeroDivisionError):
         workspace.concurrently(spark, [lambda: 1 / 0])
+
+
+def test_settings_are_restored_after_errors_and_overlapping_blocks(spark):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with pytest.raises(ZeroDivisionError), workspace.tuned(spark, {name: "5"}):
+        assert spark.conf.get(name) == "5"
+        raise ZeroDivisionError
+    assert spark.conf.get(name) == before
+
+    with ExitStack() as first:
+        first.enter_context(workspace.tuned(spark, {name: "5"}))
+        with workspace.tuned(spark, {name: "5"}):
+            first.close()
+    assert spark.conf.get(name) == before
